@@ -1,0 +1,77 @@
+"""A trend line that bad ticks cannot bend, found by iterated sigma clipping."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pricecast.forecasting.panel import sorted_points, summarize
+
+# On an exact line the residuals are floating-point noise, which must not count as outliers.
+_MIN_OUTLIER = 1e-6
+
+
+def fit_robust_trend(panel: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
+    """Fit a line, drop the points over ``sigmas`` RMS residuals from it, and repeat.
+
+    The passes run within each series' row and stop once one drops nothing, so the panel is
+    shuffled once however many there are. ``removed_count`` tells how many points were dropped.
+    """
+    if sigmas < 2 or max_passes < 0:
+        raise ValueError("sigmas must be at least 2 and max_passes must not be negative")
+
+    def next_fit(fitted: Column, _: Column) -> Column:
+        return F.when(fitted.settled, fitted).otherwise(_without_outliers(fitted, sigmas))
+
+    last_day = F.unix_date("last_date")
+    points = F.transform(
+        "points",
+        lambda p: F.struct((p.day - last_day).cast("double").alias("x"), p.value.alias("y")),
+    )
+    first_fit = _least_squares(F.col("xy"), settled=F.lit(False))
+    return (
+        summarize(panel, points=sorted_points())
+        .withColumn("xy", points)
+        .withColumn("line", F.aggregate(F.array_repeat(F.lit(0), max_passes), first_fit, next_fit))
+        .withColumn("removed_count", F.col("observations") - F.size("line.points"))
+    )
+
+
+def _without_outliers(fitted: Column, sigmas: float) -> Column:
+    """One pass: the fit to the points of ``fitted`` that lie near its line."""
+
+    def residual(point: Column) -> Column:
+        return F.abs(point.y - (fitted.level + fitted.slope * point.x))
+
+    def keep_near(squares: Column) -> Column:
+        limit = F.greatest(sigmas * F.sqrt(squares / F.size(fitted.points)), F.lit(_MIN_OUTLIER))
+        return F.filter(fitted.points, lambda point: ~(residual(point) > limit).eqNullSafe(True))
+
+    def refit(points: Column) -> Column:
+        return _least_squares(points, settled=F.size(points) == F.size(fitted.points))
+
+    kept = F.aggregate(
+        fitted.points, F.lit(0.0), lambda total, point: total + residual(point) ** 2, keep_near
+    )
+    # Passing the kept points through a one-element array computes them once for all their uses.
+    return F.transform(F.array(kept), refit)[0]
+
+
+def _least_squares(points: Column, settled: Column) -> Column:
+    """The line through ``points``, whose ``x`` is 0 on the series' last date."""
+
+    def sums(x: Column, y: Column, xx: Column, xy: Column) -> Column:
+        return F.struct(x.alias("x"), y.alias("y"), xx.alias("xx"), xy.alias("xy"))
+
+    def add(total: Column, p: Column) -> Column:
+        return sums(total.x + p.x, total.y + p.y, total.xx + p.x * p.x, total.xy + p.x * p.y)
+
+    def solve(total: Column) -> Column:
+        count = F.size(points)
+        slope = F.try_divide(count * total.xy - total.x * total.y, count * total.xx - total.x**2)
+        return F.struct(
+            ((total.y - slope * total.x) / count).alias("level"),
+            slope.alias("slope"),
+            points.alias("points"),
+            settled.alias("settled"),
+        )
+
+    return F.aggregate(points, sums(*[F.lit(0.0)] * 4), add, solve)

@@ -1,0 +1,77 @@
+"""Holt's linear exponential smoothing (Holt, 1957), extended to series with gaps.
+
+The recursion cannot be split, so it is folded over each series' array of points.
+"""
+
+from collections.abc import Sequence
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pricecast.forecasting.panel import sorted_points, summarize
+
+ALPHAS = (0.1, 0.3, 0.5, 0.7, 0.9)
+BETAS = (0.01, 0.1, 0.3)
+
+_LOSS_TOLERANCE = 1e-9
+
+
+def fit_holt(panel: DataFrame, alpha: float = 0.5, beta: float = 0.1) -> DataFrame:
+    """Smooth each series' level with weight ``alpha`` and its slope with weight ``beta``."""
+    _check_weights(alpha, beta)
+    summary = summarize(panel, points=sorted_points())
+    return summary.withColumn("line", _smooth(F.col("points"), F.lit(alpha), F.lit(beta)))
+
+
+def fit_tuned_holt(
+    panel: DataFrame, alphas: Sequence[float] = ALPHAS, betas: Sequence[float] = BETAS
+) -> DataFrame:
+    """Smooth each series with the ``alpha`` and ``beta`` that best predict it one step ahead.
+
+    The whole grid is tried within the series' own row, so the points are shuffled once. Of
+    equally good weights the smallest are taken.
+    """
+    _check_weights(*alphas, *betas)
+    grid = F.lit([list(pair) for pair in sorted(product(map(float, alphas), map(float, betas)))])
+
+    def trial(weights: Column) -> Column:
+        alpha, beta = weights[0], weights[1]
+        smoothed = _smooth(F.col("points"), alpha, beta)
+        return F.struct(alpha.alias("alpha"), beta.alias("beta"), smoothed.alias("line"))
+
+    least_loss = F.array_min("trials.line.loss")
+    good_enough = least_loss + _LOSS_TOLERANCE * (1 + least_loss)
+    best = F.get(F.filter("trials", lambda tried: tried.line.loss <= good_enough), 0)
+    return (
+        summarize(panel, points=sorted_points())
+        .withColumn("trials", F.transform(grid, trial))
+        .withColumn("best", best)
+        .select("*", "best.*")
+    )
+
+
+def _smooth(points: Column, alpha: Column, beta: Column) -> Column:
+    """The final ``level`` and ``slope``, and the summed squared one-step errors as ``loss``."""
+
+    def state(day: Column, level: Column, slope: Column, loss: Column) -> Column:
+        return F.struct(
+            day.alias("day"), level.alias("level"), slope.alias("slope"), loss.alias("loss")
+        )
+
+    def update(old: Column, point: Column) -> Column:
+        gap = point.day - old.day
+        expected = old.level + gap * old.slope
+        level = alpha * point.value + (1 - alpha) * expected
+        slope = beta * (level - old.level) / gap + (1 - beta) * old.slope
+        return state(point.day, level, slope, old.loss + (point.value - expected) ** 2)
+
+    first, second = F.get(points, 0), F.get(points, 1)
+    first_slope = (second.value - first.value) / (second.day - first.day)
+    start = state(first.day, first.value, first_slope, F.lit(0.0))
+    return F.aggregate(F.slice(points, 2, F.size(points)), start, update)
+
+
+def _check_weights(*weights: float) -> None:
+    if not all(0 <= weight <= 1 for weight in weights):
+        raise ValueError(f"smoothing weights must be from 0 to 1, not {weights}")

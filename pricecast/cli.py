@@ -1,0 +1,222 @@
+"""The command line: one subcommand per job, for whatever scheduler runs them.
+
+A job prints one line of JSON per stage. A skipped job succeeds; a rejected or failed one does not.
+"""
+
+import json
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, fields
+from datetime import date, datetime
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+from pricecast import schemas
+from pricecast.forecasting import METHODS
+from pricecast.jobs import forecast, ingest, maintenance, publish, workflows
+from pricecast.jobs.report import JobReport
+from pricecast.plans import all_plans
+from pricecast.session import build_session
+from pricecast.settings import RunSettings
+from pricecast.sources.datasets import read_declared
+from pricecast.sources.exports import export_bars
+from pricecast.sources.quote_files import read_quote_files
+from pricecast.storage import Layers, Warehouse
+from pricecast.streaming import StreamOptions
+from pricecast.streaming.forecasts import start_merge
+from pricecast.streaming.prices import start_ingest
+
+_OPTIONS = {
+    "--symbols": {"help": "a JSON array or a comma-separated list"},
+    "--watchlist": {"help": "Parquet files with a column 'symbol', instead of --symbols"},
+    "--run-ts": {"type": datetime.fromisoformat, "help": "the time of the run; by default, now"},
+    "--lookback-days": {"type": int, "help": "days of history before the run date"},
+    "--horizon": {"type": int, "help": "days to predict"},
+    "--method": {"choices": list(METHODS), "help": "the forecasting method"},
+    "--on-error": {"choices": ["skip", "abort"], "help": "what to do about a bad series"},
+    "--model": {"help": "the name to store the fitted model under"},
+    "--model-name": {"default": "DRIFT", "help": "the model whose forecasts are published"},
+    "--first-run": {"type": date.fromisoformat, "required": True, "help": "the first day to fill"},
+    "--input": {"required": True, "help": "the location of the incoming files"},
+    "--output": {"required": True, "help": "a folder that does not exist yet"},
+    "--runs": {"help": "the location of the log of fetch runs"},
+    "--replace": {"action": "store_true", "help": "discard the stored bars instead of upserting"},
+    "--file-type": {"choices": ["csv", "jsonl"], "required": True},
+    "--quarantine": {"required": True, "help": "a folder for malformed lines"},
+    "--checkpoint": {"required": True, "help": "a shared folder for the stream's progress"},
+    "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
+}
+_WATCHED = ("--symbols", "--watchlist", "--run-ts")
+_WINDOW = (*_WATCHED, "--lookback-days")
+_MODEL = ("--horizon", "--method", "--on-error", "--model")
+_STREAM = ("--input", "--checkpoint", "--interval")
+
+
+class _Call(NamedTuple):
+    warehouse: Warehouse
+    settings: RunSettings
+    args: Namespace
+
+
+def _setup(call: _Call) -> list[JobReport]:
+    """Create the layers and tables that are absent."""
+    call.warehouse.set_up()
+    return []
+
+
+def _ingest(call: _Call) -> list[JobReport]:
+    """Clean long-form downloads and load them into the price table."""
+    warehouse, settings, args = call
+    is_restricted = args.symbols is not None or args.watchlist is not None
+    report = ingest.ingest_downloads(
+        warehouse,
+        args.input,
+        args.runs,
+        symbols=settings.symbols if is_restricted else None,
+        lookback_days=settings.lookback_days,
+        run_ts=settings.run_ts,
+        replace=args.replace,
+    )
+    return [report]
+
+
+def _ingest_files(call: _Call) -> list[JobReport]:
+    """Clean CSV or JSON-lines quote files and load them into the price table."""
+    warehouse, settings, args = call
+    lines = read_quote_files(warehouse.spark, args.input, args.file_type, args.quarantine)
+    return [ingest.ingest_files(warehouse, lines, settings)]
+
+
+def _ingest_frames(call: _Call) -> list[JobReport]:
+    """Reshape wide-form downloads and load them into the price table."""
+    frames = read_declared(call.warehouse.spark, call.args.input, schemas.QUOTE_FRAMES)
+    return [ingest.ingest_frames(call.warehouse, frames)]
+
+
+def _upsert(call: _Call) -> list[JobReport]:
+    """Load staged, typed bars into the price table."""
+    staged = read_declared(call.warehouse.spark, call.args.input, schemas.STAGED_BARS)
+    return [ingest.upsert_staged(call.warehouse, staged)]
+
+
+def _forecast(call: _Call) -> list[JobReport]:
+    """Train, predict and merge the forecasts, then rebuild the final table."""
+    return workflows.forecast_and_publish(call.warehouse, call.settings)
+
+
+def _backfill(call: _Call) -> list[JobReport]:
+    """Fill the forecast table as daily drift runs up to the run time would have."""
+    warehouse, settings, args = call
+    prices = warehouse.prices.read()
+    return [forecast.backfill_forecasts(warehouse, prices, settings, args.first_run)]
+
+
+def _merge(call: _Call) -> list[JobReport]:
+    """Merge an outside service's model runs into the forecast table."""
+    output = read_declared(call.warehouse.spark, call.args.input, schemas.MODEL_OUTPUT)
+    return [forecast.merge_model_runs(call.warehouse, output)]
+
+
+def _publish(call: _Call) -> list[JobReport]:
+    """Rebuild the final table from the stored prices and forecasts."""
+    warehouse, settings, args = call
+    inputs = warehouse.prices.read(), warehouse.forecasts.read(), settings.symbols
+    return [publish.publish_final(warehouse, *inputs, args.model_name, settings.run_ts)]
+
+
+def _daily(call: _Call) -> list[JobReport]:
+    """Set up, ingest, forecast and publish."""
+    return workflows.run_day(call.warehouse, call.settings, call.args.input, call.args.runs)
+
+
+def _expire(call: _Call) -> list[JobReport]:
+    """Remove the bars older than the lookback window."""
+    expired = maintenance.expire_bars(call.warehouse, call.settings.window_start)
+    removed, kept = expired.groupBy().sum("rows_removed", "rows_kept").fillna(0).first()
+    return [JobReport.done("expire", 0, kept, f"{removed} bars removed")]
+
+
+def _export(call: _Call) -> list[JobReport]:
+    """Write all bars to files sorted by symbol and date."""
+    export_bars(call.warehouse.prices.read(), call.args.output)
+    return []
+
+
+def _stream_ingest(call: _Call) -> list[JobReport]:
+    """Load the downloads that have landed since the last call, or keep doing so."""
+    options = StreamOptions(call.args.checkpoint, call.args.interval)
+    start_ingest(call.warehouse, call.args.input, options).awaitTermination()
+    return []
+
+
+def _stream_merge(call: _Call) -> list[JobReport]:
+    """Merge the model runs that have landed since the last call, or keep doing so."""
+    options = StreamOptions(call.args.checkpoint, call.args.interval)
+    start_merge(call.warehouse, call.args.input, options).awaitTermination()
+    return []
+
+
+_JOBS: dict[str, tuple[Callable[[_Call], list[JobReport]], Sequence[str]]] = {
+    "setup": (_setup, ()),
+    "ingest": (_ingest, ("--input", "--runs", "--replace", *_WINDOW)),
+    "ingest-files": (_ingest_files, ("--input", "--file-type", "--quarantine", *_WINDOW)),
+    "ingest-frames": (_ingest_frames, ("--input",)),
+    "upsert": (_upsert, ("--input",)),
+    "forecast": (_forecast, (*_WINDOW, *_MODEL)),
+    "backfill": (_backfill, ("--first-run", *_WINDOW, "--horizon")),
+    "merge": (_merge, ("--input",)),
+    "publish": (_publish, (*_WATCHED, "--model-name")),
+    "daily": (_daily, ("--input", "--runs", *_WINDOW, *_MODEL)),
+    "expire": (_expire, ("--run-ts", "--lookback-days")),
+    "export": (_export, ("--output",)),
+    "stream-ingest": (_stream_ingest, _STREAM),
+    "stream-merge": (_stream_merge, _STREAM),
+}
+
+
+def build_parser() -> ArgumentParser:
+    """The parser for all subcommands."""
+    parser = ArgumentParser(prog="pricecast", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (job, options) in _JOBS.items():
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.add_argument("--warehouse", required=True, help="the location of the tables")
+        for option in options:
+            command.add_argument(option, **_OPTIONS[option])
+        for layer in fields(Layers):
+            command.add_argument(f"--{layer.name}-layer", default=layer.default, metavar="NAME")
+
+    commands.add_parser("plans", help="List the ready-made plans.")
+    plan = commands.add_parser("plan", help="Run a ready-made plan over a dataset.")
+    plan.add_argument("name", choices=list(all_plans()), metavar="NAME")
+    plan.add_argument("--data", required=True, help="a folder with one <table>.parquet per table")
+    plan.add_argument("--output", help="a new folder for the result; by default, show its start")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one subcommand, in ``spark`` or in a session of its own."""
+    args = build_parser().parse_args(argv)
+    if args.command == "plans":
+        for name, plan in all_plans().items():
+            print(f"{name}: {plan.__doc__.splitlines()[0]}")
+    elif args.command == "plan":
+        result = all_plans()[args.name](spark or build_session(), args.data)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(truncate=False)
+    else:
+        job, _ = _JOBS[args.command]
+        for report in job(_prepare(spark or build_session(), args)):
+            print(json.dumps(asdict(report)))
+
+
+def _prepare(spark: SparkSession, args: Namespace) -> _Call:
+    given = {field.name: vars(args).get(field.name) for field in fields(RunSettings)}
+    if vars(args).get("watchlist"):
+        given["symbols"] = spark.read.parquet(args.watchlist)
+    settings = RunSettings(**{name: value for name, value in given.items() if value is not None})
+    layers = Layers(args.raw_layer, args.model_layer, args.analytics_layer)
+    return _Call(Warehouse(spark, args.warehouse, layers), settings, args)

@@ -5,11 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricecast.forecasting.iterative import fit_holt, fit_robust_trend, fit_tuned_holt
 from pricecast.forecasting.learned import fit_learned
 from pricecast.forecasting.lines import fit_best, fit_drift, fit_naive, fit_trend
 from pricecast.forecasting.panel import can_be_fitted
-from pricecast.forecasting.robust import fit_robust_trend
-from pricecast.forecasting.smoothing import fit_holt, fit_tuned_holt
 from pricecast.functions.dates import is_weekday, weekday_from_number, weekday_number
 from pricecast.settings import DEFAULT_HORIZON, check_horizon
 
@@ -46,8 +45,7 @@ def fit(panel: DataFrame, method: str = "drift", **options: object) -> DataFrame
         "first_date",
         "last_date",
         "last_value",
-        "line.level",
-        "line.slope",
+        *(F.when(can_be_fitted(), F.col("line")[part]).alias(part) for part in ("level", "slope")),
         trend_days.cast("int").alias("trend_days"),
         *(name for name in _DIAGNOSTICS if name in fitted.columns),
     )

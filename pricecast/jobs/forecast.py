@@ -103,12 +103,12 @@ def refresh_forecasts(warehouse: Warehouse, prices: DataFrame, settings: RunSett
             raise BadSeriesError(f"some series cannot be fitted: {bad_series}")
         if not good_series:
             reason = "no series can be fitted" if bad_series else "no training rows"
-            return JobReport.skipped("forecast", table, reason)
+            return JobReport.skipped("forecast", reason)
         save_model(warehouse, settings.model, model, settings.lookback_days, settings.run_ts)
     predictions = predict(load_model(warehouse, settings.model), settings.horizon)
     audit = table.upsert(forecast_rows(predictions, settings))
     note = f"skipped series: {bad_series}" if bad_series else ""
-    return JobReport.done("forecast", table, audit.rows, note)
+    return JobReport.done("forecast", audit.rows, note=note)
 
 
 def backfill_forecasts(
@@ -127,7 +127,7 @@ def backfill_forecasts(
     days_earlier = F.make_dt_interval(F.datediff(date_literal(last_run), "run_date"))
     rows = forecast_rows(predictions, settings, timestamp_literal(settings.run_ts) - days_earlier)
     audit = warehouse.forecasts.upsert(rows, newer_by="trained_at")
-    return JobReport.done("backfill_forecasts", warehouse.forecasts, audit.rows)
+    return JobReport.done("backfill_forecasts", audit.rows)
 
 
 def merge_model_runs(warehouse: Warehouse, output: DataFrame) -> JobReport:
@@ -137,11 +137,14 @@ def merge_model_runs(warehouse: Warehouse, output: DataFrame) -> JobReport:
     replaces the rows of a later one, whatever the order in which they are merged.
     """
     table = warehouse.forecasts
-    with cached(model_runs.rejected_runs(output)) as rejected:
+    with (
+        cached(model_runs.distinct_predictions(output)) as predictions,
+        cached(model_runs.rejected_runs(predictions)) as rejected,
+    ):
         rejections = warehouse.table(REJECTED_RUNS).insert_missing(rejected).rows
-        accepted = model_runs.accepted_forecasts(output, rejected)
+        accepted = model_runs.accepted_forecasts(predictions, rejected)
         audit = table.upsert(accepted.withColumnRenamed("run_id", DELIVERY_ID), DELIVERY_ID)
     note = f"{rejections} runs rejected" if rejections else ""
     if note:
         logger.warning("%s; see %s", note, warehouse.table(REJECTED_RUNS).name)
-    return JobReport.done("merge_model_runs", table, audit.rows, note)
+    return JobReport.done("merge_model_runs", audit.rows, note=note)

@@ -53,10 +53,14 @@ def ingest_downloads(
         settings = RunSettings(wanted, run_time(run_ts), lookback_days)
         return ingest_quotes(warehouse, quotes, settings, replace=replace)
     log = read_declared(warehouse.spark, runs, schemas.FETCH_RUNS)
-    requests = fetch_requests(_latest_day(log) if replace else log, lookback_days)
+    if replace:
+        log = _latest_day(log)
+    requests = fetch_requests(log, lookback_days)
     if symbols is not None:
         requests = only_watched(requests, symbols)
-    return ingest_requested(warehouse, quotes, requests, replace=replace)
+    # The landing folder also holds the downloads of earlier days; skip those in the scan.
+    recent = quotes.where(F.col("batch_id") >= log.agg(F.min("batch_id")).scalar())
+    return ingest_requested(warehouse, recent, requests, replace=replace)
 
 
 def ingest_requested(
@@ -76,6 +80,14 @@ def ingest_quotes(
     return _load(warehouse.prices, only_watched(stamped, settings.symbols), replace)
 
 
+def ingest_files(warehouse: Warehouse, lines: DataFrame, settings: RunSettings) -> JobReport:
+    """Load the lines of quote files, as ``read_quote_files`` gives them.
+
+    Each file is one download. Files are named by their time, so the last name wins a bar.
+    """
+    return ingest_quotes(warehouse, lines.withColumnRenamed("file_name", "batch_id"), settings)
+
+
 def ingest_frames(warehouse: Warehouse, frames: DataFrame) -> JobReport:
     """Load downloads in the feed's wide shape, each stamped with the time it was fetched."""
     bars = cleaning.newest_bars(cleaning.clean_bars(frames_to_long(frames)))
@@ -89,9 +101,8 @@ def upsert_staged(warehouse: Warehouse, staged: DataFrame) -> JobReport:
 
 def quarantine_quotes(warehouse: Warehouse, quotes: DataFrame) -> JobReport:
     """Keep every quote that cleaning drops, with its raw fields and the reason."""
-    table = warehouse.table(REJECTED_QUOTES)
-    audit = table.insert_missing(cleaning.rejected_quotes(quotes))
-    return JobReport.done("quarantine", table, audit.rows)
+    audit = warehouse.table(REJECTED_QUOTES).insert_missing(cleaning.rejected_quotes(quotes))
+    return JobReport.done("quarantine", audit.rows)
 
 
 def _latest_day(runs: DataFrame) -> DataFrame:
@@ -102,5 +113,5 @@ def _latest_day(runs: DataFrame) -> DataFrame:
 def _load(prices: Table, bars: DataFrame, replace: bool) -> JobReport:
     audit = prices.replace(bars) if replace else prices.upsert(bars)
     if audit.rows == 0 and not replace:
-        return JobReport.skipped("ingest", prices, "no usable bars")
-    return JobReport.done("ingest", prices, audit.rows)
+        return JobReport.skipped("ingest", "no usable bars", prices.count())
+    return JobReport.done("ingest", audit.rows, prices.count())

@@ -17,7 +17,8 @@ def backfill_bars(warehouse: Warehouse, staged: DataFrame) -> JobReport:
     prices.recover()
     before = prices.count()
     prices.insert_missing(latest_loads(staged))
-    return JobReport.done("backfill_bars", prices, prices.count() - before)
+    after = prices.count()
+    return JobReport.done("backfill_bars", after - before, after)
 
 
 def expire_bars(warehouse: Warehouse, cutoff: date) -> DataFrame:

@@ -39,7 +39,7 @@ def publish_final(
     the rebuild raises ``ConstraintError`` and the table keeps its earlier contents.
     """
     audit = warehouse.final.replace(final_rows(prices, forecasts, symbols, model_name, run_ts))
-    return JobReport.done("publish", warehouse.final, audit.rows)
+    return JobReport.done("publish", audit.rows, table_rows=audit.rows)
 
 
 def publish_per_watchlist(
@@ -50,6 +50,6 @@ def publish_per_watchlist(
     model_name: str,
 ) -> JobReport:
     """Replace the table that gives every watchlist its own closes and predictions."""
-    table = warehouse.table(FINAL_PER_WATCHLIST)
     rows = per_watchlist(actuals_and_forecasts(prices, forecasts, model_name), watchlist)
-    return JobReport.done("publish_per_watchlist", table, table.replace(rows).rows)
+    audit = warehouse.table(FINAL_PER_WATCHLIST).replace(rows)
+    return JobReport.done("publish_per_watchlist", audit.rows, table_rows=audit.rows)

@@ -3,8 +3,6 @@
 import logging
 from dataclasses import dataclass
 
-from pricecast.storage import Table
-
 logger = logging.getLogger(__name__)
 
 
@@ -15,26 +13,28 @@ class JobReport:
     Attributes:
         job: the job's name.
         status: ``done``, or ``skipped`` if there was nothing to write.
-        rows_written: the rows that the job loaded.
-        table_rows: the rows now in its table.
+        rows: the rows that the job loaded.
+        table_rows: the rows now in its table, for the jobs that count them.
         note: why it was skipped, or what it left out.
     """
 
     job: str
     status: str
-    rows_written: int
-    table_rows: int
-    note: str = ""
+    rows: int
+    table_rows: int | None
+    note: str
 
     @classmethod
-    def done(cls, job: str, table: Table, rows_written: int, note: str = "") -> "JobReport":
-        """Log and return the report of a job that wrote to ``table``."""
-        return cls(job, "done", rows_written, table.count(), note)._logged()
+    def done(
+        cls, job: str, rows: int, table_rows: int | None = None, note: str = ""
+    ) -> "JobReport":
+        """Log and return the report of a job that wrote to its table."""
+        return cls(job, "done", rows, table_rows, note)._logged()
 
     @classmethod
-    def skipped(cls, job: str, table: Table, reason: str) -> "JobReport":
-        """Log and return the report of a job that left ``table`` as it was."""
-        return cls(job, "skipped", 0, table.count(), reason)._logged()
+    def skipped(cls, job: str, reason: str, table_rows: int | None = None) -> "JobReport":
+        """Log and return the report of a job that left its table as it was."""
+        return cls(job, "skipped", 0, table_rows, reason)._logged()
 
     @property
     def was_skipped(self) -> bool:

@@ -26,7 +26,7 @@ def forecast_and_publish(
         recent = prices
     refreshed = refresh_forecasts(warehouse, recent, settings)
     if refreshed.was_skipped:
-        return [refreshed, JobReport.skipped("publish", warehouse.final, "no new forecasts")]
+        return [refreshed, JobReport.skipped("publish", "no new forecasts")]
     forecasts = warehouse.forecasts.read()
     published = publish_final(
         warehouse, prices, forecasts, settings.symbols, settings.model_name, settings.run_ts

@@ -12,7 +12,7 @@ from pricecast.functions.dates import date_literal
 from pricecast.functions.numeric import nan_to_null, whole_or_null
 from pricecast.operators.merging import keep_latest
 from pricecast.operators.watchlists import in_requested_dates
-from pricecast.schemas import BAR_KEY, MEASURES, QUOTE_ROWS
+from pricecast.schemas import BAR_KEY, MEASURES, QUOTE_FIELDS, QUOTE_ROWS
 from pricecast.settings import RunSettings
 
 DOWNLOAD_BAR_KEY = ("batch_id", *BAR_KEY)
@@ -48,7 +48,15 @@ def type_quotes(quotes: DataFrame) -> DataFrame:
     fields = typed_fields(quotes)
     is_text = dict(quotes.dtypes)["adj_close"] == "string"
     sent = F.col("adj_close") if is_text else fields["adj_close"]
-    return quotes.withColumns({**fields, "adj_close_sent": sent.isNotNull()}).drop("quote_date")
+    # Filters and joins on the key would each get their own copy of its parsing pushed down to
+    # the scan, where it prunes nothing. They are not pushed through a generator.
+    key = F.inline(F.array(F.struct(*(fields[name].alias(name) for name in BAR_KEY))))
+    return quotes.select(
+        *(name for name in quotes.columns if name not in QUOTE_FIELDS),
+        key,
+        *(fields[name].alias(name) for name in MEASURES),
+        sent.isNotNull().alias("adj_close_sent"),
+    )
 
 
 def within_lookback(quotes: DataFrame, settings: RunSettings) -> DataFrame:
@@ -70,7 +78,7 @@ def clean_bars(quotes: DataFrame, requests: DataFrame | None = None) -> DataFram
     most one row per calendar day, however often the feed repeats itself.
     """
     extra = [name for name in quotes.columns if name not in QUOTE_ROWS]
-    position = F.when(F.col("close").isNotNull(), F.col("row_ord"))
+    position = _priced_position()
     days = (
         type_quotes(quotes)
         .dropna(subset=list(BAR_KEY))
@@ -81,7 +89,8 @@ def clean_bars(quotes: DataFrame, requests: DataFrame | None = None) -> DataFram
         )
     )
     if requests is not None:
-        days = days.join(requests, ["batch_id", "symbol"]).where(in_requested_dates())
+        requested = days.join(requests, ["batch_id", "symbol"])
+        days = requested.where(in_requested_dates(F.col("trade_date")))
         extra.append("run_ts")
     any_sent = F.bool_or("adj_close_sent").over(Window.partitionBy("batch_id", "symbol"))
     return (
@@ -104,10 +113,10 @@ def rejected_quotes(quotes: DataFrame) -> DataFrame:
     identity = ["batch_id", "row_ord"]
     fields = typed_fields(quotes)
     accepted = (
-        quotes.withColumns(fields)
-        .dropna(subset=[*BAR_KEY, "close"])
+        type_quotes(quotes)
+        .dropna(subset=list(BAR_KEY))
         .groupBy(*DOWNLOAD_BAR_KEY)
-        .agg(F.min("row_ord").alias("row_ord"))
+        .agg(F.min(_priced_position()).alias("row_ord"))
     )
     reason = (
         F.when(fields["symbol"].isNull(), "no_symbol")
@@ -121,3 +130,8 @@ def rejected_quotes(quotes: DataFrame) -> DataFrame:
         .join(accepted.select(*identity), identity, "left_anti")
         .withColumn("reason", reason)
     )
+
+
+def _priced_position() -> Column:
+    """A typed quote's place in its download, or null if it has no close and cannot give a bar."""
+    return F.when(F.col("close").isNotNull(), F.col("row_ord"))

@@ -19,70 +19,83 @@ _SKETCH_BITS = 14
 def field_profile(quotes: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run date and measure, how many distinct quotes have it null, unreadable or negative."""
     fields = typed_fields(quotes)
-    faults = ("null_rows", "unreadable_rows", "negative_rows")
-
-    def fault_index(name: str) -> Column:
-        readable_fault = F.when(fields[name] < 0, 2).when(fields[name].isNull(), 1)
-        return F.when(F.isnull(name), 0).otherwise(readable_fault).alias(name)
-
-    counts = {
-        f"{name}_{fault}": F.count_if(F.col(name) == index)
-        for name in MEASURES
-        for index, fault in enumerate(faults)
-    }
-    counts["total_rows"] = F.count("*")
+    typed = quotes.withColumns({f"{name}_value": fields[name] for name in MEASURES})
+    counts = {"total_rows": _distinct_quotes(F.lit(True))}
+    for name in MEASURES:
+        counts[f"{name}_sent"] = _distinct_quotes(F.isnotnull(name))
+        counts[f"{name}_readable"] = _distinct_quotes(F.isnotnull(f"{name}_value"))
+        counts[f"{name}_negative"] = _distinct_quotes(F.col(f"{name}_value") < 0)
+    sums = [F.sum(name).alias(name) for name in counts]
     per_day = (
-        quotes.select("batch_id", "row_ord", *map(fault_index, MEASURES))
-        .distinct()
-        .groupBy("batch_id")
+        typed.groupBy("batch_id", _stretch())
         .agg(*(count.alias(name) for name, count in counts.items()))
+        .groupBy("batch_id")
+        .agg(*sums)
         .join(runs, "batch_id")
         .groupBy(F.col("run_ts").cast("date").alias("run_date"))
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        .agg(*sums)
     )
-    per_measure = (
-        F.struct(
+
+    def profile(name: str) -> Column:
+        total, sent, readable = map(F.col, ("total_rows", f"{name}_sent", f"{name}_readable"))
+        return F.struct(
             F.lit(name).alias("measure"),
-            "total_rows",
-            *(F.col(f"{name}_{fault}").alias(fault) for fault in faults),
+            total,
+            (total - sent).alias("null_rows"),
+            (sent - readable).alias("unreadable_rows"),
+            F.col(f"{name}_negative").alias("negative_rows"),
+            (readable / total).alias("usable_share"),
         )
-        for name in MEASURES
-    )
-    usable = F.col("total_rows") - F.col("null_rows") - F.col("unreadable_rows")
-    return per_day.select("run_date", F.inline(F.array(*per_measure))).withColumn(
-        "usable_share", usable / F.col("total_rows")
-    )
+
+    return per_day.select("run_date", F.inline(F.array(*map(profile, MEASURES))))
 
 
 def missing_symbols(quotes: DataFrame, runs: DataFrame) -> DataFrame:
     """The symbols that a run asked for and got no usable bar for, with the ``reason``."""
-    priced_date = F.when(F.col("close").isNotNull(), F.col("trade_date")).alias("trade_date")
+    priced_date = F.when(F.isnotnull("close"), F.col("trade_date"))
+    request = ["batch_id", "symbol"]
     received = (
         type_quotes(quotes)
-        .select("batch_id", "row_ord", "symbol", priced_date)
-        .distinct()
-        .groupBy(*DOWNLOAD_BAR_KEY)
-        .count()
+        .groupBy(*request, _stretch())
+        .agg(_distinct_quotes(F.lit(True)).alias("rows"), F.collect_set(priced_date).alias("dates"))
+        # One row per date, and one without a date on which the stretch's quotes are counted.
+        .withColumn("day", F.explode(F.array_append("dates", None)))
+        .groupBy(*request)
+        .agg(
+            F.sum(F.when(F.isnull("day"), F.col("rows"))).alias("rows_received"),
+            F.collect_set("day").alias("dates"),
+        )
     )
     delivered = quotes.select("batch_id", F.lit(True).alias("delivered")).distinct()
     reason = (
         F.when(F.isnull("delivered"), "empty_download")
-        .when(F.col("rows_received") == 0, "not_returned")
+        .when(F.isnull("rows_received"), "not_returned")
         .otherwise("unusable")
     )
     return (
         fetch_requests(runs.join(delivered, "batch_id", "left"))
-        .join(received, ["batch_id", "symbol"], "left")
-        .groupBy("batch_id", "symbol", "delivered")
-        .agg(
-            F.coalesce(F.sum("count"), F.lit(0)).alias("rows_received"),
-            F.count_if(in_requested_dates()).alias("usable_days"),
-        )
-        .where(F.col("usable_days") == 0)
-        .select("batch_id", "symbol", "rows_received", reason.alias("reason"))
+        .join(received, request, "left")
+        .where(F.isnull("dates") | ~F.exists("dates", in_requested_dates))
+        .select(*request, "rows_received", reason.alias("reason"))
+        .fillna({"rows_received": 0})
     )
 
 
+def _stretch() -> Column:
+    """A grouping column that puts 64 successive positions of a download together."""
+    return F.shiftright("row_ord", 6).alias("stretch")
+
+
+def _distinct_quotes(condition: Column) -> Column:
+    """An aggregate over one stretch: the exact number of distinct quotes that meet ``condition``.
+
+    Each quote sets the bit of its position, which absorbs copies without shuffling every row as
+    ``distinct`` would.
+    """
+    bit = F.expr("shiftleft(1L, int(row_ord & 63))")
+    return F.bit_count(F.bit_or(F.when(condition, bit).otherwise(0)))
+
+
 def load_summary(quotes: DataFrame, runs: DataFrame, stored: DataFrame) -> DataFrame:
     """Per run, the rows fetched, loaded and new, and the table's size had runs loaded in order.
 
@@ -94,7 +107,7 @@ def load_summary(quotes: DataFrame, runs: DataFrame, stored: DataFrame) -> DataF
         .agg(F.count("close").alias("closes"))
         .where(F.col("closes") > 0)
         .join(fetch_requests(runs), ["batch_id", "symbol"])
-        .where(in_requested_dates())
+        .where(in_requested_dates(F.col("trade_date")))
     )
     first_loads = loaded.groupBy(*BAR_KEY).agg(F.min("batch_id").alias("batch_id"))
     counted = {

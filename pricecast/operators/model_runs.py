@@ -28,6 +28,14 @@ def shape_output(output: DataFrame) -> DataFrame:
     )
 
 
+def distinct_predictions(output: DataFrame) -> DataFrame:
+    """Shaped output in which a row that was delivered twice counts once.
+
+    Copies are dropped first: rows that become equal only by shaping are a repeated key.
+    """
+    return shape_output(output.distinct())
+
+
 def _row_faults() -> dict[str, Column]:
     return {
         "missing_keys": F.isnull("symbol") | F.isnull("ts"),
@@ -36,19 +44,12 @@ def _row_faults() -> dict[str, Column]:
     }
 
 
-def validate_runs(output: DataFrame) -> DataFrame:
-    """Per run, its size, a count of each fault, and whether it is ``accepted`` for having none.
-
-    A row delivered twice is no fault; two different rows for one key are.
-    """
+def validate_runs(predictions: DataFrame) -> DataFrame:
+    """Per run of :func:`distinct_predictions`, its size and faults; ``accepted`` if it has none."""
     faults = _row_faults()
-    per_key = (
-        shape_output(output.distinct())
-        .groupBy("run_id", *FORECAST_KEY)
-        .agg(
-            F.count("*").alias("row_count"),
-            *(F.count_if(fault).alias(name) for name, fault in faults.items()),
-        )
+    per_key = predictions.groupBy("run_id", *FORECAST_KEY).agg(
+        F.count("*").alias("row_count"),
+        *(F.count_if(fault).alias(name) for name, fault in faults.items()),
     )
     is_repeated = (F.col("row_count") > 1) & (F.col("missing_keys") == 0)
     return (
@@ -63,15 +64,15 @@ def validate_runs(output: DataFrame) -> DataFrame:
     )
 
 
-def rejected_runs(output: DataFrame) -> DataFrame:
+def rejected_runs(predictions: DataFrame) -> DataFrame:
     """The rows of :func:`validate_runs` for runs with a fault."""
-    return validate_runs(output).where(~F.col("accepted")).drop("accepted")
+    return validate_runs(predictions).where(~F.col("accepted")).drop("accepted")
 
 
-def accepted_forecasts(output: DataFrame, rejected: DataFrame) -> DataFrame:
+def accepted_forecasts(predictions: DataFrame, rejected: DataFrame) -> DataFrame:
     """Per key of the forecast table, the row of the latest run that is not in ``rejected``."""
     accepted = salted_join(
-        shape_output(output.distinct()),
+        predictions,
         rejected.select("run_id"),
         keys=["run_id"],
         spread_by=[*FORECAST_KEY, "predicted_close"],
@@ -83,7 +84,8 @@ def accepted_forecasts(output: DataFrame, rejected: DataFrame) -> DataFrame:
 def merge_actions(stored: DataFrame, output: DataFrame) -> DataFrame:
     """For every key, whether a merge would ``insert`` or ``update`` it or leave it untouched."""
     old = stored.select(*FORECAST_KEY, F.col("predicted_close").alias("old_close"))
-    new = accepted_forecasts(output, rejected_runs(output)).select(
+    predictions = distinct_predictions(output)
+    new = accepted_forecasts(predictions, rejected_runs(predictions)).select(
         *FORECAST_KEY, F.col("predicted_close").alias("new_close"), "run_id"
     )
     action = (

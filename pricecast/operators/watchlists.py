@@ -61,7 +61,6 @@ def fetch_requests(runs: DataFrame, default_lookback: int = DEFAULT_LOOKBACK_DAY
     return mentions.groupBy(*mentions.columns).agg(F.count("*").alias("mentions"))
 
 
-def in_requested_dates() -> Column:
-    """True if ``trade_date`` lies in the range of the fetch request joined to the row."""
-    day = F.col("trade_date")
+def in_requested_dates(day: Column) -> Column:
+    """True if ``day`` lies in the range of the fetch request joined to the row."""
     return (day >= F.col("start_date")) & (day < F.col("end_date"))

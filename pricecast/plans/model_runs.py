@@ -18,7 +18,8 @@ def merge_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model run's faults against the forecast table's rules, and whether it may be merged."""
-    return model_runs.validate_runs(read_table(spark, data_dir, "model_output"))
+    output = read_table(spark, data_dir, "model_output")
+    return model_runs.validate_runs(model_runs.distinct_predictions(output))
 
 
 def forecast_merge_actions(spark: SparkSession, data_dir: str) -> DataFrame:

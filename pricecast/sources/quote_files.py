@@ -40,11 +40,13 @@ def land_lines(
 def read_quote_files(
     spark: SparkSession, folder: str, file_type: str, quarantine: str
 ) -> DataFrame:
-    """The well-formed lines of a folder of ``csv`` or ``jsonl`` files, as text with ``file_name``.
+    """The well-formed lines of a folder of ``csv`` or ``jsonl`` files, their fields as text.
 
-    Malformed lines are appended to the ``quarantine`` folder with the name of their file. The
-    files are parsed once, in full: Spark's CSV reader notices a wrong number of fields only when
-    it is asked for every column, so a lazy result would change with the columns selected from it.
+    Each has its ``file_name`` and a ``row_ord`` that sorts in the order of the file. Malformed
+    lines are appended to the ``quarantine`` folder with the name of their file.
+
+    The files are parsed once, in full: Spark's CSV reader notices a wrong number of fields only
+    when it is asked for every column, so a lazy result would change with the columns selected.
     """
     if file_type not in _READERS:
         raise ValueError(f"file_type must be one of {sorted(_READERS)}, not {file_type!r}")
@@ -52,7 +54,7 @@ def read_quote_files(
     is_malformed = F.col("malformed_line").isNotNull()
     malformed = lines.where(is_malformed).select("file_name", "malformed_line")
     malformed.write.mode("append").parquet(quarantine)
-    return lines.where(~is_malformed).select("file_name", *QUOTE_FIELDS)
+    return lines.where(~is_malformed).select("file_name", "row_ord", *QUOTE_FIELDS)
 
 
 def _read_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,25 +65,33 @@ def _read_csv(spark: SparkSession, folder: str) -> DataFrame:
         escape='"',
         columnNameOfCorruptRecord="malformed_line",
     )
-    return _with_file_name(lines)
+    return _with_origin(lines)
 
 
 def _read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     line = F.col("value")
     quotes = (
-        _with_file_name(spark.read.text(folder))
+        _with_origin(spark.read.text(folder))
         .where(line != "")
         .withColumn("quote", parse_json(line, f"struct<{ddl(QUOTE_FIELDS)}>"))
     )
-    malformed_line = F.when(F.col("quote").isNull(), line)
-    return quotes.select("file_name", "quote.*", malformed_line.alias("malformed_line"))
-
-
-def _with_file_name(lines: DataFrame) -> DataFrame:
-    """Name each line's file: by its ``file_name=`` subfolder, else by the file itself."""
-    if "file_name" in lines.columns:
-        return lines
-    return lines.withColumn("file_name", F.url_decode(F.col("_metadata.file_name")))
+    malformed_line = F.when(F.col("quote").isNull(), line).alias("malformed_line")
+    return quotes.select("file_name", "row_ord", "quote.*", malformed_line)
+
+
+def _with_origin(lines: DataFrame) -> DataFrame:
+    """Add ``file_name`` and ``row_ord``, for plain files and for those of :func:`land_lines`."""
+    if {"file_name", "part"} <= set(lines.columns):
+        name, part = F.col("file_name"), F.col("part")
+    else:
+        escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+        name, part = F.url_decode(escaped), F.lit(0)
+    row_ord = F.struct(
+        part.cast("bigint").alias("part"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    return lines.withColumns({"file_name": name, "row_ord": row_ord})
 
 
 _READERS = {"csv": _read_csv, "jsonl": _read_json_lines}

@@ -1,6 +1,5 @@
 import os
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
@@ -8,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from pricecast import Warehouse
 from pricecast.session import build_session
+from tests.support import open_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -37,4 +37,19 @@ def data_root() -> Path:
 
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"test_{uuid.uuid4().hex[:8]}_")
+    return open_warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def session_settings(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """A function that changes settings of the session until the test ends."""
+    original = {}
+
+    def change(settings: Mapping[str, str]) -> None:
+        for name, value in settings.items():
+            original.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in original.items():
+        spark.conf.set(name, value)

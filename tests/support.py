@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, timedelta
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pricecast import Layers, Warehouse
 from pricecast.schemas import Columns, ddl
 
 START = date(2024, 3, 1)
@@ -33,6 +35,11 @@ def frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def open_warehouse(spark: SparkSession, location: str, layers: Layers | None = None) -> Warehouse:
+    """The warehouse at ``location`` under new catalog names, as a new session would find it."""
+    return Warehouse(spark, location, layers, prefix=f"test_{uuid.uuid4().hex[:8]}_")
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples."""
     selected = result.select(*columns) if columns else result

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from pricecast import Warehouse
 from pricecast.session import build_session
+from tests.odd_dataset import write_dataset
 from tests.support import open_warehouse
 
 
@@ -31,8 +32,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dataset() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dataset(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_dataset(spark, tmp_path_factory.mktemp("odd"), seed=1)
+
+
+@pytest.fixture(scope="session")
+def empty_dataset(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_dataset(spark, tmp_path_factory.mktemp("empty"), seed=None)
 
 
 @pytest.fixture

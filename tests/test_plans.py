@@ -16,6 +16,7 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_sql(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
+@pytest.mark.parametrize("dataset", ["sample", "odd"])
+def test_plan_matches_sql(spark, request, dataset, name):
+    data_dir = request.getfixturevalue(f"{dataset}_dataset")
     assert_matches_sql(PLANS[name](spark, str(data_dir)), data_dir, STATEMENTS[name])

@@ -1,11 +1,15 @@
 """Prediction intervals for the drift method, which treats a series as a random walk with drift."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.forecasting.lines import summary_drift
+from pricecast.forecasting.lines import ERROR_TOLERANCE, summary_drift
 from pricecast.forecasting.model import future_steps
 from pricecast.forecasting.panel import can_be_fitted, sorted_points, summarize
+from pricecast.functions.dates import date_literal
+from pricecast.functions.numeric import is_finite
 from pricecast.settings import DEFAULT_HORIZON
 
 
@@ -43,3 +47,24 @@ def drift_intervals(
         (centre - margin).alias("lower_bound"),
         (centre + margin).alias("upper_bound"),
     )
+
+
+def interval_coverage(panel: DataFrame, cutoff: date, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """Per step, how many points from ``cutoff`` on fell outside intervals fitted before it.
+
+    A ``coverage`` well under 95% means that the intervals promise more than they keep.
+    """
+    is_training = F.col("ts") < date_literal(cutoff)
+    value = F.col("value")
+    return (
+        drift_intervals(panel.where(is_training), horizon)
+        .dropna(subset="lower_bound")
+        .join(panel.where(~is_training & is_finite(value)), ["series", "ts"])
+        .groupBy("step_no")
+        .agg(
+            F.count("*").alias("pair_count"),
+            F.count_if(value < F.col("lower_bound") - ERROR_TOLERANCE).alias("below"),
+            F.count_if(value > F.col("upper_bound") + ERROR_TOLERANCE).alias("above"),
+        )
+        .withColumn("coverage", 1 - (F.col("below") + F.col("above")) / F.col("pair_count"))
+    )

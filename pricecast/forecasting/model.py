@@ -9,13 +9,16 @@ from pricecast.forecasting.iterative import fit_holt, fit_robust_trend, fit_tune
 from pricecast.forecasting.learned import fit_learned
 from pricecast.forecasting.lines import fit_best, fit_drift, fit_naive, fit_trend
 from pricecast.forecasting.panel import can_be_fitted
+from pricecast.forecasting.weekly import fit_weekly
 from pricecast.functions.dates import is_weekday, weekday_from_number, weekday_number
+from pricecast.schemas import LINE_ADJUSTMENTS
 from pricecast.settings import DEFAULT_HORIZON, check_horizon
 
 METHODS: dict[str, Callable[..., DataFrame]] = {
     "naive": fit_naive,
     "drift": fit_drift,
     "trend": fit_trend,
+    "weekly": fit_weekly,
     "best": fit_best,
     "holt": fit_holt,
     "tuned_holt": fit_tuned_holt,
@@ -36,8 +39,12 @@ def fit(panel: DataFrame, method: str = "drift", **options: object) -> DataFrame
     if method not in METHODS:
         raise ValueError(f"method must be one of {sorted(METHODS)}, not {method!r}")
     fitted = METHODS[method](panel, **options)
-    trend_days = F.col("trend_days") if "trend_days" in fitted.columns else F.lit(None)
-    return fitted.select(
+    unused = {
+        name: F.lit(None).cast(data_type)
+        for name, data_type in LINE_ADJUSTMENTS.items()
+        if name not in fitted.columns
+    }
+    return fitted.withColumns(unused).select(
         "series",
         F.lit(method.upper()).alias("model_name"),
         "status",
@@ -46,14 +53,16 @@ def fit(panel: DataFrame, method: str = "drift", **options: object) -> DataFrame
         "last_date",
         "last_value",
         *(F.when(can_be_fitted(), F.col("line")[part]).alias(part) for part in ("level", "slope")),
-        trend_days.cast("int").alias("trend_days"),
+        *LINE_ADJUSTMENTS,
         *(name for name in _DIAGNOSTICS if name in fitted.columns),
     )
 
 
 def value_after(days: Column) -> Column:
     """A model row's prediction so many days after its last date."""
-    return F.col("level") + F.least(days, F.col("trend_days")) * F.col("slope")
+    on_line = F.col("level") + F.least(days, F.col("trend_days")) * F.col("slope")
+    weekday_effect = F.get("weekday_effects", F.weekday(F.date_add("last_date", days)))
+    return on_line + F.coalesce(weekday_effect, F.lit(0.0))
 
 
 def future_steps(model: DataFrame, horizon: int | Column) -> DataFrame:
@@ -82,8 +91,11 @@ def forecast_weekdays(
 ) -> DataFrame:
     """Forecast ``horizon`` trading periods: weekends are ignored in the past and skipped ahead.
 
-    The weekdays are renumbered to follow each other without gaps, so any method applies.
+    The weekdays are renumbered to follow each other without gaps, so any method applies that does
+    not itself look at the calendar.
     """
+    if method == "weekly":
+        raise ValueError("the weekly method needs calendar days; use forecast instead")
     gapless = panel.where(is_weekday("ts")).withColumn(
         "ts", F.date_from_unix_date(weekday_number("ts"))
     )

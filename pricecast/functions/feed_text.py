@@ -21,7 +21,11 @@ _PLAIN_WHOLE = r"\A *+[+-]?+\d++(?:\.0*+)?+ *+\z"
 
 def normalize_symbol(raw: Column | str) -> Column:
     """A symbol without outer white space and in upper case; null if nothing is left."""
-    return F.nullif(F.upper(F.btrim(raw, F.lit(WHITE_SPACE))), F.lit(""))
+    text = F.col(raw) if isinstance(raw, str) else raw
+    # Trimming by a set of characters is slow, and needless between visible ASCII characters.
+    is_unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    trimmed = F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+    return F.upper(F.when(is_unpadded, text).otherwise(trimmed))
 
 
 def parse_trade_date(text: Column) -> Column:

@@ -21,6 +21,20 @@ def backfill_bars(warehouse: Warehouse, staged: DataFrame) -> JobReport:
     return JobReport.done("backfill_bars", after - before, after)
 
 
+def withdraw_bars(warehouse: Warehouse, keys: DataFrame) -> JobReport:
+    """Remove the bars whose symbol and date occur in ``keys``; unknown keys are ignored."""
+    warehouse.prices.delete_keys(keys)
+    return JobReport.done("withdraw_bars", 0, warehouse.prices.count())
+
+
+def compact_prices(warehouse: Warehouse) -> JobReport:
+    """Merge the small files that appends leave behind, which slow down every later read."""
+    rows = warehouse.prices.compact()
+    if not rows:
+        return JobReport.skipped("compact", "no month has several small files")
+    return JobReport.done("compact", rows)
+
+
 def expire_bars(warehouse: Warehouse, cutoff: date) -> DataFrame:
     """Remove the bars dated before ``cutoff``, and tell per symbol what went and what is left."""
     prices = warehouse.prices

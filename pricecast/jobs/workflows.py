@@ -44,6 +44,7 @@ def run_day(
     after a stop the day is simply run again with the same settings.
     """
     warehouse.set_up()
+    warehouse.recover()
     ingested = ingest_downloads(
         warehouse,
         downloads,

@@ -62,7 +62,7 @@ def revision_history(stored: DataFrame, staged: DataFrame) -> DataFrame:
     before = stored.join(loaded.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
     # The stored row gets a null load_id, which sorts before every load.
     entries = loaded.unionByName(before.select(*entry), allowMissingColumns=True)
-    blocks = split_into_blocks(entries, BAR_KEY, "load_id")
+    blocks = split_into_blocks(entries, BAR_KEY, "load_id", sized_by=staged)
 
     opens_version = F.isnull("previous") | ~F.col("previous.close").eqNullSafe(F.col("close"))
     openings = (

@@ -11,8 +11,10 @@ from pricecast.functions import feed_text
 from pricecast.functions.dates import date_literal
 from pricecast.functions.numeric import nan_to_null, whole_or_null
 from pricecast.operators.merging import keep_latest
-from pricecast.operators.watchlists import in_requested_dates
+from pricecast.operators.skew import lookup_join
+from pricecast.operators.watchlists import in_requested_dates, watched_symbols
 from pricecast.schemas import BAR_KEY, MEASURES, QUOTE_FIELDS, QUOTE_ROWS
+from pricecast.session import materialize
 from pricecast.settings import RunSettings
 
 DOWNLOAD_BAR_KEY = ("batch_id", *BAR_KEY)
@@ -66,6 +68,13 @@ def within_lookback(quotes: DataFrame, settings: RunSettings) -> DataFrame:
     return quotes.where((day >= start) & (day < end))
 
 
+def watched_quotes(quotes: DataFrame, settings: RunSettings) -> DataFrame:
+    """The typed quotes of the watched symbols in the lookback window, with all their repeats."""
+    recent = type_quotes(within_lookback(quotes, settings))
+    watched = watched_symbols(quotes.sparkSession, settings.symbols)
+    return lookup_join(recent, watched, ["symbol"], spread_by=["row_ord"], how="left_semi")
+
+
 def clean_bars(quotes: DataFrame, requests: DataFrame | None = None) -> DataFrame:
     """One bar per download, symbol and date: the first quote that has a readable close.
 
@@ -108,27 +117,32 @@ def newest_bars(bars: DataFrame) -> DataFrame:
 def rejected_quotes(quotes: DataFrame) -> DataFrame:
     """The distinct raw quotes that :func:`clean_bars` drops, each with its first ``reason``.
 
-    A quote is rejected exactly if it is not the one chosen for a bar, so none can go missing.
+    All faults but one show in the quote itself. To find the duplicates, quotes are looked up
+    among the few bars that a download sends more than once, so the raw text is not shuffled.
     """
-    identity = ["batch_id", "row_ord"]
-    fields = typed_fields(quotes)
-    accepted = (
+    bar = ["batch_id", "bar_symbol", "trade_date"]
+    position = _priced_position()
+    repeated = (
         type_quotes(quotes)
         .dropna(subset=list(BAR_KEY))
-        .groupBy(*DOWNLOAD_BAR_KEY)
-        .agg(F.min(_priced_position()).alias("row_ord"))
+        .groupBy("batch_id", F.col("symbol").alias("bar_symbol"), "trade_date")
+        .agg(F.min(position).alias("first_ord"), F.max(position).alias("last_ord"))
+        .where(F.col("first_ord") < F.col("last_ord"))
     )
+    fields = typed_fields(quotes)
+    keyed = quotes.withColumns({"bar_symbol": fields["symbol"], "trade_date": fields["trade_date"]})
     reason = (
-        F.when(fields["symbol"].isNull(), "no_symbol")
-        .when(fields["trade_date"].isNull(), "bad_date")
-        .when(F.col("close").isNull(), "no_close")
+        F.when(F.isnull("bar_symbol"), "no_symbol")
+        .when(F.isnull("trade_date"), "bad_date")
+        .when(F.isnull("close"), "no_close")
         .when(fields["close"].isNull(), "bad_close")
-        .otherwise("duplicate")
+        .when(F.col("row_ord") > F.col("first_ord"), "duplicate")
     )
     return (
-        quotes.dropDuplicates(identity)
-        .join(accepted.select(*identity), identity, "left_anti")
-        .withColumn("reason", reason)
+        lookup_join(keyed, materialize(repeated), bar, spread_by=["row_ord"], how="left")
+        .select(*quotes.columns, reason.alias("reason"))
+        .dropna(subset="reason")
+        .distinct()
     )
 
 

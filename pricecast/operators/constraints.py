@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricecast.functions.bitmaps import distinct_in_word, word_of
 from pricecast.functions.numeric import nan_to_null
 
 
@@ -23,7 +25,12 @@ class Audit:
     rows: int
     repeated_keys: int
     missing: dict[str, int]
-    periods: frozenset
+    periods: frozenset[date]
+
+    @property
+    def passed(self) -> bool:
+        """Whether the rows break no rule."""
+        return not (self.repeated_keys or self.missing)
 
 
 class ConstraintError(ValueError):
@@ -37,33 +44,59 @@ class ConstraintError(ValueError):
         self.audit = audit
 
 
-def enforce(
-    rows: DataFrame, key: Sequence[str], required: Sequence[str], period: str | None, label: str
+def audit_rows(
+    rows: DataFrame, key: Sequence[str], required: Sequence[str], period: str | None = None
 ) -> Audit:
-    """Audit ``rows`` in one pass and raise :class:`ConstraintError` if they break a rule.
+    """Check ``rows`` in one pass, which needs no shuffle if they were just grouped by ``key``.
 
     ``period`` names a date column that follows from the key; its distinct values are reported.
     """
+    return _audit_groups(rows, key, F.lit(1), required, period)
+
+
+def audit_series(
+    rows: DataFrame, key: Sequence[str], required: Sequence[str], period: str | None = None
+) -> Audit:
+    """What :func:`audit_rows` finds, but cheaper for rows that lie in order of their series.
+
+    The date in the key is packed into bitmaps, so about one row per series and month is shuffled.
+    Only if that shows a repeat are the keys counted one by one.
+    """
+    dates = [name for name, data_type in rows.dtypes if name in key and data_type == "date"]
+    if dates:
+        day = F.unix_date(dates[0])
+        groups = [*(name for name in key if name != dates[0]), word_of(day)]
+        audit = _audit_groups(rows, groups, distinct_in_word(day), required, period)
+        if not audit.repeated_keys:
+            return audit
+    return audit_rows(rows, key, required, period)
+
+
+def _audit_groups(
+    rows: DataFrame,
+    groups: Sequence[Column | str],
+    keys_in_group: Column,
+    required: Sequence[str],
+    period: str | None,
+) -> Audit:
     nulls = {f"nulls_in_{column}": column for column in required}
-    per_key = rows.groupBy(*key, *([period] if period else [])).agg(
-        F.count("*").alias("copies"),
+    per_group = rows.groupBy(*groups, *([period] if period else [])).agg(
+        F.count("*").alias("rows"),
+        keys_in_group.alias("keys"),
         *(F.count_if(F.isnull(column)).alias(name) for name, column in nulls.items()),
     )
-    (totals,) = per_key.agg(
-        F.sum("copies").alias("rows"),
-        F.count_if(F.col("copies") > 1).alias("repeated_keys"),
+    (totals,) = per_group.agg(
+        F.sum("rows").alias("rows"),
+        F.count_if(F.col("rows") > F.col("keys")).alias("repeated_keys"),
         *(F.sum(name).alias(name) for name in nulls),
         *([F.collect_set(period).alias("periods")] if period else []),
     ).collect()
-    audit = Audit(
+    return Audit(
         rows=totals.rows or 0,
         repeated_keys=totals.repeated_keys,
         missing={column: totals[name] for name, column in nulls.items() if totals[name]},
         periods=frozenset(totals.periods if period else ()),
     )
-    if audit.repeated_keys or audit.missing:
-        raise ConstraintError(label, audit)
-    return audit
 
 
 def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricecast.functions.bitmaps import distinct_in_word, word_of
 from pricecast.functions.feed_text import normalize_symbol
 from pricecast.operators.cleaning import DOWNLOAD_BAR_KEY, type_quotes, typed_fields
 from pricecast.operators.merging import without_keys
@@ -27,7 +28,7 @@ def field_profile(quotes: DataFrame, runs: DataFrame) -> DataFrame:
         counts[f"{name}_negative"] = _distinct_quotes(F.col(f"{name}_value") < 0)
     sums = [F.sum(name).alias(name) for name in counts]
     per_day = (
-        typed.groupBy("batch_id", _stretch())
+        typed.groupBy("batch_id", word_of("row_ord"))
         .agg(*(count.alias(name) for name, count in counts.items()))
         .groupBy("batch_id")
         .agg(*sums)
@@ -56,9 +57,9 @@ def missing_symbols(quotes: DataFrame, runs: DataFrame) -> DataFrame:
     request = ["batch_id", "symbol"]
     received = (
         type_quotes(quotes)
-        .groupBy(*request, _stretch())
+        .groupBy(*request, word_of("row_ord"))
         .agg(_distinct_quotes(F.lit(True)).alias("rows"), F.collect_set(priced_date).alias("dates"))
-        # One row per date, and one without a date on which the stretch's quotes are counted.
+        # One row per date, and one without a date on which the word's quotes are counted.
         .withColumn("day", F.explode(F.array_append("dates", None)))
         .groupBy(*request)
         .agg(
@@ -81,19 +82,9 @@ def missing_symbols(quotes: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def _stretch() -> Column:
-    """A grouping column that puts 64 successive positions of a download together."""
-    return F.shiftright("row_ord", 6).alias("stretch")
-
-
 def _distinct_quotes(condition: Column) -> Column:
-    """An aggregate over one stretch: the exact number of distinct quotes that meet ``condition``.
-
-    Each quote sets the bit of its position, which absorbs copies without shuffling every row as
-    ``distinct`` would.
-    """
-    bit = F.expr("shiftleft(1L, int(row_ord & 63))")
-    return F.bit_count(F.bit_or(F.when(condition, bit).otherwise(0)))
+    """An aggregate over one word of a download's positions: its quotes that meet ``condition``."""
+    return distinct_in_word(F.when(condition, F.col("row_ord")))
 
 
 def load_summary(quotes: DataFrame, runs: DataFrame, stored: DataFrame) -> DataFrame:
@@ -121,7 +112,7 @@ def load_summary(quotes: DataFrame, runs: DataFrame, stored: DataFrame) -> DataF
     add_tally = partial(DataFrame.join, on="batch_id", how="left")
     per_run = reduce(add_tally, tallies, runs.select("batch_id")).fillna(0)
 
-    blocks = split_into_blocks(per_run, keys=[], order="batch_id")
+    blocks = split_into_blocks(per_run, keys=[], order="batch_id", sized_by=runs)
     rows_before = stored.agg(F.count("*")).scalar()
     return scan_blocks(blocks, keys=[], order="batch_id", weight="rows_new").select(
         "batch_id",

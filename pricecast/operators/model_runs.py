@@ -1,12 +1,13 @@
 """Output of an outside forecasting service: its shape, its checks and its effect on the table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.functions.numeric import is_finite
 from pricecast.operators.merging import keep_latest
-from pricecast.operators.skew import salted_join, scan_blocks, split_into_blocks
+from pricecast.operators.skew import lookup_join, scan_blocks, split_into_blocks
 from pricecast.schemas import FORECAST_KEY, RUN_FAULTS
+from pricecast.session import materialize
 from pricecast.settings import MAX_HORIZON
 
 
@@ -28,32 +29,26 @@ def shape_output(output: DataFrame) -> DataFrame:
     )
 
 
-def distinct_predictions(output: DataFrame) -> DataFrame:
-    """Shaped output in which a row that was delivered twice counts once.
+def validate_runs(output: DataFrame) -> DataFrame:
+    """Per run, its size and its faults; it is ``accepted`` if it has none.
 
-    Copies are dropped first: rows that become equal only by shaping are a repeated key.
+    A row that was delivered twice counts once. Copies are dropped before shaping, because rows
+    that become equal only then are a repeated key.
     """
-    return shape_output(output.distinct())
-
-
-def _row_faults() -> dict[str, Column]:
-    return {
+    faults = {
         "missing_keys": F.isnull("symbol") | F.isnull("ts"),
         "bad_forecasts": F.isnull("predicted_close") | ~is_finite("predicted_close"),
         "bad_horizons": ~F.col("horizon_d").between(1, MAX_HORIZON),
     }
-
-
-def validate_runs(predictions: DataFrame) -> DataFrame:
-    """Per run of :func:`distinct_predictions`, its size and faults; ``accepted`` if it has none."""
-    faults = _row_faults()
-    per_key = predictions.groupBy("run_id", *FORECAST_KEY).agg(
-        F.count("*").alias("row_count"),
-        *(F.count_if(fault).alias(name) for name, fault in faults.items()),
-    )
     is_repeated = (F.col("row_count") > 1) & (F.col("missing_keys") == 0)
     return (
-        per_key.groupBy("run_id")
+        shape_output(output.distinct())
+        .groupBy("run_id", *FORECAST_KEY)
+        .agg(
+            F.count("*").alias("row_count"),
+            *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+        )
+        .groupBy("run_id")
         .agg(
             F.sum("row_count").alias("row_count"),
             F.count_distinct("symbol").alias("series_count"),
@@ -64,18 +59,18 @@ def validate_runs(predictions: DataFrame) -> DataFrame:
     )
 
 
-def rejected_runs(predictions: DataFrame) -> DataFrame:
+def rejected_runs(output: DataFrame) -> DataFrame:
     """The rows of :func:`validate_runs` for runs with a fault."""
-    return validate_runs(predictions).where(~F.col("accepted")).drop("accepted")
+    return validate_runs(output).where(~F.col("accepted")).drop("accepted")
 
 
-def accepted_forecasts(predictions: DataFrame, rejected: DataFrame) -> DataFrame:
+def accepted_forecasts(output: DataFrame, rejected: DataFrame) -> DataFrame:
     """Per key of the forecast table, the row of the latest run that is not in ``rejected``."""
-    accepted = salted_join(
-        predictions,
+    accepted = lookup_join(
+        shape_output(output),
         rejected.select("run_id"),
         keys=["run_id"],
-        spread_by=[*FORECAST_KEY, "predicted_close"],
+        spread_by=FORECAST_KEY,
         how="left_anti",
     )
     return keep_latest(accepted, FORECAST_KEY, "run_id")
@@ -84,8 +79,7 @@ def accepted_forecasts(predictions: DataFrame, rejected: DataFrame) -> DataFrame
 def merge_actions(stored: DataFrame, output: DataFrame) -> DataFrame:
     """For every key, whether a merge would ``insert`` or ``update`` it or leave it untouched."""
     old = stored.select(*FORECAST_KEY, F.col("predicted_close").alias("old_close"))
-    predictions = distinct_predictions(output)
-    new = accepted_forecasts(predictions, rejected_runs(predictions)).select(
+    new = accepted_forecasts(output, materialize(rejected_runs(output))).select(
         *FORECAST_KEY, F.col("predicted_close").alias("new_close"), "run_id"
     )
     action = (
@@ -104,14 +98,9 @@ def forecast_revisions(output: DataFrame) -> DataFrame:
     Faulty rows are ignored one by one, and a run that repeats a key counts with its largest
     value. A much-watched key is in a large share of all runs, so runs are scanned in blocks.
     """
-    per_run = (
-        shape_output(output)
-        .dropna(subset=["symbol", "ts"])
-        .where(is_finite("predicted_close"))
-        .groupBy(*FORECAST_KEY, "run_id")
-        .agg(F.max("predicted_close").alias("forecast"))
-    )
-    blocks = split_into_blocks(per_run, FORECAST_KEY, "run_id")
+    sound = shape_output(output).dropna(subset=["symbol", "ts"]).where(is_finite("predicted_close"))
+    per_run = sound.groupBy(*FORECAST_KEY, "run_id").agg(F.max("predicted_close").alias("forecast"))
+    blocks = split_into_blocks(per_run, FORECAST_KEY, "run_id", sized_by=sound)
     return (
         scan_blocks(blocks, FORECAST_KEY, "run_id", carry=["forecast"])
         .groupBy(*FORECAST_KEY)

@@ -134,6 +134,25 @@ def adjustment_events(prices: DataFrame) -> DataFrame:
     )
 
 
+def split_adjusted(prices: DataFrame) -> DataFrame:
+    """The bars with each close restated in the shares of the symbol's last bar.
+
+    Splits are found as in :func:`adjustment_events`. Unlike ``adj_close``, the result leaves
+    dividends alone and has no gaps where the feed sent no adjusted close.
+    """
+    has_both = is_usable_price("close") & is_usable_price("adj_close")
+    before = Window.partitionBy("symbol").rowsBetween(Window.unboundedPreceding, -1)
+    previous_factor = F.last("factor", ignorenulls=True).over(before.orderBy("trade_date"))
+    split = F.when(~F.col("change").between(*_DIVIDEND_RANGE), F.col("change"))
+    later_splits = F.product(split).over(before.orderBy(F.desc("trade_date")))
+    return (
+        prices.withColumn("factor", F.when(has_both, F.col("adj_close") / F.col("close")))
+        .withColumn("change", F.try_divide("factor", previous_factor))
+        .withColumn("close", F.try_divide("close", F.coalesce(later_splits, F.lit(1.0))))
+        .select(*prices.columns)
+    )
+
+
 def monthly_bars(prices: DataFrame) -> DataFrame:
     """Daily bars with a finite close rolled up by calendar month, with the month's return."""
     by_month = Window.partitionBy("symbol").orderBy("month_start")

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from pricecast.session import materialize, shuffle_partitions
 
+# The most rows that a lookup may have to be sent to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+# The most rows of one group that a single task is given to sort.
+MAX_GROUP_ROWS = 500_000
 # A key outside the most frequent 10,000 holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 LOOKUP_ROWS_PER_SALT = 500_000
@@ -15,6 +19,19 @@ FAN_OUT_ROWS_PER_SALT = 1_000
 _BLOCK = "_block"
 
 
+def lookup_join(
+    crowded: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """Join a narrow ``lookup`` that is usually small: broadcast if it is, else salted.
+
+    Left to Spark, ``crowded`` would be shuffled before the size of ``lookup`` is known. Here the
+    lookup is counted first, so cache or materialize one that is costly to compute.
+    """
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return crowded.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(crowded, lookup, keys, spread_by, how)
+
+
 def salted_join(
     crowded: DataFrame,
     other: DataFrame,
@@ -26,9 +43,10 @@ def salted_join(
     """An inner or left join in which the hot keys of ``crowded`` are spread over many tasks.
 
     Spark splits a skewed join by itself only when both sides come straight from a shuffle, which
-    is not so when ``other`` was just aggregated on the keys. Here a hot key's rows are salted by
-    a hash of ``spread_by`` and its partners are repeated once per salt. Other keys cost nothing
-    extra, and Spark is still free to broadcast a side that it measures to be small.
+    is not so when ``other`` was just aggregated on the keys. Here a hot key's rows are salted and
+    its partners are repeated once per salt; other keys cost nothing extra. The salt is a hash of
+    ``spread_by`` and of the row's input partition, which spreads exact copies too and, unlike a
+    random number, comes out the same when a lost task runs again.
     """
     left, right = _salted(crowded, other, keys, spread_by, rows_per_salt)
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
@@ -73,17 +91,23 @@ def _salted(
         return rows.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_salts")
 
     return (
-        with_salt(crowded, F.pmod(F.xxhash64(*spread_by), salts)),
+        with_salt(crowded, F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), salts)),
         with_salt(other, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
 
-def split_into_blocks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Cut rows, sorted by ``keys`` and ``order``, into even blocks for :func:`scan_blocks`.
+def split_into_blocks(
+    rows: DataFrame, keys: Sequence[str], order: str, sized_by: DataFrame
+) -> DataFrame:
+    """Prepare rows for :func:`scan_blocks`, cutting them up if any group is too large for a task.
 
-    A small group lies in one block and a large one spans many. The cuts come from a sample, so
-    the result is materialized to make every reader, and every retry, see the same blocks.
+    Groups are measured in ``sized_by``, the input from which ``rows`` were reduced, so that these
+    are not computed twice. Blocks are even ranges of ``keys`` and ``order``: a small group lies in
+    one and a large group spans many. The cuts come from a sample, so the blocks are materialized
+    to make every reader, and every retry, see the same ones.
     """
+    if sized_by.groupBy(*keys).count().where(F.col("count") > MAX_GROUP_ROWS).isEmpty():
+        return rows
     ranges = rows.repartitionByRange(*keys, order)
     return materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
 
@@ -95,7 +119,7 @@ def scan_blocks(
     carry: Sequence[str] = (),
     weight: str | None = None,
 ) -> DataFrame:
-    """Lag, lead and running total within groups of any size, never in one task.
+    """Lag, lead and running total within groups of any size.
 
     ``blocks`` comes from :func:`split_into_blocks` and may have been filtered since. ``order``
     must be unique within a group; null sorts first. These columns are added:
@@ -103,20 +127,56 @@ def scan_blocks(
     * ``previous``, ``next``: ``order`` and ``carry`` of the neighbouring rows, as structs;
     * ``running_total``, ``group_total``: sums of ``weight``, or row counts without one.
 
-    Each block is scanned alone and then corrected by what the blocks around it hold. Only a
-    group that crosses a cut needs that, so the corrections are at most two rows per block.
+    Each block is scanned alone and then corrected by what the blocks around it hold.
     """
     value = F.struct(order, *carry)
     amount = F.col(weight) if weight else F.lit(1)
+    if _BLOCK not in blocks.columns:
+        return _scan(blocks, keys, order, value, amount)
+
     part = [*keys, _BLOCK]
+    corrected = {
+        "previous": F.coalesce("previous", "_before"),
+        "next": F.coalesce("next", "_after"),
+        "running_total": F.col("running_total") + F.coalesce("_offset", F.lit(0)),
+        "group_total": F.coalesce("_total", "group_total"),
+    }
+    return (
+        _scan(blocks, part, order, value, amount)
+        .join(F.broadcast(_corrections(blocks, keys, value, amount)), part, "left")
+        .withColumns(corrected)
+        .drop("_before", "_after", "_offset", "_total")
+    )
+
 
+def _scan(
+    rows: DataFrame, keys: Sequence[str], order: str, value: Column, amount: Column
+) -> DataFrame:
+    ordered = Window.partitionBy(*keys).orderBy(order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {
+            "previous": F.lag(value).over(ordered),
+            "next": F.lead(value).over(ordered),
+            "running_total": F.sum(amount).over(so_far),
+            "group_total": F.sum(amount).over(whole),
+        }
+    )
+
+
+def _corrections(
+    blocks: DataFrame, keys: Sequence[str], value: Column, amount: Column
+) -> DataFrame:
+    """What a group holds outside a block, for groups that cross a cut: at most two per block."""
     across = Window.partitionBy(*keys).orderBy(_BLOCK)
     all_blocks = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    corrections = (
-        blocks.groupBy(*part)
+    return (
+        blocks.groupBy(*keys, _BLOCK)
         .agg(F.min(value).alias("head"), F.max(value).alias("tail"), F.sum(amount).alias("total"))
         .select(
-            *part,
+            *keys,
+            _BLOCK,
             F.lag("tail").over(across).alias("_before"),
             F.lead("head").over(across).alias("_after"),
             (F.sum("total").over(across) - F.col("total")).alias("_offset"),
@@ -124,18 +184,3 @@ def scan_blocks(
         )
         .where(F.col("_before").isNotNull() | F.col("_after").isNotNull())
     )
-
-    within = Window.partitionBy(*part).orderBy(order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_block = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    scanned = {
-        "previous": F.coalesce(F.lag(value).over(within), "_before"),
-        "next": F.coalesce(F.lead(value).over(within), "_after"),
-        "running_total": F.sum(amount).over(so_far) + F.coalesce("_offset", F.lit(0)),
-        "group_total": F.coalesce("_total", F.sum(amount).over(whole_block)),
-    }
-    return (
-        blocks.join(F.broadcast(corrections), part, "left")
-        .withColumns(scanned)
-        .drop("_before", "_after", "_offset", "_total")
-    )

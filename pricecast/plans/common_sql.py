@@ -129,6 +129,23 @@ def steps(horizon: int = 14) -> str:
     return f"(SELECT unnest(generate_series(1, {horizon}))::INTEGER AS h)"
 
 
+def drift_intervals(prices: str) -> str:
+    """A query for the drift forecasts from a relation of prices, with their 95% bounds."""
+    return f"""
+WITH {series(prices)},
+changes AS (
+    SELECT symbol, y - lag(y) OVER history AS c, x - lag(x) OVER history AS g
+    FROM points WINDOW history AS (PARTITION BY symbol ORDER BY x)),
+spread AS (
+    SELECT symbol, sum(pow(c - drift * g, 2) / g) / nullif(n - 2, 0) AS v
+    FROM changes JOIN series USING (symbol) GROUP BY symbol, n)
+SELECT symbol, d1 + h AS ts, y1 + h * drift AS predicted_close,
+       predicted_close - 1.96 * sqrt(v * h * (1 + h / (d1 - d0))) AS lower_bound,
+       predicted_close + 1.96 * sqrt(v * h * (1 + h / (d1 - d0))) AS upper_bound
+FROM series JOIN spread USING (symbol), {steps()}
+"""
+
+
 def published(prices: str, forecasts: str) -> str:
     """A query for the rows of two relations in the shape of the final table."""
     return f"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.forecasting import evaluation, fit, learned, price_panel
+from pricecast.forecasting.intervals import interval_coverage
 from pricecast.forecasting.regression import pooled_autoregression
 from pricecast.functions.dates import date_literal
 from pricecast.functions.numeric import is_usable_price
@@ -43,6 +44,14 @@ def backtest_rolling_origin(
     return evaluation.backtest(closes, origins).withColumnRenamed("series", "symbol")
 
 
+def backtest_interval_coverage(
+    spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHOT_RUN
+) -> DataFrame:
+    """How often the last two weeks' closes stayed inside 95% intervals that were fitted before."""
+    cutoff = run_ts.date() - timedelta(days=DEFAULT_HORIZON)
+    return interval_coverage(recent_panel(spark, data_dir, run_ts), cutoff)
+
+
 def pooled_return_model(
     spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHOT_RUN
 ) -> DataFrame:

@@ -51,6 +51,19 @@ scores AS (
 SELECT * REPLACE (CASE WHEN mae < 1e-9 THEN 0 ELSE mae END AS mae) FROM scores
 """
 
+_BEFORE_HOLDOUT = "(SELECT * FROM stock_prices WHERE trade_date < DATE '2025-09-17')"
+
+BACKTEST_INTERVAL_COVERAGE = f"""
+WITH bounds AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts)::INTEGER AS step_no
+    FROM ({sql.drift_intervals(_BEFORE_HOLDOUT)}) WHERE lower_bound IS NOT NULL)
+SELECT step_no, count(*) AS pair_count, count(*) FILTER (close < lower_bound - 1e-9) AS below,
+       count(*) FILTER (close > upper_bound + 1e-9) AS above,
+       (pair_count - below - above) / pair_count AS coverage
+FROM bounds b JOIN stock_prices p ON p.symbol = b.symbol AND trade_date = ts
+WHERE ts >= DATE '2025-09-17' AND isfinite(close) GROUP BY step_no
+"""
+
 POOLED_RETURN_EXAMPLES = f"""
 WITH ratios AS (
     SELECT symbol, trade_date,

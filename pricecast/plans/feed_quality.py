@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.jobs import ingest
-from pricecast.operators import feed_quality
+from pricecast.operators import feed_quality, refetching
 from pricecast.sources.datasets import read_table, read_tables
 from pricecast.storage import Warehouse
 from pricecast.storage.specs import REJECTED_QUOTES
@@ -41,6 +41,11 @@ def ingest_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.load_summary(*tables)
 
 
+def feed_correction_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old bars are when the feed corrects them, and so how far back a run should fetch."""
+    return refetching.correction_ages(*read_tables(spark, data_dir, "quote_rows", "fetch_runs"))
+
+
 def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct symbols and bars per day and overall, showing how much is refetched."""
     return feed_quality.feed_cardinality(*read_tables(spark, data_dir, "quote_rows", "fetch_runs"))

@@ -56,6 +56,16 @@ SELECT batch_id, CASE WHEN rows_loaded = 0 THEN 'skipped' ELSE 'loaded' END AS s
 FROM counted
 """
 
+FEED_CORRECTION_AGES = f"""
+WITH {sql.QUOTES}, {sql.cleaned(sql.VALID_QUOTES)},
+versions AS (
+    SELECT *, lag(close) OVER (PARTITION BY symbol, trade_date ORDER BY batch_id) AS earlier
+    FROM bars)
+SELECT (run_ts::DATE - trade_date)::INTEGER AS age_days, count(*) AS refetched,
+       count(*) FILTER (close <> earlier) AS corrected, corrected / refetched AS corrected_share
+FROM versions JOIN fetch_runs USING (batch_id) WHERE earlier IS NOT NULL GROUP BY age_days
+"""
+
 EXACT_FEED_CARDINALITY = f"""
 WITH {sql.QUOTES}
 SELECT coalesce(day::VARCHAR, 'ALL') AS run_day, count(*) AS row_count,

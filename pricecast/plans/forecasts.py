@@ -14,9 +14,12 @@ from pricecast.forecasting import (
     predict,
     watchlist_runs,
 )
+from pricecast.forecasting.consensus import consensus
 from pricecast.forecasting.intervals import drift_intervals
 from pricecast.forecasting.model import value_after
+from pricecast.functions.dates import date_literal
 from pricecast.jobs import forecast as jobs
+from pricecast.operators.price_history import split_adjusted
 from pricecast.operators.watchlists import watched_symbols
 from pricecast.plans.common import (
     SNAPSHOT_RUN,
@@ -100,6 +103,27 @@ def forecast_trend(
     return _closes(forecast(recent_panel(spark, data_dir, run_ts), "trend"), "model_name")
 
 
+def forecast_weekly(
+    spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHOT_RUN
+) -> DataFrame:
+    """Every symbol forecast along a trend that has its own level for each day of the week."""
+    return _closes(forecast(recent_panel(spark, data_dir, run_ts), "weekly"), "model_name")
+
+
+def forecast_split_adjusted(
+    spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHOT_RUN
+) -> DataFrame:
+    """Every symbol's drift forecast from closes in which a split does not look like a crash."""
+    is_recent = F.col("trade_date") >= date_literal(window_start(run_ts))
+    adjusted = split_adjusted(read_table(spark, data_dir, "stock_prices").where(is_recent))
+    return _closes(forecast(panel.price_panel(adjusted), "drift"))
+
+
+def forecast_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored models' open predictions combined, each weighted by its record on the symbol."""
+    return consensus(*read_tables(spark, data_dir, "forecasts", "stock_prices"))
+
+
 def forecast_holt(spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHOT_RUN) -> DataFrame:
     """Every symbol forecast from its exponentially smoothed level and slope."""
     return _closes(forecast(recent_panel(spark, data_dir, run_ts), "holt"), "model_name")

@@ -1,6 +1,8 @@
 """The results of :mod:`pricecast.plans.forecasts` in DuckDB's SQL."""
 
 from pricecast.plans import common_sql as sql
+from pricecast.plans.evaluation_sql import FORECAST_ACCURACY
+from pricecast.plans.price_history_sql import ADJUSTMENT_EVENTS
 
 TRAINING_PANEL = f"""
 WITH {sql.MEMBERS}, {sql.series()}
@@ -45,6 +47,49 @@ SELECT symbol, d1 + h AS ts, a + b * (x1 + h) AS predicted_close, 'TREND' AS mod
 FROM lines, {sql.steps()}
 """
 
+# A short series has all its points in one group, which gives its plain trend.
+FORECAST_WEEKLY = f"""
+WITH {sql.series()},
+centred AS (
+    SELECT *, avg(x) OVER alike AS mean_x, avg(y) OVER alike AS mean_y
+    FROM points JOIN series USING (symbol)
+    WINDOW alike AS (PARTITION BY symbol, CASE WHEN n >= 14 THEN isodow(d) END)),
+slopes AS (SELECT symbol, regr_slope(y - mean_y, x - mean_x) AS b FROM centred GROUP BY symbol),
+levels AS (
+    SELECT symbol, isodow(d) AS day, any_value(mean_y + b * (x1 - mean_x)) AS level
+    FROM centred JOIN slopes USING (symbol) GROUP BY ALL),
+ahead AS (SELECT * FROM series JOIN slopes USING (symbol), {sql.steps()})
+SELECT a.symbol, d1 + h AS ts, coalesce(own.level, latest.level) + b * h AS predicted_close,
+       'WEEKLY' AS model_name
+FROM ahead a JOIN levels latest ON latest.symbol = a.symbol AND latest.day = isodow(d1)
+LEFT JOIN levels own ON own.symbol = a.symbol AND own.day = isodow(d1 + h)
+"""
+
+FORECAST_SPLIT_ADJUSTED = f"""
+WITH splits AS (
+    SELECT * FROM ({ADJUSTMENT_EVENTS})
+    WHERE event_kind = 'split' AND previous_date >= {sql.WINDOW_START}),
+adjusted AS (
+    SELECT p.symbol, p.trade_date, close / coalesce(product(factor_change), 1) AS close
+    FROM stock_prices p LEFT JOIN splits s ON s.symbol = p.symbol AND s.trade_date > p.trade_date
+    GROUP BY p.symbol, p.trade_date, close),
+{sql.series("adjusted")}
+SELECT symbol, d1 + h AS ts, y1 + h * drift AS predicted_close FROM series, {sql.steps()}
+"""
+
+FORECAST_CONSENSUS = f"""
+SELECT symbol, ts,
+       CASE WHEN bool_and(coalesce(rmse, 0) > 0)
+            THEN sum(predicted_close / rmse ** 2) / sum(1 / rmse ** 2)
+            ELSE avg(predicted_close) END AS predicted_close,
+       count(*) AS model_count, min(predicted_close) AS lowest, max(predicted_close) AS highest
+FROM forecasts f JOIN ({FORECAST_ACCURACY}) USING (symbol, model_name)
+WHERE isfinite(predicted_close) AND NOT EXISTS (
+    SELECT * FROM stock_prices p
+    WHERE p.symbol = f.symbol AND trade_date >= ts AND isfinite(close) AND close > 0)
+GROUP BY symbol, ts
+"""
+
 
 def _smoothed(alphas: list[float], betas: list[float]) -> str:
     return f"""{sql.series()},
@@ -117,19 +162,7 @@ FROM lines JOIN series USING (symbol) LEFT JOIN chosen USING (symbol), {sql.step
 WHERE NOT is_trial AND place = coalesce(winner, 2)
 """
 
-FORECAST_INTERVALS = f"""
-WITH {sql.series()},
-changes AS (
-    SELECT symbol, y - lag(y) OVER history AS c, x - lag(x) OVER history AS g
-    FROM points WINDOW history AS (PARTITION BY symbol ORDER BY x)),
-spread AS (
-    SELECT symbol, sum(pow(c - drift * g, 2) / g) / nullif(n - 2, 0) AS v
-    FROM changes JOIN series USING (symbol) GROUP BY symbol, n)
-SELECT symbol, d1 + h AS ts, y1 + h * drift AS predicted_close,
-       predicted_close - 1.96 * sqrt(v * h * (1 + h / (d1 - d0))) AS lower_bound,
-       predicted_close + 1.96 * sqrt(v * h * (1 + h / (d1 - d0))) AS upper_bound
-FROM series JOIN spread USING (symbol), {sql.steps()}
-"""
+FORECAST_INTERVALS = sql.drift_intervals("stock_prices")
 
 _WEEKDAY_BARS = "(SELECT * FROM stock_prices WHERE isodow(trade_date) <= 5)"
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricecast.jobs import ingest
 from pricecast.operators import cleaning, wide
-from pricecast.operators.watchlists import fetch_requests, only_watched
+from pricecast.operators.watchlists import fetch_requests
 from pricecast.plans.common import SNAPSHOT_RUN, watchlist_run, working_copy
 from pricecast.schemas import BARS
 from pricecast.session import scratch_path
@@ -83,6 +83,5 @@ def _scan_files(spark: SparkSession, data_dir: str, file_type: str, run_ts: date
     folder = scratch_path(spark, "quote-files")
     land_lines(read_table(spark, data_dir, "landed_lines"), f"{folder}/landed", file_type)
     lines = read_quote_files(spark, f"{folder}/landed", file_type, f"{folder}/quarantine")
-    settings = watchlist_run(spark, data_dir, run_ts)
-    quotes = cleaning.type_quotes(cleaning.within_lookback(lines, settings))
-    return only_watched(quotes, settings.symbols).select("file_name", *BARS)
+    quotes = cleaning.watched_quotes(lines, watchlist_run(spark, data_dir, run_ts))
+    return quotes.select("file_name", *BARS)

@@ -1,8 +1,11 @@
 """Audits and views of the stored prices."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pricecast.operators import price_history
+from pricecast.operators import price_history, refetching
+from pricecast.plans.common import SNAPSHOT_RUN, watchlist_run
 from pricecast.sources.datasets import read_table
 
 
@@ -11,11 +14,24 @@ def bar_sanity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_history.sanity_audit(read_table(spark, data_dir, "stock_prices"))
 
 
+def market_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per weekday, how many live symbols traded, which tells market days from holidays."""
+    return price_history.market_calendar(read_table(spark, data_dir, "stock_prices"))
+
+
 def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market days missing inside each symbol's history, as ranges to fetch again."""
     return price_history.trading_gaps(read_table(spark, data_dir, "stock_prices"))
 
 
+def incremental_fetch_plan(
+    spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHOT_RUN
+) -> DataFrame:
+    """The date ranges that the next run needs from the feed, instead of whole windows."""
+    prices = read_table(spark, data_dir, "stock_prices")
+    return refetching.fetch_plan(prices, watchlist_run(spark, data_dir, run_ts))
+
+
 def fill_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series on a gap-free daily calendar, to line up with calendar-day forecasts."""
     return price_history.fill_calendar(read_table(spark, data_dir, "stock_prices"))

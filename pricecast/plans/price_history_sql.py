@@ -16,21 +16,49 @@ FROM verdicts UNPIVOT (is_broken FOR rule_name IN (COLUMNS(* EXCLUDE (symbol, tr
 WHERE is_broken
 """
 
-_MARKET_DAYS = """traded AS (
-    SELECT symbol, trade_date FROM stock_prices WHERE isfinite(close) AND isodow(trade_date) <= 5),
+
+def _calendar(prices: str) -> str:
+    return f"""traded AS (
+    SELECT symbol, trade_date FROM {prices} WHERE isfinite(close) AND isodow(trade_date) <= 5),
 spans AS (SELECT min(trade_date) AS d0, max(trade_date) AS d1 FROM traded GROUP BY symbol),
-market AS (
-    SELECT trade_date AS day FROM traded GROUP BY trade_date
-    HAVING 2 * count(*) > (SELECT count(*) FROM spans WHERE trade_date BETWEEN d0 AND d1))"""
+calendar AS (
+    SELECT *, 2 * traded > live AS is_market_day
+    FROM (SELECT trade_date, count(*) AS traded,
+                 (SELECT count(*) FROM spans WHERE trade_date BETWEEN d0 AND d1) AS live
+          FROM traded GROUP BY trade_date))"""
+
 
-TRADING_GAPS = f"""
-WITH {_MARKET_DAYS},
+def _gaps(prices: str) -> str:
+    return f"""{_calendar(prices)},
+market AS (SELECT trade_date AS day FROM calendar WHERE is_market_day),
 pairs AS (
     SELECT *, lag(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date) AS previous
-    FROM traded)
-SELECT symbol, min(day) AS gap_start, max(day) AS gap_end, count(*) AS missing_days
-FROM pairs JOIN market ON day > previous AND day < trade_date
-GROUP BY symbol, trade_date
+    FROM traded),
+gaps AS (
+    SELECT symbol, min(day) AS gap_start, max(day) AS gap_end, count(*) AS missing_days
+    FROM pairs JOIN market ON day > previous AND day < trade_date
+    GROUP BY symbol, trade_date)"""
+
+
+MARKET_CALENDAR = f"WITH {_calendar('stock_prices')} SELECT * FROM calendar"
+
+TRADING_GAPS = f"WITH {_gaps('stock_prices')} SELECT * FROM gaps"
+
+INCREMENTAL_FETCH_PLAN = f"""
+WITH {sql.MEMBERS},
+recent AS (
+    SELECT * FROM stock_prices WHERE isfinite(close)
+    AND trade_date >= {sql.WINDOW_START} AND trade_date < ({sql.SNAPSHOT_RUN})::DATE),
+{_gaps("recent")},
+tails AS (
+    SELECT symbol, greatest(max(trade_date) - 6, {sql.WINDOW_START}) AS start_date,
+           ({sql.SNAPSHOT_RUN})::DATE AS end_date,
+           CASE WHEN count(trade_date) = 0 THEN 'no_bars' ELSE 'latest' END AS reason
+    FROM members LEFT JOIN recent USING (symbol) GROUP BY symbol)
+SELECT * FROM tails
+UNION ALL
+SELECT symbol, gap_start, least(gap_end + 1, start_date), 'gap'
+FROM gaps JOIN tails USING (symbol) WHERE gap_start < start_date
 """
 
 FILL_CALENDAR = """

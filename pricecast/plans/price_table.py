@@ -49,9 +49,9 @@ def upsert_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_bars_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after the bars with a staged key have been withdrawn."""
-    prices = working_copy(spark, data_dir, PRICES).prices
-    prices.delete_keys(read_table(spark, data_dir, "staged_bars"))
-    return prices.read()
+    warehouse = working_copy(spark, data_dir, PRICES)
+    maintenance.withdraw_bars(warehouse, read_table(spark, data_dir, "staged_bars"))
+    return warehouse.prices.read()
 
 
 def backfill_missing_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,14 @@ def backfill_missing_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.prices.read()
 
 
+def compact_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price table after missing bars have been appended and its small files merged."""
+    warehouse = working_copy(spark, data_dir, PRICES)
+    maintenance.backfill_bars(warehouse, read_table(spark, data_dir, "staged_bars"))
+    maintenance.compact_prices(warehouse)
+    return warehouse.prices.read()
+
+
 def expire_old_bars(
     spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHOT_RUN
 ) -> DataFrame:

@@ -52,6 +52,9 @@ SELECT {_PRICE_COLUMNS} FROM stock_prices
 UNION ALL {_READY_TO_STORE} ANTI JOIN stock_prices USING (symbol, trade_date)
 """
 
+# Compaction changes files, never rows.
+COMPACT_PRICE_TABLE = BACKFILL_MISSING_BARS
+
 EXPIRE_OLD_BARS = f"""
 SELECT symbol, count(*) - count(kept) AS rows_removed, count(kept) AS rows_kept,
        min(kept) AS first_kept, max(kept) AS last_kept

@@ -26,6 +26,12 @@ def prices_with_forecast(
     return warehouse.final.read()
 
 
+def preview_final(spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHOT_RUN) -> DataFrame:
+    """What forecasting and publishing would put in the final table, without writing anything."""
+    prices, forecasts = read_tables(spark, data_dir, "stock_prices", "forecasts")
+    return workflows.preview_final(prices, forecasts, watchlist_run(spark, data_dir, run_ts))
+
+
 def daily_run(spark: SparkSession, data_dir: str, run_ts: datetime = CATCH_UP_RUN) -> DataFrame:
     """The final table after one whole day: set-up, ingest, forecast and publish."""
     warehouse = working_copy(spark, data_dir, PRICES, FORECASTS)

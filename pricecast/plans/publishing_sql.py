@@ -19,9 +19,9 @@ WHERE {sql.IS_WATCHED}"""
 
 _UNLESS_SKIPPED = "AND EXISTS (SELECT * FROM fresh)"
 
-PRICES_WITH_FORECAST = f"""
-WITH {_forecast_and_publish("stock_prices", sql.WINDOW_START, sql.SNAPSHOT_RUN)} {_UNLESS_SKIPPED}
-"""
+PREVIEW_FINAL = f"WITH {_forecast_and_publish('stock_prices', sql.WINDOW_START, sql.SNAPSHOT_RUN)}"
+
+PRICES_WITH_FORECAST = f"{PREVIEW_FINAL} {_UNLESS_SKIPPED}"
 
 DAILY_RUN = f"""
 WITH {sql.REQUESTS}, {sql.QUOTES}, {sql.cleaned(sql.REQUESTED_QUOTES)},

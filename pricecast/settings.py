@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 # ``symbol`` column.
 Symbols = str | Sequence[str] | DataFrame
 
+# What a run uses for settings left unset, and the longest horizon that five digits can record.
 DEFAULT_SYMBOLS = ("AAPL", "MSFT", "TSLA")
 DEFAULT_LOOKBACK_DAYS = 365
 DEFAULT_HORIZON = 14

@@ -15,23 +15,22 @@ def land_lines(
 ) -> None:
     """Write archived lines back out as the ``csv`` or ``jsonl`` files they came from.
 
-    Each file becomes a subfolder ``file_name=<name>``. A long file is cut into parts, each with
-    the header if it has one, so that no task has to write all of it.
+    A long file is cut into parts, so that no task has to write all of it. Each part becomes a
+    subfolder ``landed=<part>-<name>``, and each part of a CSV file starts with the declared header.
     """
-    header_lines = 1 if file_type == "csv" else 0
-    lines = lines.where(F.col("file_name").endswith(f".{file_type}"))
-    parts = lines.where(F.col("line_no") > header_lines).withColumn(
-        "part", F.floor(F.col("line_no") / lines_per_part)
+    part = F.floor(F.col("line_no") / lines_per_part)
+    parts = lines.where(F.col("file_name").endswith(f".{file_type}")).select(
+        F.concat_ws("-", part, F.url_encode("file_name")).alias("landed"), "line_no", "line_text"
     )
-    if header_lines:
-        headers = lines.where(F.col("line_no") <= header_lines)
-        every_part = parts.select("file_name", "part").distinct()
-        parts = parts.unionByName(every_part.join(headers, "file_name"))
+    if file_type == "csv":
+        header = {"line_no": F.lit(1), "line_text": F.lit(",".join(QUOTE_FIELDS))}
+        headers = parts.select("landed").distinct().withColumns(header)
+        parts = parts.where(F.col("line_no") > 1).unionByName(headers)
     (
-        parts.repartition(shuffle_partitions(lines.sparkSession), "file_name", "part")
-        .sortWithinPartitions("file_name", "part", "line_no")
-        .select("file_name", "part", "line_text")
-        .write.partitionBy("file_name", "part")
+        parts.repartition(shuffle_partitions(lines.sparkSession), "landed")
+        .sortWithinPartitions("landed", "line_no")
+        .select("landed", "line_text")
+        .write.partitionBy("landed")
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
@@ -81,17 +80,17 @@ def _read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _with_origin(lines: DataFrame) -> DataFrame:
     """Add ``file_name`` and ``row_ord``, for plain files and for those of :func:`land_lines`."""
-    if {"file_name", "part"} <= set(lines.columns):
-        name, part = F.col("file_name"), F.col("part")
+    if "landed" in lines.columns:
+        pieces = F.split("landed", "-", 2)
+        part, encoded_name = pieces[0], pieces[1]
     else:
-        escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-        name, part = F.url_decode(escaped), F.lit(0)
+        part, encoded_name = F.lit(0), F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
     row_ord = F.struct(
         part.cast("bigint").alias("part"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
     )
-    return lines.withColumns({"file_name": name, "row_ord": row_ord})
+    return lines.withColumns({"file_name": F.url_decode(encoded_name), "row_ord": row_ord})
 
 
 _READERS = {"csv": _read_csv, "jsonl": _read_json_lines}

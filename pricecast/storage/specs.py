@@ -130,7 +130,7 @@ def series_model(name: str, series_type: str = "string") -> TableSpec:
         "last_value": "double",
         "level": "double",
         "slope": "double",
-        "trend_days": "int",
+        **schemas.LINE_ADJUSTMENTS,
     }
     return TableSpec("model", f"{name}_model", columns, key=("series",))
 

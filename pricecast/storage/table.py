@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from pricecast.functions.dates import date_literal
 from pricecast.operators import merging
-from pricecast.operators.constraints import Audit, enforce
+from pricecast.operators.constraints import Audit, ConstraintError, audit_rows, audit_series
 from pricecast.schemas import ddl
 from pricecast.session import cached
 from pricecast.storage import files
 from pricecast.storage.specs import TableSpec
 from pricecast.storage.staging import StagingArea
 
+SMALL_FILE_BYTES = 4 * 1024 * 1024
+
 
 class UnfinishedWriteError(RuntimeError):
     """A table was read while only part of a change had reached it."""
@@ -118,7 +120,9 @@ class Table:
         self.recover()
         with cached(self._conform(rows)) as batch:
             audit = self._check(batch)
-            if audit.rows:
+            if audit.periods and audit.periods.isdisjoint(self.periods()):
+                self._insert(batch, overwrite=False)
+            elif audit.rows:
                 merged = merging.upsert(self.stored(audit.periods), batch, self.spec.key, newer_by)
                 with self._staging.holding(merged):
                     self._publish(emptied=())
@@ -128,7 +132,7 @@ class Table:
         """Make ``rows`` the contents of the given partitions, or of the whole table."""
         self.recover()
         with self._staging.holding(self._conform(rows)) as staged:
-            audit = self._check(staged)
+            audit = self._check(staged, audit_series)
             if periods is not None and not audit.periods <= set(periods):
                 raise ValueError(f"rows for {self.name} lie outside the partitions to replace")
             replaced = self.periods() if periods is None else self.periods() & set(periods)
@@ -157,6 +161,23 @@ class Table:
             is_kept = F.col(self.spec.dated_by) >= date_literal(cutoff)
             self.replace(self.stored(expiring[-1:]).where(is_kept), expiring)
 
+    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> int:
+        """Rewrite the partitions that have several small files, and count the rows in them."""
+        self.recover()
+        period = F.col(self.spec.period) if self.spec.dated_by else F.lit(None)
+        scattered = (
+            self.stored()
+            .where(F.col("_metadata.file_size") < small_file_bytes)
+            .groupBy(period.alias("period"))
+            .agg(F.count_distinct("_metadata.file_name").alias("files"))
+            .where(F.col("files") > 1)
+            .collect()
+        )
+        if not scattered:
+            return 0
+        periods = [row.period for row in scattered] if self.spec.dated_by else None
+        return self.replace(self.stored(periods), periods).rows
+
     def recover(self) -> None:
         """Finish the change that a stopped writer had begun to publish, if there is one."""
         emptied = self._staging.pending()
@@ -202,9 +223,12 @@ class Table:
             )
         )
 
-    def _check(self, rows: DataFrame) -> Audit:
+    def _check(self, rows: DataFrame, auditor: Callable[..., Audit] = audit_rows) -> Audit:
         period = self.spec.period if self.spec.dated_by else None
-        return enforce(rows, self.spec.key, self.spec.required, period, label=self.name)
+        audit = auditor(rows, self.spec.key, self.spec.required, period)
+        if not audit.passed:
+            raise ConstraintError(self.name, audit)
+        return audit
 
     def _period_of(self, moment: Column) -> Column:
         day = moment.cast("date")

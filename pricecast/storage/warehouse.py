@@ -75,6 +75,11 @@ class Warehouse:
         for spec in CORE_TABLES:
             self.table(spec)
 
+    def recover(self) -> None:
+        """Finish the changes to the main tables that stopped writers had begun to publish."""
+        for spec in CORE_TABLES:
+            self.table(spec).recover()
+
     def describe(self) -> DataFrame:
         """One row per declared column of the main tables, with its stored type and row count."""
         return reduce(DataFrame.unionByName, map(self._describe, CORE_TABLES))

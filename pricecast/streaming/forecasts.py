@@ -38,6 +38,7 @@ def start_merge(warehouse: Warehouse, landing: str, options: StreamOptions) -> S
 
 def rebuild_current(warehouse: Warehouse, settings: RunSettings) -> None:
     """Forecast all watched symbols; needed before :func:`start_refresh` when settings change."""
+    warehouse.prices.recover()
     prices = warehouse.prices.read(settings.window_start)
     warehouse.table(CURRENT_FORECASTS).replace(_outlook(prices, settings))
 

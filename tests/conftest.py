@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from pricecast import Warehouse
+from pricecast.operators import skew
 from pricecast.session import build_session
 from tests.odd_dataset import write_dataset
 from tests.support import open_warehouse
@@ -19,6 +20,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.driver.memory": "4g",
+            # The tests' queries end before the JVM's optimizing compiler could pay for itself.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",
@@ -64,3 +69,18 @@ def session_settings(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str
     yield change
     for name, value in original.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(
+    session_settings: Callable[[Mapping[str, str]], None], monkeypatch: pytest.MonkeyPatch
+) -> None:
+    """Treat tiny inputs as too large to broadcast, to merge into one task or to sort in one."""
+    session_settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 1)

@@ -48,6 +48,11 @@ def quote(offset, close):
     return {"batch_id": 1, "row_ord": offset, **fields}
 
 
+def staged(offset, close):
+    fields = {"symbol": "AAPL", "trade_date": day(offset), "close": float(close)}
+    return {"load_id": 1, "load_ts": datetime(2024, 3, 9), **fields}
+
+
 def test_every_kind_of_input_reaches_the_price_table(spark, tmp_path, run, write):
     landed = tmp_path / "landed"
     landed.mkdir()
@@ -55,13 +60,12 @@ def test_every_kind_of_input_reaches_the_price_table(spark, tmp_path, run, write
         lines = [",".join(schemas.QUOTE_FIELDS), *(f"AAPL,{day(2)},,,,{y},," for y in closes)]
         (landed / name).write_text("\n".join(lines))
     wide = 1, datetime(2024, 3, 9), ["AAPL"], [(None, "Close")], [(str(day(3)), ["3"])]
-    staged = {"load_id": 1, "symbol": "AAPL", "trade_date": day(4), "close": 4.0}
 
     run("setup")
     run("ingest", input=write(schemas.QUOTE_ROWS, quote(0, "0"), quote(1, "1")), run_ts=day(9))
     run("ingest-files", input=landed, file_type="csv", quarantine=tmp_path / "bad", run_ts=day(9))
     run("ingest-frames", input=write(schemas.QUOTE_FRAMES, wide))
-    run("upsert", input=write(schemas.STAGED_BARS, staged))
+    run("upsert", input=write(schemas.STAGED_BARS, staged(4, 4)))
     run("stream-ingest", input=write(schemas.QUOTE_ROWS, quote(5, "5")), checkpoint=tmp_path / "c")
     (expired,) = run("expire", run_ts=day(9), lookback_days=8)
     run("export", output=tmp_path / "export")
@@ -95,8 +99,46 @@ def test_forecasts_can_be_made_merged_and_read_with_sql(spark, tmp_path, layers,
     assert published() == [(day(4), 20)]
 
 
+def test_the_price_table_can_be_kept_up(spark, tmp_path, layers, run, write):
+    run("upsert", input=write(schemas.STAGED_BARS, staged(0, 10), staged(1, 11)))
+    run("withdraw", input=write(schemas.STAGED_BARS, staged(0, 0)))
+    (added,) = run("add-missing", input=write(schemas.STAGED_BARS, staged(1, 99), staged(2, 12)))
+    (compacted,) = run("compact")
+    (quarantined,) = run("quarantine", input=write(schemas.QUOTE_ROWS, quote(3, None)))
+    run("recover")
+    run("fetch-plan", symbols="aapl", run_ts=day(9), output=tmp_path / "plan")
+
+    assert (added["rows"], compacted["rows"], quarantined["rows"]) == (1, 2, 1)
+    assert rows_of(spark.table(f"{layers['raw']}.stock_prices"), "close") == [(11,), (12,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/plan")) == [("AAPL", day(-4), day(9), "latest")]
+
+
+def test_staged_bars_reach_every_table_for_readers(spark, tmp_path, layers, run, write):
+    def table(layer, name, *columns):
+        return rows_of(spark.table(f"{layers[layer]}.{name}"), *columns)
+
+    bars = write(schemas.STAGED_BARS, staged(0, 10), staged(1, 12))
+    moment = datetime(2024, 3, 1)
+    output = write(schemas.MODEL_OUTPUT, (1, "OUTSIDE", moment, 1, "AAPL", moment, 13.0))
+    run("stream-forecast", input=bars, checkpoint=tmp_path / "forecast", run_ts=day(2), horizon=1)
+    for job in ("publish", "latest", "monitor"):
+        run(f"stream-{job}", input=bars, checkpoint=tmp_path / job)
+    run("stream-score", input=output, bars=bars, checkpoint=tmp_path / "score")
+    run("publish-lists", input=write(schemas.WATCHLIST, (7, "aapl")))
+
+    assert table("model", "current_forecasts", "predicted_close") == [(14,)]
+    for name in ("final_prices_forecast", "last_two_bars", "watchlist_prices_forecast"):
+        assert table("analytics", name, "close") == [(10,), (12,)]
+    assert table("analytics", "load_tallies", "bar_count") == [(2,)]
+    assert table("analytics", "daily_scores", "mae") == [(3,)]
+
+
 def test_plans_can_be_listed_and_run(spark, sample_dataset, tmp_path, capsys):
     main(["plans"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_plans())
     main(["plan", "check_not_null", f"--data={sample_dataset}", f"--output={tmp_path}/out"], spark)
     assert spark.read.parquet(f"{tmp_path}/out").count() == 15
+
+    late = [f"--data={sample_dataset}", f"--output={tmp_path}/late", "--run-ts=2040-01-01"]
+    main(["plan", "training_panel", *late], spark)
+    assert spark.read.parquet(f"{tmp_path}/late").isEmpty()

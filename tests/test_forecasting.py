@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricecast.forecasting import METHODS, daily_panel, fit, forecast, forecast_weekdays, learned
+from pricecast.forecasting.consensus import consensus
 from pricecast.forecasting.evaluation import holdout_predictions
 from pricecast.forecasting.intervals import drift_intervals
 from pricecast.forecasting.panel import summarize_windows
@@ -29,6 +30,7 @@ NEXT_TWO = {
     "drift": STRAIGHT | {"KINK": (14.5, 16)},
     "best": STRAIGHT | {"KINK": (14.5, 16)},
     "trend": STRAIGHT | {"KINK": (16, 17.5)},
+    "weekly": STRAIGHT | {"KINK": (16, 17.5)},
     "robust_trend": STRAIGHT | {"KINK": (16, 17.5)},
     "holt": STRAIGHT | {"KINK": (23.05, 28.6)},
 }
@@ -106,6 +108,29 @@ def test_best_method_is_chosen_on_each_series_own_last_days(spark):
     ]
 
 
+def test_weekly_method_continues_a_trend_with_its_pattern(spark):
+    def value(n):
+        return 100.0 + 2 * n + [0, -30, -40, 5, 3, 1, 9][n % 7]
+
+    panel = panel_of(spark, {"A": {n: value(n) for n in range(25) if n not in (3, 11)}})
+    predictions = forecast(panel, "weekly", horizon=9)
+    expected = [(day(n), value(n)) for n in range(25, 34)]
+    assert_same_rows(rows_of(predictions, "ts", "forecast"), expected)
+    with pytest.raises(ValueError, match="calendar days"):
+        forecast_weekdays(panel, "weekly")
+
+
+def test_consensus_trusts_the_model_with_the_better_record(spark):
+    prices = frame(spark, "symbol string, trade_date date, close double", [("A", day(0), 10.0)])
+    predicted = {"GOOD": {0: 11, 1: 20, 2: 20}, "POOR": {0: 8, 1: 30}, "NEW": {2: 40, 3: math.nan}}
+    rows = [("A", day(n), name, float(y)) for name, ys in predicted.items() for n, y in ys.items()]
+    columns = "symbol string, ts date, model_name string, predicted_close double"
+    assert rows_of(consensus(frame(spark, columns, rows), prices)) == [
+        ("A", day(1), 22, 2, 20, 30),
+        ("A", day(2), 30, 2, 20, 40),
+    ]
+
+
 def test_weekday_forecasts_step_over_weekends(spark):
     friday_to_thursday = {"A": {0: 10, 1: 999, 6: 14}}
     predictions = forecast_weekdays(panel_of(spark, friday_to_thursday), horizon=2)

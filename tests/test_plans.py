@@ -1,5 +1,6 @@
 """Every plan with an exact result against its independent statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -13,10 +14,40 @@ STATEMENTS = {
     for name, plan in PLANS.items()
     if (statement := getattr(import_module(f"{plan.__module__}_sql"), name.upper(), None))
 }
+# The plans that measure their data and take another way when it is large.
+SIZE_DEPENDENT = (
+    "bar_revision_history",
+    "feed_correction_ages",
+    "forecast_merge_actions",
+    "forecast_revisions",
+    "ingest_load_summary",
+    "quarantine_quotes",
+    "scan_csv_quotes",
+)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("dataset", ["sample", "odd"])
-def test_plan_matches_sql(spark, request, dataset, name):
-    data_dir = request.getfixturevalue(f"{dataset}_dataset")
+def compare(spark, data_dir, name):
     assert_matches_sql(PLANS[name](spark, str(data_dir)), data_dir, STATEMENTS[name])
+
+
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def comparisons(spark, request):
+    """The selected comparisons on one dataset, run side by side: small plans mostly wait."""
+    data_dir = request.getfixturevalue(f"{request.param}_dataset")
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.function is test_plan_matches_sql
+    }
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compare, spark, data_dir, name) for name in sorted(selected)}
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_plan_matches_sql(comparisons, name):
+    comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_plan_matches_sql_on_the_path_for_large_data(spark, odd_dataset, as_if_large, name):
+    compare(spark, odd_dataset, name)

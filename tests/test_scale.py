@@ -17,17 +17,6 @@ from pricecast.sources.datasets import read_tables
 from tests.support import day, frame, rows_of
 
 
-@pytest.fixture
-def as_if_large(session_settings):
-    """Keep Spark from broadcasting these tiny inputs or merging their partitions."""
-    session_settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
-
-
 @pytest.fixture
 def skewed(spark):
     """Rows of which most have one key."""
@@ -53,6 +42,22 @@ def test_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
     assert rows_of(salted) == rows_of(skewed.join(other, "key", how))
 
 
+def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, skewed, as_if_large, monkeypatch, capsys):
+    lookup = frame(spark, "key string, label int", [("HOT", 1), ("A", 3)])
+    for limit, is_shuffled in [(2, False), (1, True)]:
+        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+        joined = skew.lookup_join(skewed, lookup, ["key"], ["place"], "left")
+        assert ("SortMergeJoin" in plan_of(joined, capsys)) == is_shuffled
+        assert rows_of(joined) == rows_of(skewed.join(lookup, "key", "left"))
+
+
+def test_salting_spreads_exact_copies(spark, as_if_large):
+    copies = spark.range(800, numPartitions=40).select(F.lit("HOT").alias("key"))
+    other = frame(spark, "key string, label int", [("HOT", 1)])
+    joined = skew.salted_join(copies, other, ["key"], ["key"], rows_per_salt=10)
+    assert joined.count() == 800 and largest_task(joined) < 800 / 3
+
+
 def test_fan_out_spreads_a_hot_key_over_tasks(spark, skewed, as_if_large):
     other = frame(spark, "key string, label int", [("HOT", n) for n in range(5)])
     spread = skew.fan_out_join(skewed, other, ["key"], ["place"], rows_per_salt=10)
@@ -62,7 +67,7 @@ def test_fan_out_spreads_a_hot_key_over_tasks(spark, skewed, as_if_large):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_block_scans_equal_windows_over_whole_groups(skewed, as_if_large, keys):
-    blocks = skew.split_into_blocks(skewed, keys, "place")
+    blocks = skew.split_into_blocks(skewed, keys, "place", sized_by=skewed)
     assert largest_task(blocks) < 200
 
     window = Window.partitionBy(*keys).orderBy("place")

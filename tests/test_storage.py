@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricecast import Layers, Warehouse
-from pricecast.operators.constraints import ConstraintError
+from pricecast.operators.constraints import ConstraintError, audit_rows, audit_series
+from pricecast.schemas import BAR_KEY
 from pricecast.storage import Table, UnfinishedWriteError
 from tests.support import day, frame, open_warehouse, rows_of
 
@@ -102,6 +103,25 @@ def test_insert_missing_rewrites_no_file(spark, prices, tmp_path):
     assert before < data_files(tmp_path)
 
 
+def test_compaction_merges_small_files_and_leaves_other_months_alone(spark, prices, tmp_path):
+    untouched = data_files(tmp_path, APRIL)
+    prices.insert_missing(bars(spark, {1: 20.0}, delivery_id=7))
+    before = rows_of(prices.stored())
+    assert len(data_files(tmp_path, MARCH)) == 2 and prices.compact(small_file_bytes=10) == 0
+    assert [prices.compact(), prices.compact()] == [3, 0]
+    assert len(data_files(tmp_path, MARCH)) == 1 and data_files(tmp_path, APRIL) == untouched
+    assert rows_of(prices.stored()) == before
+
+
+def test_both_audits_find_the_same_faults(spark):
+    # Days that share a bit or a word, on both sides of 1970.
+    sound = bars(spark, dict.fromkeys([-19_784, -19_783, -19_720, 0, 1, 64], 1.0))
+    faulty = sound.union(sound.limit(3)).union(sound.withColumn("trade_date", F.lit(None)))
+    for rows, repeated_keys in [(sound, 0), (faulty, 4)]:
+        audit = audit_series(rows, BAR_KEY, BAR_KEY)
+        assert audit == audit_rows(rows, BAR_KEY, BAR_KEY) and audit.repeated_keys == repeated_keys
+
+
 def test_deleted_months_vanish_from_storage(spark, warehouse, prices, tmp_path):
     for _ in range(2):
         prices.delete_keys(bars(spark, dict.fromkeys([0, 35, 40, 41, 200])))

@@ -30,7 +30,7 @@ def build_parser() -> ArgumentParser:
     plan.add_argument("name", choices=list(all_plans()), metavar="NAME")
     plan.add_argument("--data", required=True, help="a folder with one <table>.parquet per table")
     plan.add_argument("--output", help="a new folder for the result; by default, show its start")
-    plan.add_argument("--run-ts", type=datetime.fromisoformat, help="for plans that have a run time")
+    plan.add_argument("--run-ts", type=datetime.fromisoformat, help="for plans with a run time")
     return parser
 
 

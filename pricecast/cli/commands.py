@@ -4,12 +4,12 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pricecast import schemas
-from pricecast.cli.options import MODEL, STREAM, WATCHED, WINDOW, Run
+from pricecast.cli.options import LOOKBACK, MODEL, STREAM, WATCHED, WINDOW, Run
 from pricecast.jobs import forecast, ingest, maintenance, publish, workflows
 from pricecast.jobs.report import JobReport
 from pricecast.operators.refetching import fetch_plan
 from pricecast.sources.exports import export_bars
-from pricecast.sources.quote_files import read_quote_files
+from pricecast.sources.quote_files import read_quote_files, read_wide_files
 from pricecast.streaming import forecasts as forecast_streams
 from pricecast.streaming import monitoring
 from pricecast.streaming import prices as price_streams
@@ -70,9 +70,16 @@ def _ingest_files(run: Run) -> list[JobReport]:
     return [ingest.ingest_files(run.warehouse, lines, run.settings)]
 
 
+@_command("ingest-wide", "--input", "--date-column", "--date-format", "--symbols", *LOOKBACK)
+def _ingest_wide(run: Run) -> list[JobReport]:
+    """Reshape Parquet files with a column per symbol and measure, and load them."""
+    table = read_wide_files(run.spark, run.args.input, run.args.date_column, run.args.date_format)
+    return [ingest.ingest_wide_table(run.warehouse, table, run.settings)]
+
+
 @_command("ingest-frames", "--input")
 def _ingest_frames(run: Run) -> list[JobReport]:
-    """Reshape wide-form downloads and load them into the price table."""
+    """Reshape downloads that each carry their own header and body, and load them."""
     return [ingest.ingest_frames(run.warehouse, run.read_input(schemas.QUOTE_FRAMES))]
 
 
@@ -100,7 +107,7 @@ def _withdraw(run: Run) -> list[JobReport]:
     return [maintenance.withdraw_bars(run.warehouse, run.read_input(schemas.BARS))]
 
 
-@_command("expire", "--run-ts", "--lookback-days")
+@_command("expire", *LOOKBACK)
 def _expire(run: Run) -> list[JobReport]:
     """Remove the bars older than the lookback window."""
     expired = maintenance.expire_bars(run.warehouse, run.settings.window_start)
@@ -152,7 +159,7 @@ def _merge(run: Run) -> list[JobReport]:
     return [forecast.merge_model_runs(run.warehouse, run.read_input(schemas.MODEL_OUTPUT))]
 
 
-@_command("publish", *WATCHED, "--model-name")
+@_command("publish", *WATCHED, "--run-ts", "--model-name")
 def _publish(run: Run) -> list[JobReport]:
     """Rebuild the final table from the stored prices and forecasts."""
     warehouse, settings = run.warehouse, run.settings
@@ -190,7 +197,7 @@ def _stream_forecast(run: Run) -> None:
     query.awaitTermination()
 
 
-@_command("stream-publish", *STREAM, "--symbols", "--watchlist")
+@_command("stream-publish", *STREAM, *WATCHED)
 def _stream_publish(run: Run) -> None:
     """Keep the final table current as staged bars land."""
     symbols = run.settings.symbols

@@ -31,12 +31,15 @@ _OPTIONS = {
     "--runs": {"help": "the location of the log of fetch runs"},
     "--replace": {"action": "store_true", "help": "discard the stored bars instead of upserting"},
     "--file-type": {"choices": ["csv", "jsonl"], "required": True},
+    "--date-column": {"default": "Date", "help": "the column that holds the dates"},
+    "--date-format": {"help": "a Spark pattern, for dates that are not written as yyyy-MM-dd"},
     "--quarantine": {"required": True, "help": "a folder for malformed lines"},
     "--checkpoint": {"required": True, "help": "a shared folder for the stream's progress"},
     "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
 }
-WATCHED = ("--symbols", "--watchlist", "--run-ts")
-WINDOW = (*WATCHED, "--lookback-days")
+WATCHED = ("--symbols", "--watchlist")
+LOOKBACK = ("--run-ts", "--lookback-days")
+WINDOW = (*WATCHED, *LOOKBACK)
 MODEL = ("--horizon", "--method", "--on-error", "--model")
 STREAM = ("--input", "--checkpoint", "--interval")
 

@@ -6,7 +6,13 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.forecasting.lines import CANDIDATES, ERROR_TOLERANCE, trial_aggregates, trial_errors
+from pricecast.forecasting.lines import (
+    CANDIDATES,
+    ERROR_TOLERANCE,
+    held_out_points,
+    trial_aggregates,
+    trial_errors,
+)
 from pricecast.forecasting.model import value_after
 from pricecast.forecasting.panel import can_be_fitted, price_panel, summarize_windows
 from pricecast.functions.dates import date_literal
@@ -127,21 +133,24 @@ def backtest(
     """Per series, origin and simple method, the error over the ``horizon`` days from the origin.
 
     A method is trained only on the ``lookback_days`` before the origin. All origins and methods
-    share one scan and one shuffle, of partial aggregates and the few test points.
+    are fitted in one pass; only their partial sums and the few test points are shuffled.
     """
-    ts, origin = F.col("ts"), F.col("origin_date")
+    ts = F.col("ts")
     first_day = date_literal(min(origins) - timedelta(days=lookback_days))
     last_day = date_literal(max(origins) + timedelta(days=horizon - 1))
-    trials = trial_aggregates(is_training=ts < origin)
+    points = panel.where(is_finite("value") & ts.between(first_day, last_day)).withColumn(
+        "origin_date", F.explode(F.array(*map(date_literal, sorted(set(origins)))))
+    )
+    trial, offset = ["series", "origin_date"], F.datediff(ts, "origin_date")
+    tests = points.where(offset.between(0, horizon - 1)).groupBy(trial).agg(held_out_points())
     errors = F.map_from_arrays(F.lit(list(CANDIDATES)), trial_errors())
     return (
-        panel.where(is_finite("value") & ts.between(first_day, last_day))
-        .withColumn("origin_date", F.explode(F.array(*map(date_literal, sorted(set(origins))))))
-        .where(F.datediff(ts, origin).between(-lookback_days, horizon - 1))
-        .groupBy("series", "origin_date")
-        .agg(*(aggregate.alias(name) for name, aggregate in trials.items()))
+        points.where(offset.between(-lookback_days, -1))
+        .groupBy(trial)
+        .agg(*(aggregate.alias(name) for name, aggregate in trial_aggregates(ts).items()))
+        .where(F.col("train_count") >= 2)
+        .join(tests, trial)
         .withColumn("test_count", F.size("tests").cast("bigint"))
-        .where((F.col("train_count") >= 2) & (F.col("test_count") >= 1))
         .select("*", F.explode(errors).alias("model_name", "mae"))
         .withColumn("mae", F.when(F.col("mae") < ERROR_TOLERANCE, 0.0).otherwise(F.col("mae")))
         .select("series", "origin_date", "model_name", "train_count", "test_count", "mae")

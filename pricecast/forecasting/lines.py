@@ -65,19 +65,26 @@ def fit_trend(panel: DataFrame) -> DataFrame:
     return summarize(panel, line=trend_line(F.col("ts"), F.col("value")))
 
 
-def trial_aggregates(is_training: Column) -> dict[str, Column]:
-    """Aggregates that fit every candidate to the training rows and keep the others for testing."""
-    training_ts = F.when(is_training, F.col("ts"))
+def trial_aggregates(training_ts: Column) -> dict[str, Column]:
+    """Aggregates that fit every candidate to the rows where ``training_ts`` is not null."""
     return {
         "train_count": F.count(training_ts),
         "trained_until": F.max(training_ts),
         "trials": _all_lines(training_ts),
-        "tests": F.sort_array(F.collect_list(F.when(~is_training, F.struct("ts", "value")))),
     }
 
 
+def held_out_points() -> Column:
+    """An aggregate giving the held-out points as the array ``tests``.
+
+    Keep it apart from :func:`trial_aggregates`: one array in an aggregation makes Spark sort all
+    its input and evaluate the other aggregates without generated code.
+    """
+    return F.sort_array(F.collect_list(F.struct("ts", "value"))).alias("tests")
+
+
 def trial_errors() -> Column:
-    """From :func:`trial_aggregates`: each candidate's mean absolute error, in their order."""
+    """The mean absolute error of each of the ``trials`` on the ``tests``, in their order."""
 
     def mean_error(trial: Column) -> Column:
         def add(total: Column, test: Column) -> Column:
@@ -101,16 +108,19 @@ def fit_best(
         first_day = F.date_sub(F.max("ts").over(Window.partitionBy("series")), holdout_days - 1)
     else:
         first_day = date_literal(holdout_start)
-    scored = summarize(
-        panel.withColumn("is_training", F.col("ts") < first_day),
-        lines=_all_lines(F.col("ts")),
-        **trial_aggregates(F.col("is_training")),
-    ).withColumn("errors", trial_errors())
+    points = panel.withColumn("training_ts", F.when(F.col("ts") < first_day, F.col("ts")))
+    tests = points.where(F.isnull("training_ts")).groupBy("series").agg(held_out_points())
+    scored = (
+        summarize(points, lines=_all_lines(F.col("ts")), **trial_aggregates(F.col("training_ts")))
+        .join(tests, "series", "left")
+        .withColumn("errors", trial_errors())
+    )
 
     names = list(CANDIDATES)
     is_best = F.transform("errors", lambda error: error <= F.array_min("errors") + ERROR_TOLERANCE)
-    can_compare = (F.col("train_count") >= 2) & (F.size("tests") > 0)
-    choice = F.when(can_compare, F.array_position(is_best, True) - 1).otherwise(names.index("DRIFT"))
+    can_compare = (F.col("train_count") >= 2) & F.isnotnull("tests")
+    winner = F.array_position(is_best, True) - 1
+    choice = F.when(can_compare, winner).otherwise(names.index("DRIFT"))
     return scored.withColumn("choice", choice.cast("int")).withColumns(
         {"line": F.get("lines", "choice"), "chosen": F.get(F.lit(names), "choice")}
     )

@@ -77,15 +77,18 @@ def summarize_windows(panel: DataFrame, windows: DataFrame) -> DataFrame:
     marks = windows.select("series", "start", "end", F.inline(edges).alias("ts", "opens"))
 
     is_point = F.isnotnull("value")
-    point = F.when(is_point, F.struct("ts", "value"))
-    running = Window.partitionBy("series").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    forwards = running.orderBy("ts", is_point)
-    backwards = running.orderBy(F.desc("ts"), is_point.desc())
+    timeline = panel.unionByName(marks, allowMissingColumns=True).withColumns(
+        {"is_point": is_point, "point": F.when(is_point, F.struct("ts", "value"))}
+    )
+    running = Window.partitionBy("series").orderBy("ts", "is_point")
+    running = running.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Only SQL offers lag and lead over nulls, which spares a second sort in reverse.
+    nearest = "(point) IGNORE NULLS OVER (PARTITION BY series ORDER BY ts, is_point)"
     readings = {
-        "seen": F.count("value").over(forwards),
-        "infinite_seen": F.count_if(_is_infinite()).over(forwards),
-        "last_point": F.when(~F.col("opens"), F.last(point, ignorenulls=True).over(forwards)),
-        "first_point": F.when(F.col("opens"), F.last(point, ignorenulls=True).over(backwards)),
+        "seen": F.count("value").over(running),
+        "infinite_seen": F.count_if(_is_infinite()).over(running),
+        "last_point": F.when(~F.col("opens"), F.expr(f"lag{nearest}")),
+        "first_point": F.when(F.col("opens"), F.expr(f"lead{nearest}")),
     }
 
     observations = F.max("seen") - F.min("seen")
@@ -95,8 +98,7 @@ def summarize_windows(panel: DataFrame, windows: DataFrame) -> DataFrame:
         for end in ("first", "last")
     )
     return (
-        panel.unionByName(marks, allowMissingColumns=True)
-        .withColumns(readings)
+        timeline.withColumns(readings)
         .where(~is_point)
         .groupBy("series", "start", "end")
         .agg(

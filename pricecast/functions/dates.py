@@ -11,7 +11,7 @@ _DAYS_SINCE_MONDAY = 3
 
 def date_literal(day: date) -> Column:
     """A constant date."""
-    return F.lit(day.isoformat()).cast("date")
+    return F.expr(f"DATE '{day.isoformat()}'")
 
 
 def timestamp_literal(moment: datetime) -> Column:

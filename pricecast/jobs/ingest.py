@@ -10,8 +10,8 @@ from pricecast.functions.dates import timestamp_literal
 from pricecast.jobs.report import JobReport
 from pricecast.operators import cleaning
 from pricecast.operators.bar_loads import latest_loads
-from pricecast.operators.watchlists import fetch_requests, only_watched
-from pricecast.operators.wide import frames_to_long
+from pricecast.operators.watchlists import fetch_requests, only_watched, watched_symbols
+from pricecast.operators.wide import frames_to_long, wide_to_long
 from pricecast.settings import (
     DEFAULT_LOOKBACK_DAYS,
     DEFAULT_SYMBOLS,
@@ -88,6 +88,19 @@ def ingest_files(warehouse: Warehouse, lines: DataFrame, settings: RunSettings)
     return ingest_quotes(warehouse, lines.withColumnRenamed("file_name", "batch_id"), settings)
 
 
+def ingest_wide_table(warehouse: Warehouse, table: DataFrame, settings: RunSettings) -> JobReport:
+    """Load downloads with a column per symbol and measure, as ``read_wide_files`` gives them.
+
+    The symbols choose the columns, so they must be given as text or a list. For thousands of
+    symbols use long-form downloads or frames, whose plans do not grow with their number.
+    """
+    if isinstance(settings.symbols, DataFrame):
+        raise TypeError("a wide table needs its symbols as text or a list")
+    symbols = [row.symbol for row in watched_symbols(warehouse.spark, settings.symbols).collect()]
+    quotes = wide_to_long(table, symbols, keep=["batch_id", "row_ord", "quote_date"])
+    return ingest_quotes(warehouse, quotes, settings)
+
+
 def ingest_frames(warehouse: Warehouse, frames: DataFrame) -> JobReport:
     """Load downloads in the feed's wide shape, each stamped with the time it was fetched."""
     bars = cleaning.newest_bars(cleaning.clean_bars(frames_to_long(frames)))

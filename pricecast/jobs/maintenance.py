@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricecast.functions.dates import date_literal
 from pricecast.jobs.report import JobReport
 from pricecast.operators.bar_loads import latest_loads
 from pricecast.session import materialize
@@ -39,9 +40,10 @@ def expire_bars(warehouse: Warehouse, cutoff: date) -> DataFrame:
     """Remove the bars dated before ``cutoff``, and tell per symbol what went and what is left."""
     prices = warehouse.prices
     prices.recover()
-    before = materialize(prices.read().groupBy("symbol").agg(F.count("*").alias("rows_before")))
+    expiring = prices.read().where(F.col("trade_date") < date_literal(cutoff))
+    removed = materialize(expiring.groupBy("symbol").agg(F.count("*").alias("rows_removed")))
     prices.delete_before(cutoff)
-    after = (
+    kept = (
         prices.read()
         .groupBy("symbol")
         .agg(
@@ -50,9 +52,4 @@ def expire_bars(warehouse: Warehouse, cutoff: date) -> DataFrame:
             F.max("trade_date").alias("last_kept"),
         )
     )
-    return (
-        before.join(after, "symbol", "left")
-        .fillna({"rows_kept": 0})
-        .withColumn("rows_removed", F.col("rows_before") - F.col("rows_kept"))
-        .select("symbol", "rows_removed", "rows_kept", "first_kept", "last_kept")
-    )
+    return removed.join(kept, "symbol", "full").fillna(0)

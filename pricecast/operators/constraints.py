@@ -79,23 +79,23 @@ def _audit_groups(
     required: Sequence[str],
     period: str | None,
 ) -> Audit:
-    nulls = {f"nulls_in_{column}": column for column in required}
+    filled = {f"filled_{column}": column for column in required}
     per_group = rows.groupBy(*groups, *([period] if period else [])).agg(
-        F.count("*").alias("rows"),
+        F.expr("count(*) AS members"),
         keys_in_group.alias("keys"),
-        *(F.count_if(F.isnull(column)).alias(name) for name, column in nulls.items()),
+        *(F.expr(f"count(`{column}`) AS `{name}`") for name, column in filled.items()),
     )
-    (totals,) = per_group.agg(
-        F.sum("rows").alias("rows"),
-        F.count_if(F.col("rows") > F.col("keys")).alias("repeated_keys"),
-        *(F.sum(name).alias(name) for name in nulls),
-        *([F.collect_set(period).alias("periods")] if period else []),
+    (totals,) = per_group.selectExpr(
+        "coalesce(sum(members), 0) AS members",
+        "count_if(members > keys) AS repeated_keys",
+        f"collect_set(`{period}`) AS periods" if period else "array() AS periods",
+        *(f"sum(members - `{name}`) AS `nulls_{column}`" for name, column in filled.items()),
     ).collect()
     return Audit(
-        rows=totals.rows or 0,
+        rows=totals.members,
         repeated_keys=totals.repeated_keys,
-        missing={column: totals[name] for name, column in nulls.items() if totals[name]},
-        periods=frozenset(totals.periods if period else ()),
+        missing={column: nulls for column in required if (nulls := totals[f"nulls_{column}"])},
+        periods=frozenset(totals.periods),
     )
 
 

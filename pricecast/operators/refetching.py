@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from pricecast.functions.dates import date_literal
 from pricecast.functions.numeric import is_finite
-from pricecast.operators.cleaning import clean_bars, type_quotes
+from pricecast.operators.cleaning import clean_bars
 from pricecast.operators.price_history import trading_gaps
 from pricecast.operators.skew import scan_blocks, split_into_blocks
 from pricecast.operators.watchlists import watched_symbols
 from pricecast.schemas import BAR_KEY
+from pricecast.session import materialize
 from pricecast.settings import RunSettings
 
 
@@ -18,8 +19,8 @@ def correction_ages(quotes: DataFrame, runs: DataFrame) -> DataFrame:
 
     The age beyond which corrections die out is the overlap that :func:`fetch_plan` needs.
     """
-    closes = clean_bars(quotes).select("batch_id", *BAR_KEY, "close")
-    blocks = split_into_blocks(closes, BAR_KEY, "batch_id", sized_by=type_quotes(quotes))
+    closes = materialize(clean_bars(quotes).select("batch_id", *BAR_KEY, "close"))
+    blocks = split_into_blocks(closes, BAR_KEY, "batch_id", sized_by=closes)
     return (
         scan_blocks(blocks, BAR_KEY, "batch_id", carry=["close"])
         .where(F.isnotnull("previous"))

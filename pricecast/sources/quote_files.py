@@ -1,4 +1,4 @@
-"""Quote files in CSV and JSON-lines form."""
+"""Quote files: long-form lines of CSV or JSON, and wide tables in Parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +56,28 @@ def read_quote_files(
     return lines.where(~is_malformed).select("file_name", "row_ord", *QUOTE_FIELDS)
 
 
+def read_wide_files(
+    spark: SparkSession, folder: str, date_column: str = "Date", date_format: str | None = None
+) -> DataFrame:
+    """Parquet files that each hold one download, with a column per symbol and measure.
+
+    Their names serve as ``batch_id`` and their row order as ``row_ord``. ``date_format`` is a
+    Spark pattern for dates that are not written as ``yyyy-MM-dd``.
+    """
+    day = F.col(date_column)
+    return (
+        spark.read.option("mergeSchema", True)
+        .parquet(folder)
+        .withColumns(
+            {
+                "batch_id": F.col("_metadata.file_name"),
+                "row_ord": F.col("_metadata.row_index"),
+                "quote_date": F.try_to_date(day, date_format) if date_format else day,
+            }
+        )
+    )
+
+
 def _read_csv(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.csv(
         folder,

@@ -53,6 +53,11 @@ class TableSpec:
         """All columns that may not be null."""
         return (*self.key, *self.also_required)
 
+    @property
+    def sort_order(self) -> tuple[str, ...]:
+        """The columns by which rows are laid out in files."""
+        return (self.period, *self.key) if self.dated_by else self.key
+
     @property
     def stored_columns(self) -> schemas.Columns:
         """The declared columns followed by those the table keeps for itself."""

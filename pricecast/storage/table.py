@@ -9,7 +9,7 @@ was; a stop during the copy is finished by the next write. A table may have one
 from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.functions.dates import date_literal
@@ -78,10 +78,10 @@ class Table:
         """The declared columns. With ``since``, older rows and their partitions are skipped."""
         rows = self.stored()
         if since is not None:
-            first_day = date_literal(since)
+            first_day = f"DATE '{since.isoformat()}'"
             rows = rows.where(
-                (F.col(self.spec.period) >= self._period_of(first_day))
-                & (F.col(self.spec.dated_by) >= first_day)
+                f"`{self.spec.period}` >= {self._period_of(first_day)} "
+                f"AND `{self.spec.dated_by}` >= {first_day}"
             )
         return rows.select(*self.spec.columns)
 
@@ -99,7 +99,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Bulk-load rows that are known to be complete, distinct and new; nothing is checked."""
         self.recover()
-        self._insert(self._conform(rows), overwrite=False)
+        self._add(self._conform(rows))
 
     def insert_missing(self, rows: DataFrame) -> Audit:
         """Append the rows whose key is not stored yet, rewriting no file."""
@@ -107,8 +107,7 @@ class Table:
         with cached(self._conform(rows)) as batch:
             audit = self._check(batch)
             if audit.rows:
-                stored = self.stored(audit.periods)
-                self._insert(merging.without_keys(batch, stored, self.spec.key), overwrite=False)
+                self._add(merging.without_keys(batch, self.stored(audit.periods), self.spec.key))
         return audit
 
     def upsert(self, rows: DataFrame, newer_by: str | None = None) -> Audit:
@@ -121,17 +120,17 @@ class Table:
         with cached(self._conform(rows)) as batch:
             audit = self._check(batch)
             if audit.periods and audit.periods.isdisjoint(self.periods()):
-                self._insert(batch, overwrite=False)
+                self._add(batch)
             elif audit.rows:
                 merged = merging.upsert(self.stored(audit.periods), batch, self.spec.key, newer_by)
-                with self._staging.holding(merged):
+                with self._staging.holding(self._balanced(merged)):
                     self._publish(emptied=())
         return audit
 
     def replace(self, rows: DataFrame, periods: Collection[date] | None = None) -> Audit:
         """Make ``rows`` the contents of the given partitions, or of the whole table."""
         self.recover()
-        with self._staging.holding(self._conform(rows)) as staged:
+        with self._staging.holding(self._balanced(self._conform(rows))) as staged:
             audit = self._check(staged, audit_series)
             if periods is not None and not audit.periods <= set(periods):
                 raise ValueError(f"rows for {self.name} lie outside the partitions to replace")
@@ -194,11 +193,16 @@ class Table:
             self._drop_partition(period)
         self._staging.mark_published()
 
+    def _add(self, rows: DataFrame) -> None:
+        self._insert(self._balanced(rows), overwrite=False)
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together in even pieces; Spark splits a large one."""
+        return rows.hint("rebalance", self.spec.sort_order[0])
+
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        """Write evenly sized files, sorted by key so that their statistics prune well."""
-        layout = [self.spec.period, *self.spec.key] if self.spec.dated_by else self.spec.key
-        arranged = rows.hint("rebalance", layout[0]).sortWithinPartitions(*layout)
-        arranged.write.insertInto(self.name, overwrite=overwrite)
+        """Write files sorted by key, so that their statistics prune well; nothing is shuffled."""
+        rows.sortWithinPartitions(*self.spec.sort_order).write.insertInto(self.name, overwrite)
         # Rows from a stream belong to a copy of the session, with a file listing of its own.
         self.spark.catalog.refreshTable(self.name)
 
@@ -211,14 +215,14 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        values = {name.lower(): F.col(name) for name in rows.columns}
+        values = {name.lower(): f"`{name}`" for name in rows.columns}
         if absent := [name for name in self.spec.required if name not in values]:
             raise ValueError(f"rows for {self.name} lack the required columns {absent}")
         if self.spec.dated_by:
             values[self.spec.period] = self._period_of(values[self.spec.dated_by])
-        return rows.select(
+        return rows.selectExpr(
             *(
-                values.get(name, F.lit(None)).cast(data_type).alias(name)
+                f"CAST({values.get(name, 'NULL')} AS {data_type}) AS `{name}`"
                 for name, data_type in self.spec.stored_columns.items()
             )
         )
@@ -230,9 +234,10 @@ class Table:
             raise ConstraintError(self.name, audit)
         return audit
 
-    def _period_of(self, moment: Column) -> Column:
-        day = moment.cast("date")
-        return F.trunc(day, "month") if self.spec.period == "month" else day
+    def _period_of(self, moment: str) -> str:
+        """SQL for the partition of ``moment``, itself SQL for a date or a timestamp."""
+        day = f"CAST({moment} AS date)"
+        return f"trunc({day}, 'month')" if self.spec.period == "month" else day
 
 
 def _quoted(text: str) -> str:

@@ -106,7 +106,8 @@ class _Tables(random.Random):
             yield f"{number}.csv", 1, ",".join(schemas.QUOTE_FIELDS)
             for line_no in range(2, 50):
                 quote = self._quote()
-                cells = [f'"{cell}"' if cell and "," in cell else cell or "" for cell in quote.values()]
+                texts = (text or "" for text in quote.values())
+                cells = [f'"{text}"' if "," in text else text for text in texts]
                 line = ",".join(cells)
                 csv_forms = [line] * 6 + ["", "junk", f"{line},1", ",".join(cells[:-1])]
                 yield f"{number}.csv", line_no, self.choice(csv_forms)
@@ -157,13 +158,13 @@ class _Tables(random.Random):
 
     def model_output(self):
         keys = [(symbol, day) for symbol in SYMBOLS[:4] for day in DAYS[-10:-6]]
+        faults = [(3, 0), (3, 100_000), (4, None), (5, None), (6, None), (6, math.nan), (6, 1.0)]
         for run_id in range(30):
             run = [run_id, self.choice(["DRIFT", "TREND"]), self._moment(DAYS[-4:]), 14]
             rows = [
                 [*run, self.choice([s, f'"{s}"']), self._moment([day]), self.uniform(9, 12)]
                 for s, day in self.sample(keys, 6)
             ]
-            faults = [(3, 0), (3, 100_000), (4, None), (5, None), (6, None), (6, math.nan), (6, 1.0)]
             if self.random() < 0.5:
                 place, value = self.choice(faults)
                 rows.append([*rows[0][:place], value, *rows[0][place + 1 :]])
@@ -189,7 +190,8 @@ class _Tables(random.Random):
 
     def _bar(self, symbol, day):
         prices = {name: self._double(0.15) for name in PRICE_MEASURES}
-        return {"symbol": symbol, "trade_date": day, "volume": self.choice([None, -1, 500]), **prices}
+        volume = self.choice([None, -1, 500])
+        return {"symbol": symbol, "trade_date": day, "volume": volume, **prices}
 
     def _date_text(self):
         day = self.choice(DAYS[-14:] + DAYS[5:7])

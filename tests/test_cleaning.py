@@ -22,10 +22,9 @@ def quotes(spark, *rows):
 
 def test_dirty_wide_table_becomes_clean_bars(spark):
     names = ["AAA_Open", "AAA_Close", "AAA_Adj Close", "AAA_Volume", "BRK.B_Close", "BRK.B_Volume"]
-    columns = {"batch_id": "int", "row_ord": "int", **dict.fromkeys(["quote_date", *names], "string")}
     table = frame(
         spark,
-        columns,
+        {"batch_id": "int", "row_ord": "int", **dict.fromkeys(["quote_date", *names], "string")},
         [
             (1, 0, "2024-03-01", "10", "10.5", "10.4", "100", "400", "7"),
             (1, 1, "2024-03-04 23:30:00-05:00", "x", "11", None, "200.0", None, "8"),

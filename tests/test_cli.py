@@ -4,6 +4,8 @@ import json
 import uuid
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from pricecast import schemas
@@ -75,6 +77,25 @@ def test_every_kind_of_input_reaches_the_price_table(spark, tmp_path, run, write
     assert rows_of(exported, "trade_date", "close") == [(day(n), n) for n in range(1, 6)]
 
 
+def test_wide_files_may_differ_in_columns_and_the_last_one_wins(spark, tmp_path, layers, run):
+    # Made-up downloads with a repeated and an impossible date.
+    downloads = {
+        "1.parquet": {"Day": ["03/01/2024"], "AAPL_Close": [9.0], "BRK.B_Close": [400.0]},
+        "2.parquet": {"Day": ["03/01/2024", "03/01/2024", "02/30/2024"], "AAPL_Close": [1.0, 2, 3]},
+    }
+    folder = tmp_path / "wide"
+    folder.mkdir()
+    for name, columns in downloads.items():
+        pq.write_table(pa.table(columns), folder / name)
+    dates = {"date_column": "Day", "date_format": "MM/dd/yyyy", "run_ts": day(9)}
+    run("ingest-wide", input=folder, symbols="aapl, brk.b", **dates)
+    stored = spark.table(f"{layers['raw']}.stock_prices")
+    assert rows_of(stored, "symbol", "trade_date", "close", "adj_close") == [
+        ("AAPL", day(0), 1, 1),
+        ("BRK.B", day(0), 400, 400),
+    ]
+
+
 def test_forecasts_can_be_made_merged_and_read_with_sql(spark, tmp_path, layers, run, write):
     def output(run_id, value):
         row = run_id, "OUTSIDE", datetime(2024, 3, 4), 1, '"AAPL"', datetime(2024, 3, 5), value

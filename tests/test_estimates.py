@@ -38,7 +38,8 @@ def test_hot_symbols_are_all_found_and_cold_ones_are_not(spark, data_dir):
     counts = dict(run_sql(data_dir, feed_quality_sql.EXACT_SYMBOL_COUNTS)[1])
     total = sum(counts.values())
     reported = feed_quality.approx_hot_symbols(spark, str(data_dir)).collect()
-    assert {s for s, count in counts.items() if count >= total / 100} <= {r.symbol for r in reported}
+    hot = {symbol for symbol, count in counts.items() if count >= total / 100}
+    assert hot <= {row.symbol for row in reported}
     for symbol, approx_rows, total_rows in reported:
         assert total_rows == total and counts[symbol] >= total / 200
         assert abs(approx_rows - counts[symbol]) <= total / 200
@@ -47,7 +48,8 @@ def test_hot_symbols_are_all_found_and_cold_ones_are_not(spark, data_dir):
 def test_error_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
     exact = dict(run_sql(data_dir, evaluation_sql.SORTED_RELATIVE_ERRORS)[1])
     estimates = rows_of(evaluation.approx_error_quantiles(spark, str(data_dir)))
-    assert [row[:2] for row in estimates] == [(m, pct) for m in sorted(exact) for pct in (50, 90, 99)]
+    keys = [(model_name, pct) for model_name in sorted(exact) for pct in (50, 90, 99)]
+    assert [row[:2] for row in estimates] == keys
     for model_name, pct, count, estimate in estimates:
         errors = exact[model_name]
         lowest = max(math.floor((pct / 100 - 0.005) * count), 1)

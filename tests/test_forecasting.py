@@ -148,7 +148,8 @@ def test_any_table_can_be_a_panel(spark):
         [(1, "a", noon[0], 1), (1, "a", noon[0], 1), (1, "a", noon[1], 5), (1, "a", None, 9)],
     )
     panel = daily_panel(sales, F.struct("shop", "item"), "sold_at", "units")
-    assert rows_of(forecast(panel, horizon=1), "series.*", "ts", "forecast") == [(1, "a", day(2), 8)]
+    predictions = forecast(panel, horizon=1)
+    assert rows_of(predictions, "series.*", "ts", "forecast") == [(1, "a", day(2), 8)]
 
 
 def test_window_summaries_equal_filtering_each_window(spark):

@@ -42,7 +42,7 @@ def test_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
     assert rows_of(salted) == rows_of(skewed.join(other, "key", how))
 
 
-def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, skewed, as_if_large, monkeypatch, capsys):
+def test_a_lookup_is_broadcast_up_to_its_limit(spark, skewed, as_if_large, monkeypatch, capsys):
     lookup = frame(spark, "key string, label int", [("HOT", 1), ("A", 3)])
     for limit, is_shuffled in [(2, False), (1, True)]:
         monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)

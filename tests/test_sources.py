@@ -59,7 +59,8 @@ def test_a_long_file_lands_in_parts_and_keeps_its_order(spark, tmp_path):
 
 def test_exported_files_are_sorted_in_name_order(spark, tmp_path, session_settings):
     session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    keys = sorted((symbol, day(n)) for symbol in ("^I", "A", "A-B", "A.B", "\xd6") for n in range(30))
+    symbols = ("^I", "A", "A-B", "A.B", "\xd6")
+    keys = sorted((symbol, day(n)) for symbol in symbols for n in range(30))
     rows = [{"symbol": symbol, "trade_date": d, "close": math.nan} for symbol, d in keys]
     bars = frame(spark, schemas.STOCK_PRICES, random.Random(1).sample(rows, len(rows)))
     folder = tmp_path / "export"

@@ -69,7 +69,7 @@ def test_a_late_download_fills_gaps_but_undoes_no_correction(spark, warehouse, l
     ("start_job", "columns", "row", "result"),
     [
         (prices.start_ingest, schemas.QUOTE_ROWS, quote(1, 0, "10"), lambda w: w.prices.read()),
-        (monitoring.start_load_monitor, schemas.STAGED_BARS, bar(1, 0, 10), monitoring.hourly_loads),
+        (monitoring.start_load_monitor, schemas.STAGED_BARS, bar(1, 0, 9), monitoring.hourly_loads),
     ],
     ids=["ingest", "monitor"],
 )
@@ -143,7 +143,8 @@ def test_a_correction_replaces_or_withdraws_a_score(warehouse, land, options):
 
 def test_a_job_with_an_interval_keeps_running(warehouse, land, tmp_path):
     options = StreamOptions(str(tmp_path / "progress"), interval="100 milliseconds")
-    query = prices.start_publish(warehouse, "AAA", land(schemas.STAGED_BARS, bar(1, 0, 10)), options)
+    landing = land(schemas.STAGED_BARS, bar(1, 0, 10))
+    query = prices.start_publish(warehouse, "AAA", landing, options)
     try:
         query.processAllAvailable()
         assert query.isActive

@@ -1,19 +1,34 @@
-"""Exact distinct counts of whole numbers that lie close together, such as positions or days.
+"""Exact sets of whole numbers that lie close together, such as positions or days.
 
-Group by :func:`word_of` and add up :func:`distinct_in_word`. Each number sets one bit of a 64-bit
-word, so a task sends on one row per word where ``distinct`` would shuffle one per number.
+Group by :func:`word_of`, and each number sets one bit of a 64-bit word. A task then sends on one
+row per word, where ``distinct`` would shuffle one per number.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def word_of(number: Column | str) -> Column:
-    """A grouping column that puts 64 successive numbers together."""
+    """A grouping column, ``word``, that puts 64 successive numbers together."""
     return F.shiftright(number, 6).alias("word")
 
 
+def bits_of(number: Column) -> Column:
+    """An aggregate over one word: the bitmap of its numbers, ignoring null."""
+    return F.coalesce(F.bit_or(_bit(number)), F.lit(0))
+
+
 def distinct_in_word(number: Column) -> Column:
-    """An aggregate over one word: how many distinct numbers it has, not counting null."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
-    return F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0))
+    """An aggregate over one word: how many distinct numbers it has."""
+    return F.bit_count(bits_of(number))
+
+
+def unpack(words: DataFrame, name: str) -> DataFrame:
+    """Each row of ``word`` and ``bits`` once for every number in it, in the column ``name``."""
+    first = F.col("word") * 64
+    candidates = words.withColumn(name, F.explode(F.sequence(first, first + 63)))
+    return candidates.where(F.col("bits").bitwiseAND(_bit(F.col(name))) != 0)
+
+
+def _bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))

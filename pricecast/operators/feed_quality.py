@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.functions.bitmaps import distinct_in_word, word_of
+from pricecast.functions.bitmaps import bits_of, distinct_in_word, unpack, word_of
 from pricecast.functions.feed_text import normalize_symbol
 from pricecast.operators.cleaning import DOWNLOAD_BAR_KEY, type_quotes, typed_fields
 from pricecast.operators.merging import without_keys
@@ -51,21 +51,37 @@ def field_profile(quotes: DataFrame, runs: DataFrame) -> DataFrame:
     return per_day.select("run_date", F.inline(F.array(*map(profile, MEASURES))))
 
 
+def _distinct_quotes(condition: Column) -> Column:
+    """An aggregate over one word of a download's positions: its quotes that meet ``condition``."""
+    return distinct_in_word(F.when(condition, F.col("row_ord")))
+
+
+def loadable_keys(quotes: DataFrame, runs: DataFrame) -> DataFrame:
+    """The distinct downloads, symbols and dates that were asked for and have a readable close.
+
+    The dates travel as bitmaps, so about one row per download, symbol and two months is shuffled.
+    """
+    priced_day = F.when(F.isnotnull("close"), F.unix_date("trade_date"))
+    return (
+        type_quotes(quotes)
+        .groupBy("batch_id", "symbol", word_of(priced_day))
+        .agg(bits_of(priced_day).alias("bits"))
+        .join(fetch_requests(runs), ["batch_id", "symbol"])
+        .transform(unpack, "day")
+        .withColumn("trade_date", F.date_from_unix_date("day"))
+        .where(in_requested_dates(F.col("trade_date")))
+        .select(*DOWNLOAD_BAR_KEY)
+    )
+
+
 def missing_symbols(quotes: DataFrame, runs: DataFrame) -> DataFrame:
     """The symbols that a run asked for and got no usable bar for, with the ``reason``."""
-    priced_date = F.when(F.isnotnull("close"), F.col("trade_date"))
     request = ["batch_id", "symbol"]
     received = (
-        type_quotes(quotes)
-        .groupBy(*request, word_of("row_ord"))
-        .agg(_distinct_quotes(F.lit(True)).alias("rows"), F.collect_set(priced_date).alias("dates"))
-        # One row per date, and one without a date on which the word's quotes are counted.
-        .withColumn("day", F.explode(F.array_append("dates", None)))
+        quotes.groupBy("batch_id", normalize_symbol("symbol").alias("symbol"), word_of("row_ord"))
+        .agg(distinct_in_word(F.col("row_ord")).alias("rows"))
         .groupBy(*request)
-        .agg(
-            F.sum(F.when(F.isnull("day"), F.col("rows"))).alias("rows_received"),
-            F.collect_set("day").alias("dates"),
-        )
+        .agg(F.sum("rows").alias("rows_received"))
     )
     delivered = quotes.select("batch_id", F.lit(True).alias("delivered")).distinct()
     reason = (
@@ -75,31 +91,19 @@ def missing_symbols(quotes: DataFrame, runs: DataFrame) -> DataFrame:
     )
     return (
         fetch_requests(runs.join(delivered, "batch_id", "left"))
+        .join(loadable_keys(quotes, runs).select(*request).distinct(), request, "left_anti")
         .join(received, request, "left")
-        .where(F.isnull("dates") | ~F.exists("dates", in_requested_dates))
         .select(*request, "rows_received", reason.alias("reason"))
         .fillna({"rows_received": 0})
     )
 
 
-def _distinct_quotes(condition: Column) -> Column:
-    """An aggregate over one word of a download's positions: its quotes that meet ``condition``."""
-    return distinct_in_word(F.when(condition, F.col("row_ord")))
-
-
 def load_summary(quotes: DataFrame, runs: DataFrame, stored: DataFrame) -> DataFrame:
     """Per run, the rows fetched, loaded and new, and the table's size had runs loaded in order.
 
     No run is replayed: a bar is new to the first run that loads it, unless it is ``stored``.
     """
-    loaded = (
-        type_quotes(quotes)
-        .groupBy(*DOWNLOAD_BAR_KEY)
-        .agg(F.count("close").alias("closes"))
-        .where(F.col("closes") > 0)
-        .join(fetch_requests(runs), ["batch_id", "symbol"])
-        .where(in_requested_dates(F.col("trade_date")))
-    )
+    loaded = loadable_keys(quotes, runs)
     first_loads = loaded.groupBy(*BAR_KEY).agg(F.min("batch_id").alias("batch_id"))
     counted = {
         "rows_fetched": quotes,

@@ -30,6 +30,7 @@ QUOTE_FRAMES: Columns = {
     "body": "array<struct<quote_date:string,cells:array<string>>>",
 }
 LANDED_LINES: Columns = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
+MALFORMED_LINES: Columns = {"file_name": "string", "malformed_line": "string"}
 FETCH_RUNS: Columns = {
     "batch_id": "bigint",
     "run_ts": "timestamp_ntz",

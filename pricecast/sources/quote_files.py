@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.functions.json_text import parse_json
-from pricecast.schemas import QUOTE_FIELDS, ddl
+from pricecast.schemas import MALFORMED_LINES, QUOTE_FIELDS, ddl
 from pricecast.session import materialize, shuffle_partitions
+from pricecast.sources.datasets import read_declared
+from pricecast.storage import files
 
 LINES_PER_PART = 1_000_000
 
@@ -42,7 +44,8 @@ def read_quote_files(
     """The well-formed lines of a folder of ``csv`` or ``jsonl`` files, their fields as text.
 
     Each has its ``file_name`` and a ``row_ord`` that sorts in the order of the file. Malformed
-    lines are appended to the ``quarantine`` folder with the name of their file.
+    lines are added to the ``quarantine`` folder with the name of their file, unless an earlier
+    call has put them there.
 
     The files are parsed once, in full: Spark's CSV reader notices a wrong number of fields only
     when it is asked for every column, so a lazy result would change with the columns selected.
@@ -51,8 +54,10 @@ def read_quote_files(
         raise ValueError(f"file_type must be one of {sorted(_READERS)}, not {file_type!r}")
     lines = materialize(_READERS[file_type](spark, folder))
     is_malformed = F.col("malformed_line").isNotNull()
-    malformed = lines.where(is_malformed).select("file_name", "malformed_line")
-    malformed.write.mode("append").parquet(quarantine)
+    malformed = lines.where(is_malformed).select(*MALFORMED_LINES)
+    if files.exists(spark, quarantine):
+        malformed = malformed.exceptAll(read_declared(spark, quarantine, MALFORMED_LINES))
+    malformed.hint("rebalance").write.option(*files.new_attempt()).parquet(quarantine, mode="append")
     return lines.where(~is_malformed).select("file_name", "row_ord", *QUOTE_FIELDS)
 
 

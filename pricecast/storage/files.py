@@ -1,5 +1,6 @@
 """The few file operations that Spark's API lacks, on any file system that Spark can write to."""
 
+import secrets
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -39,6 +40,15 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
+def new_attempt() -> tuple[str, int]:
+    """A write option and value with which appends ignore what a killed application left behind.
+
+    Hadoop publishes every finished task that it finds under the attempt's number, and Spark
+    numbers all attempts 0, so a plain retry would add those tasks' rows a second time.
+    """
+    return "mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Make ``text`` the content of a small file."""
     system, target = resolve(spark, path)

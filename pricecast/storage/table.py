@@ -46,21 +46,26 @@ class Table:
 
     def create(self) -> None:
         """Create the table and its layer if absent, and pick up the files already there."""
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {self._schema} LOCATION {_quoted(self._folder)}"
-        )
+        sql = self.spark.sql
+        has_folder = files.exists(self.spark, self.location)
+        if not has_folder:
+            files.make_folder(self.spark, self.location)
+        sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema} LOCATION {_quoted(self._folder)}")
         partitioning = f"PARTITIONED BY (`{self.spec.period}`)" if self.spec.dated_by else ""
-        self.spark.sql(
+        sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.spec.stored_columns)}) "
             f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} "
             f"LOCATION {_quoted(self.location)} "
             f"TBLPROPERTIES ('pricecast.location' = {_quoted(self.location)})"
         )
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        properties = dict(sql(f"SHOW TBLPROPERTIES {self.name}").collect())
         if properties.get("pricecast.location") != self.location:
             raise ValueError(f"the catalog has another table named {self.name}")
-        if self.spec.dated_by and files.exists(self.spark, self.location):
-            self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+        # Inserts take their write options from the table alone.
+        option, attempt = files.new_attempt()
+        sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ('{option}' = '{attempt}')")
+        if self.spec.dated_by and has_folder:
+            sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(self.name)
 
     def stored(self, periods: Collection[date] | None = None) -> DataFrame:

@@ -19,7 +19,9 @@ def read_file(spark, folder, name, lines):
     (folder / "landed").mkdir()
     (folder / "landed" / name).write_text("\n".join(lines))
     quarantine = str(folder / "quarantine")
-    quotes = read_quote_files(spark, str(folder / "landed"), name.split(".")[-1], quarantine)
+    # The second reading stands for a retry, which must not quarantine a line again.
+    for _ in range(2):
+        quotes = read_quote_files(spark, str(folder / "landed"), name.split(".")[-1], quarantine)
     return quotes, spark.read.parquet(quarantine)
 
 

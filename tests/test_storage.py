@@ -103,6 +103,14 @@ def test_insert_missing_rewrites_no_file(spark, prices, tmp_path):
     assert before < data_files(tmp_path)
 
 
+def test_a_retry_does_not_publish_the_finished_tasks_of_a_killed_append(spark, prices, tmp_path):
+    batch = bars(spark, {1: 20.0})
+    unfinished = tmp_path / "warehouse/raw/stock_prices/_temporary"
+    batch.write.parquet(f"{unfinished}/0/task_20240301_0001_m_000000/month={MARCH}")
+    prices.insert_missing(batch)
+    assert closes_in(prices) == STORED | {1: 20.0} and not unfinished.exists()
+
+
 def test_compaction_merges_small_files_and_leaves_other_months_alone(spark, prices, tmp_path):
     untouched = data_files(tmp_path, APRIL)
     prices.insert_missing(bars(spark, {1: 20.0}, delivery_id=7))

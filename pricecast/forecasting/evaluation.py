@@ -17,6 +17,7 @@ from pricecast.forecasting.model import value_after
 from pricecast.forecasting.panel import can_be_fitted, price_panel, summarize_windows
 from pricecast.functions.dates import date_literal
 from pricecast.functions.numeric import is_finite, is_usable_price
+from pricecast.operators.bar_loads import since_first
 from pricecast.settings import DEFAULT_HORIZON, DEFAULT_LOOKBACK_DAYS
 
 
@@ -25,9 +26,8 @@ def with_actuals(forecasts: DataFrame, prices: DataFrame, how: str = "inner") ->
 
     The errors are null where the prediction is not finite or there is no such close.
     """
-    actuals = prices.where(is_usable_price("close")).select(
-        "symbol", F.col("trade_date").alias("ts"), "close"
-    )
+    closes = since_first(prices, forecasts, "ts").where(is_usable_price("close"))
+    actuals = closes.select("symbol", F.col("trade_date").alias("ts"), "close")
     error = F.when(is_finite("predicted_close"), F.col("predicted_close") - F.col("close"))
     return (
         forecasts.join(actuals, ["symbol", "ts"], how)

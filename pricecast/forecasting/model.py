@@ -26,6 +26,9 @@ METHODS: dict[str, Callable[..., DataFrame]] = {
     "learned": fit_learned,
 }
 
+# The methods that reduce a series within each task, and so shuffle none of its points.
+SUMMING_METHODS = ("naive", "drift", "trend", "weekly")
+
 # What some methods report about a fit besides its line.
 _DIAGNOSTICS = ("chosen", "alpha", "beta", "removed_count")
 

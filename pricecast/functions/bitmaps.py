@@ -23,11 +23,16 @@ def distinct_in_word(number: Column) -> Column:
     return F.bit_count(bits_of(number))
 
 
+def has_bit(number: Column) -> Column:
+    """True if ``number`` is in the bitmap ``bits`` of its word; false if there is no bitmap."""
+    return F.coalesce(F.col("bits").bitwiseAND(_bit(number)) != 0, F.lit(False))
+
+
 def unpack(words: DataFrame, name: str) -> DataFrame:
     """Each row of ``word`` and ``bits`` once for every number in it, in the column ``name``."""
     first = F.col("word") * 64
     candidates = words.withColumn(name, F.explode(F.sequence(first, first + 63)))
-    return candidates.where(F.col("bits").bitwiseAND(_bit(F.col(name))) != 0)
+    return candidates.where(has_bit(F.col(name)))
 
 
 def _bit(number: Column) -> Column:

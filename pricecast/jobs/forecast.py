@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.forecasting import fit, predict, price_panel
+from pricecast.forecasting.model import SUMMING_METHODS
 from pricecast.forecasting.regression import LinearModel
 from pricecast.forecasting.replay import replay_drift
 from pricecast.functions.dates import date_literal, timestamp_literal
@@ -30,6 +31,18 @@ def training_panel(prices: DataFrame, settings: RunSettings) -> DataFrame:
     return price_panel(only_watched(prices, settings.symbols), settings.window_start)
 
 
+def fit_watched(prices: DataFrame, settings: RunSettings) -> DataFrame:
+    """The model that the run's method fits to :func:`training_panel`.
+
+    A table of symbols may be too long to broadcast, and joining it would then shuffle every
+    close. Where the method itself does not, that join is made after the fit.
+    """
+    if settings.method in SUMMING_METHODS and isinstance(settings.symbols, DataFrame):
+        model = fit(price_panel(prices, settings.window_start), settings.method)
+        return only_watched(model, settings.symbols, column="series")
+    return fit(training_panel(prices, settings), settings.method)
+
+
 def save_model(
     warehouse: Warehouse,
     name: str,
@@ -96,7 +109,7 @@ def refresh_forecasts(warehouse: Warehouse, prices: DataFrame, settings: RunSett
     model nor the table changes.
     """
     table = warehouse.forecasts
-    with cached(fit(training_panel(prices, settings), settings.method)) as model:
+    with cached(fit_watched(prices, settings)) as model:
         bad_series = dict(model.groupBy("status").count().collect())
         good_series = bad_series.pop("ok", 0)
         if bad_series and settings.on_error == "abort":

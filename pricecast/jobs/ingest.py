@@ -10,7 +10,7 @@ from pricecast.functions.dates import timestamp_literal
 from pricecast.jobs.report import JobReport
 from pricecast.operators import cleaning
 from pricecast.operators.bar_loads import latest_loads
-from pricecast.operators.watchlists import fetch_requests, only_watched, watched_symbols
+from pricecast.operators.watchlists import fetch_requests, listed_symbols, only_watched
 from pricecast.operators.wide import frames_to_long, wide_to_long
 from pricecast.settings import (
     DEFAULT_LOOKBACK_DAYS,
@@ -96,7 +96,7 @@ def ingest_wide_table(warehouse: Warehouse, table: DataFrame, settings: RunSetti
     """
     if isinstance(settings.symbols, DataFrame):
         raise TypeError("a wide table needs its symbols as text or a list")
-    symbols = [row.symbol for row in watched_symbols(warehouse.spark, settings.symbols).collect()]
+    symbols = listed_symbols(warehouse.spark, settings.symbols)
     quotes = wide_to_long(table, symbols, keep=["batch_id", "row_ord", "quote_date"])
     return ingest_quotes(warehouse, quotes, settings)
 

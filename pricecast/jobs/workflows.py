@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from pricecast.forecasting import forecast
-from pricecast.jobs.forecast import forecast_rows, refresh_forecasts, training_panel
+from pricecast.forecasting import predict
+from pricecast.jobs.forecast import fit_watched, forecast_rows, refresh_forecasts
 from pricecast.jobs.ingest import ingest_downloads
 from pricecast.jobs.publish import final_rows, publish_final
 from pricecast.jobs.report import JobReport
@@ -58,6 +58,6 @@ def run_day(
 
 def preview_final(prices: DataFrame, forecasts: DataFrame, settings: RunSettings) -> DataFrame:
     """Closes with stored and fresh predictions as one lazy plan, for trying out settings."""
-    predictions = forecast(training_panel(prices, settings), settings.method, settings.horizon)
+    predictions = predict(fit_watched(prices, settings), settings.horizon)
     merged = upsert(forecasts, forecast_rows(predictions, settings), FORECAST_KEY)
     return final_rows(prices, merged, settings.symbols, settings.model_name, settings.run_ts)

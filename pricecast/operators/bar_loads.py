@@ -22,6 +22,12 @@ def latest_loads(staged: DataFrame) -> DataFrame:
     return without_nan(keep_latest(staged, BAR_KEY, "load_id"))
 
 
+def since_first(prices: DataFrame, other: DataFrame, day: str) -> DataFrame:
+    """The bars from the first ``day`` of ``other`` on; a join with it need not read the rest."""
+    first_day = other.agg(F.min(day)).scalar()
+    return prices.where(F.col("trade_date") >= first_day)
+
+
 def change_report(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """Per symbol, how many bars an upsert would insert, change, rewrite unchanged or not touch."""
 
@@ -30,23 +36,24 @@ def change_report(stored: DataFrame, staged: DataFrame) -> DataFrame:
 
     old, new = F.col("old"), F.col("new")
     is_equal = reduce(and_, (old[name].eqNullSafe(new[name]) for name in MEASURES))
-    outcome = (
-        F.when(old.isNull(), "inserted")
-        .when(new.isNull(), "untouched")
-        .when(is_equal, "unchanged")
-        .otherwise("changed")
-    )
-    counts = (
-        F.count_if(F.col("outcome") == name).alias(name)
-        for name in ("inserted", "changed", "unchanged", "untouched")
+    is_changed = old.isNotNull() & ~is_equal
+    reached = without_nan(since_first(stored, staged, "trade_date"))
+    outcomes = (
+        packed(latest_loads(staged), "new")
+        .join(packed(reached, "old"), list(BAR_KEY), "left")
+        .groupBy("symbol")
+        .agg(
+            F.count_if(old.isNull()).alias("inserted"),
+            F.count_if(is_changed).alias("changed"),
+            F.count_if(old.isNotNull() & is_equal).alias("unchanged"),
+            F.min(F.when(is_changed, F.col("trade_date"))).alias("first_changed"),
+        )
     )
-    changed_date = F.when(F.col("outcome") == "changed", F.col("trade_date"))
+    untouched = (F.col("count") - F.col("changed") - F.col("unchanged")).alias("untouched")
     return (
-        packed(without_nan(stored), "old")
-        .join(packed(latest_loads(staged), "new"), list(BAR_KEY), "full")
-        .withColumn("outcome", outcome)
-        .groupBy("symbol")
-        .agg(*counts, F.min(changed_date).alias("first_changed"))
+        outcomes.join(stored.groupBy("symbol").count(), "symbol", "full")
+        .fillna(0)
+        .select("symbol", "inserted", "changed", "unchanged", untouched, "first_changed")
     )
 
 
@@ -54,12 +61,13 @@ def revision_history(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """The successive closes of every staged bar, each with the time span in which it held.
 
     A bar's entries are its stored row, if any, and then its loads in order. Successive entries
-    with the same close form one version. A much-watched bar is in a large share of all loads,
-    so its entries are scanned in blocks rather than in one window.
+    with the same close form one version. A much-watched bar may be in a large share of all
+    loads; its entries are then scanned in blocks rather than in one window.
     """
     entry = [*BAR_KEY, nan_to_null("close").alias("close"), "load_ts"]
     loaded = staged.select(*entry, "load_id").distinct()
-    before = stored.join(loaded.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
+    reached = since_first(stored, staged, "trade_date")
+    before = reached.join(loaded.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
     # The stored row gets a null load_id, which sorts before every load.
     entries = loaded.unionByName(before.select(*entry), allowMissingColumns=True)
     blocks = split_into_blocks(entries, BAR_KEY, "load_id", sized_by=staged)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricecast.functions.bitmaps import distinct_in_word, word_of
 from pricecast.functions.numeric import nan_to_null
+from pricecast.operators.merging import series_and_date
 
 
 @dataclass(frozen=True)
@@ -62,11 +63,11 @@ def audit_series(
     The date in the key is packed into bitmaps, so about one row per series and month is shuffled.
     Only if that shows a repeat are the keys counted one by one.
     """
-    dates = [name for name, data_type in rows.dtypes if name in key and data_type == "date"]
-    if dates:
-        day = F.unix_date(dates[0])
-        groups = [*(name for name in key if name != dates[0]), word_of(day)]
-        audit = _audit_groups(rows, groups, distinct_in_word(day), required, period)
+    series, day = series_and_date(rows, key)
+    if day is not None:
+        number = F.unix_date(day)
+        groups = [*series, word_of(number)]
+        audit = _audit_groups(rows, groups, distinct_in_word(number), required, period)
         if not audit.repeated_keys:
             return audit
     return audit_rows(rows, key, required, period)

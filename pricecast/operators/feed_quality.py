@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricecast.functions.bitmaps import bits_of, distinct_in_word, unpack, word_of
 from pricecast.functions.feed_text import normalize_symbol
 from pricecast.operators.cleaning import DOWNLOAD_BAR_KEY, type_quotes, typed_fields
-from pricecast.operators.merging import without_keys
+from pricecast.operators.merging import absent_from
 from pricecast.operators.skew import scan_blocks, split_into_blocks
 from pricecast.operators.watchlists import fetch_requests, in_requested_dates
 from pricecast.schemas import BAR_KEY, MEASURES
@@ -108,7 +108,7 @@ def load_summary(quotes: DataFrame, runs: DataFrame, stored: DataFrame) -> DataF
     counted = {
         "rows_fetched": quotes,
         "rows_loaded": loaded,
-        "rows_new": without_keys(first_loads, stored, BAR_KEY),
+        "rows_new": absent_from(first_loads, stored, BAR_KEY),
     }
     tallies = (
         rows.groupBy("batch_id").agg(F.count("*").alias(name)) for name, rows in counted.items()

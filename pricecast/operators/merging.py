@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricecast.functions.bitmaps import bits_of, has_bit, word_of
+
 
 def keep_latest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """Per key, the row with the highest ``version``. Rows that tie on it must be copies.
@@ -33,6 +35,32 @@ def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(other.select(*key), list(key), "left_anti").select(*rows.columns)
 
 
+def series_and_date(rows: DataFrame, key: Sequence[str]) -> tuple[list[str], str | None]:
+    """A key split into the columns that name a series and its date column, if it has one."""
+    types = dict(rows.dtypes)
+    day = next((name for name in key if types[name] == "date"), None)
+    return [name for name in key if name != day], day
+
+
+def absent_from(rows: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """:func:`without_keys` for a ``history`` of long series that dwarfs ``rows``.
+
+    Spark cannot broadcast the left side of an anti join and would shuffle every key of the
+    history. Here its dates travel as bitmaps, about one row per series and two months.
+    """
+    series, day = series_and_date(rows, key)
+    if day is None:
+        return without_keys(rows, history, key)
+    number = F.unix_date(day)
+    taken = history.groupBy(*series, word_of(number)).agg(bits_of(number).alias("bits"))
+    return (
+        rows.select("*", word_of(number))
+        .join(taken, [*series, "word"], "left")
+        .where(~has_bit(number))
+        .select(*rows.columns)
+    )
+
+
 def upsert(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], newer_by: str | None = None
 ) -> DataFrame:

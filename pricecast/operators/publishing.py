@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricecast.functions.dates import date_literal
 from pricecast.functions.numeric import is_finite, is_usable_price
-from pricecast.operators.merging import keep_latest, top_per_group
+from pricecast.operators.merging import absent_from, keep_latest, top_per_group
 from pricecast.operators.skew import fan_out_join, salted_join
 from pricecast.operators.watchlists import list_members, only_watched
 from pricecast.settings import Symbols
@@ -59,13 +59,12 @@ def per_watchlist(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def timeline(prices: DataFrame, forecasts: DataFrame, symbols: Symbols) -> DataFrame:
     """One finite close per watched symbol and date: the actual, else the newest prediction."""
-    candidates = as_actuals(prices).unionByName(
-        as_forecasts(forecasts, "trained_at"), allowMissingColumns=True
-    )
-    usable = only_watched(candidates.where(is_finite("close")), symbols)
-    preference = [F.col("source") != ACTUAL, F.desc("trained_at"), "model_name"]
-    best = top_per_group(usable, ["symbol", "ts"], preference, count=1)
-    return best.select("symbol", "ts", "close", "source", "model_name")
+    columns = ["symbol", "ts", "close", "source", "model_name"]
+    actuals = as_actuals(prices).where(is_finite("close")).select(columns)
+    predictions = as_forecasts(forecasts, "trained_at").where(is_finite("close"))
+    open_dates = absent_from(predictions, actuals, ["symbol", "ts"])
+    newest = top_per_group(open_dates, ["symbol", "ts"], [F.desc("trained_at"), "model_name"], 1)
+    return only_watched(actuals.unionByName(newest.select(columns)), symbols)
 
 
 def coverage(

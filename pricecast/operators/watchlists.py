@@ -1,6 +1,7 @@
 """Symbol lists, from the text that people enter to the filters that the jobs apply."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pricecast.functions.feed_text import normalize_symbol
 from pricecast.functions.json_text import json_array_items
 from pricecast.settings import DEFAULT_LOOKBACK_DAYS, Symbols
 
+MAX_FILTER_SYMBOLS = 500
+
 
 def normalize_symbols(items: Column | str) -> Column:
     """An array of raw symbols normalized, without nulls and blanks but with its repeats."""
@@ -29,12 +32,23 @@ def watched_symbols(spark: SparkSession, symbols: Symbols) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(listed).alias("symbol"))
 
 
-def only_watched(rows: DataFrame, symbols: Symbols) -> DataFrame:
-    """The rows whose ``symbol`` is watched, each once however often the symbol is listed.
+def listed_symbols(spark: SparkSession, symbols: str | Sequence[str]) -> list[str]:
+    """:func:`watched_symbols` as a list, for symbols that the caller holds in memory anyway."""
+    return [row.symbol for row in watched_symbols(spark, symbols).collect()]
+
+
+def only_watched(rows: DataFrame, symbols: Symbols, column: str = "symbol") -> DataFrame:
+    """The rows with a watched symbol in ``column``, each once however often it is listed.
 
-    A watchlist can be of any size, so it is left to Spark to broadcast it when it is small.
+    A few symbols in text or a list become a filter, with which a scan skips most of a sorted
+    table. Others are joined, and it is left to Spark to broadcast them if they are small enough.
     """
-    return rows.join(watched_symbols(rows.sparkSession, symbols), "symbol", "left_semi")
+    spark = rows.sparkSession
+    if not isinstance(symbols, DataFrame):
+        listed = listed_symbols(spark, symbols)
+        if len(listed) <= MAX_FILTER_SYMBOLS:
+            return rows.where(F.col(column).isin(listed))
+    return rows.join(watched_symbols(spark, symbols).toDF(column), column, "left_semi")
 
 
 def list_members(watchlist: DataFrame) -> DataFrame:

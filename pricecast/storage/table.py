@@ -112,7 +112,7 @@ class Table:
         with cached(self._conform(rows)) as batch:
             audit = self._check(batch)
             if audit.rows:
-                self._add(merging.without_keys(batch, self.stored(audit.periods), self.spec.key))
+                self._add(merging.absent_from(batch, self.stored(audit.periods), self.spec.key))
         return audit
 
     def upsert(self, rows: DataFrame, newer_by: str | None = None) -> Audit:

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pricecast.forecasting import forecast
-from pricecast.jobs.forecast import merge_model_runs, training_panel
+from pricecast.forecasting import predict
+from pricecast.jobs.forecast import fit_watched, merge_model_runs
 from pricecast.operators.bar_loads import latest_loads
 from pricecast.operators.merging import without_keys
 from pricecast.schemas import MODEL_OUTPUT, STAGED_BARS
@@ -64,6 +64,6 @@ def start_refresh(
 
 
 def _outlook(prices: DataFrame, settings: RunSettings) -> DataFrame:
-    predictions = forecast(training_panel(prices, settings), settings.method, settings.horizon)
+    predictions = predict(fit_watched(prices, settings), settings.horizon)
     renamed = predictions.withColumnsRenamed({"series": "symbol", "forecast": "predicted_close"})
     return renamed.select(*CURRENT_FORECASTS.columns)

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pricecast import schemas
 from pricecast.operators import cleaning, wide
-from pricecast.operators.watchlists import fetch_requests, only_watched
+from pricecast.operators.watchlists import MAX_FILTER_SYMBOLS, fetch_requests, only_watched
 from tests.support import day, frame, rows_of
 
 KEEP = ["batch_id", "row_ord", "quote_date"]
@@ -136,6 +136,7 @@ def test_symbols_may_be_text_a_list_or_a_table(spark):
     rows = frame(spark, "symbol string", [("AAA",), ("BBB",), ("CCC",)])
     listed = ["aaa", " AAA", "bbb\xa0", ""]
     table = frame(spark, "symbol string", [(symbol,) for symbol in [*listed, None]])
-    for symbols in ('["aaa", "AAA", "bbb"]', ",".join(listed), listed, table):
+    long_list = [*listed, *map(str, range(MAX_FILTER_SYMBOLS))]
+    for symbols in ('["aaa", "AAA", "bbb"]', ",".join(listed), listed, long_list, table):
         assert rows_of(only_watched(rows, symbols)) == [("AAA",), ("BBB",)]
     assert rows_of(only_watched(rows, [])) == []

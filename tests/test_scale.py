@@ -9,8 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pricecast import RunSettings, schemas, session
+from pricecast.jobs.forecast import fit_watched
 from pricecast.jobs.workflows import preview_final
 from pricecast.operators import skew
+from pricecast.operators.merging import absent_from
 from pricecast.plans.common import SNAPSHOT_RUN
 from pricecast.plans.forecasts import forecast_trend
 from pricecast.sources.datasets import read_tables
@@ -100,6 +102,32 @@ def test_the_daily_forecast_forces_no_broadcast_and_needs_no_python(
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
 
 
+def test_a_long_watchlist_is_joined_to_the_model_and_not_to_the_closes(
+    spark, sample_dataset, as_if_large, capsys
+):
+    prices, watchlist = read_tables(spark, str(sample_dataset), "stock_prices", "watchlist")
+    plan = plan_of(fit_watched(prices, RunSettings(watchlist, SNAPSHOT_RUN)), capsys)
+    assert plan.index("Join LeftSemi") < plan.index("HashAggregate")
+
+
+def test_a_few_symbols_are_filtered_in_the_scan(spark, sample_dataset, capsys):
+    (prices,) = read_tables(spark, str(sample_dataset), "stock_prices")
+    plan = plan_of(fit_watched(prices, RunSettings("aaa, bbb", SNAPSHOT_RUN)), capsys)
+    assert "In(symbol, [AAA,BBB])" in plan and "Join" not in plan
+
+
+def test_bitmaps_find_the_same_new_keys_as_an_anti_join(spark):
+    chance = random.Random(2)
+    # Dates on both sides of 1970, where day numbers turn negative.
+    keys = [(symbol, day(n - 19_783)) for symbol in ("A", "B", None) for n in range(-70, 70)]
+    rows, history = (
+        frame(spark, "symbol string, ts date", [*chance.choices(keys, k=300), ("A", None)])
+        for _ in range(2)
+    )
+    key = ["symbol", "ts"]
+    assert rows_of(absent_from(rows, history, key)) == rows_of(rows.join(history, key, "anti"))
+
+
 def test_reading_recent_rows_prunes_partitions(spark, warehouse, capsys):
     rows = [{"symbol": "AAA", "trade_date": day(offset)} for offset in (0, 35, 40)]
     warehouse.prices.append(frame(spark, schemas.BARS, rows))

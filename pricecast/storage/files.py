@@ -25,10 +25,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly inside ``folder``."""
+    system, target = resolve(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(target)]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents if they are absent."""
     system, target = resolve(spark, path)
-    if not system.mkdirs(target):
+    if not (system.exists(target) or system.mkdirs(target)):
         raise OSError(f"could not create {path}")
 
 

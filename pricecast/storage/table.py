@@ -47,9 +47,7 @@ class Table:
     def create(self) -> None:
         """Create the table and its layer if absent, and pick up the files already there."""
         sql = self.spark.sql
-        has_folder = files.exists(self.spark, self.location)
-        if not has_folder:
-            files.make_folder(self.spark, self.location)
+        files.make_folder(self.spark, self.location)
         sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema} LOCATION {_quoted(self._folder)}")
         partitioning = f"PARTITIONED BY (`{self.spec.period}`)" if self.spec.dated_by else ""
         sql(
@@ -64,8 +62,16 @@ class Table:
         # Inserts take their write options from the table alone.
         option, attempt = files.new_attempt()
         sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ('{option}' = '{attempt}')")
-        if self.spec.dated_by and has_folder:
-            sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Catch up with the files and partitions that other sessions have written."""
+        if self.spec.dated_by:
+            prefix = f"{self.spec.period}="
+            names = files.names_in(self.spark, self.location)
+            found = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+            if found != {period.isoformat() for period in self.periods()}:
+                self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(self.name)
 
     def stored(self, periods: Collection[date] | None = None) -> DataFrame:
@@ -183,7 +189,8 @@ class Table:
         return self.replace(self.stored(periods), periods).rows
 
     def recover(self) -> None:
-        """Finish the change that a stopped writer had begun to publish, if there is one."""
+        """Take over from the last writer, finishing its change if it stopped while publishing."""
+        self.refresh()
         emptied = self._staging.pending()
         if emptied is not None:
             self._apply_staged(emptied)

@@ -71,6 +71,14 @@ def test_set_up_keeps_rows_and_a_new_session_finds_them(spark, tmp_path):
     assert (tmp_path / "it's 100% here/bronze/stock_prices").is_dir()
 
 
+def test_sessions_that_take_turns_keep_each_others_rows(spark, warehouse, prices):
+    other = open_warehouse(spark, warehouse.location).prices
+    assert closes_in(prices) == STORED
+    other.upsert(bars(spark, {1: 1.0, 100: 2.0}))
+    prices.upsert(bars(spark, {2: 3.0, 101: 4.0}))
+    assert closes_in(prices) == STORED | {1: 1.0, 100: 2.0, 2: 3.0, 101: 4.0}
+
+
 def test_a_name_that_points_elsewhere_is_refused(spark, warehouse, prices, tmp_path):
     with pytest.raises(ValueError, match="another table"):
         Warehouse(spark, str(tmp_path / "other"), prefix=warehouse.prefix).set_up()

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pricecast import schemas
 from pricecast.cli.options import LOOKBACK, MODEL, STREAM, WATCHED, WINDOW, Run
+from pricecast.forecasting import predict
 from pricecast.jobs import forecast, ingest, maintenance, publish, workflows
 from pricecast.jobs.report import JobReport
 from pricecast.operators.refetching import fetch_plan
@@ -146,6 +147,14 @@ def _forecast(run: Run) -> list[JobReport]:
     return workflows.forecast_and_publish(run.warehouse, run.settings)
 
 
+@_command("predict", "--output", "--model", "--horizon")
+def _predict(run: Run) -> None:
+    """Write a stored model's predictions for any horizon, without reading prices."""
+    model = forecast.load_model(run.warehouse, run.settings.model)
+    predictions = predict(model, run.settings.horizon)
+    predictions.select("series", "ts", "forecast", "model_name").write.parquet(run.args.output)
+
+
 @_command("backfill", "--first-run", *WINDOW, "--horizon")
 def _backfill(run: Run) -> list[JobReport]:
     """Fill the forecast table as daily drift runs up to the run time would have."""

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.forecasting.lines import (
@@ -14,10 +14,11 @@ from pricecast.forecasting.lines import (
     trial_errors,
 )
 from pricecast.forecasting.model import value_after
-from pricecast.forecasting.panel import can_be_fitted, price_panel, summarize_windows
+from pricecast.forecasting.panel import can_be_fitted
 from pricecast.functions.dates import date_literal
 from pricecast.functions.numeric import is_finite, is_usable_price
 from pricecast.operators.bar_loads import since_first
+from pricecast.operators.merging import keep_latest
 from pricecast.settings import DEFAULT_HORIZON, DEFAULT_LOOKBACK_DAYS
 
 
@@ -90,19 +91,6 @@ def skill_by_lead(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
 
     A model earns its keep only at the leads where it beats that baseline.
     """
-    trained = forecasts.withColumn("trained_on", F.col("trained_at").cast("date"))
-    windows = trained.select(
-        F.col("symbol").alias("series"),
-        F.lit(None).cast("date").alias("start"),
-        F.col("trained_on").alias("end"),
-    ).distinct()
-    closes = price_panel(prices.where(is_usable_price("close")))
-    baselines = summarize_windows(closes, windows).select(
-        F.col("series").alias("symbol"),
-        F.col("end").alias("trained_on"),
-        F.col("last_date").alias("baseline_date"),
-        F.col("last_value").alias("baseline"),
-    )
 
     def direction(name: str) -> Column:
         return F.signum(F.col(name) - F.col("baseline"))
@@ -110,8 +98,7 @@ def skill_by_lead(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
     baseline_error = F.abs(F.col("baseline") - F.col("close")) / F.col("close")
     is_hit = direction("predicted_close") * direction("close") > 0
     return (
-        scored_pairs(trained, prices)
-        .join(baselines, ["symbol", "trained_on"])
+        _pairs_with_baseline(forecasts, prices)
         .withColumn("lead_days", F.datediff("ts", "baseline_date"))
         .where(F.col("lead_days") >= 1)
         .groupBy("model_name", "lead_days")
@@ -124,6 +111,35 @@ def skill_by_lead(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def _pairs_with_baseline(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Scored pairs with the last usable close before their day of training, and its date.
+
+    This is an as-of join: pairs are sorted in among their symbol's closes by the day on which
+    each became known. All closes before the first training are reduced to one beforehand.
+    """
+    trained_on = F.col("trained_at").cast("date")
+    first_training = forecasts.agg(F.min(trained_on)).scalar()
+    closes = prices.where(is_usable_price("close")).select(
+        "symbol",
+        F.greatest(F.date_add("trade_date", 1), first_training).alias("known_on"),
+        F.col("trade_date").alias("baseline_date"),
+        F.col("close").alias("baseline"),
+    )
+    known = keep_latest(closes, ["symbol", "known_on"], "baseline_date")
+    closes_first = Window.partitionBy("symbol").orderBy("known_on", F.asc_nulls_first("ts"))
+    so_far = closes_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = {
+        name: F.last(name, ignorenulls=True).over(so_far) for name in ("baseline", "baseline_date")
+    }
+    return (
+        scored_pairs(forecasts, prices)
+        .withColumn("known_on", trained_on)
+        .unionByName(known, allowMissingColumns=True)
+        .withColumns(latest)
+        .dropna(subset="ts")
+    )
+
+
 def backtest(
     panel: DataFrame,
     origins: Sequence[date],

@@ -9,12 +9,22 @@ import math
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.functions.dates import date_literal
 from pricecast.functions.numeric import is_finite
 
+_SUMMARY_COLUMNS = {
+    "observations": "count(value)",
+    "first_date": "min(ts)",
+    "last_date": "max(ts)",
+    "first_value": "min_by(value, ts)",
+    "last_value": "max_by(value, ts)",
+    "has_infinite": "bool_or(abs(value) = double('infinity'))",
+}
+
 
 def price_panel(prices: DataFrame, since: date | None = None, target: str = "close") -> DataFrame:
     """One measure of the stored bars as a panel, from ``since`` on."""
@@ -46,16 +56,8 @@ def daily_panel(
 
 def summarize(panel: DataFrame, **aggregates: Column) -> DataFrame:
     """One row per series: its size, end points and ``status``, and the named ``aggregates``."""
-    summary = panel.groupBy("series").agg(
-        F.count("value").alias("observations"),
-        F.min("ts").alias("first_date"),
-        F.max("ts").alias("last_date"),
-        F.min_by("value", "ts").alias("first_value"),
-        F.max_by("value", "ts").alias("last_value"),
-        F.bool_or(_is_infinite()).alias("has_infinite"),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-    )
-    return summary.withColumn("status", _status())
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return panel.groupBy("series").agg(*_summary(), *named).withColumn("status", _status())
 
 
 def sorted_points() -> Column:
@@ -68,38 +70,37 @@ def summarize_windows(panel: DataFrame, windows: DataFrame) -> DataFrame:
 
     ``windows`` has distinct rows of ``series``, ``start`` (inclusive) and ``end`` (exclusive);
     null leaves a side open. Joining each range to its points would multiply the two. Instead the
-    ends of the ranges are sorted in among the points and read off running counts and neighbours.
+    points between successive edges are summarized first. The ends of the ranges are then sorted
+    in among these stretches and read off running counts and neighbours.
     """
-    edges = F.array(
+    ends = F.array(
         F.struct(F.coalesce("start", date_literal(date.min)), F.lit(True)),
         F.struct(F.coalesce("end", date_literal(date.max)), F.lit(False)),
     )
-    marks = windows.select("series", "start", "end", F.inline(edges).alias("ts", "opens"))
+    marks = windows.select("series", "start", "end", F.inline(ends).alias("ts", "opens"))
+    stretches = _stretches(panel, windows).select(
+        "series", F.col("first_date").alias("ts"), F.struct(*_SUMMARY_COLUMNS).alias("stretch")
+    )
 
-    is_point = F.isnotnull("value")
-    timeline = panel.unionByName(marks, allowMissingColumns=True).withColumns(
-        {"is_point": is_point, "point": F.when(is_point, F.struct("ts", "value"))}
+    # On the same date a mark comes before a stretch. Only SQL offers lag and lead over nulls.
+    ordered = "PARTITION BY series ORDER BY ts, opens NULLS LAST"
+    so_far = f"{ordered} ROWS UNBOUNDED PRECEDING"
+    readings = stretches.unionByName(marks, allowMissingColumns=True).selectExpr(
+        "*",
+        f"coalesce(sum(stretch.observations) OVER ({so_far}), 0) AS seen",
+        f"count_if(stretch.has_infinite) OVER ({so_far}) AS infinite_seen",
+        f"if(opens, lead(stretch) IGNORE NULLS OVER ({ordered}), NULL) AS first",
+        f"if(opens, NULL, lag(stretch) IGNORE NULLS OVER ({ordered})) AS last",
     )
-    running = Window.partitionBy("series").orderBy("ts", "is_point")
-    running = running.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Only SQL offers lag and lead over nulls, which spares a second sort in reverse.
-    nearest = "(point) IGNORE NULLS OVER (PARTITION BY series ORDER BY ts, is_point)"
-    readings = {
-        "seen": F.count("value").over(running),
-        "infinite_seen": F.count_if(_is_infinite()).over(running),
-        "last_point": F.when(~F.col("opens"), F.expr(f"lag{nearest}")),
-        "first_point": F.when(F.col("opens"), F.expr(f"lead{nearest}")),
-    }
 
     observations = F.max("seen") - F.min("seen")
     end_points = (
-        F.when(observations > 0, F.max(f"{end}_point.{field}")).alias(f"{end}_{name}")
-        for field, name in (("ts", "date"), ("value", "value"))
-        for end in ("first", "last")
+        F.when(observations > 0, F.max(f"{side}.{side}_{name}")).alias(f"{side}_{name}")
+        for name in ("date", "value")
+        for side in ("first", "last")
     )
     return (
-        timeline.withColumns(readings)
-        .where(~is_point)
+        readings.where(F.isnotnull("opens"))
         .groupBy("series", "start", "end")
         .agg(
             observations.alias("observations"),
@@ -110,6 +111,19 @@ def summarize_windows(panel: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
+def _stretches(panel: DataFrame, windows: DataFrame) -> DataFrame:
+    """A summary per series and stretch of days on which no window starts or ends.
+
+    The edges are collected; there is at most one per calendar day.
+    """
+    days = F.explode(F.array(F.unix_date("start"), F.unix_date("end")))
+    edges = sorted(day for (day,) in windows.select(days).dropna().distinct().collect())
+    splits = [-math.inf, *(edges or [0]), math.inf]
+    stretch_of = Bucketizer(splits=splits, inputCol="day", outputCol="stretch_no")
+    numbered = stretch_of.transform(panel.withColumn("day", F.unix_date("ts")))
+    return numbered.groupBy("series", "stretch_no").agg(*_summary())
+
+
 def series_status(prices: DataFrame, watched: DataFrame, since: date) -> DataFrame:
     """For each ``watched`` symbol, whether its closes from ``since`` on can be trained on."""
     stored = prices.select("symbol", F.lit(True).alias("is_stored")).distinct()
@@ -133,6 +147,10 @@ def can_be_fitted() -> Column:
     return F.col("status") == "ok"
 
 
+def _summary() -> list[Column]:
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in _SUMMARY_COLUMNS.items()]
+
+
 def _status() -> Column:
     return (
         F.when(F.col("observations") == 0, "no_data")
@@ -140,7 +158,3 @@ def _status() -> Column:
         .when(F.col("has_infinite"), "not_finite")
         .otherwise("ok")
     )
-
-
-def _is_infinite() -> Column:
-    return F.abs("value") == math.inf

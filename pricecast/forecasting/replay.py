@@ -17,8 +17,8 @@ def replay_drift(
 ) -> DataFrame:
     """Per series and date, the last ``forecast`` that a daily run made, and its ``run_date``.
 
-    Each run sees only the ``lookback_days`` before its own date. The panel is sorted once for
-    all runs, not read once for each.
+    Each run sees only the ``lookback_days`` before its own date. All runs share one summary of
+    the panel, instead of each reading it again.
     """
     if first_run > last_run:
         raise ValueError(f"the first run, {first_run}, comes after the last, {last_run}")

@@ -54,12 +54,12 @@ def save_model(
     described = model.withColumns(
         {"lookback_days": F.lit(lookback_days), "trained_at": timestamp_literal(trained_at)}
     )
-    warehouse.table(series_model(name)).replace(described)
+    warehouse.table(series_model(name, dict(model.dtypes)["series"])).replace(described)
 
 
-def load_model(warehouse: Warehouse, name: str) -> DataFrame:
+def load_model(warehouse: Warehouse, name: str, series_type: str = "string") -> DataFrame:
     """The model stored under ``name``, ready for :func:`pricecast.forecasting.predict`."""
-    return warehouse.table(series_model(name)).read()
+    return warehouse.table(series_model(name, series_type)).read()
 
 
 def train_model(

@@ -13,6 +13,13 @@ from pricecast.settings import RunSettings
 from pricecast.storage import Warehouse
 
 
+def prepare(warehouse: Warehouse) -> JobReport:
+    """Create the layers and tables that are absent, and finish what a stopped run left undone."""
+    warehouse.set_up()
+    warehouse.recover()
+    return JobReport.done("set_up", 0)
+
+
 def forecast_and_publish(
     warehouse: Warehouse, settings: RunSettings, prices: DataFrame | None = None
 ) -> list[JobReport]:
@@ -37,14 +44,13 @@ def forecast_and_publish(
 def run_day(
     warehouse: Warehouse, settings: RunSettings, downloads: str, runs: str | None = None
 ) -> list[JobReport]:
-    """Set up, ingest, forecast and publish, with one report per stage that writes rows.
+    """Set up, ingest, forecast and publish, with one report per stage.
 
     ``downloads`` and ``runs`` are as for :func:`~pricecast.jobs.ingest.ingest_downloads`; with a
     log of runs, all that they fetched is loaded, watched or not. Every stage is idempotent, so
     after a stop the day is simply run again with the same settings.
     """
-    warehouse.set_up()
-    warehouse.recover()
+    prepared = prepare(warehouse)
     ingested = ingest_downloads(
         warehouse,
         downloads,
@@ -53,7 +59,7 @@ def run_day(
         lookback_days=settings.lookback_days,
         run_ts=settings.run_ts,
     )
-    return [ingested, *forecast_and_publish(warehouse, settings)]
+    return [prepared, ingested, *forecast_and_publish(warehouse, settings)]
 
 
 def preview_final(prices: DataFrame, forecasts: DataFrame, settings: RunSettings) -> DataFrame:

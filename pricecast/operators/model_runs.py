@@ -96,7 +96,7 @@ def forecast_revisions(output: DataFrame) -> DataFrame:
     """For each key that several runs predicted, how the prediction moved from run to run.
 
     Faulty rows are ignored one by one, and a run that repeats a key counts with its largest
-    value. A much-watched key is in a large share of all runs, so runs are scanned in blocks.
+    value. A much-watched key may be in a large share of all runs; they are then scanned in blocks.
     """
     sound = shape_output(output).dropna(subset=["symbol", "ts"]).where(is_finite("predicted_close"))
     per_run = sound.groupBy(*FORECAST_KEY, "run_id").agg(F.max("predicted_close").alias("forecast"))

@@ -42,6 +42,7 @@ def fetch_plan(prices: DataFrame, settings: RunSettings, overlap_days: int = 7)
     A range runs from ``start_date`` up to, but not including, ``end_date``. Its ``reason`` is
     ``no_bars`` for the whole lookback window, ``latest`` for the days since the last close and
     the ``overlap_days`` that end with it, or ``gap`` for market days missing before those.
+    Corrections to older bars are not picked up, so fetch whole windows now and then.
     """
     if overlap_days < 1:
         raise ValueError(f"overlap_days must be at least 1, not {overlap_days}")

@@ -57,7 +57,8 @@ def read_quote_files(
     malformed = lines.where(is_malformed).select(*MALFORMED_LINES)
     if files.exists(spark, quarantine):
         malformed = malformed.exceptAll(read_declared(spark, quarantine, MALFORMED_LINES))
-    malformed.hint("rebalance").write.option(*files.new_attempt()).parquet(quarantine, mode="append")
+    writer = malformed.hint("rebalance").write.mode("append")
+    writer.option(*files.new_attempt()).parquet(quarantine)
     return lines.where(~is_malformed).select("file_name", "row_ord", *QUOTE_FIELDS)
 
 

@@ -121,7 +121,7 @@ REJECTED_RUNS = TableSpec(
 CORE_TABLES = (PRICES, FORECASTS, FINAL)
 
 
-def series_model(name: str, series_type: str = "string") -> TableSpec:
+def series_model(name: str, series_type: str) -> TableSpec:
     """The table for a model called ``name`` that has one line per series."""
     columns = {
         "series": series_type,

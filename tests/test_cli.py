@@ -107,10 +107,12 @@ def test_forecasts_can_be_made_merged_and_read_with_sql(spark, tmp_path, layers,
 
     downloads = write(schemas.QUOTE_ROWS, quote(0, "10"), quote(1, "11"), quote(2, "14"))
     reports = run("daily", input=downloads, run_ts=day(3), horizon=1)
-    assert [report["job"] for report in reports] == ["ingest", "forecast", "publish"]
+    assert [report["job"] for report in reports] == ["set_up", "ingest", "forecast", "publish"]
     run("backfill", first_run=day(2), run_ts=day(3), horizon=1)
     run("publish", watchlist=write(schemas.WATCHLIST, (1, " aapl")))
     assert published() == [(day(2), 12), (day(3), 16)]
+    run("predict", horizon=2, output=tmp_path / "predicted")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/predicted"), "forecast") == [(16,), (18,)]
 
     run("forecast", symbols="aapl", run_ts=day(3), horizon=1, method="naive")
     assert published() == [(day(3), 14)]

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricecast import RunSettings, schemas
-from pricecast.forecasting import predict
+from pricecast.forecasting import fit, predict
 from pricecast.functions.dates import date_literal
 from pricecast.jobs import forecast, ingest, publish, workflows
 from pricecast.operators.constraints import ConstraintError
 from pricecast.storage.specs import CORE_TABLES, REJECTED_QUOTES, REJECTED_RUNS
-from tests.support import day, frame, open_warehouse, rows_of
+from tests.support import assert_same_rows, day, frame, open_warehouse, rows_of
 
 
 def morning(offset):
@@ -53,6 +53,7 @@ def test_two_days_keep_past_forecasts_beside_the_closes_that_followed(spark, war
     reports = workflows.run_day(warehouse, settings_on(3), second)
 
     assert [(r.job, r.status, r.rows, r.table_rows) for r in reports] == [
+        ("set_up", "done", 0, None),
         ("ingest", "done", 2, 3),
         ("forecast", "done", 2, None),
         ("publish", "done", 6, 6),
@@ -138,6 +139,15 @@ def test_a_stored_model_replaces_the_last_and_predicts_in_a_new_session(spark, w
     assert rows_of(predict(model, 2), "ts", "forecast") == [(day(2), 14), (day(3), 16)]
 
 
+def test_a_stored_model_keeps_its_type_of_series_and_its_weekly_pattern(spark, warehouse):
+    points = [(7, day(n), float(n + n % 7)) for n in range(21)]
+    model = fit(frame(spark, "series bigint, ts date, value double", points), "weekly")
+    forecast.save_model(warehouse, "shops", model, None, morning(21))
+    predictions = predict(forecast.load_model(warehouse, "shops", "bigint"), 2)
+    expected = [(7, day(21), 21), (7, day(22), 23)]
+    assert_same_rows(rows_of(predictions, "series", "ts", "forecast"), expected)
+
+
 def test_a_backfill_in_pieces_equals_real_daily_runs(spark, warehouse, tmp_path):
     prices = prices_of(spark, AAA={0: 10, 1: 13, 2: 11, 4: 19}, BBB={0: math.inf, 1: 5, 3: 7})
     daily = open_warehouse(spark, str(tmp_path / "daily"))

@@ -11,7 +11,7 @@ from pricecast.functions import feed_text
 from pricecast.functions.dates import date_literal
 from pricecast.functions.numeric import nan_to_null, whole_or_null
 from pricecast.operators.merging import keep_latest
-from pricecast.operators.skew import lookup_join
+from pricecast.operators.skew import LOOKUP_ROWS_PER_SALT, lookup_join
 from pricecast.operators.watchlists import in_requested_dates, watched_symbols
 from pricecast.schemas import BAR_KEY, MEASURES, QUOTE_FIELDS, QUOTE_ROWS
 from pricecast.session import materialize
@@ -118,16 +118,21 @@ def rejected_quotes(quotes: DataFrame) -> DataFrame:
     """The distinct raw quotes that :func:`clean_bars` drops, each with its first ``reason``.
 
     All faults but one show in the quote itself. To find the duplicates, quotes are looked up
-    among the few bars that a download sends more than once, so the raw text is not shuffled.
+    among the bars that a download sends more than once; while those are few, no raw text is
+    shuffled but that of the rejected quotes.
     """
     bar = ["batch_id", "bar_symbol", "trade_date"]
     position = _priced_position()
-    repeated = (
+    repeated = materialize(
         type_quotes(quotes)
         .dropna(subset=list(BAR_KEY))
         .groupBy("batch_id", F.col("symbol").alias("bar_symbol"), "trade_date")
-        .agg(F.min(position).alias("first_ord"), F.max(position).alias("last_ord"))
-        .where(F.col("first_ord") < F.col("last_ord"))
+        .agg(
+            F.min(position).alias("first_ord"),
+            F.max(position).alias("last_ord"),
+            F.count("*").alias("count"),
+        )
+        .where((F.col("first_ord") < F.col("last_ord")) | (F.col("count") > LOOKUP_ROWS_PER_SALT))
     )
     fields = typed_fields(quotes)
     keyed = quotes.withColumns({"bar_symbol": fields["symbol"], "trade_date": fields["trade_date"]})
@@ -139,7 +144,7 @@ def rejected_quotes(quotes: DataFrame) -> DataFrame:
         .when(F.col("row_ord") > F.col("first_ord"), "duplicate")
     )
     return (
-        lookup_join(keyed, materialize(repeated), bar, spread_by=["row_ord"], how="left")
+        lookup_join(keyed, repeated, bar, spread_by=["row_ord"], how="left", counts=repeated)
         .select(*quotes.columns, reason.alias("reason"))
         .dropna(subset="reason")
         .distinct()

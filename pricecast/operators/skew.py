@@ -1,6 +1,8 @@
 """Joins and ordered scans that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,16 +22,21 @@ _BLOCK = "_block"
 
 
 def lookup_join(
-    crowded: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+    crowded: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Join a narrow ``lookup`` that is usually small: broadcast if it is, else salted.
+    """Join a narrow ``lookup`` that is usually small: by broadcast, or else :func:`salted_join`.
 
     Left to Spark, ``crowded`` would be shuffled before the size of ``lookup`` is known. Here the
     lookup is counted first, so cache or materialize one that is costly to compute.
     """
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return crowded.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(crowded, lookup, keys, spread_by, how)
+    return salted_join(crowded, lookup, keys, spread_by, how, counts=counts)
 
 
 def salted_join(
@@ -39,6 +46,7 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = LOOKUP_ROWS_PER_SALT,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join in which the hot keys of ``crowded`` are spread over many tasks.
 
@@ -47,8 +55,10 @@ def salted_join(
     its partners are repeated once per salt; other keys cost nothing extra. The salt is a hash of
     ``spread_by`` and of the row's input partition, which spreads exact copies too and, unlike a
     random number, comes out the same when a lost task runs again.
+
+    ``counts`` saves a pass over ``crowded`` if the ``count`` of each of its hot keys is at hand.
     """
-    left, right = _salted(crowded, other, keys, spread_by, rows_per_salt)
+    left, right = _salted(crowded, other, keys, spread_by, rows_per_salt, counts)
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -76,22 +86,25 @@ def _salted(
     keys: Sequence[str],
     spread_by: Sequence[str],
     rows_per_salt: int,
+    counts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
+    if counts is None:
+        counts = crowded.groupBy(*keys).count()
     hot = F.broadcast(
-        crowded.groupBy(*keys)
-        .count()
-        .where(F.col("count") > rows_per_salt)
+        counts.where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
         .select(*keys, F.ceil(F.col("count") / rows_per_salt).alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
+    spread = F.xxhash64(*spread_by, F.spark_partition_id())
+    has_no_partner = reduce(or_, map(F.isnull, keys))
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
         return rows.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_salts")
 
     return (
-        with_salt(crowded, F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), salts)),
+        with_salt(crowded, F.when(has_no_partner, spread).otherwise(F.pmod(spread, salts))),
         with_salt(other, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 

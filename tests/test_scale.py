@@ -53,10 +53,11 @@ def test_a_lookup_is_broadcast_up_to_its_limit(spark, skewed, as_if_large, monke
         assert rows_of(joined) == rows_of(skewed.join(lookup, "key", "left"))
 
 
-def test_salting_spreads_exact_copies(spark, as_if_large):
-    copies = spark.range(800, numPartitions=40).select(F.lit("HOT").alias("key"))
+@pytest.mark.parametrize(("key", "how"), [("HOT", "inner"), (None, "left")])
+def test_salting_spreads_exact_copies(spark, as_if_large, key, how):
+    copies = frame(spark, "key string", [(key,)] * 800).repartition(40)
     other = frame(spark, "key string, label int", [("HOT", 1)])
-    joined = skew.salted_join(copies, other, ["key"], ["key"], rows_per_salt=10)
+    joined = skew.salted_join(copies, other, ["key"], ["key"], how, rows_per_salt=10)
     assert joined.count() == 800 and largest_task(joined) < 800 / 3
 
 

@@ -12,6 +12,7 @@ from pricecast import RunSettings, schemas, session
 from pricecast.jobs.forecast import fit_watched
 from pricecast.jobs.workflows import preview_final
 from pricecast.operators import skew
+from pricecast.operators.cleaning import clean_bars
 from pricecast.operators.merging import absent_from
 from pricecast.plans.common import SNAPSHOT_RUN
 from pricecast.plans.forecasts import forecast_trend
@@ -86,6 +87,17 @@ def test_block_scans_equal_windows_over_whole_groups(skewed, as_if_large, keys):
         assert rows_of(result, *scanned) == rows_of(skewed.where(kept).withColumns(windowed))
 
 
+def test_cleaning_reduces_a_flooded_bar_before_its_first_shuffle(spark, capsys):
+    # A made-up download that sends one bar at 500 positions, each of them twice.
+    flood = [
+        {"batch_id": 1, "row_ord": n, "symbol": "A", "quote_date": str(day(0)), "close": str(n)}
+        for n in range(500, 0, -1)
+    ]
+    bars = clean_bars(frame(spark, schemas.QUOTE_ROWS, flood * 2))
+    assert re.search(r"\(\d+\) (Exchange|HashAggregate)", plan_of(bars, capsys))[1] != "Exchange"
+    assert rows_of(bars, "close") == [(1,)]
+
+
 def test_a_trend_forecast_is_one_pruned_scan_and_one_shuffle(spark, sample_dataset, capsys):
     plan = plan_of(forecast_trend(spark, str(sample_dataset)), capsys)
     assert "GreaterThanOrEqual(trade_date,2024-10-01)" in plan

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +19,13 @@ class Audit:
         rows: the number of rows.
         repeated_keys: the number of keys that more than one row has.
         missing: the number of nulls in each required column that has any.
-        periods: the partitions that the rows belong to.
+        partitions: the distinct values of the partition columns.
     """
 
     rows: int
     repeated_keys: int
     missing: dict[str, int]
-    periods: frozenset[date]
+    partitions: frozenset[tuple]
 
     @property
     def passed(self) -> bool:
@@ -46,17 +45,17 @@ class ConstraintError(ValueError):
 
 
 def audit_rows(
-    rows: DataFrame, key: Sequence[str], required: Sequence[str], period: str | None = None
+    rows: DataFrame, key: Sequence[str], required: Sequence[str], partitioned_by: Sequence[str] = ()
 ) -> Audit:
     """Check ``rows`` in one pass, which needs no shuffle if they were just grouped by ``key``.
 
-    ``period`` names a date column that follows from the key; its distinct values are reported.
+    ``partitioned_by`` names columns that follow from the key; their distinct values are reported.
     """
-    return _audit_groups(rows, key, F.lit(1), required, period)
+    return _audit_groups(rows, key, F.lit(1), required, partitioned_by)
 
 
 def audit_series(
-    rows: DataFrame, key: Sequence[str], required: Sequence[str], period: str | None = None
+    rows: DataFrame, key: Sequence[str], required: Sequence[str], partitioned_by: Sequence[str] = ()
 ) -> Audit:
     """What :func:`audit_rows` finds, but cheaper for rows that lie in order of their series.
 
@@ -67,10 +66,10 @@ def audit_series(
     if day is not None:
         number = F.unix_date(day)
         groups = [*series, word_of(number)]
-        audit = _audit_groups(rows, groups, distinct_in_word(number), required, period)
+        audit = _audit_groups(rows, groups, distinct_in_word(number), required, partitioned_by)
         if not audit.repeated_keys:
             return audit
-    return audit_rows(rows, key, required, period)
+    return audit_rows(rows, key, required, partitioned_by)
 
 
 def _audit_groups(
@@ -78,10 +77,10 @@ def _audit_groups(
     groups: Sequence[Column | str],
     keys_in_group: Column,
     required: Sequence[str],
-    period: str | None,
+    partitioned_by: Sequence[str],
 ) -> Audit:
     filled = {f"filled_{column}": column for column in required}
-    per_group = rows.groupBy(*groups, *([period] if period else [])).agg(
+    per_group = rows.groupBy(*groups, *partitioned_by).agg(
         F.expr("count(*) AS members"),
         keys_in_group.alias("keys"),
         *(F.expr(f"count(`{column}`) AS `{name}`") for name, column in filled.items()),
@@ -89,14 +88,14 @@ def _audit_groups(
     (totals,) = per_group.selectExpr(
         "coalesce(sum(members), 0) AS members",
         "count_if(members > keys) AS repeated_keys",
-        f"collect_set(`{period}`) AS periods" if period else "array() AS periods",
+        f"collect_set(struct({', '.join(partitioned_by)})) AS partitions",
         *(f"sum(members - `{name}`) AS `nulls_{column}`" for name, column in filled.items()),
     ).collect()
     return Audit(
         rows=totals.members,
         repeated_keys=totals.repeated_keys,
         missing={column: nulls for column in required if (nulls := totals[f"nulls_{column}"])},
-        periods=frozenset(totals.periods),
+        partitions=frozenset(map(tuple, totals.partitions)),
     )
 
 

@@ -69,10 +69,29 @@ def upsert(
     With ``newer_by``, a stored row is replaced only by one with a higher value in that column;
     null counts as lowest. Both sides must have at most one row per key.
     """
-    if newer_by is None:
-        return without_keys(stored, batch, key).unionByName(batch)
-    both = stored.withColumn("incoming", F.lit(False)).unionByName(
-        batch.withColumn("incoming", F.lit(True))
+    if newer_by is not None:
+        batch = winners(stored, batch, key, newer_by).drop("replaces")
+    return without_keys(stored, batch, key).unionByName(batch)
+
+
+def winners(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], newer_by: str | None = None
+) -> DataFrame:
+    """The rows of ``batch`` with which :func:`upsert` changes anything.
+
+    ``replaces`` is true for those that take the place of a stored row.
+    """
+    compared = F.struct(*([newer_by] if newer_by else batch.drop(*key).columns))
+    old = F.col("_old")
+    return (
+        batch.join(stored.select(*key, compared.alias("_old")), list(key), "left")
+        .where(old.isNull() | (compared > old if newer_by else compared != old))
+        .select(*batch.columns, old.isNotNull().alias("replaces"))
     )
-    winners = top_per_group(both, key, [F.desc_nulls_last(newer_by), "incoming"], count=1)
-    return winners.select(*stored.columns)
+
+
+def in_only_one(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows that the two sides do not have equally often."""
+    signed = left.withColumn("_side", F.lit(1)).unionByName(right.withColumn("_side", F.lit(-1)))
+    balance = signed.groupBy(*left.columns).agg(F.sum("_side").alias("_side"))
+    return balance.where(F.col("_side") != 0).drop("_side")

@@ -1,5 +1,6 @@
 """The few file operations that Spark's API lacks, on any file system that Spark can write to."""
 
+import re
 import secrets
 from contextlib import closing
 
@@ -25,10 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files and folders directly inside ``folder``."""
-    system, target = resolve(spark, folder)
-    return [entry.getPath().getName() for entry in system.listStatus(target)]
+def listing(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths, from ``folder`` on, of what matches a glob there; none may hold a comma."""
+    system, target = resolve(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(target))
+    # Fetched as one text, since every element of a Java array would cost a call of its own.
+    joined = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return re.findall(rf"{re.escape(absolute(spark, folder))}/([^,]+)[,}}]", joined)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 
 from pricecast import schemas
 
-# Set on rows written by a stream, so that a late delivery cannot overwrite a newer one.
+# The download, load or run behind a row, so that a late delivery cannot overwrite a newer one.
 DELIVERY_ID = "delivery_id"
+BUCKET = "bucket"
 
 
 def checked_name(name: str) -> str:
@@ -29,6 +30,7 @@ class TableSpec:
         dated_by: the key column whose date partitions the table, if any. As it is part of the
             key, an update never moves a row to another partition.
         period: the span of one partition, ``month`` or ``day``, and the name of its column.
+        bucketed_by: the key column whose hash divides each period into buckets, if any.
         tracks_delivery: whether the table has the ``DELIVERY_ID`` column.
     """
 
@@ -39,12 +41,13 @@ class TableSpec:
     also_required: tuple[str, ...] = ()
     dated_by: str | None = None
     period: str = "month"
+    bucketed_by: str | None = None
     tracks_delivery: bool = False
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "name", checked_name(self.name))
-        if self.dated_by is not None and self.dated_by not in self.key:
-            raise ValueError(f"dated_by must be a key column, not {self.dated_by!r}")
+        if outside := {self.dated_by, self.bucketed_by} - {None, *self.key}:
+            raise ValueError(f"only key columns can partition a table, not {outside}")
         if self.period not in ("month", "day"):
             raise ValueError(f"period must be 'month' or 'day', not {self.period!r}")
 
@@ -54,16 +57,20 @@ class TableSpec:
         return (*self.key, *self.also_required)
 
     @property
-    def sort_order(self) -> tuple[str, ...]:
-        """The columns by which rows are laid out in files."""
-        return (self.period, *self.key) if self.dated_by else self.key
+    def partitioned_by(self) -> tuple[str, ...]:
+        """The columns that name a row's folder.
+
+        Every table has a bucket, if only one: Spark overwrites a partition after all tasks have
+        succeeded, but deletes an unpartitioned table before they start.
+        """
+        return (self.period, BUCKET) if self.dated_by else (BUCKET,)
 
     @property
     def stored_columns(self) -> schemas.Columns:
         """The declared columns followed by those the table keeps for itself."""
         delivery = {DELIVERY_ID: "bigint"} if self.tracks_delivery else {}
         partition = {self.period: "date"} if self.dated_by else {}
-        return {**self.columns, **delivery, **partition}
+        return {**self.columns, **delivery, **partition, BUCKET: "int"}
 
 
 PRICES = TableSpec(
@@ -72,6 +79,7 @@ PRICES = TableSpec(
     columns=schemas.STOCK_PRICES,
     key=schemas.BAR_KEY,
     dated_by="trade_date",
+    bucketed_by="symbol",
     tracks_delivery=True,
 )
 FORECASTS = TableSpec(
@@ -81,6 +89,7 @@ FORECASTS = TableSpec(
     key=schemas.FORECAST_KEY,
     also_required=("predicted_close", "trained_at", "horizon_d"),
     dated_by="ts",
+    bucketed_by="symbol",
     tracks_delivery=True,
 )
 
@@ -97,6 +106,7 @@ FINAL = TableSpec(
     columns={**_PUBLISHED_COLUMNS, "load_ts": "timestamp_ntz"},
     key=("symbol", "ts", "source"),
     dated_by="ts",
+    bucketed_by="symbol",
     tracks_delivery=True,
 )
 FINAL_PER_WATCHLIST = TableSpec(
@@ -126,6 +136,7 @@ def series_model(name: str, series_type: str) -> TableSpec:
     columns = {
         "series": series_type,
         "model_name": "string",
+        "target": "string",
         "lookback_days": "int",
         "trained_at": "timestamp_ntz",
         "status": "string",

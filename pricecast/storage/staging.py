@@ -1,21 +1,30 @@
 """The holding place for a table's next contents."""
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricecast.schemas import Columns, ddl
 from pricecast.storage import files
+from pricecast.storage.layout import Cell
+
+
+class Pending(NamedTuple):
+    """A change under way: the cells that it empties, and the table's fingerprint before it."""
+
+    emptied: list[Cell]
+    fingerprint: str
 
 
 class StagingArea:
     """Rows on their way into a table, and a note saying whether they still have to get there.
 
-    The note is written once the rows have passed their checks and blanked once they are in the
-    table. A run that stops in between leaves both behind for the next run to finish.
+    The note is written once the rows have passed their checks and blanked once the change is
+    settled. A run that stops in between leaves both behind for the next run to settle.
     """
 
     def __init__(self, spark: SparkSession, folder: str, columns: Columns) -> None:
@@ -35,21 +44,24 @@ class StagingArea:
                 system, folder = files.resolve(self._spark, self._folder)
                 system.delete(folder, True)
 
+    def is_in_use(self) -> bool:
+        """Whether a writer is at work here, or stopped before it had cleared up."""
+        return files.exists(self._spark, self._folder)
+
     def rows(self) -> DataFrame:
         """The staged rows."""
         return self._spark.read.schema(ddl(self._columns)).parquet(self._folder)
 
-    def mark_pending(self, emptied: Iterable[date]) -> None:
-        """Record that the rows must be published and the ``emptied`` partitions dropped."""
-        periods = [period.isoformat() for period in sorted(emptied)]
-        files.write_text(self._spark, self._note, json.dumps({"emptied": periods}))
+    def mark_pending(self, change: Pending) -> None:
+        """Record that the rows are about to be published."""
+        files.write_text(self._spark, self._note, json.dumps(change._asdict(), default=str))
 
-    def mark_published(self) -> None:
+    def mark_settled(self) -> None:
         """Record that nothing is left to do."""
         files.write_text(self._spark, self._note, "")
 
-    def pending(self) -> list[date] | None:
-        """The partitions to drop if rows are waiting to be published, else ``None``.
+    def pending(self) -> Pending | None:
+        """The change that is under way, if any.
 
         A half-written note counts as none, since the table is not touched until it is whole.
         """
@@ -57,4 +69,5 @@ class StagingArea:
             note = json.loads(files.read_text(self._spark, self._note))
         except json.JSONDecodeError:
             return None
-        return [date.fromisoformat(period) for period in note["emptied"]]
+        emptied = [Cell(bucket, day and date.fromisoformat(day)) for bucket, day in note["emptied"]]
+        return Pending(emptied, note["fingerprint"])

@@ -1,12 +1,13 @@
 """Keyed changes to a Parquet table.
 
-Plain Parquet tables have no ``MERGE``, ``DELETE``, constraints or transactions. Each change is
-therefore a join whose result is checked, written to a staging folder and then copied over the
-partitions it concerns with ``INSERT OVERWRITE``. A failure before the copy leaves the table as it
-was; a stop during the copy is finished by the next write. A table may have one writer at a time.
+Plain Parquet tables have no ``MERGE``, ``DELETE``, constraints or transactions. A change is
+therefore checked and compared with the stored rows. The cells that it really alters are written to
+a staging folder and then copied over the old ones with ``INSERT OVERWRITE``. A change that fails
+before Spark commits that copy is dropped; one that stops during the commit is finished by the next
+write. A table may have one writer at a time.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,9 @@ from pricecast.operators.constraints import Audit, ConstraintError, audit_rows,
 from pricecast.schemas import ddl
 from pricecast.session import cached
 from pricecast.storage import files
-from pricecast.storage.specs import TableSpec
-from pricecast.storage.staging import StagingArea
+from pricecast.storage.layout import Cell, Layout
+from pricecast.storage.specs import BUCKET, TableSpec
+from pricecast.storage.staging import Pending, StagingArea
 
 SMALL_FILE_BYTES = 4 * 1024 * 1024
 
@@ -29,83 +31,70 @@ class UnfinishedWriteError(RuntimeError):
 
 
 class Table:
-    """One table of a :class:`~pricecast.storage.Warehouse`.
+    """One table of a :class:`~pricecast.storage.Warehouse`, created with its layer if absent.
 
     Incoming rows are matched to the columns by name. Columns they lack become null, and columns
     that the table lacks are ignored.
     """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, schema: str, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, spec: TableSpec, schema: str, folder: str, buckets: int
+    ) -> None:
         self.spark = spark
         self.spec = spec
         self.name = f"{schema}.{spec.name}"
         self.location = f"{folder}/{spec.name}"
-        self._schema = schema
-        self._folder = folder
         self._staging = StagingArea(spark, f"{self.location}.staging", spec.stored_columns)
-
-    def create(self) -> None:
-        """Create the table and its layer if absent, and pick up the files already there."""
-        sql = self.spark.sql
-        files.make_folder(self.spark, self.location)
-        sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema} LOCATION {_quoted(self._folder)}")
-        partitioning = f"PARTITIONED BY (`{self.spec.period}`)" if self.spec.dated_by else ""
-        sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.spec.stored_columns)}) "
-            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} "
-            f"LOCATION {_quoted(self.location)} "
-            f"TBLPROPERTIES ('pricecast.location' = {_quoted(self.location)})"
-        )
-        properties = dict(sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        if properties.get("pricecast.location") != self.location:
-            raise ValueError(f"the catalog has another table named {self.name}")
-        # Inserts take their write options from the table alone.
-        option, attempt = files.new_attempt()
-        sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ('{option}' = '{attempt}')")
+        self._register(schema, folder)
+        self.layout = Layout(spark, spec, self.location, buckets)
         self.refresh()
 
     def refresh(self) -> None:
         """Catch up with the files and partitions that other sessions have written."""
-        if self.spec.dated_by:
-            prefix = f"{self.spec.period}="
-            names = files.names_in(self.spark, self.location)
-            found = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
-            if found != {period.isoformat() for period in self.periods()}:
-                self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+        if self.layout.cells_on_disk() != self.cells():
+            self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(self.name)
 
-    def stored(self, periods: Collection[date] | None = None) -> DataFrame:
-        """All stored columns, of the given partitions or of the whole table."""
-        if self._staging.pending() is not None:
+    def stored(self, cells: Collection[Cell] | None = None) -> DataFrame:
+        """All stored columns, of the given cells or of the whole table."""
+        if self._is_half_published():
             raise UnfinishedWriteError(
                 f"{self.name} is being written, or its writer stopped and must be run again"
             )
         rows = self.spark.table(self.name)
-        if periods is None or not self.spec.dated_by:
-            return rows
-        return rows.where(F.col(self.spec.period).isin(*map(date_literal, periods)))
+        return rows if cells is None else rows.where(self.layout.condition(cells))
 
-    def read(self, since: date | None = None) -> DataFrame:
-        """The declared columns. With ``since``, older rows and their partitions are skipped."""
-        rows = self.stored()
+    def read(self, since: date | None = None, groups: DataFrame | None = None) -> DataFrame:
+        """The declared columns, from ``since`` on and of the given ``groups``.
+
+        ``groups`` holds values of some key columns. Partitions without such rows are skipped.
+        """
+        rows = self.stored() if groups is None else self._stored_of(groups)
         if since is not None:
             first_day = f"DATE '{since.isoformat()}'"
             rows = rows.where(
-                f"`{self.spec.period}` >= {self._period_of(first_day)} "
+                f"`{self.spec.period}` >= {self.layout.period_of(first_day)} "
                 f"AND `{self.spec.dated_by}` >= {first_day}"
             )
         return rows.select(*self.spec.columns)
 
+    def on_days(self, days: Collection[date]) -> DataFrame:
+        """The declared columns of the rows dated on one or more given days."""
+        wanted = [f"DATE '{day.isoformat()}'" for day in days]
+        rows = self.stored().where(
+            f"`{self.spec.period}` IN ({', '.join(map(self.layout.period_of, wanted))}) "
+            f"AND CAST(`{self.spec.dated_by}` AS date) IN ({', '.join(wanted)})"
+        )
+        return rows.select(*self.spec.columns)
+
     def count(self) -> int:
         """The number of rows."""
         return self.stored().count()
 
-    def periods(self) -> set[date]:
-        """The first days of the stored partitions."""
-        if not self.spec.dated_by:
-            return set()
+    def cells(self) -> set[Cell]:
+        """The stored partitions."""
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {date.fromisoformat(row.partition.split("=")[1]) for row in partitions}
+        return {self.layout.parse(row.partition) for row in partitions}
 
     def append(self, rows: DataFrame) -> None:
         """Bulk-load rows that are known to be complete, distinct and new; nothing is checked."""
@@ -116,122 +105,190 @@ class Table:
         """Append the rows whose key is not stored yet, rewriting no file."""
         self.recover()
         with cached(self._conform(rows)) as batch:
-            audit = self._check(batch)
-            if audit.rows:
-                self._add(merging.absent_from(batch, self.stored(audit.periods), self.spec.key))
+            audit, cells = self._check(batch)
+            if cells:
+                self._add(merging.absent_from(batch, self.stored(cells), self.spec.key))
         return audit
 
     def upsert(self, rows: DataFrame, newer_by: str | None = None) -> Audit:
         """Let each row replace the stored row of its key, or add it.
 
         With ``newer_by``, a stored row gives way only to one with a higher value in that column,
-        so batches may be applied in any order and any number of times.
+        so batches may be applied in any order and any number of times. Only the cells in which a
+        row changes are rewritten, and none if rows are merely added.
         """
         self.recover()
         with cached(self._conform(rows)) as batch:
-            audit = self._check(batch)
-            if audit.periods and audit.periods.isdisjoint(self.periods()):
+            audit, cells = self._check(batch)
+            if not cells.isdisjoint(self.cells()):
+                self._apply(merging.winners(self.stored(cells), batch, self.spec.key, newer_by))
+            elif cells:
                 self._add(batch)
-            elif audit.rows:
-                merged = merging.upsert(self.stored(audit.periods), batch, self.spec.key, newer_by)
-                with self._staging.holding(self._balanced(merged)):
-                    self._publish(emptied=())
         return audit
 
-    def replace(self, rows: DataFrame, periods: Collection[date] | None = None) -> Audit:
-        """Make ``rows`` the contents of the given partitions, or of the whole table."""
+    def replace(self, rows: DataFrame, cells: Collection[Cell] | None = None) -> Audit:
+        """Make ``rows`` the contents of the given cells, or of the whole table."""
         self.recover()
         with self._staging.holding(self._balanced(self._conform(rows))) as staged:
-            audit = self._check(staged, audit_series)
-            if periods is not None and not audit.periods <= set(periods):
+            audit, filled = self._check(staged, in_series=True)
+            if cells is not None and not filled <= set(cells):
                 raise ValueError(f"rows for {self.name} lie outside the partitions to replace")
-            replaced = self.periods() if periods is None else self.periods() & set(periods)
-            self._publish(emptied=replaced - audit.periods)
+            replaced = self.cells() if cells is None else self.cells() & set(cells)
+            self._publish(emptied=replaced - filled)
         return audit
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> Audit:
-        """Replace the contents with ``change`` applied to them."""
+    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` all that the ``groups`` have, rewriting only the cells where that differs.
+
+        ``groups`` is as for :meth:`read`, and every row must belong to one of them.
+        """
         self.recover()
-        return self.replace(change(self.stored()))
+        with cached(self._conform(rows)) as fresh:
+            differing = merging.in_only_one(self._stored_of(groups), fresh)
+            found = differing.select(*self._cell_columns).distinct().collect()
+            if cells := {Cell(*row) for row in found}:
+                kept = merging.without_keys(self.stored(cells), groups, groups.columns)
+                self.replace(kept.unionByName(fresh.where(self.layout.condition(cells))), cells)
 
     def delete_keys(self, keys: DataFrame) -> None:
         """Remove the rows whose key occurs in ``keys``."""
-        self.recover()
-        with cached(self._conform(keys.select(*self.spec.key).distinct())) as batch:
-            audit = self._check(batch)
-            if audit.rows:
-                kept = merging.without_keys(self.stored(audit.periods), batch, self.spec.key)
-                self.replace(kept, audit.periods)
+        with cached(self._conform(keys.select(*self.spec.key).distinct(), self.spec.key)) as batch:
+            self.replace_groups(batch.select(*self.spec.key), self._no_rows())
 
     def delete_before(self, cutoff: date) -> None:
-        """Remove the rows dated before ``cutoff``; only the partition it falls in is read."""
+        """Remove the rows dated before ``cutoff``; only the period it falls in is read."""
         self.recover()
-        expiring = sorted(period for period in self.periods() if period < cutoff)
-        if expiring:
-            is_kept = F.col(self.spec.dated_by) >= date_literal(cutoff)
-            self.replace(self.stored(expiring[-1:]).where(is_kept), expiring)
+        if expiring := {cell for cell in self.cells() if cell.period < cutoff}:
+            last = max(cell.period for cell in expiring)
+            cut = self.stored([cell for cell in expiring if cell.period == last])
+            self.replace(cut.where(F.col(self.spec.dated_by) >= date_literal(cutoff)), expiring)
 
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> int:
-        """Rewrite the partitions that have several small files, and count the rows in them."""
+        """Rewrite the cells that have several small files, and count the rows in them."""
         self.recover()
-        period = F.col(self.spec.period) if self.spec.dated_by else F.lit(None)
         scattered = (
             self.stored()
             .where(F.col("_metadata.file_size") < small_file_bytes)
-            .groupBy(period.alias("period"))
+            .groupBy(*self._cell_columns)
             .agg(F.count_distinct("_metadata.file_name").alias("files"))
             .where(F.col("files") > 1)
-            .collect()
         )
-        if not scattered:
-            return 0
-        periods = [row.period for row in scattered] if self.spec.dated_by else None
-        return self.replace(self.stored(periods), periods).rows
+        cells = {Cell(*row[:-1]) for row in scattered.collect()}
+        return self.replace(self.stored(cells), cells).rows if cells else 0
 
     def recover(self) -> None:
-        """Take over from the last writer, finishing its change if it stopped while publishing."""
+        """Take over from the last writer: finish a change left half done, and drop any other."""
         self.refresh()
-        emptied = self._staging.pending()
-        if emptied is not None:
-            self._apply_staged(emptied)
-
-    def _publish(self, emptied: Collection[date]) -> None:
-        self._staging.mark_pending(emptied)
-        self._apply_staged(emptied)
+        if self._staging.is_in_use():
+            if self._is_half_published():
+                self._copy_staged(self._staging.pending().emptied)
+            self._staging.mark_settled()
+            with self._staging.holding(self._no_rows()):
+                pass
+
+    @property
+    def _cell_columns(self) -> tuple[str, ...]:
+        return self.spec.partitioned_by[::-1]
+
+    def _register(self, schema: str, folder: str) -> None:
+        sql = self.spark.sql
+        files.make_folder(self.spark, self.location)
+        sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(folder)}")
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.spec.stored_columns)}) "
+            "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+            f"PARTITIONED BY ({', '.join(self.spec.partitioned_by)}) "
+            f"LOCATION {_quoted(self.location)} "
+            f"TBLPROPERTIES ('pricecast.location' = {_quoted(self.location)})"
+        )
+        properties = dict(sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        if properties.get("pricecast.location") != self.location:
+            raise ValueError(f"the catalog has another table named {self.name}")
+        # Inserts take their write options from the table alone.
+        option, attempt = files.new_attempt()
+        sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ('{option}' = '{attempt}')")
 
-    def _apply_staged(self, emptied: Collection[date]) -> None:
+    def _stored_of(self, groups: DataFrame) -> DataFrame:
+        rows = self.stored()
+        if derived := self.layout.derived(groups.columns):
+            (found,) = groups.selectExpr(*map("collect_set({})".format, derived.values())).collect()
+            for name, values in zip(derived, found, strict=True):
+                rows = rows.where(F.col(name).cast("string").isin(*map(str, values)))
+        return rows.join(groups, groups.columns, "left_semi").select(*self.spec.stored_columns)
+
+    def _apply(self, winners: DataFrame) -> None:
+        with cached(winners):
+            found = winners.groupBy(*self._cell_columns).agg(F.bool_or("replaces")).collect()
+            rows = winners.drop("replaces")
+            if any(row[-1] for row in found):
+                stored = self.stored([Cell(*row[:-1]) for row in found])
+                merged = merging.upsert(stored, rows, self.spec.key)
+                with self._staging.holding(self._balanced(merged)):
+                    self._publish(emptied=())
+            elif found:
+                self._add(rows)
+
+    def _publish(self, emptied: Collection[Cell]) -> None:
+        self._staging.mark_pending(Pending(sorted(emptied), self.layout.fingerprint()))
+        try:
+            self._copy_staged(emptied)
+        except Exception:
+            if not self._is_half_published():
+                self._staging.mark_settled()
+            raise
+        self._staging.mark_settled()
+
+    def _is_half_published(self) -> bool:
+        change = self._staging.pending()
+        return change is not None and change.fingerprint != self.layout.fingerprint()
+
+    def _copy_staged(self, emptied: Collection[Cell]) -> None:
         self._insert(self._staging.rows(), overwrite=True)
-        for period in emptied:
-            self._drop_partition(period)
-        self._staging.mark_published()
+        if emptied:
+            self._drop(emptied)
 
     def _add(self, rows: DataFrame) -> None:
         self._insert(self._balanced(rows), overwrite=False)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together in even pieces; Spark splits a large one."""
-        return rows.hint("rebalance", self.spec.sort_order[0])
+        """Bring each cell's rows together, unless there is only one; Spark splits a large cell."""
+        if self.layout.buckets == 1 and not self.spec.dated_by:
+            return rows
+        return rows.hint("rebalance", *self.spec.partitioned_by)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         """Write files sorted by key, so that their statistics prune well; nothing is shuffled."""
-        rows.sortWithinPartitions(*self.spec.sort_order).write.insertInto(self.name, overwrite)
+        ordered = rows.sortWithinPartitions(*self.spec.partitioned_by, *self.spec.key)
+        ordered.write.insertInto(self.name, overwrite)
         # Rows from a stream belong to a copy of the session, with a file listing of its own.
         self.spark.catalog.refreshTable(self.name)
 
-    def _drop_partition(self, period: date) -> None:
-        """Empty the partition first: dropping it from an external table would keep its rows."""
-        partition = f"PARTITION (`{self.spec.period}` = '{period.isoformat()}')"
-        columns = [name for name in self.spec.stored_columns if name != self.spec.period]
-        no_rows = f"SELECT {', '.join(f'NULL AS `{name}`' for name in columns)} WHERE false"
-        self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} {no_rows}")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+    def _drop(self, cells: Collection[Cell]) -> None:
+        """Overwrite the cells with no rows first: an external table would keep their files.
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+        That takes a job each, so a period that loses all its cells is overwritten as a whole.
+        """
+        lasting = {cell.period for cell in self.cells().difference(cells)} | {None}
+        for period in {cell.period for cell in cells} - lasting:
+            writer = self._no_rows().write.option("partitionOverwriteMode", "static")
+            writer.parquet(f"{self.location}/{self.spec.period}={period}", "overwrite", BUCKET)
+        columns = self._no_rows().drop(*self.spec.partitioned_by).columns
+        nothing = f"SELECT {', '.join(f'NULL AS `{name}`' for name in columns)} WHERE false"
+        for cell in cells:
+            if cell.period in lasting:
+                self.spark.sql(f"INSERT OVERWRITE {self.name} {self.layout.clause(cell)} {nothing}")
+        clauses = ", ".join(map(self.layout.clause, cells))
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
+
+    def _no_rows(self) -> DataFrame:
+        return self._conform(self.spark.range(0), required=())
+
+    def _conform(self, rows: DataFrame, required: Collection[str] | None = None) -> DataFrame:
         values = {name.lower(): f"`{name}`" for name in rows.columns}
-        if absent := [name for name in self.spec.required if name not in values]:
+        needed = self.spec.required if required is None else required
+        if absent := [name for name in needed if name not in values]:
             raise ValueError(f"rows for {self.name} lack the required columns {absent}")
-        if self.spec.dated_by:
-            values[self.spec.period] = self._period_of(values[self.spec.dated_by])
+        values |= self.layout.derived(values)
         return rows.selectExpr(
             *(
                 f"CAST({values.get(name, 'NULL')} AS {data_type}) AS `{name}`"
@@ -239,17 +296,12 @@ class Table:
             )
         )
 
-    def _check(self, rows: DataFrame, auditor: Callable[..., Audit] = audit_rows) -> Audit:
-        period = self.spec.period if self.spec.dated_by else None
-        audit = auditor(rows, self.spec.key, self.spec.required, period)
+    def _check(self, rows: DataFrame, in_series: bool = False) -> tuple[Audit, set[Cell]]:
+        auditor = audit_series if in_series else audit_rows
+        audit = auditor(rows, self.spec.key, self.spec.required, self._cell_columns)
         if not audit.passed:
             raise ConstraintError(self.name, audit)
-        return audit
-
-    def _period_of(self, moment: str) -> str:
-        """SQL for the partition of ``moment``, itself SQL for a date or a timestamp."""
-        day = f"CAST({moment} AS date)"
-        return f"trunc({day}, 'month')" if self.spec.period == "month" else day
+        return audit, {Cell(*partition) for partition in audit.partitions}
 
 
 def _quoted(text: str) -> str:

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from pricecast.session import scratch_path
 from pricecast.storage import files
+from pricecast.storage.layout import noted_spec
 from pricecast.storage.specs import CORE_TABLES, FINAL, FORECASTS, PRICES, TableSpec, checked_name
 from pricecast.storage.table import Table
 
+DEFAULT_BUCKETS = 4
+
 
 @dataclass(frozen=True)
 class Layers:
@@ -27,15 +30,26 @@ class Warehouse:
 
     Layers and tables are created when first used. ``prefix`` is put before the layers' names in
     the catalog, so that several warehouses can share one.
+
+    A new table divides its symbols into ``buckets``, and keeps that number for good. A change
+    rewrites a bucket of a month at a time, so aim at a few hundred megabytes for each.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, layers: Layers | None = None, prefix: str = ""
+        self,
+        spark: SparkSession,
+        location: str,
+        layers: Layers | None = None,
+        prefix: str = "",
+        buckets: int = DEFAULT_BUCKETS,
     ) -> None:
+        if buckets < 1:
+            raise ValueError(f"a table needs at least one bucket, not {buckets}")
         self.spark = spark
         self.location = files.absolute(spark, location)
         self.layers = layers or Layers()
         self.prefix = prefix
+        self.buckets = buckets
         self._tables: dict[tuple[str, str], Table] = {}
 
     @classmethod
@@ -49,11 +63,14 @@ class Warehouse:
         if (spec.layer, spec.name) not in self._tables:
             layer = self._layer_name(spec)
             schema = checked_name(self.prefix + layer)
-            table = Table(self.spark, spec, schema, f"{self.location}/{layer}")
-            table.create()
+            table = Table(self.spark, spec, schema, f"{self.location}/{layer}", self.buckets)
             self._tables[spec.layer, spec.name] = table
         return self._tables[spec.layer, spec.name]
 
+    def has(self, spec: TableSpec) -> bool:
+        """Whether the table that ``spec`` declares has been created."""
+        return files.exists(self.spark, f"{self.location}/{self._layer_name(spec)}/{spec.name}")
+
     @property
     def prices(self) -> Table:
         """Daily bars."""
@@ -76,9 +93,10 @@ class Warehouse:
             self.table(spec)
 
     def recover(self) -> None:
-        """Finish the changes to the main tables that stopped writers had begun to publish."""
-        for spec in CORE_TABLES:
-            self.table(spec).recover()
+        """Settle what stopped writers left behind in any table. No job may be running."""
+        for folder in files.listing(self.spark, self.location, "*/*.staging"):
+            location = f"{self.location}/{folder.removesuffix('.staging')}"
+            self.table(noted_spec(self.spark, location)).recover()
 
     def describe(self) -> DataFrame:
         """One row per declared column of the main tables, with its stored type and row count."""

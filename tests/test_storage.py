@@ -9,14 +9,16 @@ from pricecast import Layers, Warehouse
 from pricecast.operators.constraints import ConstraintError, audit_rows, audit_series
 from pricecast.schemas import BAR_KEY
 from pricecast.storage import Table, UnfinishedWriteError
+from pricecast.storage.layout import Cell
+from pricecast.storage.specs import shared_weights
 from tests.support import day, frame, open_warehouse, rows_of
 
 MARCH, APRIL, MAY = date(2024, 3, 1), date(2024, 4, 1), date(2024, 5, 1)
 STORED = {0: 10.0, 3: 11.0, 35: 12.0, 40: 13.0, 70: 14.0}
 
 
-class Stop(Exception):
-    """Stands for the writer being killed."""
+class Stop(BaseException):
+    """Stands for the writer being killed, which no handler sees."""
 
 
 def bars(spark, closes, **constants):
@@ -33,7 +35,11 @@ def closes_in(table):
 
 
 def data_files(tmp_path, pattern="*"):
-    return set((tmp_path / "warehouse/raw/stock_prices").glob(f"month={pattern}/*.parquet"))
+    return set((tmp_path / "warehouse/raw/stock_prices").glob(f"month={pattern}/*/*.parquet"))
+
+
+def months_in(table):
+    return {cell.period for cell in table.cells()}
 
 
 def staging_folders(tmp_path):
@@ -44,8 +50,7 @@ def stop_while_publishing(patch):
     """Let the next write remove all old rows of the partitions it changes, and then stop."""
 
     def remove_and_stop(table, rows, overwrite):
-        for (period,) in rows.select("month").distinct().collect():
-            table._drop_partition(period)
+        table._drop({Cell(*row) for row in rows.select("bucket", "month").collect()})
         raise Stop
 
     patch.setattr(Table, "_insert", remove_and_stop)
@@ -90,7 +95,7 @@ def test_upsert_replaces_whole_rows_and_rewrites_only_their_months(spark, prices
     untouched = data_files(tmp_path) - data_files(tmp_path, MARCH)
     batch = bars(spark, {3: 21.0, 4: 22.0}, unknown=1).toDF("SYMBOL", "Trade_Date", "close", "x")
     for _ in range(2):
-        assert prices.upsert(batch).periods == {MARCH}
+        assert [month for _, month in prices.upsert(batch).partitions] == [MARCH]
         assert closes_in(prices) == STORED | {3: 21.0, 4: 22.0}
     assert rows_of(prices.read().where(F.isnull("open")), "trade_date") == [(day(3),), (day(4),)]
     assert len(untouched) == 2 and untouched < data_files(tmp_path)
@@ -114,7 +119,7 @@ def test_insert_missing_rewrites_no_file(spark, prices, tmp_path):
 def test_a_retry_does_not_publish_the_finished_tasks_of_a_killed_append(spark, prices, tmp_path):
     batch = bars(spark, {1: 20.0})
     unfinished = tmp_path / "warehouse/raw/stock_prices/_temporary"
-    batch.write.parquet(f"{unfinished}/0/task_20240301_0001_m_000000/month={MARCH}")
+    batch.write.parquet(f"{unfinished}/0/task_20240301_0001_m_000000/month={MARCH}/bucket=0")
     prices.insert_missing(batch)
     assert closes_in(prices) == STORED | {1: 20.0} and not unfinished.exists()
 
@@ -142,7 +147,7 @@ def test_deleted_months_vanish_from_storage(spark, warehouse, prices, tmp_path):
     for _ in range(2):
         prices.delete_keys(bars(spark, dict.fromkeys([0, 35, 40, 41, 200])))
         assert closes_in(prices) == {3: 11.0, 70: 14.0}
-    assert prices.periods() == {MARCH, MAY} and not data_files(tmp_path, APRIL)
+    assert months_in(prices) == {MARCH, MAY} and not data_files(tmp_path, APRIL)
     assert closes_in(open_warehouse(spark, warehouse.location).prices) == {3: 11.0, 70: 14.0}
 
 
@@ -151,14 +156,14 @@ def test_expiry_may_cut_through_a_month(prices, tmp_path):
     for _ in range(2):
         prices.delete_before(day(40))
         assert closes_in(prices) == {40: 13.0, 70: 14.0}
-    assert prices.periods() == {APRIL, MAY} and data_files(tmp_path, MAY) == latest
+    assert months_in(prices) == {APRIL, MAY} and data_files(tmp_path, MAY) == latest
 
 
 def test_replace_discards_all_earlier_rows(spark, prices, tmp_path):
     prices.replace(bars(spark, {36: 1.0}))
     assert closes_in(prices) == {36: 1.0}
     with pytest.raises(ValueError, match="outside"):
-        prices.replace(bars(spark, {0: 1.0}), periods=[APRIL])
+        prices.replace(bars(spark, {0: 1.0}), cells=prices.cells())
     prices.replace(bars(spark, {}))
     assert closes_in(prices) == {} and not data_files(tmp_path)
 
@@ -197,7 +202,7 @@ def test_a_stop_between_removing_and_adding_loses_nothing(
 
 
 def test_a_stopped_replacement_is_finished_whole_and_only_once(
-    spark, warehouse, prices, monkeypatch
+    spark, warehouse, prices, monkeypatch, tmp_path
 ):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         stop_while_publishing(patch)
@@ -205,7 +210,7 @@ def test_a_stopped_replacement_is_finished_whole_and_only_once(
 
     restarted = open_warehouse(spark, warehouse.location).prices
     restarted.recover()
-    assert closes_in(restarted) == {1: 1.0}
+    assert closes_in(restarted) == {1: 1.0} and staging_folders(tmp_path) == []
     restarted.append(bars(spark, {2: 2.0}))
     restarted.recover()
     assert closes_in(restarted) == {1: 1.0, 2: 2.0}
@@ -218,3 +223,76 @@ def test_rows_staged_without_a_whole_note_are_never_published(spark, prices, tmp
     prices.upsert(bars(spark, {71: 1.0}))
     assert closes_in(prices) == STORED | {71: 1.0}
     assert staging_folders(tmp_path) == []
+
+
+def test_a_writer_killed_before_the_commit_has_changed_nothing(
+    spark, warehouse, prices, tmp_path, monkeypatch
+):
+    def stop(*_, **__):
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Table, "_insert", stop)
+        prices.replace(bars(spark, {1: 1.0}))
+    restarted = open_warehouse(spark, warehouse.location).prices
+    assert closes_in(restarted) == STORED and staging_folders(tmp_path)
+    restarted.recover()
+    assert closes_in(restarted) == STORED and staging_folders(tmp_path) == []
+
+
+def test_the_warehouse_recovers_tables_that_it_was_not_told_about(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def remove_and_fail(table, rows, overwrite):
+        table._drop(table.cells())
+        raise OSError("the commit failed half way")
+
+    spec = shared_weights("mine")
+    warehouse.table(spec).replace(frame(spark, "term string", [("old",)]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "_insert", remove_and_fail)
+        warehouse.table(spec).replace(frame(spark, "term string", [("new",)]))
+    restarted = open_warehouse(spark, warehouse.location)
+    restarted.recover()
+    assert rows_of(restarted.table(spec).read(), "term") == [("new",)]
+    assert staging_folders(tmp_path) == []
+
+
+def test_a_change_rewrites_only_the_cells_in_which_a_row_differs(spark, prices, tmp_path):
+    others = bars(spark, STORED).withColumn("symbol", F.explode(F.lit(list("BCDEFGHIJKLMNOPQ"))))
+    prices.replace(others.unionByName(bars(spark, STORED)))
+    before = data_files(tmp_path)
+    assert len(before) == 3 * prices.layout.buckets == 12
+
+    prices.upsert(bars(spark, STORED))
+    prices.delete_keys(bars(spark, {1: None, 36: None}))
+    assert data_files(tmp_path) == before
+
+    prices.upsert(bars(spark, STORED | {35: 99.0}))
+    (rewritten,) = before - data_files(tmp_path)
+    assert f"month={APRIL}" in str(rewritten) and len(data_files(tmp_path)) == 12
+
+    before = data_files(tmp_path)
+    prices.upsert(bars(spark, STORED | {35: 99.0, 71: 1.0}))
+    assert before < data_files(tmp_path) and prices.count() == 17 * len(STORED) + 1
+
+
+def test_a_table_keeps_the_buckets_that_it_was_created_with(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), prefix="seven_", buckets=7).prices.append(bars(spark, STORED))
+    reopened = open_warehouse(spark, str(tmp_path)).prices
+    reopened.upsert(bars(spark, {0: 1.0}))
+    assert reopened.layout.buckets == 7 and closes_in(reopened) == STORED | {0: 1.0}
+
+
+def test_files_in_another_layout_are_not_taken_for_an_empty_table(spark, warehouse, tmp_path):
+    bars(spark, STORED).write.parquet(f"{tmp_path}/warehouse/raw/stock_prices/month={MARCH}")
+    with pytest.raises(ValueError, match="append them to a new table"):
+        warehouse.set_up()
+
+
+def test_a_large_cell_is_written_by_several_tasks(spark, warehouse, tmp_path, session_settings):
+    session_settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
+    symbols = spark.range(0, 40_000, 1, 8).select(F.col("id").cast("string").alias("symbol"))
+    warehouse.prices.append(symbols.withColumn("trade_date", F.lit(MARCH)))
+    tasks = {path.name.split("-")[1] for path in data_files(tmp_path)}
+    assert len(tasks) >= 3 * len(warehouse.prices.cells())

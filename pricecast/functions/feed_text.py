@@ -37,6 +37,17 @@ def parse_trade_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE), F.substring(text, 1, 10).try_cast("date"))
 
 
+def respell_date(text: Column, date_format: str | None) -> Column:
+    """A date in the Spark pattern ``date_format`` as text for :func:`parse_trade_date`.
+
+    A time and an offset may follow it, as they may an ISO date. Without a format nothing changes.
+    """
+    if date_format is None:
+        return text
+    day = F.regexp_replace(text, rf"[T ]{_TIME}(?:{_OFFSET})?\z", "")
+    return F.coalesce(*(F.try_to_date(form, date_format) for form in (day, text))).cast("string")
+
+
 def parse_price(text: Column) -> Column:
     """A decimal number, with optional sign, exponent and outer spaces, as a finite double.
 

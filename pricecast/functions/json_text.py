@@ -1,7 +1,8 @@
 """Strict JSON for settings and landed lines.
 
 Left to its defaults, Spark accepts single quotes and ignores whatever follows the first value,
-so a damaged setting or two lines run together would be read as if they were sound.
+so a damaged setting or two lines run together would be read as if they were sound. Its parser
+takes text that is nested over a thousand deep for damaged.
 """
 
 from pyspark.sql import Column
@@ -14,14 +15,10 @@ _STRICT = {
     "columnNameOfCorruptRecord": _BROKEN,
 }
 
-
-def _element_pattern(depth: int) -> str:
-    """A pattern for the text of one array element that is nested at most ``depth`` deep."""
-    nested = rf"|[\[{{](?:{_element_pattern(depth - 1)}|,)*+[\]}}]" if depth else ""
-    return rf'(?:"(?:[^"\\]++|\\.)*+"|[^",\[\]{{}}]++{nested})++'
-
-
-_ELEMENT = _element_pattern(depth=4)
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+# Valid JSON has no raw control character, so this one can mark where an element ends.
+_END = "\x01"
 
 
 def parse_json(text: Column, data_type: str) -> Column:
@@ -45,11 +42,33 @@ def json_array_items(text: Column) -> Column:
     symbol such as ``1.10`` does not turn into ``1.1``.
     """
     decoded = parse_json(text, "array<string>")
-    inside = F.regexp_replace(text, r"\A\s*\[\s*|\]\s*\z", "")
-    spellings = F.regexp_extract_all(inside, F.lit(_ELEMENT), F.lit(0))
 
     def item(value: Column, spelling: Column) -> Column:
         spelling = F.btrim(spelling, F.lit(" \t\r\n"))
         return F.when(value.isNotNull() & ~spelling.startswith('"'), spelling).otherwise(value)
 
-    return F.zip_with(decoded, spellings, item)
+    return F.zip_with(decoded, _elements_as_written(text), item)
+
+
+def quote_numbers(text: Column) -> Column:
+    """JSON with its numbers as strings, which Spark reads without passing them through a double.
+
+    Damaged text stays damaged, since only a sound number in the place of a value is quoted.
+    """
+    up_to_number = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})(?=\s*+[,\]}}])'
+    return F.regexp_replace(text, up_to_number, '$1"$2"')
+
+
+def _elements_as_written(array: Column) -> Column:
+    """Split a valid JSON array at the commas outside all strings and inner brackets."""
+    pieces = F.regexp_extract_all(array, F.lit(rf'[\[\]{{}}]|(?:{_STRING}|[^"\[\]{{}}]++)++'), 0)
+
+    def read(state: Column, piece: Column) -> Column:
+        step = F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
+        depth = F.least(state.depth, state.depth + step)
+        parted = F.regexp_replace(piece, rf'\G((?:{_STRING}|[^",]++)*+),', f"$1{_END}")
+        text = F.concat(state.text, F.when(depth == 1, parted).when(depth > 1, piece).otherwise(""))
+        return F.struct((state.depth + step).alias("depth"), text.alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.split(F.aggregate(pieces, start, read).text, _END)

@@ -1,65 +1,88 @@
 """Quote files: long-form lines of CSV or JSON, and wide tables in Parquet."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.functions.json_text import parse_json
+from pricecast.functions.feed_text import respell_date
+from pricecast.functions.json_text import parse_json, quote_numbers
+from pricecast.operators.skew import lookup_join
 from pricecast.schemas import MALFORMED_LINES, QUOTE_FIELDS, ddl
-from pricecast.session import materialize, shuffle_partitions
+from pricecast.session import shuffle_partitions
 from pricecast.sources.datasets import read_declared
 from pricecast.storage import files
 
 LINES_PER_PART = 1_000_000
 
+_CSV_HEADER = ",".join(QUOTE_FIELDS)
+_CSV_FIELD = r'(?>(?:"[^"]*+")++(?=,|\z)|[^,]*+)'
+_NAMES = "_names/files"
+_NAME_COLUMNS = {"file_id": "string", "file_name": "string"}
+
 
 def land_lines(
-    lines: DataFrame, folder: str, file_type: str, lines_per_part: int = LINES_PER_PART
+    lines: DataFrame,
+    folder: str,
+    file_type: str | None = None,
+    lines_per_part: int = LINES_PER_PART,
 ) -> None:
-    """Write archived lines back out as the ``csv`` or ``jsonl`` files they came from.
+    """Write archived lines back out as the files they came from: ``csv``, ``jsonl`` or both.
 
-    A long file is cut into parts, so that no task has to write all of it. Each part becomes a
-    subfolder ``landed=<part>-<name>``, and each part of a CSV file starts with the declared header.
+    A long file is cut into parts, so that no task has to write all of it. Not every name can be
+    that of a folder, so a part goes into ``landed=<part>-<hash of the name>`` and the names into a
+    hidden table. The first line of a CSV file becomes the declared header.
     """
+    chosen = lines.where(_suffix().isin([file_type] if file_type else list(_PARSERS)))
+    chosen = chosen.withColumn("file_id", F.sha1("file_name"))
+    is_header = (_suffix() == "csv") & (F.col("line_no") <= 1)
     part = F.floor(F.col("line_no") / lines_per_part)
-    parts = lines.where(F.col("file_name").endswith(f".{file_type}")).select(
-        F.concat_ws("-", part, F.url_encode("file_name")).alias("landed"), "line_no", "line_text"
-    )
-    if file_type == "csv":
-        header = {"line_no": F.lit(1), "line_text": F.lit(",".join(QUOTE_FIELDS))}
-        headers = parts.select("landed").distinct().withColumns(header)
-        parts = parts.where(F.col("line_no") > 1).unionByName(headers)
     (
-        parts.repartition(shuffle_partitions(lines.sparkSession), "landed")
+        chosen.withColumn("landed", F.concat_ws("-", part, "file_id"))
+        .repartition(shuffle_partitions(lines.sparkSession), "landed")
         .sortWithinPartitions("landed", "line_no")
-        .select("landed", "line_text")
+        .select("landed", F.when(is_header, _CSV_HEADER).otherwise(F.col("line_text")))
         .write.partitionBy("landed")
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
+    chosen.select(*_NAME_COLUMNS).distinct().write.parquet(f"{folder}/{_NAMES}")
 
 
 def read_quote_files(
-    spark: SparkSession, folder: str, file_type: str, quarantine: str
+    spark: SparkSession,
+    folder: str,
+    file_type: str | None,
+    quarantine: str,
+    date_format: str | None = None,
 ) -> DataFrame:
     """The well-formed lines of a folder of ``csv`` or ``jsonl`` files, their fields as text.
 
-    Each has its ``file_name`` and a ``row_ord`` that sorts in the order of the file. Malformed
-    lines are added to the ``quarantine`` folder with the name of their file, unless an earlier
-    call has put them there.
+    Without a ``file_type``, each file's suffix tells. A line has its ``file_name`` and a
+    ``row_ord`` that sorts in the order of the file; an empty field is null. ``date_format`` is a
+    Spark pattern for dates that are not written as ``yyyy-MM-dd``.
 
-    The files are parsed once, in full: Spark's CSV reader notices a wrong number of fields only
-    when it is asked for every column, so a lazy result would change with the columns selected.
+    Empty lines and the declared CSV header are skipped. Any other line that cannot be parsed is
+    added to the ``quarantine`` folder with the name of its file, unless it is there already.
     """
-    if file_type not in _READERS:
-        raise ValueError(f"file_type must be one of {sorted(_READERS)}, not {file_type!r}")
-    lines = materialize(_READERS[file_type](spark, folder))
-    is_malformed = F.col("malformed_line").isNotNull()
-    malformed = lines.where(is_malformed).select(*MALFORMED_LINES)
+    if file_type not in (None, *_PARSERS):
+        raise ValueError(f"file_type must be one of {sorted(_PARSERS)}, not {file_type!r}")
+    line, kind = F.col("value"), F.lit(file_type) if file_type else _suffix()
+    quote = F.coalesce(*(F.when(kind == name, parse(line)) for name, parse in _PARSERS.items()))
+    lines = (
+        _read_lines(spark, folder)
+        .where((line != "") & ~(kind.eqNullSafe("csv") & (line == _CSV_HEADER)))
+        # A generator keeps later filters from each parsing the line anew.
+        .withColumn("quote", F.explode(F.array(quote)))
+    )
+    malformed = lines.where(F.isnull("quote")).select("file_name", line).toDF(*MALFORMED_LINES)
     if files.exists(spark, quarantine):
         malformed = malformed.exceptAll(read_declared(spark, quarantine, MALFORMED_LINES))
     writer = malformed.hint("rebalance").write.mode("append")
     writer.option(*files.new_attempt()).parquet(quarantine)
-    return lines.where(~is_malformed).select("file_name", "row_ord", *QUOTE_FIELDS)
+
+    fields = {name: F.nullif(F.col("quote")[name], F.lit("")) for name in QUOTE_FIELDS}
+    fields["quote_date"] = respell_date(fields["quote_date"], date_format)
+    quotes = lines.where(F.isnotnull("quote")).withColumns(fields)
+    return quotes.select("file_name", "row_ord", *fields)
 
 
 def read_wide_files(
@@ -70,7 +93,6 @@ def read_wide_files(
     Their names serve as ``batch_id`` and their row order as ``row_ord``. ``date_format`` is a
     Spark pattern for dates that are not written as ``yyyy-MM-dd``.
     """
-    day = F.col(date_column)
     return (
         spark.read.option("mergeSchema", True)
         .parquet(folder)
@@ -78,47 +100,42 @@ def read_wide_files(
             {
                 "batch_id": F.col("_metadata.file_name"),
                 "row_ord": F.col("_metadata.row_index"),
-                "quote_date": F.try_to_date(day, date_format) if date_format else day,
+                "quote_date": respell_date(F.col(date_column), date_format),
             }
         )
     )
 
 
-def _read_csv(spark: SparkSession, folder: str) -> DataFrame:
-    lines = spark.read.csv(
-        folder,
-        schema=ddl({**QUOTE_FIELDS, "malformed_line": "string"}),
-        header=True,
-        escape='"',
-        columnNameOfCorruptRecord="malformed_line",
-    )
-    return _with_origin(lines)
-
-
-def _read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
-    line = F.col("value")
-    quotes = (
-        _with_origin(spark.read.text(folder))
-        .where(line != "")
-        .withColumn("quote", parse_json(line, f"struct<{ddl(QUOTE_FIELDS)}>"))
-    )
-    malformed_line = F.when(F.col("quote").isNull(), line).alias("malformed_line")
-    return quotes.select("file_name", "row_ord", "quote.*", malformed_line)
-
-
-def _with_origin(lines: DataFrame) -> DataFrame:
-    """Add ``file_name`` and ``row_ord``, for plain files and for those of :func:`land_lines`."""
-    if "landed" in lines.columns:
-        pieces = F.split("landed", "-", 2)
-        part, encoded_name = pieces[0], pieces[1]
-    else:
-        part, encoded_name = F.lit(0), F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line with ``file_name`` and ``row_ord``, of plain files or of :func:`land_lines`."""
+    lines = spark.read.text(folder)
+    is_landed = "landed" in lines.columns
+    part = F.substring_index("landed", "-", 1) if is_landed else F.lit(0)
     row_ord = F.struct(
         part.cast("bigint").alias("part"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
     )
-    return lines.withColumns({"file_name": F.url_decode(encoded_name), "row_ord": row_ord})
+    if not is_landed:
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        return lines.withColumns({"file_name": name, "row_ord": row_ord})
+    lines = lines.withColumns({"file_id": F.substring_index("landed", "-", -1), "row_ord": row_ord})
+    names = read_declared(spark, f"{folder}/{_NAMES}", _NAME_COLUMNS)
+    return lookup_join(lines, names, ["file_id"], spread_by=["row_ord"], how="inner")
+
+
+def _suffix() -> Column:
+    return F.when(F.col("file_name").contains("."), F.substring_index("file_name", ".", -1))
+
+
+def _parse_csv(line: Column) -> Column:
+    """Fields are counted first: Spark's parser would pad a short line or fail on a wide one."""
+    is_whole = line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(QUOTE_FIELDS) - 1}}}\z")
+    return F.when(is_whole, F.from_csv(line, ddl(QUOTE_FIELDS), {"escape": '"'}))
+
+
+def _parse_json(line: Column) -> Column:
+    return parse_json(quote_numbers(line), f"struct<{ddl(QUOTE_FIELDS)}>")
 
 
-_READERS = {"csv": _read_csv, "jsonl": _read_json_lines}
+_PARSERS = {"csv": _parse_csv, "jsonl": _parse_json}

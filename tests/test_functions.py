@@ -130,6 +130,21 @@ def test_symbol_settings_are_json_arrays_or_else_split_on_commas(spark):
     check(spark, parse_symbols, expected)
 
 
+def test_a_symbol_after_a_deeply_nested_element_is_found(spark):
+    deep = "[" * 50 + '1, {"A": "],"}' + "]" * 50
+    expected = {f'[{deep}, "aapl", 1.50]': [deep, "AAPL", "1.50"], '[[],{},"a"]': ["[]", "{}", "A"]}
+    check(spark, parse_symbols, expected)
+
+
+def test_dates_in_another_format_are_taken_as_written(spark):
+    def read(text):
+        return feed_text.parse_trade_date(feed_text.respell_date(text, "MM/dd/yyyy"))
+
+    sound = ["03/01/2024", "03/01/2024 23:30:00-05:00", "03/01/2024T00:00:00Z"]
+    unsound = ["02/30/2024", "2024-03-01", "3/1/2024", "03/01/2024 x", "", None]
+    check(spark, read, dict.fromkeys(sound, day(0)) | dict.fromkeys(unsound))
+
+
 def test_json_objects_must_be_whole_and_alone(spark):
     sound = {'{"a": "x", "b": [1]}': ("x",), "{}": (None,), ' {"a": 5} ': ("5",)}
     broken = ['{"a": "x"', '{"a": "x"}{"a": "y"}', '{"a": "x"}}', '[{"a": "x"}]', "{'a': 1}", "5"]

@@ -27,7 +27,7 @@ def read_file(spark, folder, name, lines):
 
 def test_csv_lines_need_exactly_the_declared_fields(spark, tmp_path):
     name = "quotes 1+2.csv"
-    malformed = ["LONG,2024-03-01,1,1,1,1,1,1,1", "SHORT,2024-03-01,1"]
+    malformed = ["   ", "," * 21_000, "LONG,2024-03-01,1,1,1,1,1,1,1", "SHORT,2024-03-01,1"]
     lines = [HEADER, 'AAA,2024-03-01,"1,204.50",,,2,,', "", *malformed, '"B""B",,,,,,,']
     quotes, quarantined = read_file(spark, tmp_path, name, lines)
     assert rows_of(quotes, "file_name", "symbol", "open") == [
@@ -46,17 +46,27 @@ def test_json_lines_need_exactly_one_object(spark, tmp_path):
     assert rows_of(quarantined, "malformed_line") == [(line,) for line in malformed]
 
 
-def test_a_long_file_lands_in_parts_and_keeps_its_order(spark, tmp_path):
+def test_a_json_number_is_read_like_its_quoted_form(spark, tmp_path):
+    numbers = ["-1.50e+3", "10000000000000000.5", "9007199254740993.0"]
+    malformed = ['{"close": 01}', '{"close": 1.}', "{1: 2}"]
+    lines = [f'{{"symbol": "A\\" 1,", "open": "{n}", "volume": {n} }}' for n in numbers]
+    quotes, quarantined = read_file(spark, tmp_path, "quotes.jsonl", lines + malformed)
+    assert rows_of(quotes, "symbol", "open", "volume") == [('A" 1,', n, n) for n in numbers]
+    assert rows_of(quarantined, "malformed_line") == [(line,) for line in malformed]
+
+
+@pytest.mark.parametrize("name", ["a/b=c.csv", "\u682a" * 300 + ".csv"], ids=["odd", "long"])
+def test_a_long_file_lands_in_parts_and_keeps_its_order(spark, tmp_path, name):
     closes = [str(n) for n in range(40)]
     texts = [HEADER, *(f"AAA,2024-03-01,,,,{close},," for close in closes)]
-    lines = [("a/b=c.csv", number, text) for number, text in enumerate(texts, 1)]
+    lines = [(name, number, text) for number, text in enumerate(texts, 1)]
     archive = frame(spark, schemas.LANDED_LINES, [*reversed(lines), ("other.jsonl", 1, "{}")])
     land_lines(archive, str(tmp_path / "landed"), "csv", lines_per_part=3)
 
     quotes = read_quote_files(spark, str(tmp_path / "landed"), "csv", str(tmp_path / "bad"))
     assert len(list((tmp_path / "landed").rglob("part-*.txt"))) > 10
     assert [row.close for row in quotes.orderBy("row_ord").collect()] == closes
-    assert rows_of(quotes.select("file_name").distinct()) == [("a/b=c.csv",)]
+    assert rows_of(quotes.select("file_name").distinct()) == [(name,)]
 
 
 def test_exported_files_are_sorted_in_name_order(spark, tmp_path, session_settings):

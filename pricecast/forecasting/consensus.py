@@ -1,28 +1,30 @@
 """One prediction per symbol and date from those of several models."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.forecasting.evaluation import accuracy
-from pricecast.functions.numeric import is_finite, is_usable_price
+from pricecast.functions.numeric import is_finite, is_usable_price, nan_to_null
+
+# The floor under a model's squared error, as a share of the average on its symbol.
+_LEAST_ERROR = 1e-12
 
 
 def consensus(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
     """The models' finite predictions for the dates after each symbol's last close, combined.
 
     A model is weighted by the inverse of its mean squared error on that symbol so far (Bates and
-    Granger, 1969). If one of a date's models has no error to go by, all of them count alike.
+    Granger, 1969), so one that has never erred all but decides alone. A model without a record is
+    taken to err like the average of the symbol's others; if none has one, all count alike.
     ``lowest`` and ``highest`` show how far the models disagree.
     """
     closes = prices.where(is_usable_price("close"))
     last_bars = closes.groupBy("symbol").agg(F.max("trade_date").alias("last_bar"))
-    weights = accuracy(forecasts, prices).select(
-        "symbol", "model_name", F.try_divide(F.lit(1), F.col("rmse") ** 2).alias("weight")
-    )
+    squared = F.col("rmse") ** 2
+    relative = F.try_divide(squared, F.avg(squared).over(Window.partitionBy("symbol")))
+    floored = F.greatest(F.coalesce(nan_to_null(relative), F.lit(1.0)), F.lit(_LEAST_ERROR))
+    weights = accuracy(forecasts, prices).withColumn("weight", 1 / floored)
     prediction, weight = F.col("predicted_close"), F.col("weight")
-    weighted = F.when(
-        F.count(weight) == F.count("*"), F.try_divide(F.sum(weight * prediction), F.sum(weight))
-    )
     return (
         forecasts.where(is_finite(prediction))
         .join(last_bars, "symbol", "left")
@@ -30,7 +32,7 @@ def consensus(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
         .join(weights, ["symbol", "model_name"])
         .groupBy("symbol", "ts")
         .agg(
-            F.coalesce(weighted, F.avg(prediction)).alias("predicted_close"),
+            (F.sum(weight * prediction) / F.sum(weight)).alias("predicted_close"),
             F.count("*").alias("model_count"),
             F.min(prediction).alias("lowest"),
             F.max(prediction).alias("highest"),

@@ -19,22 +19,26 @@ from pricecast.functions.dates import date_literal
 from pricecast.functions.numeric import is_finite, is_usable_price
 from pricecast.operators.bar_loads import since_first
 from pricecast.operators.merging import keep_latest
+from pricecast.operators.skew import salted_join
 from pricecast.settings import DEFAULT_HORIZON, DEFAULT_LOOKBACK_DAYS
 
 
-def with_actuals(forecasts: DataFrame, prices: DataFrame, how: str = "inner") -> DataFrame:
+def with_actuals(
+    forecasts: DataFrame, prices: DataFrame, how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Forecasts with the usable ``close`` of their date, their ``error`` and ``relative_error``.
 
-    The errors are null where the prediction is not finite or there is no such close.
+    The errors are null where the prediction is not finite or there is no such close. If a symbol
+    and date can have very many forecasts, ``spread_by`` names columns to salt the join with.
     """
     closes = since_first(prices, forecasts, "ts").where(is_usable_price("close"))
     actuals = closes.select("symbol", F.col("trade_date").alias("ts"), "close")
     error = F.when(is_finite("predicted_close"), F.col("predicted_close") - F.col("close"))
-    return (
-        forecasts.join(actuals, ["symbol", "ts"], how)
-        .withColumn("error", error)
-        .withColumn("relative_error", F.abs("error") / F.col("close"))
-    )
+    if spread_by:
+        paired = salted_join(forecasts, actuals, ["symbol", "ts"], spread_by, how)
+    else:
+        paired = forecasts.join(actuals, ["symbol", "ts"], how)
+    return paired.withColumns({"error": error, "relative_error": F.abs(error) / F.col("close")})
 
 
 def scored_pairs(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
@@ -59,9 +63,9 @@ def accuracy(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def daily_scores(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per model and date, the errors over all symbols."""
+    """Per model and date, the errors over all symbols and every ``run_id``."""
     return (
-        scored_pairs(forecasts, prices)
+        with_actuals(forecasts.where(is_finite("predicted_close")), prices, spread_by=["run_id"])
         .groupBy("model_name", "ts")
         .agg(
             F.count("*").alias("pair_count"),
@@ -173,6 +177,15 @@ def backtest(
     )
 
 
+def longest_lead(training: DataFrame, holdout: DataFrame) -> int:
+    """The most days by which a held-out point follows its series' last training point."""
+    known, wanted = (
+        panel.groupBy("series").agg(F.max("ts").alias(name))
+        for panel, name in ((training, "known"), (holdout, "wanted"))
+    )
+    return known.join(wanted, "series").agg(F.max(F.datediff("wanted", "known"))).first()[0] or 0
+
+
 def holdout_predictions(model: DataFrame, holdout: DataFrame) -> DataFrame:
     """Each point of a later panel with the model's ``forecast`` and last-value ``baseline``."""
     return holdout.join(model.where(can_be_fitted()), "series").select(

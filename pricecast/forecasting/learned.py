@@ -2,11 +2,13 @@
 
 Every point of every series is an example of how recent moves were followed by later ones. Moves
 are taken relative to the current value, so a penny stock and an index teach the same model and a
-new series benefits from the old ones. A ridge regression predicts the move up to ``TREND_DAYS``
-ahead directly, as an immediate part plus a part that grows with the lead. It has no intercept:
+new series benefits from the old ones. A ridge regression predicts the move at any lead up to the
+horizon, as an immediate part plus a part that grows with the lead. It has no intercept:
 a series that has not moved is predicted to stay where it is.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -14,52 +16,65 @@ from pricecast.forecasting.lines import line
 from pricecast.forecasting.panel import summarize
 from pricecast.forecasting.regression import LinearModel, least_squares
 from pricecast.functions.numeric import clip
+from pricecast.settings import DEFAULT_HORIZON
 
-# How far the features look back and the targets look ahead, in observations.
+# How far the features look back, in observations.
 LAGS = (1, 5, 20, 60)
-LEADS = (1, 3, 6, 10)
-# The longest lead trained on, in days. Beyond it the forecast stays flat.
-TREND_DAYS = 14
 
 _BAD_TICK_FACTOR = 20
+# Limits on relative moves over the default horizon. They grow with the root of a longer one.
 _LARGEST_MOVE = 0.4
 _LARGEST_CORRECTION = 0.25
 _PRIOR_EXAMPLES = 5_000
 
 
-def train(panel: DataFrame) -> LinearModel:
-    """Learn the shared weights in one pass over the panel."""
-    outcomes = (
-        F.struct(
-            F.datediff(F.lead("ts", lead).over(_by_time()), "ts").alias("days"),
-            _move_to(F.lead("anchor", lead).over(_by_time())).alias("target"),
-        )
-        for lead in LEADS
-    )
-    features = {f"level_{lag}": F.col(f"move_{lag}") for lag in LAGS} | {
-        f"slope_{lag}": F.col(f"move_{lag}") * F.col("days") / TREND_DAYS for lag in LAGS
+def train(panel: DataFrame, horizon: int = DEFAULT_HORIZON) -> LinearModel:
+    """Learn the shared weights for leads of up to ``horizon`` days, in one pass over the panel."""
+
+    def outcome(lead: int) -> Column:
+        days = F.datediff(F.lead("ts", lead).over(_by_time()), "ts")
+        limit = _LARGEST_MOVE * F.sqrt(F.greatest(days / DEFAULT_HORIZON, F.lit(1)))
+        move = _move_to(F.lead("anchor", lead).over(_by_time()), limit)
+        return F.struct(days.alias("days"), move.alias("target"))
+
+    # The noise in a move grows with the root of its lead, and must not drown the short leads.
+    noise = F.sqrt("days")
+    features = {f"level_{lag}": F.col(f"move_{lag}") / noise for lag in LAGS} | {
+        f"slope_{lag}": F.col(f"move_{lag}") * F.col("days") / noise for lag in LAGS
     }
     examples = (
         _with_moves(panel)
-        .withColumn("outcomes", F.array(*outcomes))
+        .withColumn("outcomes", F.array(*map(outcome, _leads(horizon))))
         .select("*", F.inline("outcomes"))
-        .where((F.col("days") <= TREND_DAYS) & F.isnotnull("target"))
-        .withColumns(features)
+        .where(F.col("days").between(1, horizon) & F.isnotnull("target"))
+        .withColumns(features | {"target": F.col("target") / noise})
     )
     return least_squares(examples, list(features), "target", _PRIOR_EXAMPLES)
 
 
-def fit_learned(panel: DataFrame, weights: LinearModel | None = None) -> DataFrame:
-    """Each series' line under the shared ``weights``, which are trained here unless given."""
-    coefficients = (weights or train(panel)).coefficients
+def fit_learned(
+    panel: DataFrame, horizon: int = DEFAULT_HORIZON, weights: LinearModel | None = None
+) -> DataFrame:
+    """Each series' line under the shared ``weights``, which are trained here unless given.
+
+    The line is held to a plausible move over the horizon, which keeps a price above zero.
+    """
+    coefficients = (weights or train(panel, horizon)).coefficients
+
+    def expected_move(part: str) -> Column:
+        return sum(coefficients[f"{part}_{lag}"] * F.col(f"move_{lag}") for lag in LAGS)
+
+    level = F.col("anchor") + F.abs("anchor") * clip(expected_move("level"), _LARGEST_CORRECTION)
+    factor = 1 + _LARGEST_CORRECTION * math.sqrt(max(horizon / DEFAULT_HORIZON, 1))
+    trend = F.least(expected_move("slope") * horizon, F.lit(factor - 1))
+    slope = F.abs(level) * F.greatest(trend, F.lit(1 / factor - 1)) / horizon
+    return summarize(_with_moves(panel), line=line(F.max_by(level, "ts"), F.max_by(slope, "ts")))
 
-    def expected_change(part: str) -> Column:
-        move = sum(coefficients[f"{part}_{lag}"] * F.col(f"move_{lag}") for lag in LAGS)
-        return F.abs("anchor") * clip(move, _LARGEST_CORRECTION)
 
-    level = F.max_by(F.col("anchor") + expected_change("level"), "ts")
-    slope = F.max_by(expected_change("slope") / TREND_DAYS, "ts")
-    return summarize(_with_moves(panel), line=line(level, slope), trend_days=F.lit(TREND_DAYS))
+def _leads(horizon: int) -> list[int]:
+    """How many observations ahead the targets lie: the horizon's weekdays, halved down to one."""
+    longest = max(horizon * 5 // 7, 1)
+    return [longest >> halvings for halvings in range(longest.bit_length())]
 
 
 def _with_moves(panel: DataFrame) -> DataFrame:
@@ -78,10 +93,10 @@ def _with_moves(panel: DataFrame) -> DataFrame:
     )
 
 
-def _move_to(other: Column) -> Column:
+def _move_to(other: Column, limit: Column | float = _LARGEST_MOVE) -> Column:
     """The relative change from the anchor to ``other``; null if so large that it is a split."""
     move = F.try_divide(other - F.col("anchor"), F.abs("anchor"))
-    return F.when(F.abs(move) <= _LARGEST_MOVE, move)
+    return F.when(F.abs(move) <= limit, move)
 
 
 def _by_time() -> WindowSpec:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricecast.forecasting.iterative import fit_holt, fit_robust_trend, fit_tuned_holt
 from pricecast.forecasting.learned import fit_learned
 from pricecast.forecasting.lines import fit_best, fit_drift, fit_naive, fit_trend
-from pricecast.forecasting.panel import can_be_fitted
+from pricecast.forecasting.panel import can_be_fitted, mark_repeated_dates
 from pricecast.forecasting.weekly import fit_weekly
 from pricecast.functions.dates import is_weekday, weekday_from_number, weekday_number
 from pricecast.schemas import LINE_ADJUSTMENTS
@@ -33,15 +33,28 @@ SUMMING_METHODS = ("naive", "drift", "trend", "weekly")
 _DIAGNOSTICS = ("chosen", "alpha", "beta", "removed_count")
 
 
-def fit(panel: DataFrame, method: str = "drift", **options: object) -> DataFrame:
+def fit(
+    panel: DataFrame,
+    method: str = "drift",
+    horizon: int = DEFAULT_HORIZON,
+    *,
+    keyed: bool = False,
+    **options: object,
+) -> DataFrame:
     """A model with one row per series; ``options`` go to the method.
 
-    A series that is too short or not finite keeps its row, with the reason in ``status``, and
-    does not affect the others. :func:`predict` passes over it.
+    A series that is too short, not finite or has a date twice keeps its row, with the reason in
+    ``status``. :func:`predict` passes over it. Finding repeated dates takes a pass of its own,
+    which a panel that is known to be ``keyed`` by series and date is spared. ``horizon`` matters
+    only to the learned method, which trains for it.
     """
     if method not in METHODS:
         raise ValueError(f"method must be one of {sorted(METHODS)}, not {method!r}")
+    if method == "learned":
+        options["horizon"] = horizon
     fitted = METHODS[method](panel, **options)
+    if not keyed:
+        fitted = mark_repeated_dates(fitted, panel)
     unused = {
         name: F.lit(None).cast(data_type)
         for name, data_type in LINE_ADJUSTMENTS.items()
@@ -63,7 +76,7 @@ def fit(panel: DataFrame, method: str = "drift", **options: object) -> DataFrame
 
 def value_after(days: Column) -> Column:
     """A model row's prediction so many days after its last date."""
-    on_line = F.col("level") + F.least(days, F.col("trend_days")) * F.col("slope")
+    on_line = F.col("level") + days * F.col("slope")
     weekday_effect = F.get("weekday_effects", F.weekday(F.date_add("last_date", days)))
     return on_line + F.coalesce(weekday_effect, F.lit(0.0))
 
@@ -86,11 +99,11 @@ def forecast(
     panel: DataFrame, method: str = "drift", horizon: int = DEFAULT_HORIZON, **options: object
 ) -> DataFrame:
     """Fit and predict in one plan, over the calendar days after each series' last date."""
-    return predict(fit(panel, method, **options), horizon)
+    return predict(fit(panel, method, horizon, **options), horizon)
 
 
 def forecast_weekdays(
-    panel: DataFrame, method: str = "drift", horizon: int = DEFAULT_HORIZON
+    panel: DataFrame, method: str = "drift", horizon: int = DEFAULT_HORIZON, **options: object
 ) -> DataFrame:
     """Forecast ``horizon`` trading periods: weekends are ignored in the past and skipped ahead.
 
@@ -103,6 +116,6 @@ def forecast_weekdays(
         "ts", F.date_from_unix_date(weekday_number("ts"))
     )
     dates = ("first_date", "last_date", "ts")
-    return forecast(gapless, method, horizon).withColumns(
+    return forecast(gapless, method, horizon, **options).withColumns(
         {name: weekday_from_number(F.unix_date(name)) for name in dates}
     )

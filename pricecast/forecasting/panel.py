@@ -13,6 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricecast.functions.bitmaps import distinct_in_word, word_of
 from pricecast.functions.dates import date_literal
 from pricecast.functions.numeric import is_finite
 
@@ -60,6 +61,23 @@ def summarize(panel: DataFrame, **aggregates: Column) -> DataFrame:
     return panel.groupBy("series").agg(*_summary(), *named).withColumn("status", _status())
 
 
+def mark_repeated_dates(summaries: DataFrame, panel: DataFrame) -> DataFrame:
+    """Give the series that have a date twice in ``panel`` the status ``repeated_date``."""
+    day = F.unix_date("ts")
+    repeating = (
+        panel.groupBy("series", word_of(day))
+        .agg((F.count("*") > distinct_in_word(day)).alias("repeats"))
+        .where("repeats")
+        .select(F.col("series").alias("repeating"), "repeats")
+        .distinct()
+    )
+    return (
+        summaries.join(repeating, F.col("series").eqNullSafe(F.col("repeating")), "left")
+        .withColumn("status", F.when(F.col("repeats"), "repeated_date").otherwise(F.col("status")))
+        .drop("repeating", "repeats")
+    )
+
+
 def sorted_points() -> Column:
     """An aggregate giving a series as an array of ``day`` number and ``value``, oldest first."""
     return F.sort_array(F.collect_list(F.struct(F.unix_date("ts").alias("day"), "value")))
@@ -114,13 +132,16 @@ def summarize_windows(panel: DataFrame, windows: DataFrame) -> DataFrame:
 def _stretches(panel: DataFrame, windows: DataFrame) -> DataFrame:
     """A summary per series and stretch of days on which no window starts or ends.
 
-    The edges are collected; there is at most one per calendar day.
+    The edges are collected; there is at most one per calendar day. Points before the first are
+    not read.
     """
-    days = F.explode(F.array(F.unix_date("start"), F.unix_date("end")))
-    edges = sorted(day for (day,) in windows.select(days).dropna().distinct().collect())
-    splits = [-math.inf, *(edges or [0]), math.inf]
+    start = F.coalesce("start", date_literal(date.min))
+    days = F.explode(F.array(F.unix_date(start), F.unix_date("end")))
+    edges = sorted(day for (day,) in windows.select(days).dropna().distinct().collect()) or [0]
+    splits = [-math.inf, *edges, math.inf]
     stretch_of = Bucketizer(splits=splits, inputCol="day", outputCol="stretch_no")
-    numbered = stretch_of.transform(panel.withColumn("day", F.unix_date("ts")))
+    reached = panel.where(F.col("ts") >= F.date_from_unix_date(F.lit(edges[0])))
+    numbered = stretch_of.transform(reached.withColumn("day", F.unix_date("ts")))
     return numbered.groupBy("series", "stretch_no").agg(*_summary())
 
 

@@ -95,7 +95,7 @@ def _list_series(
 
     Lists share their work: a symbol is summarized once per distinct lookback, not once per list.
     """
-    members = (
+    members = materialize(
         list_members(watchlist)
         .withColumnRenamed("symbol", "series")
         .join(lists.where("is_valid"), "list_id")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from pricecast.forecasting.lines import fit_trend, line
 
-# With fewer points, seven levels and a slope would only repeat the noise.
-MIN_OBSERVATIONS = 14
+# A level from a single point would only repeat its noise. So the pattern's share of the fit grows
+# evenly with the points per weekday, from nothing at one to all at this many.
+TRUSTED_POINTS = 3
 
 
 def fit_weekly(panel: DataFrame) -> DataFrame:
@@ -14,7 +15,7 @@ def fit_weekly(panel: DataFrame) -> DataFrame:
 
     The fit follows from each weekday's sums, so at most seven rows per series and task are
     shuffled. The line is that of the last date's weekday, and ``weekday_effects`` holds the
-    distance of the others from it, Monday first. A short series gets its plain trend.
+    distance of the others from it, Monday first. Thin patterns are shrunk to the plain trend.
     """
     day = F.unix_date("ts")
     patterns = (
@@ -27,20 +28,25 @@ def fit_weekly(panel: DataFrame) -> DataFrame:
         )
         .groupBy("series")
         .agg(
-            F.sum("points").alias("points"),
-            F.try_divide(F.sum("sxy"), F.sum("sxx")).alias("slope"),
+            F.avg("points").alias("points"),
+            F.coalesce(F.try_divide(F.sum("sxy"), F.sum("sxx")), F.lit(0.0)).alias("slope"),
             F.map_from_entries(F.collect_list(F.struct("weekday", "centre"))).alias("centres"),
         )
-        .where(F.col("points") >= MIN_OBSERVATIONS)
     )
 
     def level_of(weekday: Column) -> Column:
         centre = F.try_element_at("centres", weekday)
         return centre.value + F.col("slope") * (F.unix_date("last_date") - centre.day)
 
-    level = level_of(F.weekday("last_date"))
+    def shrunk(with_pattern: Column, without: Column | float = 0.0) -> Column:
+        share = F.least((F.col("points") - 1) / (TRUSTED_POINTS - 1), F.lit(1.0))
+        return share * with_pattern + (1 - share) * without
+
+    level, trend, weekdays = level_of(F.weekday("last_date")), F.col("line"), F.lit(list(range(7)))
     fitted = {
-        "line": F.when(F.isnull("centres"), F.col("line")).otherwise(line(level, F.col("slope"))),
-        "weekday_effects": F.transform(F.lit(list(range(7))), lambda day: level_of(day) - level),
+        "line": line(shrunk(level, trend.level), shrunk(F.col("slope"), trend.slope)),
+        "weekday_effects": F.transform(weekdays, lambda day: shrunk(level_of(day) - level)),
     }
-    return fit_trend(panel).join(patterns, "series", "left").withColumns(fitted)
+    same_series = F.col("series").eqNullSafe(F.col("patterned"))
+    patterns = patterns.withColumnRenamed("series", "patterned")
+    return fit_trend(panel).join(patterns, same_series).withColumns(fitted)

@@ -16,7 +16,7 @@ from pricecast.operators import model_runs
 from pricecast.operators.watchlists import only_watched
 from pricecast.session import cached
 from pricecast.settings import RunSettings
-from pricecast.storage import Warehouse
+from pricecast.storage import TableSpec, Warehouse
 from pricecast.storage.specs import DELIVERY_ID, REJECTED_RUNS, series_model, shared_weights
 
 logger = logging.getLogger(__name__)
@@ -27,20 +27,21 @@ class BadSeriesError(ValueError):
 
 
 def training_panel(prices: DataFrame, settings: RunSettings) -> DataFrame:
-    """The watched symbols' closes from the start of the lookback window on."""
-    return price_panel(only_watched(prices, settings.symbols), settings.window_start)
+    """The watched symbols' target values from the start of the lookback window on."""
+    watched = only_watched(prices, settings.symbols)
+    return price_panel(watched, settings.window_start, settings.target)
 
 
 def fit_watched(prices: DataFrame, settings: RunSettings) -> DataFrame:
-    """The model that the run's method fits to :func:`training_panel`.
+    """The model that the run's method fits to :func:`training_panel` of a price table.
 
     A table of symbols may be too long to broadcast, and joining it would then shuffle every
     close. Where the method itself does not, that join is made after the fit.
     """
     if settings.method in SUMMING_METHODS and isinstance(settings.symbols, DataFrame):
-        model = fit(price_panel(prices, settings.window_start), settings.method)
-        return only_watched(model, settings.symbols, column="series")
-    return fit(training_panel(prices, settings), settings.method)
+        panel = price_panel(prices, settings.window_start, settings.target)
+        return only_watched(fit(panel, settings.method, keyed=True), settings.symbols, "series")
+    return fit(training_panel(prices, settings), settings.method, settings.horizon, keyed=True)
 
 
 def save_model(
@@ -49,17 +50,22 @@ def save_model(
     model: DataFrame,
     lookback_days: int | None,
     trained_at: datetime,
+    target: str = "close",
 ) -> None:
     """Store a fitted model in place of the last of that name; no lookback means all history."""
     described = model.withColumns(
-        {"lookback_days": F.lit(lookback_days), "trained_at": timestamp_literal(trained_at)}
+        {
+            "target": F.lit(target),
+            "lookback_days": F.lit(lookback_days),
+            "trained_at": timestamp_literal(trained_at),
+        }
     )
     warehouse.table(series_model(name, dict(model.dtypes)["series"])).replace(described)
 
 
 def load_model(warehouse: Warehouse, name: str, series_type: str = "string") -> DataFrame:
     """The model stored under ``name``, ready for :func:`pricecast.forecasting.predict`."""
-    return warehouse.table(series_model(name, series_type)).read()
+    return _stored_model(warehouse, series_model(name, series_type))
 
 
 def train_model(
@@ -72,7 +78,8 @@ def train_model(
 ) -> None:
     """Fit every symbol's closes of the last ``lookback_days``, or all of them, and store that."""
     since = None if lookback_days is None else run_ts.date() - timedelta(days=lookback_days)
-    save_model(warehouse, name, fit(price_panel(prices, since), method), lookback_days, run_ts)
+    model = fit(price_panel(prices, since), method, keyed=True)
+    save_model(warehouse, name, model, lookback_days, run_ts)
 
 
 def save_weights(warehouse: Warehouse, name: str, weights: LinearModel) -> None:
@@ -82,7 +89,7 @@ def save_weights(warehouse: Warehouse, name: str, weights: LinearModel) -> None:
 
 def load_weights(warehouse: Warehouse, name: str) -> LinearModel:
     """The shared model stored under ``name``."""
-    return LinearModel.from_frame(warehouse.table(shared_weights(name)).read())
+    return LinearModel.from_frame(_stored_model(warehouse, shared_weights(name)))
 
 
 def forecast_rows(
@@ -117,7 +124,8 @@ def refresh_forecasts(warehouse: Warehouse, prices: DataFrame, settings: RunSett
         if not good_series:
             reason = "no series can be fitted" if bad_series else "no training rows"
             return JobReport.skipped("forecast", reason)
-        save_model(warehouse, settings.model, model, settings.lookback_days, settings.run_ts)
+        described = settings.lookback_days, settings.run_ts, settings.target
+        save_model(warehouse, settings.model, model, *described)
     predictions = predict(load_model(warehouse, settings.model), settings.horizon)
     audit = table.upsert(forecast_rows(predictions, settings))
     note = f"skipped series: {bad_series}" if bad_series else ""
@@ -158,3 +166,9 @@ def merge_model_runs(warehouse: Warehouse, output: DataFrame) -> JobReport:
     if note:
         logger.warning("%s; see %s", note, warehouse.table(REJECTED_RUNS).name)
     return JobReport.done("merge_model_runs", audit.rows, note=note)
+
+
+def _stored_model(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    if not warehouse.has(spec):
+        raise LookupError(f"no {spec.name} is stored in {warehouse.location}")
+    return warehouse.table(spec).read()

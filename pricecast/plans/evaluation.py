@@ -72,8 +72,10 @@ def global_model_holdout(
     holdout = price_panel(prices, cutoff).where(F.col("ts") < date_literal(run_ts.date()))
 
     warehouse = Warehouse.scratch(spark)
-    save_weights(warehouse, "holdout", learned.train(training))
-    model = fit(training, "learned", weights=load_weights(warehouse, "holdout"))
+    horizon = max(evaluation.longest_lead(training, holdout), DEFAULT_HORIZON)
+    save_weights(warehouse, "holdout", learned.train(training, horizon))
+    weights = load_weights(warehouse, "holdout")
+    model = fit(training, "learned", horizon, keyed=True, weights=weights)
     return evaluation.holdout_predictions(model, holdout).toDF(
         "symbol", "ts", "actual_close", "baseline_close", "predicted_close"
     )

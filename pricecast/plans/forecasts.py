@@ -1,5 +1,6 @@
 """Training and predicting."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +47,16 @@ def refresh_forecasts(
     return warehouse.forecasts.read()
 
 
+def refresh_target_forecasts(
+    spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHOT_RUN, target: str = "adj_close"
+) -> DataFrame:
+    """The forecast table with predictions of adjusted closes merged in beside those of closes."""
+    warehouse = working_copy(spark, data_dir, FORECASTS)
+    settings = replace(watchlist_run(spark, data_dir, run_ts), target=target, model=target)
+    jobs.refresh_forecasts(warehouse, read_table(spark, data_dir, "stock_prices"), settings)
+    return warehouse.forecasts.read()
+
+
 def training_panel(
     spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHOT_RUN
 ) -> DataFrame:
@@ -93,21 +104,21 @@ def forecast_naive(
     spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHOT_RUN
 ) -> DataFrame:
     """The baseline forecast: every symbol's last close, repeated."""
-    return _closes(forecast(recent_panel(spark, data_dir, run_ts), "naive"), "model_name")
+    return _closes(_forecast_recent(spark, data_dir, run_ts, "naive"), "model_name")
 
 
 def forecast_trend(
     spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHOT_RUN
 ) -> DataFrame:
     """Every symbol forecast along the least-squares line of its recent closes."""
-    return _closes(forecast(recent_panel(spark, data_dir, run_ts), "trend"), "model_name")
+    return _closes(_forecast_recent(spark, data_dir, run_ts, "trend"), "model_name")
 
 
 def forecast_weekly(
     spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHOT_RUN
 ) -> DataFrame:
     """Every symbol forecast along a trend that has its own level for each day of the week."""
-    return _closes(forecast(recent_panel(spark, data_dir, run_ts), "weekly"), "model_name")
+    return _closes(_forecast_recent(spark, data_dir, run_ts, "weekly"), "model_name")
 
 
 def forecast_split_adjusted(
@@ -116,7 +127,7 @@ def forecast_split_adjusted(
     """Every symbol's drift forecast from closes in which a split does not look like a crash."""
     is_recent = F.col("trade_date") >= date_literal(window_start(run_ts))
     adjusted = split_adjusted(read_table(spark, data_dir, "stock_prices").where(is_recent))
-    return _closes(forecast(panel.price_panel(adjusted), "drift"))
+    return _closes(forecast(panel.price_panel(adjusted), "drift", keyed=True))
 
 
 def forecast_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,12 +137,13 @@ def forecast_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_holt(spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHOT_RUN) -> DataFrame:
     """Every symbol forecast from its exponentially smoothed level and slope."""
-    return _closes(forecast(recent_panel(spark, data_dir, run_ts), "holt"), "model_name")
+    return _closes(_forecast_recent(spark, data_dir, run_ts, "holt"), "model_name")
 
 
 def tune_holt(spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHOT_RUN) -> DataFrame:
     """Each symbol's best smoothing weights, and the next close that they predict."""
-    model = fit(recent_panel(spark, data_dir, run_ts), "tuned_holt").where(panel.can_be_fitted())
+    model = fit(recent_panel(spark, data_dir, run_ts), "tuned_holt", keyed=True)
+    model = model.where(panel.can_be_fitted())
     next_close = value_after(F.lit(1)).alias("next_close")
     return model.select(F.col("series").alias("symbol"), "alpha", "beta", next_close)
 
@@ -140,7 +152,7 @@ def forecast_robust_trend(
     spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHOT_RUN
 ) -> DataFrame:
     """Every symbol forecast along a trend line that is refitted until no outlier remains."""
-    return _closes(forecast(recent_panel(spark, data_dir, run_ts), "robust_trend"), "removed_count")
+    return _closes(_forecast_recent(spark, data_dir, run_ts, "robust_trend"), "removed_count")
 
 
 def select_best_method(
@@ -149,7 +161,7 @@ def select_best_method(
     """Every symbol forecast by the simple method that did best on its last two weeks."""
     holdout_start = run_ts.date() - timedelta(days=DEFAULT_HORIZON)
     closes = recent_panel(spark, data_dir, run_ts)
-    predictions = forecast(closes, "best", holdout_start=holdout_start)
+    predictions = forecast(closes, "best", keyed=True, holdout_start=holdout_start)
     return _closes(predictions, F.col("chosen").alias("model_name"))
 
 
@@ -165,7 +177,8 @@ def forecast_trading_days(
     spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHOT_RUN
 ) -> DataFrame:
     """Every symbol's adjusted close forecast over the next 14 weekdays."""
-    predictions = forecast_weekdays(recent_panel(spark, data_dir, run_ts, target="adj_close"))
+    adjusted = recent_panel(spark, data_dir, run_ts, target="adj_close")
+    predictions = forecast_weekdays(adjusted, keyed=True)
     return predictions.select("series", "ts", "step_no", "forecast").withColumnsRenamed(
         {"series": "symbol", "forecast": "predicted_adj_close"}
     )
@@ -200,7 +213,13 @@ def forecast_any_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same forecaster on data other than prices: each supplier's daily shipped quantity."""
     items = read_table(spark, data_dir, "lineitem")
     shipped = daily_panel(items, series="l_suppkey", time="l_shipdate", target="l_quantity")
-    return forecast(shipped, "trend").select("series", "ts", "forecast")
+    return forecast(shipped, "trend", keyed=True).select("series", "ts", "forecast")
+
+
+def _forecast_recent(
+    spark: SparkSession, data_dir: str, run_ts: datetime, method: str
+) -> DataFrame:
+    return forecast(recent_panel(spark, data_dir, run_ts), method, keyed=True)
 
 
 def _closes(predictions: DataFrame, *extra: Column | str) -> DataFrame:

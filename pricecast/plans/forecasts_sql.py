@@ -4,6 +4,16 @@ from pricecast.plans import common_sql as sql
 from pricecast.plans.evaluation_sql import FORECAST_ACCURACY
 from pricecast.plans.price_history_sql import ADJUSTMENT_EVENTS
 
+REFRESH_TARGET_FORECASTS = f"""
+WITH {sql.MEMBERS}, {sql.series(target="adj_close")},
+fresh AS (
+    SELECT symbol, d1 + h AS ts, 'DRIFT_ADJ_CLOSE' AS model_name, y1 + h * drift AS predicted_close,
+           {sql.SNAPSHOT_RUN} AS trained_at, 14 AS horizon_d, {sql.SNAPSHOT_RUN} AS load_ts
+    FROM series, {sql.steps()} WHERE {sql.IS_WATCHED})
+SELECT * FROM fresh
+UNION ALL BY NAME SELECT * FROM forecasts ANTI JOIN fresh USING (symbol, ts, model_name)
+"""
+
 TRAINING_PANEL = f"""
 WITH {sql.MEMBERS}, {sql.series()}
 SELECT symbol AS series, d::TIMESTAMP AS ts, y AS close FROM points WHERE {sql.IS_WATCHED}
@@ -47,22 +57,26 @@ SELECT symbol, d1 + h AS ts, a + b * (x1 + h) AS predicted_close, 'TREND' AS mod
 FROM lines, {sql.steps()}
 """
 
-# A short series has all its points in one group, which gives its plain trend.
 FORECAST_WEEKLY = f"""
 WITH {sql.series()},
 centred AS (
     SELECT *, avg(x) OVER alike AS mean_x, avg(y) OVER alike AS mean_y
-    FROM points JOIN series USING (symbol)
-    WINDOW alike AS (PARTITION BY symbol, CASE WHEN n >= 14 THEN isodow(d) END)),
-slopes AS (SELECT symbol, regr_slope(y - mean_y, x - mean_x) AS b FROM centred GROUP BY symbol),
+    FROM points JOIN series USING (symbol) WINDOW alike AS (PARTITION BY symbol, isodow(d))),
+slopes AS (
+    SELECT symbol, least((count(*) / count(DISTINCT isodow(d)) - 1) / 2, 1) AS share,
+           if(share > 0, regr_slope(y - mean_y, x - mean_x), 0) AS b
+    FROM centred GROUP BY symbol),
 levels AS (
     SELECT symbol, isodow(d) AS day, any_value(mean_y + b * (x1 - mean_x)) AS level
     FROM centred JOIN slopes USING (symbol) GROUP BY ALL),
-ahead AS (SELECT * FROM series JOIN slopes USING (symbol), {sql.steps()})
-SELECT a.symbol, d1 + h AS ts, coalesce(own.level, latest.level) + b * h AS predicted_close,
+ahead AS (
+    SELECT * FROM series JOIN slopes USING (symbol) JOIN ({FORECAST_TREND}) USING (symbol))
+SELECT a.symbol, ts,
+       share * (coalesce(own.level, latest.level) + b * (ts - d1)) + (1 - share) * predicted_close
+           AS predicted_close,
        'WEEKLY' AS model_name
 FROM ahead a JOIN levels latest ON latest.symbol = a.symbol AND latest.day = isodow(d1)
-LEFT JOIN levels own ON own.symbol = a.symbol AND own.day = isodow(d1 + h)
+LEFT JOIN levels own ON own.symbol = a.symbol AND own.day = isodow(ts)
 """
 
 FORECAST_SPLIT_ADJUSTED = f"""
@@ -78,12 +92,13 @@ SELECT symbol, d1 + h AS ts, y1 + h * drift AS predicted_close FROM series, {sql
 """
 
 FORECAST_CONSENSUS = f"""
-SELECT symbol, ts,
-       CASE WHEN bool_and(coalesce(rmse, 0) > 0)
-            THEN sum(predicted_close / rmse ** 2) / sum(1 / rmse ** 2)
-            ELSE avg(predicted_close) END AS predicted_close,
+WITH weights AS (
+    SELECT symbol, model_name, nullif(avg(rmse ** 2) OVER (PARTITION BY symbol), 0) AS usual,
+           1 / greatest(coalesce(rmse ** 2 / usual, 1), 1e-12) AS weight
+    FROM ({FORECAST_ACCURACY}))
+SELECT symbol, ts, weighted_avg(predicted_close, weight) AS predicted_close,
        count(*) AS model_count, min(predicted_close) AS lowest, max(predicted_close) AS highest
-FROM forecasts f JOIN ({FORECAST_ACCURACY}) USING (symbol, model_name)
+FROM forecasts f JOIN weights USING (symbol, model_name)
 WHERE isfinite(predicted_close) AND NOT EXISTS (
     SELECT * FROM stock_prices p
     WHERE p.symbol = f.symbol AND trade_date >= ts AND isfinite(close) AND close > 0)

@@ -54,8 +54,8 @@ FORECASTS: Columns = {
     "horizon_d": "int",
     "load_ts": "timestamp_ntz",
 }
-# What a method may add to its line: the days after which it stays flat, and a weekly pattern.
-LINE_ADJUSTMENTS: Columns = {"trend_days": "int", "weekday_effects": "array<double>"}
+# What a method may add to its line.
+LINE_ADJUSTMENTS: Columns = {"weekday_effects": "array<double>"}
 MODEL_OUTPUT: Columns = {
     "run_id": "bigint",
     "model_name": "string",

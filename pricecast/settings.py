@@ -6,6 +6,8 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 
+from pricecast.schemas import MEASURES
+
 # Symbols may be given as JSON or comma-separated text, a list, or a DataFrame with a
 # ``symbol`` column.
 Symbols = str | Sequence[str] | DataFrame
@@ -44,6 +46,8 @@ class RunSettings:
         method: a name in :data:`pricecast.forecasting.METHODS`.
         on_error: ``skip`` leaves out series that cannot be fitted; ``abort`` fails the run.
         model: the name to store the fitted model under.
+        target: the numeric column of the price table to forecast.
+        label: the model name for the predictions, instead of one made of method and target.
     """
 
     symbols: Symbols = DEFAULT_SYMBOLS
@@ -53,6 +57,8 @@ class RunSettings:
     method: str = "drift"
     on_error: str = "skip"
     model: str = "prices"
+    target: str = "close"
+    label: str | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "run_ts", run_time(self.run_ts))
@@ -61,6 +67,8 @@ class RunSettings:
             raise ValueError(f"lookback_days must be at least 1, not {self.lookback_days}")
         if self.on_error not in ("skip", "abort"):
             raise ValueError(f"on_error must be 'skip' or 'abort', not {self.on_error!r}")
+        if self.target not in MEASURES:
+            raise ValueError(f"target must be one of {MEASURES}, not {self.target!r}")
 
     @property
     def window_start(self) -> date:
@@ -69,5 +77,6 @@ class RunSettings:
 
     @property
     def model_name(self) -> str:
-        """The label that this run's rows carry in the forecast table."""
-        return self.method.upper()
+        """The name that this run's rows carry in the forecast table, apart for each target."""
+        suffix = "" if self.target == "close" else f"_{self.target}"
+        return self.label or f"{self.method}{suffix}".upper()

@@ -63,9 +63,16 @@ def test_methods_on_hand_worked_series(spark, method):
 
 @pytest.mark.parametrize("method", METHODS)
 def test_every_method_skips_bad_series_and_accepts_none(spark, method):
-    model = {row.series: row for row in fit(panel_of(spark, SERIES), method).collect()}
+    repeated = panel_of(spark, {"TWICE": {0: 1}, "AGAIN": {0: 1, 64: 2, 200: 3}})
+    panel = panel_of(spark, SERIES | {"TWICE": {0: 2}, "AGAIN": {64: 2}}).union(repeated)
+    model = {row.series: row for row in fit(panel, method).collect()}
     skipped = {name: row.status for name, row in model.items() if row.level is None}
-    assert skipped == {"ONE": "too_short", "INFINITE": "not_finite"}
+    assert skipped == {
+        "ONE": "too_short",
+        "INFINITE": "not_finite",
+        "TWICE": "repeated_date",
+        "AGAIN": "repeated_date",
+    }
     assert (model["FLAT"].level, model["FLAT"].slope) == (5, 0)
     assert forecast(panel_of(spark, {}), method).collect() == []
 
@@ -120,15 +127,36 @@ def test_weekly_method_continues_a_trend_with_its_pattern(spark):
         forecast_weekdays(panel, "weekly")
 
 
+def test_a_weekly_pattern_fades_in_evenly_as_a_series_grows(spark):
+    # Series that end on a Sunday, with 150 on Mondays and 100 on all other days.
+    series = {
+        f"{size:02}": {n: 150 if n % 7 == 3 else 100 for n in range(31 - size, 31)}
+        for size in range(7, 25)
+    }
+    predictions = forecast(panel_of(spark, series), "weekly", horizon=1)
+    rows = rows_of(predictions, "series", "weekday_effects", "forecast")
+    assert [row[1][0] for row in rows] == pytest.approx([50 * min(n / 14, 1) for n in range(18)])
+    next_monday = {int(size): predicted for size, _, predicted in rows}
+    assert abs(next_monday[14] - next_monday[13]) < 5 and next_monday[21] == pytest.approx(150)
+
+
 def test_consensus_trusts_the_model_with_the_better_record(spark):
+    def combined(**models):
+        rows = [("A", day(n), name, float(y)) for name in models for n, y in models[name].items()]
+        forecasts = frame(spark, "symbol string, ts date, model_name string, y double", rows)
+        return rows_of(consensus(forecasts.withColumnRenamed("y", "predicted_close"), prices))
+
     prices = frame(spark, "symbol string, trade_date date, close double", [("A", day(0), 10.0)])
-    predicted = {"GOOD": {0: 11, 1: 20, 2: 20}, "POOR": {0: 8, 1: 30}, "NEW": {2: 40, 3: math.nan}}
-    rows = [("A", day(n), name, float(y)) for name, ys in predicted.items() for n, y in ys.items()]
-    columns = "symbol string, ts date, model_name string, predicted_close double"
-    assert rows_of(consensus(frame(spark, columns, rows), prices)) == [
-        ("A", day(1), 22, 2, 20, 30),
-        ("A", day(2), 30, 2, 20, 40),
-    ]
+    # The squared errors are 1 and 4, and so 2.5 for the model without a record.
+    assert_same_rows(
+        combined(GOOD={0: 11, 1: 20, 2: 20}, POOR={0: 8, 1: 30}, NEW={2: 34, 3: math.nan}),
+        [("A", day(1), 22, 2, 20, 30), ("A", day(2), 24, 2, 20, 34)],
+    )
+    assert_same_rows(
+        combined(EXACT={0: 10, 1: 100, 2: 100}, POOR={0: 8, 1: 200, 2: 200}, NEW={2: 100}),
+        [("A", day(1), 100, 2, 100, 200), ("A", day(2), 100, 3, 100, 200)],
+    )
+    assert_same_rows(combined(NEW={1: 10}, NEWER={1: 20}), [("A", day(1), 15, 2, 10, 20)])
 
 
 def test_weekday_forecasts_step_over_weekends(spark):
@@ -208,6 +236,13 @@ def test_learned_model_finds_momentum_and_applies_it_to_unseen_series(spark):
     assert model_error < 0.85 * baseline_error
 
 
+def test_learned_model_follows_a_trend_to_the_end_of_a_long_horizon(spark):
+    rising = {f"S{k}": {n: 100 + k + n / 4 for n in range(300)} for k in range(40)}
+    predictions = forecast(panel_of(spark, rising), "learned", horizon=30).where("series = 'S0'")
+    steps = dict(rows_of(predictions, "step_no", "forecast"))
+    assert steps[14] < steps[15] < steps[30] == pytest.approx(100 + 329 / 4, abs=1)
+
+
 def test_learned_model_is_not_thrown_by_odd_series(spark):
     odd = {
         "BAD_TICK": {0: 50, 1: 50, 2: 50, 3: 5000},

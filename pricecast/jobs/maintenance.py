@@ -1,14 +1,17 @@
 """Upkeep of the price table."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.functions.dates import date_literal
+from pricecast.functions.dates import date_literal, timestamp_literal
+from pricecast.functions.numeric import is_finite
 from pricecast.jobs.report import JobReport
 from pricecast.operators.bar_loads import latest_loads
+from pricecast.operators.price_history import restatements
 from pricecast.session import materialize
+from pricecast.settings import run_time
 from pricecast.storage import Warehouse
 
 
@@ -22,6 +25,28 @@ def backfill_bars(warehouse: Warehouse, staged: DataFrame) -> JobReport:
     return JobReport.done("backfill_bars", after - before, after)
 
 
+def restate_adjusted(
+    warehouse: Warehouse, staged: DataFrame, run_ts: datetime | None = None
+) -> JobReport:
+    """Rescale the whole stored history of adjusted closes where staged bars reveal a new event.
+
+    That saves fetching the history again. Run it before the bars are loaded, which this does not
+    do. Afterwards the stored and staged factors agree, so a second run finds nothing to restate.
+    """
+    prices = warehouse.prices
+    prices.recover()
+    ratios = materialize(restatements(prices.read(), staged))
+    restated = {
+        "adj_close": F.col("adj_close") * F.col("ratio"),
+        "load_ts": timestamp_literal(run_time(run_ts)),
+    }
+    rows = prices.stored().where(is_finite("adj_close")).join(ratios, "symbol")
+    audit = prices.upsert(rows.withColumns(restated))
+    if not audit.rows:
+        return JobReport.skipped("restate", "no new dividend or split")
+    return JobReport.done("restate", audit.rows)
+
+
 def withdraw_bars(warehouse: Warehouse, keys: DataFrame) -> JobReport:
     """Remove the bars whose symbol and date occur in ``keys``; unknown keys are ignored."""
     warehouse.prices.delete_keys(keys)
@@ -32,7 +57,7 @@ def compact_prices(warehouse: Warehouse) -> JobReport:
     """Merge the small files that appends leave behind, which slow down every later read."""
     rows = warehouse.prices.compact()
     if not rows:
-        return JobReport.skipped("compact", "no month has several small files")
+        return JobReport.skipped("compact", "no partition has several small files")
     return JobReport.done("compact", rows)
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pricecast.functions.dates import is_weekday, weekday_number
 from pricecast.functions.numeric import finite_or_null, is_finite, is_usable_price
-from pricecast.operators.bar_loads import without_nan
+from pricecast.operators.bar_loads import since_first, without_nan
+from pricecast.operators.merging import keep_latest
 from pricecast.schemas import BAR_KEY, PRICE_MEASURES
 
 # Bounds on the change of adj_close / close: beyond the first it is an event, not a matter of
@@ -134,6 +135,28 @@ def adjustment_events(prices: DataFrame) -> DataFrame:
     )
 
 
+def restatements(prices: DataFrame, staged: DataFrame) -> DataFrame:
+    """The symbols whose staged bars are adjusted unlike the stored ones, with the ``ratio``.
+
+    A dividend or split changes ``adj_close / close`` by one ratio on all earlier days. It is read
+    off the last load that overlaps the stored bars, as a median, which bad ticks do not move.
+    """
+
+    def factors(bars: DataFrame, name: str, *kept: str) -> DataFrame:
+        usable = bars.where(is_usable_price("close") & is_usable_price("adj_close"))
+        return usable.select(*BAR_KEY, *kept, (F.col("adj_close") / F.col("close")).alias(name))
+
+    ratios = (
+        factors(staged, "new", "load_id")
+        .distinct()
+        .join(factors(since_first(prices, staged, "trade_date"), "old"), list(BAR_KEY))
+        .groupBy("symbol", "load_id")
+        .agg(F.median(F.try_divide("new", "old")).alias("ratio"))
+    )
+    latest = keep_latest(ratios, ["symbol"], "load_id")
+    return latest.where(~F.col("ratio").between(*_NOISE_RANGE)).select("symbol", "ratio")
+
+
 def split_adjusted(prices: DataFrame) -> DataFrame:
     """The bars with each close restated in the shares of the symbol's last bar.
 

@@ -1,12 +1,14 @@
 """Fetching only what may have changed, instead of every symbol's whole window on every run."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricecast.functions.dates import date_literal
+from pricecast.functions.dates import date_literal, is_weekday
 from pricecast.functions.numeric import is_finite
 from pricecast.operators.cleaning import clean_bars
-from pricecast.operators.price_history import trading_gaps
 from pricecast.operators.skew import scan_blocks, split_into_blocks
 from pricecast.operators.watchlists import watched_symbols
 from pricecast.schemas import BAR_KEY
@@ -36,40 +38,46 @@ def correction_ages(quotes: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def fetch_plan(prices: DataFrame, settings: RunSettings, overlap_days: int = 7) -> DataFrame:
+def fetch_plan(
+    prices: DataFrame, settings: RunSettings, overlap_days: int = 7, holidays: Iterable[date] = ()
+) -> DataFrame:
     """The date ranges to request for the watched symbols; those of one symbol never overlap.
 
     A range runs from ``start_date`` up to, but not including, ``end_date``. Its ``reason`` is
     ``no_bars`` for the whole lookback window, ``latest`` for the days since the last close and
-    the ``overlap_days`` that end with it, or ``gap`` for market days missing before those.
-    Corrections to older bars are not picked up, so fetch whole windows now and then.
+    the ``overlap_days`` that end with it, ``head`` for the days before the first close, or ``gap``
+    for those between two closes.
+
+    Stored bars cannot tell a closed market from an outage, so every weekday without a close is
+    requested unless it is among the ``holidays``. Corrections to older bars are not picked up, so
+    fetch whole windows now and then.
     """
     if overlap_days < 1:
         raise ValueError(f"overlap_days must be at least 1, not {overlap_days}")
     start, end = date_literal(settings.window_start), date_literal(settings.run_ts.date())
-    recent = prices.where((F.col("trade_date") >= start) & (F.col("trade_date") < end))
-    last_bars = (
-        recent.where(is_finite("close")).groupBy("symbol").agg(F.max("trade_date").alias("last"))
+    day, by_date = F.col("trade_date"), Window.partitionBy("symbol").orderBy("trade_date")
+    closes = prices.where((day >= start) & (day < end) & is_finite("close")).select(*BAR_KEY)
+    last = F.max(day).over(Window.partitionBy("symbol"))
+    bounds = {
+        "hole_start": F.coalesce(F.date_add(F.lag(day).over(by_date), 1), start),
+        "tail_start": F.greatest(F.date_sub(last, overlap_days - 1), start),
+        "is_last": day.eqNullSafe(last),
+    }
+
+    def span(first: Column, stop: Column, reason: Column) -> Column:
+        return F.struct(first.alias("start_date"), stop.alias("end_date"), reason.alias("reason"))
+
+    hole_start, hole_end = F.col("hole_start"), F.least(day, "tail_start")
+    misses_a_day = (hole_start < hole_end) & F.exists(
+        F.sequence(hole_start, F.date_sub(hole_end, 1)),
+        lambda missing: is_weekday(missing) & ~missing.isin(*map(date_literal, holidays)),
     )
-    tails = (
+    hole = span(hole_start, hole_end, F.when(hole_start == start, "head").otherwise("gap"))
+    tail = span(F.col("tail_start"), end, F.when(day.isNull(), "no_bars").otherwise("latest"))
+    spans = F.array_compact(F.array(F.when(misses_a_day, hole), F.when(F.col("is_last"), tail)))
+    return (
         watched_symbols(prices.sparkSession, settings.symbols)
-        .join(last_bars, "symbol", "left")
-        .select(
-            "symbol",
-            F.greatest(F.date_sub("last", overlap_days - 1), start).alias("start_date"),
-            end.alias("end_date"),
-            F.when(F.isnull("last"), "no_bars").otherwise("latest").alias("reason"),
-        )
-    )
-    gaps = (
-        trading_gaps(recent)
-        .join(tails, "symbol")
-        .where(F.col("gap_start") < F.col("start_date"))
-        .select(
-            "symbol",
-            F.col("gap_start").alias("start_date"),
-            F.least(F.date_add("gap_end", 1), "start_date").alias("end_date"),
-            F.lit("gap").alias("reason"),
-        )
+        .join(closes, "symbol", "left")
+        .withColumns(bounds)
+        .select("symbol", F.inline(spans))
     )
-    return tails.unionByName(gaps)

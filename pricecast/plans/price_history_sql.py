@@ -49,16 +49,22 @@ WITH {sql.MEMBERS},
 recent AS (
     SELECT * FROM stock_prices WHERE isfinite(close)
     AND trade_date >= {sql.WINDOW_START} AND trade_date < ({sql.SNAPSHOT_RUN})::DATE),
-{_gaps("recent")},
 tails AS (
     SELECT symbol, greatest(max(trade_date) - 6, {sql.WINDOW_START}) AS start_date,
            ({sql.SNAPSHOT_RUN})::DATE AS end_date,
            CASE WHEN count(trade_date) = 0 THEN 'no_bars' ELSE 'latest' END AS reason
-    FROM members LEFT JOIN recent USING (symbol) GROUP BY symbol)
+    FROM members LEFT JOIN recent USING (symbol) GROUP BY symbol),
+days AS (
+    SELECT symbol, unnest(range({sql.WINDOW_START}, start_date, INTERVAL 1 DAY))::DATE AS trade_date
+    FROM tails),
+missing AS (
+    SELECT *, trade_date - (row_number() OVER (PARTITION BY symbol ORDER BY trade_date))::INT AS run
+    FROM days ANTI JOIN recent USING (symbol, trade_date))
 SELECT * FROM tails
 UNION ALL
-SELECT symbol, gap_start, least(gap_end + 1, start_date), 'gap'
-FROM gaps JOIN tails USING (symbol) WHERE gap_start < start_date
+SELECT symbol, min(trade_date), max(trade_date) + 1,
+       if(min(trade_date) = {sql.WINDOW_START}, 'head', 'gap')
+FROM missing GROUP BY symbol, run HAVING bool_or(isodow(trade_date) <= 5)
 """
 
 FILL_CALENDAR = """

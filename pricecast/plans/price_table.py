@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricecast.jobs import ingest, maintenance
 from pricecast.operators import bar_loads, constraints
-from pricecast.plans.common import SNAPSHOT_RUN, window_start, working_copy
+from pricecast.plans.common import CATCH_UP_RUN, SNAPSHOT_RUN, window_start, working_copy
 from pricecast.schemas import BAR_KEY
 from pricecast.session import scratch_path
 from pricecast.sources.datasets import read_table, read_tables
@@ -61,6 +61,15 @@ def backfill_missing_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.prices.read()
 
 
+def restate_adjusted_closes(
+    spark: SparkSession, data_dir: str, run_ts: datetime = CATCH_UP_RUN
+) -> DataFrame:
+    """The price table with adjusted closes restated for what the staged bars reveal."""
+    warehouse = working_copy(spark, data_dir, PRICES)
+    maintenance.restate_adjusted(warehouse, read_table(spark, data_dir, "staged_bars"), run_ts)
+    return warehouse.prices.read()
+
+
 def compact_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after missing bars have been appended and its small files merged."""
     warehouse = working_copy(spark, data_dir, PRICES)

@@ -118,3 +118,19 @@ SELECT check_name, symbol, key_date, count(*) AS copies,
        count(DISTINCT {sql.no_nan("amount")}) AS distinct_values
 FROM stacked GROUP BY ALL HAVING count(*) > 1
 """
+
+_HAS_FACTOR = "isfinite(close) AND isfinite(adj_close) AND close > 0 AND adj_close > 0"
+
+RESTATE_ADJUSTED_CLOSES = f"""
+WITH pairs AS (
+    SELECT symbol, (s.adj_close / s.close) / (p.adj_close / p.close) AS change
+    FROM (SELECT DISTINCT * FROM staged_bars WHERE {_HAS_FACTOR}) s
+    JOIN (SELECT * FROM stock_prices WHERE {_HAS_FACTOR}) p USING (symbol, trade_date)
+    QUALIFY load_id = max(load_id) OVER (PARTITION BY symbol)),
+ratios AS (
+    SELECT symbol AS restated, median(change) AS ratio FROM pairs
+    GROUP BY symbol HAVING ratio NOT BETWEEN 0.998 AND 1.002)
+SELECT symbol, trade_date, open, high, low, close, adj_close * coalesce(ratio, 1) AS adj_close,
+       volume, if(ratio IS NULL, load_ts, {sql.CATCH_UP_RUN}) AS load_ts
+FROM stock_prices LEFT JOIN ratios ON restated = symbol AND isfinite(adj_close)
+"""

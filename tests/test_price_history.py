@@ -32,15 +32,30 @@ def test_a_day_that_few_symbols_trade_on_is_a_holiday_and_no_gap(spark):
 def test_a_fetch_plan_covers_gaps_and_the_latest_days_once(spark):
     prices = trading(spark, A=[], B=[], C=[3, 18, 19, 20, 25, 26, 27], UNWATCHED=[10])
     settings = RunSettings("a, c, new", datetime.combine(day(28), time(6)), lookback_days=40)
-    assert rows_of(refetching.fetch_plan(prices, settings, overlap_days=6)) == [
+    assert rows_of(refetching.fetch_plan(prices, settings, 6, holidays=[day(HOLIDAY)])) == [
+        ("A", day(-12), day(0), "head"),
         ("A", day(22), day(28), "latest"),
-        ("C", day(3), day(4), "gap"),
+        ("C", day(-12), day(0), "head"),
+        ("C", day(1), day(4), "gap"),
         ("C", day(18), day(19), "gap"),
         ("C", day(19), day(28), "latest"),
         ("NEW", day(-12), day(28), "no_bars"),
     ]
 
 
+def test_a_fetch_plan_heals_a_short_history_and_an_outage_of_all_symbols(spark):
+    stored = {"A": [0, 3, 25, 26, 27], "NEW": [27]}
+    rows = [(symbol, day(n), 1.0) for symbol, days in stored.items() for n in days]
+    prices = frame(spark, "symbol string, trade_date date, close double", rows)
+    settings = RunSettings("a, new", datetime.combine(day(28), time(6)), lookback_days=28)
+    assert rows_of(refetching.fetch_plan(prices, settings, overlap_days=2)) == [
+        ("A", day(4), day(25), "gap"),
+        ("A", day(26), day(28), "latest"),
+        ("NEW", day(0), day(26), "head"),
+        ("NEW", day(26), day(28), "latest"),
+    ]
+
+
 def test_a_correction_is_dated_by_the_run_that_brought_it(spark):
     closes = {1: "10", 2: "10.0", 3: None, 4: "11"}
     quotes = [

@@ -1,5 +1,6 @@
 """Loading quotes and bars into the price table."""
 
+import dataclasses
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,11 +8,13 @@ from pyspark.sql import functions as F
 
 from pricecast import schemas
 from pricecast.functions.dates import timestamp_literal
+from pricecast.functions.feed_text import respell_date
 from pricecast.jobs.report import JobReport
 from pricecast.operators import cleaning
 from pricecast.operators.bar_loads import latest_loads
-from pricecast.operators.watchlists import fetch_requests, listed_symbols, only_watched
-from pricecast.operators.wide import frames_to_long, wide_to_long
+from pricecast.operators.watchlists import fetch_requests, only_watched, watched_symbols
+from pricecast.operators.wide import column_symbols, frames_to_long, wide_to_long
+from pricecast.session import cached
 from pricecast.settings import (
     DEFAULT_LOOKBACK_DAYS,
     DEFAULT_SYMBOLS,
@@ -20,8 +23,9 @@ from pricecast.settings import (
     run_time,
 )
 from pricecast.sources.datasets import read_declared
+from pricecast.sources.quote_files import read_quote_files
 from pricecast.storage import Table, Warehouse
-from pricecast.storage.specs import REJECTED_QUOTES
+from pricecast.storage.specs import DELIVERY_ID, REJECTED_QUOTES
 
 
 def ingest_downloads(
@@ -33,9 +37,12 @@ def ingest_downloads(
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     run_ts: datetime | None = None,
     replace: bool = False,
+    date_format: str | None = None,
 ) -> JobReport:
     """The daily ingest: read landed downloads, clean them and load them into the price table.
 
+    A bar never replaces one from the same or a later download, loaded here or by the stream.
+
     Args:
         warehouse: gives the table's location and the name of its layer.
         downloads: the location of long-form quotes in Parquet files.
@@ -46,8 +53,11 @@ def ingest_downloads(
         run_ts: the time of the run, if there is no log.
         replace: discard the table's rows instead of upserting, and take only the latest day's
             ``runs``, so that the table holds one rolling window.
+        date_format: a Spark pattern, for dates that are not written as ``yyyy-MM-dd``.
     """
-    quotes = read_declared(warehouse.spark, downloads, schemas.QUOTE_ROWS)
+    quotes = read_declared(warehouse.spark, downloads, schemas.QUOTE_ROWS).withColumns(
+        {"quote_date": respell_date(F.col("quote_date"), date_format), DELIVERY_ID: "batch_id"}
+    )
     if runs is None:
         wanted = DEFAULT_SYMBOLS if symbols is None else symbols
         settings = RunSettings(wanted, run_time(run_ts), lookback_days)
@@ -60,51 +70,63 @@ def ingest_downloads(
         requests = only_watched(requests, symbols)
     # The landing folder also holds the downloads of earlier days; skip those in the scan.
     recent = quotes.where(F.col("batch_id") >= log.agg(F.min("batch_id")).scalar())
-    return ingest_requested(warehouse, recent, requests, replace=replace)
-
-
-def ingest_requested(
-    warehouse: Warehouse, quotes: DataFrame, requests: DataFrame, *, replace: bool = False
-) -> JobReport:
-    """Load what each download's request asked for, stamped with the time of its run."""
-    bars = cleaning.newest_bars(cleaning.clean_bars(quotes, requests))
-    return _load(warehouse.prices, bars.withColumnRenamed("run_ts", "load_ts"), replace)
+    with cached(requests):
+        bars = cleaning.newest_bars(recent, requests).withColumnRenamed("run_ts", "load_ts")
+        return _load(warehouse.prices, bars, replace)
 
 
 def ingest_quotes(
     warehouse: Warehouse, quotes: DataFrame, settings: RunSettings, *, replace: bool = False
 ) -> JobReport:
     """Load the quotes of the given symbols that lie in the lookback window before the run date."""
-    bars = cleaning.newest_bars(cleaning.clean_bars(cleaning.within_lookback(quotes, settings)))
+    bars = cleaning.newest_bars(cleaning.within_lookback(quotes, settings))
     stamped = bars.withColumn("load_ts", timestamp_literal(settings.run_ts))
     return _load(warehouse.prices, only_watched(stamped, settings.symbols), replace)
 
 
-def ingest_files(warehouse: Warehouse, lines: DataFrame, settings: RunSettings) -> JobReport:
-    """Load the lines of quote files, as ``read_quote_files`` gives them.
+def ingest_files(
+    warehouse: Warehouse,
+    folder: str,
+    quarantine: str,
+    *,
+    file_type: str | None = None,
+    date_format: str | None = None,
+    run_ts: datetime | None = None,
+    within: RunSettings | None = None,
+) -> JobReport:
+    """Load a folder of CSV and JSON-lines files, read as by ``read_quote_files``.
 
-    Each file is one download. Files are named by their time, so the last name wins a bar.
+    Each file is one download. Files are named by their time, so the last name wins a bar. All bars
+    are loaded at ``run_ts``, or else those ``within`` the symbols and lookback of a run.
     """
-    return ingest_quotes(warehouse, lines.withColumnRenamed("file_name", "batch_id"), settings)
+    lines = read_quote_files(warehouse.spark, folder, file_type, quarantine, date_format)
+    quotes = lines.withColumnRenamed("file_name", "batch_id")
+    if within:
+        return ingest_quotes(warehouse, quotes, within)
+    bars = cleaning.newest_bars(quotes).withColumn("load_ts", timestamp_literal(run_time(run_ts)))
+    return _load(warehouse.prices, bars, replace=False)
 
 
 def ingest_wide_table(warehouse: Warehouse, table: DataFrame, settings: RunSettings) -> JobReport:
-    """Load downloads with a column per symbol and measure, as ``read_wide_files`` gives them.
+    """Load downloads with flat or nested columns per symbol, as ``read_wide_files`` gives them.
 
-    The symbols choose the columns, so they must be given as text or a list. For thousands of
-    symbols use long-form downloads or frames, whose plans do not grow with their number.
+    The plan grows with the symbols that have columns. For thousands of those, use long-form
+    downloads or frames.
     """
-    if isinstance(settings.symbols, DataFrame):
-        raise TypeError("a wide table needs its symbols as text or a list")
-    symbols = listed_symbols(warehouse.spark, settings.symbols)
+    offered = column_symbols(table)
+    wanted = watched_symbols(warehouse.spark, settings.symbols)
+    if "" not in offered:
+        wanted = wanted.where(F.col("symbol").isin(*offered))
+    elif isinstance(settings.symbols, DataFrame):
+        raise TypeError("bare columns serve every symbol, so give the symbols as text or a list")
+    symbols = [row.symbol for row in wanted.collect()]
     quotes = wide_to_long(table, symbols, keep=["batch_id", "row_ord", "quote_date"])
-    return ingest_quotes(warehouse, quotes, settings)
+    return ingest_quotes(warehouse, quotes, dataclasses.replace(settings, symbols=symbols))
 
 
 def ingest_frames(warehouse: Warehouse, frames: DataFrame) -> JobReport:
     """Load downloads in the feed's wide shape, each stamped with the time it was fetched."""
-    bars = cleaning.newest_bars(cleaning.clean_bars(frames_to_long(frames)))
-    return _load(warehouse.prices, bars, replace=False)
+    return _load(warehouse.prices, cleaning.newest_bars(frames_to_long(frames)), replace=False)
 
 
 def upsert_staged(warehouse: Warehouse, staged: DataFrame) -> JobReport:
@@ -124,7 +146,8 @@ def _latest_day(runs: DataFrame) -> DataFrame:
 
 
 def _load(prices: Table, bars: DataFrame, replace: bool) -> JobReport:
-    audit = prices.replace(bars) if replace else prices.upsert(bars)
+    newer_by = DELIVERY_ID if DELIVERY_ID in bars.columns else None
+    audit = prices.replace(bars) if replace else prices.upsert(bars, newer_by)
     if audit.rows == 0 and not replace:
         return JobReport.skipped("ingest", "no usable bars", prices.count())
     return JobReport.done("ingest", audit.rows, prices.count())

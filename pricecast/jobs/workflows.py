@@ -1,8 +1,10 @@
 """Jobs chained in the order in which they depend on each other."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricecast.forecasting import predict
+from pricecast.forecasting.panel import can_be_fitted
 from pricecast.jobs.forecast import fit_watched, forecast_rows, refresh_forecasts
 from pricecast.jobs.ingest import ingest_downloads
 from pricecast.jobs.publish import final_rows, publish_final
@@ -11,12 +13,14 @@ from pricecast.operators.merging import upsert
 from pricecast.schemas import FORECAST_KEY
 from pricecast.settings import RunSettings
 from pricecast.storage import Warehouse
+from pricecast.storage.specs import CORE_TABLES
 
 
 def prepare(warehouse: Warehouse) -> JobReport:
-    """Create the layers and tables that are absent, and finish what a stopped run left undone."""
+    """Create the main tables where absent, and settle what a stopped run left undone in them."""
     warehouse.set_up()
-    warehouse.recover()
+    for spec in CORE_TABLES:
+        warehouse.table(spec).recover()
     return JobReport.done("set_up", 0)
 
 
@@ -63,7 +67,15 @@ def run_day(
 
 
 def preview_final(prices: DataFrame, forecasts: DataFrame, settings: RunSettings) -> DataFrame:
-    """Closes with stored and fresh predictions as one lazy plan, for trying out settings."""
-    predictions = predict(fit_watched(prices, settings), settings.horizon)
-    merged = upsert(forecasts, forecast_rows(predictions, settings), FORECAST_KEY)
-    return final_rows(prices, merged, settings.symbols, settings.model_name, settings.run_ts)
+    """What :func:`forecast_and_publish` would publish, as one lazy plan, for trying out settings.
+
+    It has no rows if the run would be skipped, and fails when it is read if the run would abort.
+    """
+    model = fit_watched(prices, settings)
+    aborts = F.lit(settings.on_error == "abort") & F.bool_or(~can_be_fitted())
+    failure = F.raise_error("some series cannot be fitted")
+    goes_through = model.agg(F.when(aborts, failure).otherwise(F.bool_or(can_be_fitted())))
+    fresh = forecast_rows(predict(model, settings.horizon), settings)
+    merged = upsert(forecasts, fresh, FORECAST_KEY)
+    rows = final_rows(prices, merged, settings.symbols, settings.model_name, settings.run_ts)
+    return rows.where(goes_through.scalar())

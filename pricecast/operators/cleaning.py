@@ -4,13 +4,15 @@ A raw quote has ``batch_id`` (its download), ``row_ord`` (its position there), `
 ``quote_date`` and the six measures, as text or already typed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.functions import feed_text
 from pricecast.functions.dates import date_literal
 from pricecast.functions.numeric import nan_to_null, whole_or_null
-from pricecast.operators.merging import keep_latest
+from pricecast.operators.merging import top_per_group
 from pricecast.operators.skew import LOOKUP_ROWS_PER_SALT, lookup_join
 from pricecast.operators.watchlists import in_requested_dates, watched_symbols
 from pricecast.schemas import BAR_KEY, MEASURES, QUOTE_FIELDS, QUOTE_ROWS
@@ -42,8 +44,8 @@ def _typed_measure(name: str, data_type: str) -> Column:
     return feed_text.parse_volume(text) if name == "volume" else feed_text.parse_price(text)
 
 
-def type_quotes(quotes: DataFrame) -> DataFrame:
-    """Every quote with its fields typed, and null where they cannot be read.
+def type_quotes(quotes: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Every quote with its key and the given measures typed, and null where they cannot be read.
 
     ``adj_close_sent`` tells whether the feed put anything in that field, readable or not.
     """
@@ -56,7 +58,7 @@ def type_quotes(quotes: DataFrame) -> DataFrame:
     return quotes.select(
         *(name for name in quotes.columns if name not in QUOTE_FIELDS),
         key,
-        *(fields[name].alias(name) for name in MEASURES),
+        *(fields[name].alias(name) if name in measures else name for name in MEASURES),
         sent.isNotNull().alias("adj_close_sent"),
     )
 
@@ -75,20 +77,20 @@ def watched_quotes(quotes: DataFrame, settings: RunSettings) -> DataFrame:
     return lookup_join(recent, watched, ["symbol"], spread_by=["row_ord"], how="left_semi")
 
 
-def clean_bars(quotes: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+def clean_bars(quotes: DataFrame) -> DataFrame:
     """One bar per download, symbol and date: the first quote that has a readable close.
 
     Where a download sends no adjusted close at all for a symbol, the close stands in for it;
-    single gaps stay null. With ``requests`` (see ``fetch_requests``), only the symbols and dates
-    that a download asked for are taken. Columns that are not part of a raw quote must be constant
-    within a download, and are kept.
+    single gaps stay null. Columns that are not part of a raw quote must be constant within a
+    download, and are kept.
 
     Quotes are first reduced to one row per bar in every task, so the window that follows sees at
     most one row per calendar day, however often the feed repeats itself.
     """
     extra = [name for name in quotes.columns if name not in QUOTE_ROWS]
     position = _priced_position()
-    days = (
+    any_sent = F.bool_or("adj_close_sent").over(Window.partitionBy("batch_id", "symbol"))
+    return (
         type_quotes(quotes)
         .dropna(subset=list(BAR_KEY))
         .groupBy(*DOWNLOAD_BAR_KEY, *extra)
@@ -96,24 +98,42 @@ def clean_bars(quotes: DataFrame, requests: DataFrame | None = None) -> DataFram
             F.bool_or("adj_close_sent").alias("adj_close_sent"),
             *(F.min_by(name, position).alias(name) for name in MEASURES),
         )
+        .withColumn("adj_close", F.when(any_sent, F.col("adj_close")).otherwise(F.col("close")))
+        .dropna(subset="close")
+        .select(*DOWNLOAD_BAR_KEY, *MEASURES, *extra)
     )
+
+
+def newest_bars(quotes: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+    """Per symbol and date, the bar of :func:`clean_bars` from the latest download that has one.
+
+    With ``requests`` (see ``fetch_requests``), only the symbols and dates that a download asked
+    for are taken, and a bar gets its request's ``run_ts``.
+
+    Every download repeats most of the one before, so the winner of each bar is picked directly:
+    a task sends on one quote per bar, and only the winners' other measures are ever parsed.
+    """
+    extra = [name for name in quotes.columns if name not in QUOTE_ROWS]
+    download = ["batch_id", "symbol"]
+    taken = type_quotes(quotes, measures=["close"]).dropna(subset=list(BAR_KEY))
     if requests is not None:
-        requested = days.join(requests, ["batch_id", "symbol"])
-        days = requested.where(in_requested_dates(F.col("trade_date")))
+        windows = requests.select(*download, "start_date", "end_date", "run_ts")
+        requested = lookup_join(taken, windows, download, spread_by=["row_ord"], how="inner")
+        taken = requested.where(in_requested_dates(F.col("trade_date")))
         extra.append("run_ts")
-    any_sent = F.bool_or("adj_close_sent").over(Window.partitionBy("batch_id", "symbol"))
+    sent = F.bool_or("adj_close_sent").alias("any_sent")
+    unadjusted = taken.groupBy(*download).agg(sent).where(~F.col("any_sent"))
+    priced = taken.where(F.isnotnull("close"))
+    newest = top_per_group(priced, BAR_KEY, [F.desc("batch_id"), "row_ord"], count=1)
+    measures = {name: value for name, value in typed_fields(taken).items() if name in MEASURES}
+    adjusted = F.when(F.isnull("any_sent"), measures["adj_close"]).otherwise(F.col("close"))
     return (
-        days.withColumn("adj_close", F.when(any_sent, F.col("adj_close")).otherwise(F.col("close")))
-        .dropna(subset="close")
+        newest.join(unadjusted, download, "left")
+        .withColumns(measures | {"adj_close": adjusted})
         .select(*DOWNLOAD_BAR_KEY, *MEASURES, *extra)
     )
 
 
-def newest_bars(bars: DataFrame) -> DataFrame:
-    """One bar per symbol and date: that of the latest download, which may correct earlier ones."""
-    return keep_latest(bars, BAR_KEY, "batch_id")
-
-
 def rejected_quotes(quotes: DataFrame) -> DataFrame:
     """The distinct raw quotes that :func:`clean_bars` drops, each with its first ``reason``.
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from pricecast.functions.bitmaps import bits_of, distinct_in_word, unpack, word_of
 from pricecast.functions.feed_text import normalize_symbol
-from pricecast.operators.cleaning import DOWNLOAD_BAR_KEY, type_quotes, typed_fields
+from pricecast.operators.cleaning import type_quotes, typed_fields
 from pricecast.operators.merging import absent_from
 from pricecast.operators.skew import scan_blocks, split_into_blocks
 from pricecast.operators.watchlists import fetch_requests, in_requested_dates
 from pricecast.schemas import BAR_KEY, MEASURES
+from pricecast.session import materialize
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -56,34 +57,23 @@ def _distinct_quotes(condition: Column) -> Column:
     return distinct_in_word(F.when(condition, F.col("row_ord")))
 
 
-def loadable_keys(quotes: DataFrame, runs: DataFrame) -> DataFrame:
-    """The distinct downloads, symbols and dates that were asked for and have a readable close.
+def missing_symbols(quotes: DataFrame, runs: DataFrame) -> DataFrame:
+    """The symbols that a run asked for and got no usable bar for, with the ``reason``.
 
-    The dates travel as bitmaps, so about one row per download, symbol and two months is shuffled.
+    The quotes are read once, into bitmaps of their positions and of their days with a close.
     """
-    priced_day = F.when(F.isnotnull("close"), F.unix_date("trade_date"))
-    return (
-        type_quotes(quotes)
-        .groupBy("batch_id", "symbol", word_of(priced_day))
-        .agg(bits_of(priced_day).alias("bits"))
-        .join(fetch_requests(runs), ["batch_id", "symbol"])
-        .transform(unpack, "day")
-        .withColumn("trade_date", F.date_from_unix_date("day"))
-        .where(in_requested_dates(F.col("trade_date")))
-        .select(*DOWNLOAD_BAR_KEY)
-    )
-
-
-def missing_symbols(quotes: DataFrame, runs: DataFrame) -> DataFrame:
-    """The symbols that a run asked for and got no usable bar for, with the ``reason``."""
     request = ["batch_id", "symbol"]
-    received = (
-        quotes.groupBy("batch_id", normalize_symbol("symbol").alias("symbol"), word_of("row_ord"))
-        .agg(distinct_in_word(F.col("row_ord")).alias("rows"))
-        .groupBy(*request)
-        .agg(F.sum("rows").alias("rows_received"))
+    priced_day = F.when(F.isnotnull("close"), F.unix_date("trade_date")).cast("bigint")
+    words = materialize(
+        type_quotes(quotes)
+        .select(*request, F.posexplode(F.array("row_ord", priced_day)).alias("is_day", "number"))
+        .groupBy(*request, "is_day", word_of("number"))
+        .agg(bits_of(F.col("number")).alias("bits"))
     )
-    delivered = quotes.select("batch_id", F.lit(True).alias("delivered")).distinct()
+    rows_received = F.sum(F.bit_count("bits")).alias("rows_received")
+    received = words.where("is_day = 0").groupBy(*request).agg(rows_received)
+    served = _loadable(words.where("is_day = 1"), runs).select(*request).distinct()
+    delivered = received.select("batch_id", F.lit(True).alias("delivered")).distinct()
     reason = (
         F.when(F.isnull("delivered"), "empty_download")
         .when(F.isnull("rows_received"), "not_returned")
@@ -91,7 +81,7 @@ def missing_symbols(quotes: DataFrame, runs: DataFrame) -> DataFrame:
     )
     return (
         fetch_requests(runs.join(delivered, "batch_id", "left"))
-        .join(loadable_keys(quotes, runs).select(*request).distinct(), request, "left_anti")
+        .join(served, request, "left_anti")
         .join(received, request, "left")
         .select(*request, "rows_received", reason.alias("reason"))
         .fillna({"rows_received": 0})
@@ -101,17 +91,24 @@ def missing_symbols(quotes: DataFrame, runs: DataFrame) -> DataFrame:
 def load_summary(quotes: DataFrame, runs: DataFrame, stored: DataFrame) -> DataFrame:
     """Per run, the rows fetched, loaded and new, and the table's size had runs loaded in order.
 
-    No run is replayed: a bar is new to the first run that loads it, unless it is ``stored``.
+    No run is replayed: a bar is new to the first run that loads it, unless it is ``stored``. The
+    quotes are read once, into about one row per download, symbol and two months.
     """
-    loaded = loadable_keys(quotes, runs)
+    priced_day = F.when(F.isnotnull("close"), F.unix_date("trade_date"))
+    words = materialize(
+        type_quotes(quotes)
+        .groupBy("batch_id", "symbol", word_of(priced_day))
+        .agg(bits_of(priced_day).alias("bits"), F.count("*").alias("rows"))
+    )
+    loaded = _loadable(words, runs)
     first_loads = loaded.groupBy(*BAR_KEY).agg(F.min("batch_id").alias("batch_id"))
     counted = {
-        "rows_fetched": quotes,
-        "rows_loaded": loaded,
-        "rows_new": absent_from(first_loads, stored, BAR_KEY),
+        "rows_fetched": (words, F.sum("rows")),
+        "rows_loaded": (loaded, F.count("*")),
+        "rows_new": (absent_from(first_loads, stored, BAR_KEY), F.count("*")),
     }
     tallies = (
-        rows.groupBy("batch_id").agg(F.count("*").alias(name)) for name, rows in counted.items()
+        rows.groupBy("batch_id").agg(count.alias(name)) for name, (rows, count) in counted.items()
     )
     add_tally = partial(DataFrame.join, on="batch_id", how="left")
     per_run = reduce(add_tally, tallies, runs.select("batch_id")).fillna(0)
@@ -126,6 +123,16 @@ def load_summary(quotes: DataFrame, runs: DataFrame, stored: DataFrame) -> DataF
     )
 
 
+def _loadable(priced_days: DataFrame, runs: DataFrame) -> DataFrame:
+    """The downloads, symbols and dates that were asked for, from bitmaps of days with a close."""
+    return (
+        priced_days.join(fetch_requests(runs), ["batch_id", "symbol"])
+        .transform(unpack, "day")
+        .withColumn("trade_date", F.date_from_unix_date(F.col("day").cast("int")))
+        .where(in_requested_dates(F.col("trade_date")))
+    )
+
+
 def feed_cardinality(quotes: DataFrame, runs: DataFrame) -> DataFrame:
     """Estimates of the distinct symbols and bars delivered, per ``run_day`` and over ``ALL``.
 

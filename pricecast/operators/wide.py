@@ -5,6 +5,8 @@ carries a download's own ``header`` and ``body`` as arrays, so layouts can diffe
 and the plan does not grow with the number of symbols.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +42,14 @@ def nested_symbols(wide: DataFrame) -> list[str]:
     return [field.name for field in wide.schema if isinstance(field.dataType, StructType)]
 
 
+def column_symbols(wide: DataFrame) -> set[str]:
+    """The symbols that have columns of their own, and the empty one if there are bare columns."""
+    fields = "|".join(field for fields in FIELD_NAMES.values() for field in fields)
+    named = re.compile(f"(?:(.*?)_)??(?:{fields})", re.IGNORECASE)
+    found = filter(None, map(named.fullmatch, flatten_header(wide).columns))
+    return {(match[1] or "").upper() for match in found}
+
+
 def flatten_header(wide: DataFrame) -> DataFrame:
     """Turn each struct column into ``<column>_<field>`` columns; others pass through."""
     columns = []
@@ -96,23 +106,13 @@ def wide_to_long(wide: DataFrame, symbols: Sequence[str], keep: Sequence[str]) -
 def frames_to_long(frames: DataFrame) -> DataFrame:
     """Raw quotes from frames, with the frame as ``batch_id`` and its time as ``load_ts``.
 
-    Headers are resolved once per frame. The cells are then picked by position inside the frame's
-    own row, instead of being shuffled one by one.
+    The header is resolved and the cells are picked inside the frame's own row, with no shuffle.
     """
-    positions = (
-        F.max(F.when(F.col("measure") == name, F.col("position"))).alias(name) for name in MEASURES
-    )
-    layouts = (
-        _frame_sources(frames)
-        .groupBy("frame_id", "symbol")
-        .agg(*positions)
-        .groupBy("frame_id")
-        # No longer than the frame's own array of symbols.
-        .agg(F.collect_list(F.struct("symbol", *MEASURES)).alias("layout"))
-    )
+    # A generator computes its value once, where a projection might be repeated for every symbol.
     return (
-        frames.select("frame_id", "fetched_at", "body")
-        .join(layouts, "frame_id")
+        frames.withColumn("symbols", F.array_distinct(normalize_symbols("symbols")))
+        .withColumn("positions", F.explode(F.array(_candidate_positions())))
+        .withColumn("layout", F.explode(F.array(F.transform("symbols", _layout))))
         .select("frame_id", "fetched_at", "layout", F.posexplode("body").alias("row_ord", "row"))
         .select("frame_id", "fetched_at", "row_ord", "row.*", F.explode("layout").alias("source"))
         .select(
@@ -146,6 +146,54 @@ def frame_column_report(frames: DataFrame) -> DataFrame:
     )
 
 
+def _header_name(column: Column) -> Column:
+    return F.concat_ws("_", *(F.nullif(column[part], F.lit("")) for part in ("ticker", "field")))
+
+
+def _candidate_names(symbol: Column) -> list[Column]:
+    return [
+        F.concat(symbol, F.lit(f"_{field}")) if prefixed else F.lit(field)
+        for _, field, prefixed in _CANDIDATES
+    ]
+
+
+def _candidate_positions() -> Column:
+    """Where the header first has each candidate name of each symbol, in their order; else null.
+
+    Searching the header for every name would take quadratic time. So the names are sorted in among
+    its columns, each just before the column that it would match, and then sorted back. Of a bare
+    name only the last symbol's copy finds its column that way.
+    """
+    names = F.flatten(F.transform("symbols", lambda symbol: F.array(*_candidate_names(symbol))))
+
+    def entries(texts: Column, in_header: bool) -> Column:
+        found = F.lit(in_header).alias("found")
+        return F.transform(
+            texts, lambda text, at: F.struct(text.alias("text"), found, at.alias("at"))
+        )
+
+    def matches(merged: Column) -> Column:
+        def match(entry: Column, place: Column) -> Column:
+            following = F.get(merged, place + 1)
+            position = F.when(following.found & (following.text == entry.text), following.at)
+            return F.when(~entry.found, F.struct(entry.at, position.alias("position")))
+
+        return F.sort_array(F.array_compact(F.transform(merged, match)))["position"]
+
+    both = F.concat(entries(names, False), entries(F.transform("header", _header_name), True))
+    return F.transform(F.array(F.sort_array(both)), matches)[0]
+
+
+def _layout(symbol: Column, number: Column) -> Column:
+    """The symbol with the position of each of its measures, from :func:`_candidate_positions`."""
+    positions = defaultdict(list)
+    for offset, (measure, _, prefixed) in enumerate(_CANDIDATES):
+        owner = number if prefixed else F.size("symbols") - 1
+        positions[measure].append(F.get("positions", owner * len(_CANDIDATES) + offset))
+    measures = (F.coalesce(*positions[name]).alias(name) for name in MEASURES)
+    return F.struct(symbol.alias("symbol"), *measures)
+
+
 def _requested_symbols(frames: DataFrame) -> DataFrame:
     symbols = F.array_distinct(normalize_symbols("symbols"))
     return frames.select("frame_id", F.explode(symbols).alias("symbol"))
@@ -156,19 +204,17 @@ def _frame_sources(frames: DataFrame) -> DataFrame:
 
     This is a join by name: searching the header for every symbol would take quadratic time.
     """
-    parts = (F.nullif(F.col("column")[part], F.lit("")) for part in ("ticker", "field"))
     header = frames.select("frame_id", F.posexplode("header").alias("position", "column")).select(
-        "frame_id", "position", F.concat_ws("_", *parts).alias("source_column")
+        "frame_id", "position", _header_name(F.col("column")).alias("source_column")
     )
+    names = _candidate_names(F.col("symbol"))
     candidates = (
         F.struct(
             F.lit(measure).alias("measure"),
             F.lit(preference).alias("preference"),
-            (F.concat("symbol", F.lit(f"_{field}")) if prefixed else F.lit(field)).alias(
-                "source_column"
-            ),
+            names[preference].alias("source_column"),
         )
-        for preference, (measure, field, prefixed) in enumerate(_CANDIDATES)
+        for preference, (measure, _, _) in enumerate(_CANDIDATES)
     )
     return (
         _requested_symbols(frames)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricecast.jobs import ingest
 from pricecast.operators import cleaning, wide
 from pricecast.operators.watchlists import fetch_requests
-from pricecast.plans.common import SNAPSHOT_RUN, watchlist_run, working_copy
+from pricecast.plans.common import CATCH_UP_RUN, SNAPSHOT_RUN, watchlist_run, working_copy
 from pricecast.schemas import BARS
 from pricecast.session import scratch_path
 from pricecast.sources.datasets import read_table, table_path
@@ -32,6 +32,17 @@ def ingest_wide_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.prices.read()
 
 
+def ingest_wide_table(
+    spark: SparkSession, data_dir: str, run_ts: datetime = CATCH_UP_RUN
+) -> DataFrame:
+    """The price table after one run has loaded the watched symbols' columns of a wide table."""
+    warehouse = working_copy(spark, data_dir, PRICES)
+    nested = read_table(spark, data_dir, "quotes_nested")
+    downloads = nested.withColumnRenamed("download_id", "batch_id")
+    ingest.ingest_wide_table(warehouse, downloads, watchlist_run(spark, data_dir, run_ts))
+    return warehouse.prices.read()
+
+
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-form quotes as typed bars, one per download, symbol and date."""
     return cleaning.clean_bars(read_table(spark, data_dir, "quote_rows"))

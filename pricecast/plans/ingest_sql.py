@@ -71,14 +71,16 @@ _NESTED_QUOTES = " UNION ALL BY NAME ".join(
     for name in ("qzindx", "vortqk", "kelwnz", "duxbrt")
 )
 
-CLEAN_NESTED_QUOTES = f"""
+
+def _nested_bars(taken: str) -> str:
+    return f"""
 WITH quotes AS (
     SELECT download_id, row_ord, symbol, {sql.trade_date("quote_date")} AS trade_date,
            {sql.MEASURES_WITHOUT_NAN}
     FROM ({_NESTED_QUOTES})),
 counted AS (
     SELECT *, count(adj_close) OVER (PARTITION BY download_id, symbol) AS adjusted
-    FROM quotes WHERE trade_date IS NOT NULL)
+    FROM quotes WHERE {taken})
 SELECT download_id, symbol, trade_date, open, high, low, close,
        CASE WHEN adjusted = 0 THEN close ELSE adj_close END AS adj_close,
        CASE WHEN volume = floor(volume) THEN try_cast(volume AS BIGINT) END AS volume
@@ -86,6 +88,21 @@ FROM counted WHERE close IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY download_id, symbol, trade_date ORDER BY row_ord) = 1
 """
 
+
+CLEAN_NESTED_QUOTES = _nested_bars("trade_date IS NOT NULL")
+
+_WANTED = f"""{sql.IS_WATCHED} AND trade_date >= {sql.CATCH_UP_WINDOW_START}
+    AND trade_date < ({sql.CATCH_UP_RUN})::DATE"""
+
+INGEST_WIDE_TABLE = f"""
+WITH {sql.MEMBERS},
+bars AS (
+    SELECT *, download_id AS batch_id, {sql.CATCH_UP_RUN} AS load_ts
+    FROM ({_nested_bars(_WANTED)})),
+{sql.upserted(sql.NEWEST_BARS)}
+SELECT {_PRICE_COLUMNS} FROM prices
+"""
+
 _FIELDS = ("symbol", "quote_date", *sql.MEASURES.split(", "))
 
 
@@ -104,14 +121,18 @@ WHERE {sql.IS_WATCHED} AND trade_date >= {sql.WINDOW_START}
 
 _CSV_FIELDS = ", ".join(f"""trim(cells[{i}], '"') AS {name}""" for i, name in enumerate(_FIELDS, 1))
 
-SCAN_CSV_QUOTES = _watched_lines(f"""
-    SELECT file_name, {_CSV_FIELDS}
+CSV_LINES = f"""
+    SELECT file_name, line_no, {_CSV_FIELDS}
     FROM (SELECT *, regexp_extract_all(line_text || ',', '((?:"[^"]*")+|[^,]*),', 1) AS cells
           FROM landed_lines WHERE file_name LIKE '%.csv' AND line_no > 1)
-    WHERE len(cells) = 8""")
+    WHERE len(cells) = 8"""
+
+SCAN_CSV_QUOTES = _watched_lines(CSV_LINES)
 
 _JSON_FIELDS = ", ".join(f"try(line_text ->> '{name}') AS {name}" for name in _FIELDS)
 
-SCAN_JSON_QUOTES = _watched_lines(f"""
-    SELECT file_name, {_JSON_FIELDS} FROM landed_lines
-    WHERE file_name LIKE '%.jsonl' AND try(json_type(line_text)) = 'OBJECT'""")
+JSON_LINES = f"""
+    SELECT file_name, line_no, {_JSON_FIELDS} FROM landed_lines
+    WHERE file_name LIKE '%.jsonl' AND try(json_type(line_text)) = 'OBJECT'"""
+
+SCAN_JSON_QUOTES = _watched_lines(JSON_LINES)

@@ -14,19 +14,17 @@ merged AS (
     SELECT * FROM {sql.stored_forecasts("DRIFT")} ANTI JOIN fresh USING (symbol, ts)
     UNION ALL BY NAME SELECT * FROM fresh)
 SELECT *, {run_ts} AS load_ts FROM ({sql.published(prices, "merged")})
-WHERE {sql.IS_WATCHED}"""
+WHERE {sql.IS_WATCHED} AND EXISTS (SELECT * FROM fresh)"""
 
 
-_UNLESS_SKIPPED = "AND EXISTS (SELECT * FROM fresh)"
-
 PREVIEW_FINAL = f"WITH {_forecast_and_publish('stock_prices', sql.WINDOW_START, sql.SNAPSHOT_RUN)}"
 
-PRICES_WITH_FORECAST = f"{PREVIEW_FINAL} {_UNLESS_SKIPPED}"
+PRICES_WITH_FORECAST = PREVIEW_FINAL
 
 DAILY_RUN = f"""
 WITH {sql.REQUESTS}, {sql.QUOTES}, {sql.cleaned(sql.REQUESTED_QUOTES)},
 {sql.upserted(sql.NEWEST_BARS)},
-{_forecast_and_publish("prices", sql.CATCH_UP_WINDOW_START, sql.CATCH_UP_RUN)} {_UNLESS_SKIPPED}
+{_forecast_and_publish("prices", sql.CATCH_UP_WINDOW_START, sql.CATCH_UP_RUN)}
 """
 
 PUBLISH_FINAL = f"""

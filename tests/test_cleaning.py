@@ -99,7 +99,7 @@ def test_requests_bound_symbols_and_dates_before_the_fill(spark):
         quote(4, "BBB", offset=1),
         quote(0, offset=1, batch_id=2),
     )
-    bars = cleaning.clean_bars(raw, fetch_requests(runs))
+    bars = cleaning.newest_bars(raw, fetch_requests(runs))
     assert rows_of(bars, "batch_id", "symbol", "trade_date", "adj_close") == [
         (1, "AAA", day(1), 1.0),
         (1, "AAA", day(2), 1.0),
@@ -140,3 +140,14 @@ def test_symbols_may_be_text_a_list_or_a_table(spark):
     for symbols in ('["aaa", "AAA", "bbb"]', ",".join(listed), listed, long_list, table):
         assert rows_of(only_watched(rows, symbols)) == [("AAA",), ("BBB",)]
     assert rows_of(only_watched(rows, [])) == []
+
+
+def test_a_frame_prefers_prefixed_columns_and_shares_bare_ones(spark):
+    header = [("", "Close"), ("B", "Close"), (None, "B_Close"), ("C", "Adj_Close"), (None, "Open")]
+    row = 1, datetime(2024, 3, 9), ["a", " b", "B", None, "C"], header, [("day", list("01234"))]
+    long = wide.frames_to_long(frame(spark, schemas.QUOTE_FRAMES, [row]))
+    assert rows_of(long, "symbol", "open", "close", "adj_close") == [
+        ("A", "4", "0", None),
+        ("B", "4", "1", None),
+        ("C", "4", "0", "3"),
+    ]

@@ -10,9 +10,18 @@ from pyspark.sql import functions as F
 from pricecast import RunSettings, schemas
 from pricecast.forecasting import fit, predict
 from pricecast.functions.dates import date_literal
-from pricecast.jobs import forecast, ingest, publish, workflows
+from pricecast.jobs import forecast, ingest, maintenance, publish, workflows
 from pricecast.operators.constraints import ConstraintError
-from pricecast.storage.specs import CORE_TABLES, REJECTED_QUOTES, REJECTED_RUNS
+from pricecast.storage import Table
+from pricecast.storage.specs import (
+    CORE_TABLES,
+    FINAL,
+    FORECASTS,
+    PRICES,
+    REJECTED_QUOTES,
+    REJECTED_RUNS,
+    series_model,
+)
 from tests.support import assert_same_rows, day, frame, open_warehouse, rows_of
 
 
@@ -115,9 +124,13 @@ def test_a_skipped_or_aborted_forecast_writes_nothing(spark, warehouse):
         reports = workflows.forecast_and_publish(warehouse, settings_on(3), prices)
         assert [report.status for report in reports] == ["skipped", "skipped"]
         assert reports[0].note == reason
+        assert workflows.preview_final(prices, warehouse.forecasts.read(), settings_on(3)).isEmpty()
     one_bad = prices_of(spark, AAA={0: 1, 2: 5}, BBB={0: 1, 1: math.inf})
     with pytest.raises(forecast.BadSeriesError, match="not_finite"):
         workflows.forecast_and_publish(warehouse, settings_on(3, on_error="abort"), one_bad)
+    with pytest.raises(Exception, match="cannot be fitted"):
+        aborting = settings_on(3, on_error="abort")
+        workflows.preview_final(one_bad, warehouse.forecasts.read(), aborting).collect()
     assert (all_rows(warehouse), rows_of(forecast.load_model(warehouse, "prices"))) == before
 
     report = forecast.refresh_forecasts(warehouse, one_bad, settings_on(3))
@@ -148,6 +161,43 @@ def test_a_stored_model_keeps_its_type_of_series_and_its_weekly_pattern(spark, w
     assert_same_rows(rows_of(predictions, "series", "ts", "forecast"), expected)
 
 
+def test_an_unknown_model_is_an_error(warehouse):
+    for load in (forecast.load_model, forecast.load_weights):
+        with pytest.raises(LookupError, match="misspelt"):
+            load(warehouse, "misspelt")
+
+
+def test_another_target_is_forecast_beside_the_close(spark, warehouse):
+    prices = prices_of(spark, AAA={0: 10, 1: 12}).withColumn("adj_close", F.col("close") / 2)
+    for target in ("close", "adj_close"):
+        forecast.refresh_forecasts(warehouse, prices, settings_on(2, horizon=1, target=target))
+    assert rows_of(warehouse.forecasts.read(), "model_name", "predicted_close") == [
+        ("DRIFT", 14),
+        ("DRIFT_ADJ_CLOSE", 7),
+    ]
+    assert rows_of(forecast.load_model(warehouse, "prices"), "target") == [("adj_close",)]
+    with pytest.raises(ValueError, match="target must be"):
+        settings_on(2, target="symbol")
+
+
+def test_a_split_restates_the_whole_history_once(spark, warehouse):
+    stored = prices_of(spark, AAA={-400: 8, 0: 10, 1: 10, 2: 10}, BBB={0: 10})
+    warehouse.prices.append(stored.withColumn("adj_close", F.col("close")))
+    loads = [(1, "AAA", 0, 9), (2, "AAA", 0, 5), (2, "AAA", 1, 5), (2, "AAA", 2, 500)]
+    loads += [(3, "AAA", 9, 1), (3, "BBB", 0, 10.01)]
+    rows = [
+        {"load_id": load, "symbol": symbol, "trade_date": day(n), "close": 10.0, "adj_close": y}
+        for load, symbol, n, y in loads
+    ]
+    staged = frame(spark, schemas.STAGED_BARS, rows)
+    reports = [maintenance.restate_adjusted(warehouse, staged, morning(n)) for n in (5, 6)]
+    assert [report.status for report in reports] == ["done", "skipped"]
+    assert rows_of(warehouse.prices.read(), "symbol", "adj_close", "load_ts") == [
+        *(("AAA", y, morning(5)) for y in (4, 5, 5, 5)),
+        ("BBB", 10, None),
+    ]
+
+
 def test_a_backfill_in_pieces_equals_real_daily_runs(spark, warehouse, tmp_path):
     prices = prices_of(spark, AAA={0: 10, 1: 13, 2: 11, 4: 19}, BBB={0: math.inf, 1: 5, 3: 7})
     daily = open_warehouse(spark, str(tmp_path / "daily"))
@@ -196,3 +246,54 @@ def test_settings_are_checked_and_kept_in_utc():
             RunSettings(**changes)
     late_in_new_york = datetime.fromisoformat("2024-03-01T23:30-05:00")
     assert RunSettings(run_ts=late_in_new_york).run_ts == datetime(2024, 3, 2, 4, 30)
+
+
+def _merge(spark, warehouse, prices):
+    row = 9, "DRIFT", morning(3), 2, "AAA", morning(2), 50.0
+    forecast.merge_model_runs(warehouse, frame(spark, schemas.MODEL_OUTPUT, [row]))
+
+
+def _publish(spark, warehouse, prices):
+    publish.publish_final(warehouse, prices, warehouse.forecasts.read(), "AAA", "DRIFT")
+
+
+def _refresh(spark, warehouse, prices):
+    forecast.refresh_forecasts(warehouse, prices, settings_on(3))
+
+
+def _workflow(spark, warehouse, prices):
+    workflows.forecast_and_publish(warehouse, settings_on(3), prices)
+
+
+def _withdraw(spark, warehouse, prices):
+    maintenance.withdraw_bars(warehouse, prices.limit(1))
+
+
+@pytest.mark.parametrize(
+    ("job", "spec"),
+    [
+        (_merge, FORECASTS),
+        (_publish, FINAL),
+        (_refresh, FORECASTS),
+        (_refresh, series_model("prices", "string")),
+        (_workflow, FINAL),
+        (_withdraw, PRICES),
+    ],
+)
+def test_a_task_that_fails_in_the_last_write_leaves_the_old_rows_for_good(
+    spark, warehouse, tmp_path, monkeypatch, job, spec
+):
+    warehouse.prices.append(prices_of(spark, AAA={0: 1, 1: 2}))
+    workflows.forecast_and_publish(warehouse, settings_on(2))
+    table, insert = warehouse.table(spec), Table._insert
+    before = rows_of(table.read())
+
+    def insert_and_fail(rows, overwrite):
+        insert(table, rows.where(F.raise_error("lost a disk").isNull()), overwrite)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost a disk"):
+        patch.setattr(table, "_insert", insert_and_fail)
+        job(spark, warehouse, prices_of(spark, AAA={0: 7, 1: 9}))
+    assert rows_of(table.read()) == before and not list(tmp_path.rglob("*.staging"))
+    table.recover()
+    assert rows_of(table.read()) == before

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pricecast import RunSettings, schemas, session
 from pricecast.jobs.forecast import fit_watched
 from pricecast.jobs.workflows import preview_final
-from pricecast.operators import skew
+from pricecast.operators import feed_quality, skew
 from pricecast.operators.cleaning import clean_bars
 from pricecast.operators.merging import absent_from
+from pricecast.operators.wide import frames_to_long
 from pricecast.plans.common import SNAPSHOT_RUN
-from pricecast.plans.forecasts import forecast_trend
+from pricecast.plans.forecasts import forecast_run_status, forecast_trend
 from pricecast.sources.datasets import read_tables
 from tests.support import day, frame, rows_of
 
@@ -112,7 +113,32 @@ def test_the_daily_forecast_forces_no_broadcast_and_needs_no_python(
         spark, str(sample_dataset), "stock_prices", "forecasts", "watchlist"
     )
     plan = plan_of(preview_final(prices, forecasts, RunSettings(watchlist, SNAPSHOT_RUN)), capsys)
-    assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
+    assert not re.search("Broadcast|Cartesian|Python", plan)
+    # Only the guard, which reduces the model to one flag, may end in a single task.
+    assert plan.count("SinglePartition") == plan.partition("Subqueries")[2].count("SinglePartition")
+
+
+def test_frames_are_reshaped_without_a_shuffle(spark, sample_dataset, as_if_large, capsys):
+    (frames,) = read_tables(spark, str(sample_dataset), "quote_frames")
+    assert "Exchange" not in plan_of(frames_to_long(frames), capsys)
+
+
+@pytest.mark.parametrize("report", [feed_quality.missing_symbols, feed_quality.load_summary])
+def test_a_feed_report_reads_the_quotes_once(spark, odd_dataset, as_if_large, report):
+    quotes, runs, prices = read_tables(
+        spark, str(odd_dataset), "quote_rows", "fetch_runs", "stock_prices"
+    )
+    reads = spark.sparkContext.accumulator(0)
+    counted = quotes.where(F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()())
+    report(counted, runs, *[prices] * (report is feed_quality.load_summary)).collect()
+    assert reads.value == quotes.count()
+
+
+def test_list_runs_read_no_close_before_the_longest_lookback(
+    spark, sample_dataset, as_if_large, capsys
+):
+    plan = plan_of(forecast_run_status(spark, str(sample_dataset)), capsys)
+    assert "GreaterThanOrEqual(trade_date," in plan and "watchlist.parquet" not in plan
 
 
 def test_a_long_watchlist_is_joined_to_the_model_and_not_to_the_closes(

@@ -9,8 +9,9 @@ from pricecast.forecasting import predict
 from pricecast.jobs import forecast, ingest, maintenance, publish, workflows
 from pricecast.jobs.report import JobReport
 from pricecast.operators.refetching import fetch_plan
+from pricecast.settings import run_time
 from pricecast.sources.exports import export_bars
-from pricecast.sources.quote_files import read_quote_files, read_wide_files
+from pricecast.sources.quote_files import read_wide_files
 from pricecast.streaming import forecasts as forecast_streams
 from pricecast.streaming import monitoring
 from pricecast.streaming import prices as price_streams
@@ -48,7 +49,7 @@ def _daily(run: Run) -> list[JobReport]:
     return workflows.run_day(run.warehouse, run.settings, run.args.input, run.args.runs)
 
 
-@_command("ingest", "--input", "--runs", "--replace", *WINDOW)
+@_command("ingest", "--input", "--runs", "--replace", "--date-format", *WINDOW)
 def _ingest(run: Run) -> list[JobReport]:
     """Clean long-form downloads and load them into the price table."""
     is_restricted = run.args.symbols is not None or run.args.watchlist is not None
@@ -60,15 +61,26 @@ def _ingest(run: Run) -> list[JobReport]:
         lookback_days=run.settings.lookback_days,
         run_ts=run.settings.run_ts,
         replace=run.args.replace,
+        date_format=run.args.date_format,
     )
     return [report]
 
 
-@_command("ingest-files", "--input", "--file-type", "--quarantine", *WINDOW)
+@_command(
+    "ingest-files", "--input", "--file-type", "--date-format", "--quarantine", "--all", *WINDOW
+)
 def _ingest_files(run: Run) -> list[JobReport]:
     """Clean CSV or JSON-lines quote files and load them into the price table."""
-    lines = read_quote_files(run.spark, run.args.input, run.args.file_type, run.args.quarantine)
-    return [ingest.ingest_files(run.warehouse, lines, run.settings)]
+    report = ingest.ingest_files(
+        run.warehouse,
+        run.args.input,
+        run.args.quarantine,
+        file_type=run.args.file_type,
+        date_format=run.args.date_format,
+        run_ts=run.settings.run_ts,
+        within=None if run.args.all else run.settings,
+    )
+    return [report]
 
 
 @_command("ingest-wide", "--input", "--date-column", "--date-format", "--symbols", *LOOKBACK)
@@ -102,6 +114,13 @@ def _add_missing(run: Run) -> list[JobReport]:
     return [maintenance.backfill_bars(run.warehouse, run.read_input(schemas.STAGED_BARS))]
 
 
+@_command("restate", "--input", "--run-ts")
+def _restate(run: Run) -> list[JobReport]:
+    """Restate the stored adjusted closes for the dividends and splits that staged bars reveal."""
+    staged = run.read_input(schemas.STAGED_BARS)
+    return [maintenance.restate_adjusted(run.warehouse, staged, run.settings.run_ts)]
+
+
 @_command("withdraw", "--input")
 def _withdraw(run: Run) -> list[JobReport]:
     """Remove the bars whose symbol and date occur in the input."""
@@ -124,7 +143,7 @@ def _compact(run: Run) -> list[JobReport]:
 
 @_command("recover")
 def _recover(run: Run) -> None:
-    """Finish the writes that stopped jobs had begun, so that their tables can be read again."""
+    """Settle the writes that stopped jobs had begun; no other job may be running."""
     run.warehouse.recover()
 
 
@@ -134,11 +153,11 @@ def _export(run: Run) -> None:
     export_bars(run.warehouse.prices.read(), run.args.output)
 
 
-@_command("fetch-plan", "--output", *WINDOW)
+@_command("fetch-plan", "--output", "--holidays", *WINDOW)
 def _fetch_plan(run: Run) -> None:
     """Write the date ranges that the next download needs for the watched symbols."""
     prices = run.warehouse.prices.read(run.settings.window_start)
-    fetch_plan(prices, run.settings).write.parquet(run.args.output)
+    fetch_plan(prices, run.settings, holidays=run.args.holidays).write.parquet(run.args.output)
 
 
 @_command("forecast", *WINDOW, *MODEL)
@@ -201,9 +220,10 @@ def _stream_merge(run: Run) -> None:
 def _stream_forecast(run: Run) -> None:
     """Load staged bars as they land, and keep the table current_forecasts in step."""
     warehouse, settings = run.warehouse, run.settings
+    clock = None if run.args.run_ts else run_time
     forecast_streams.rebuild_current(warehouse, settings)
-    query = forecast_streams.start_refresh(warehouse, settings, run.args.input, run.stream_options)
-    query.awaitTermination()
+    stream = run.args.input, run.stream_options
+    forecast_streams.start_refresh(warehouse, settings, *stream, clock).awaitTermination()
 
 
 @_command("stream-publish", *STREAM, *WATCHED)

@@ -8,10 +8,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pricecast.forecasting import METHODS
-from pricecast.schemas import Columns
+from pricecast.schemas import MEASURES, Columns
 from pricecast.settings import RunSettings
 from pricecast.sources.datasets import read_declared
 from pricecast.storage import Layers, Warehouse
+from pricecast.storage.warehouse import DEFAULT_BUCKETS
 from pricecast.streaming import StreamOptions
 
 _OPTIONS = {
@@ -23,6 +24,8 @@ _OPTIONS = {
     "--method": {"choices": list(METHODS), "help": "the forecasting method"},
     "--on-error": {"choices": ["skip", "abort"], "help": "what to do about a bad series"},
     "--model": {"help": "the name to store the fitted model under"},
+    "--target": {"choices": MEASURES, "help": "the column to forecast; by default, close"},
+    "--label": {"help": "the model name of the predictions; by default, from method and target"},
     "--model-name": {"default": "DRIFT", "help": "the model whose forecasts are published"},
     "--first-run": {"type": date.fromisoformat, "required": True, "help": "the first day to fill"},
     "--input": {"required": True, "help": "the location of the incoming files"},
@@ -30,7 +33,9 @@ _OPTIONS = {
     "--output": {"required": True, "help": "a folder that does not exist yet"},
     "--runs": {"help": "the location of the log of fetch runs"},
     "--replace": {"action": "store_true", "help": "discard the stored bars instead of upserting"},
-    "--file-type": {"choices": ["csv", "jsonl"], "required": True},
+    "--file-type": {"choices": ["csv", "jsonl"], "help": "by default, each file's suffix"},
+    "--all": {"action": "store_true", "help": "load every symbol and date that the files have"},
+    "--holidays": {"type": date.fromisoformat, "nargs": "*", "default": (), "help": "closed days"},
     "--date-column": {"default": "Date", "help": "the column that holds the dates"},
     "--date-format": {"help": "a Spark pattern, for dates that are not written as yyyy-MM-dd"},
     "--quarantine": {"required": True, "help": "a folder for malformed lines"},
@@ -40,13 +45,16 @@ _OPTIONS = {
 WATCHED = ("--symbols", "--watchlist")
 LOOKBACK = ("--run-ts", "--lookback-days")
 WINDOW = (*WATCHED, *LOOKBACK)
-MODEL = ("--horizon", "--method", "--on-error", "--model")
+MODEL = ("--horizon", "--method", "--on-error", "--model", "--target", "--label")
 STREAM = ("--input", "--checkpoint", "--interval")
 
 
 def add_options(command: ArgumentParser, options: Sequence[str]) -> None:
     """Give a subcommand the options that locate the warehouse, and the named ``options``."""
     command.add_argument("--warehouse", required=True, help="the location of the tables")
+    command.add_argument(
+        "--buckets", type=int, default=DEFAULT_BUCKETS, help="symbol buckets in each new table"
+    )
     for option in options:
         command.add_argument(option, **_OPTIONS[option])
     for layer in fields(Layers):
@@ -64,7 +72,7 @@ class Run:
         self.spark = spark
         self.args = args
         self.settings = RunSettings(**{k: value for k, value in given.items() if value is not None})
-        self.warehouse = Warehouse(spark, args.warehouse, layers)
+        self.warehouse = Warehouse(spark, args.warehouse, layers, buckets=args.buckets)
 
     def read_input(self, columns: Columns) -> DataFrame:
         """The Parquet files at ``--input``."""

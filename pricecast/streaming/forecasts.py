@@ -1,5 +1,8 @@
 """Streams that keep forecasts current."""
 
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pricecast.forecasting import predict
 from pricecast.jobs.forecast import fit_watched, merge_model_runs
 from pricecast.operators.bar_loads import latest_loads
-from pricecast.operators.merging import without_keys
 from pricecast.schemas import MODEL_OUTPUT, STAGED_BARS
+from pricecast.session import cached
 from pricecast.settings import RunSettings
 from pricecast.storage import TableSpec, Warehouse
 from pricecast.storage.specs import DELIVERY_ID
@@ -27,6 +30,7 @@ CURRENT_FORECASTS = TableSpec(
         "observations": "bigint",
     },
     key=("symbol", "ts"),
+    bucketed_by="symbol",
 )
 
 
@@ -44,20 +48,30 @@ def rebuild_current(warehouse: Warehouse, settings: RunSettings) -> None:
 
 
 def start_refresh(
-    warehouse: Warehouse, settings: RunSettings, landing: str, options: StreamOptions
+    warehouse: Warehouse,
+    settings: RunSettings,
+    landing: str,
+    options: StreamOptions,
+    clock: Callable[[], datetime] | None = None,
 ) -> StreamingQuery:
     """Upsert staged bars as they land, and forecast again only the symbols that they concern.
 
-    A symbol whose series can no longer be fitted loses its forecast.
+    A symbol whose series can no longer be fitted loses its forecast. A ``clock`` is read in every
+    increment; when it has moved the lookback window, all symbols are forecast again.
     """
     prices, current = warehouse.prices, warehouse.table(CURRENT_FORECASTS)
 
     def apply_increment(staged: DataFrame) -> None:
+        nonlocal settings
         prices.upsert(latest_loads(staged).withColumnRenamed("load_id", DELIVERY_ID), DELIVERY_ID)
-        changed = staged.select("symbol").distinct()
-        history = prices.read(settings.window_start).join(changed, "symbol", "left_semi")
-        fresh = _outlook(history, settings)
-        current.rewrite(lambda old: without_keys(old, changed, ["symbol"]).unionByName(fresh))
+        now = replace(settings, run_ts=clock()) if clock else settings
+        if now.window_start != settings.window_start:
+            rebuild_current(warehouse, now)
+        else:
+            with cached(staged.select("symbol").distinct()) as symbols:
+                history = prices.read(now.window_start, symbols)
+                current.replace_groups(symbols, _outlook(history, now))
+        settings = now
 
     stream = read_landed(warehouse.spark, landing, STAGED_BARS, options)
     return start(stream, apply_increment, options)

@@ -9,6 +9,7 @@ from pricecast.functions.numeric import is_finite
 from pricecast.operators.merging import keep_latest
 from pricecast.operators.model_runs import shape_output
 from pricecast.schemas import BAR_KEY, LOADED_CLOSES, MODEL_OUTPUT, STAGED_BARS
+from pricecast.session import cached
 from pricecast.storage import TableSpec, Warehouse
 from pricecast.streaming.runner import StreamOptions, read_landed, start
 
@@ -24,6 +25,7 @@ LOAD_TALLIES = TableSpec(
         "bar_count": "bigint",
         "old_bars": "bigint",
         "newest_date": "date",
+        "dates": "array<date>",
     },
     key=("hour_start", "load_id", "symbol"),
     dated_by="hour_start",
@@ -33,7 +35,7 @@ SCORED_PREDICTIONS = TableSpec(
     "model", "scored_predictions", MODEL_OUTPUT, key=tuple(MODEL_OUTPUT), dated_by="ts"
 )
 SCORED_ACTUALS = TableSpec(
-    "model", "scored_actuals", LOADED_CLOSES, key=BAR_KEY, dated_by="trade_date"
+    "model", "scored_actuals", LOADED_CLOSES, BAR_KEY, dated_by="trade_date", bucketed_by="symbol"
 )
 DAILY_SCORES = TableSpec(
     layer="analytics",
@@ -55,25 +57,33 @@ def start_load_monitor(
 ) -> StreamingQuery:
     """Tally staged bars per hour, load and symbol, for :func:`hourly_loads`.
 
-    The stream's state is each tally's set of dates. A set absorbs repeated rows, before the
-    shuffle and however far apart they arrive, and the calendar bounds its size.
+    Each tally keeps its set of dates, which absorbs repeated rows however far apart they arrive.
+    The sets lie in the table and not in the stream's state, so an increment reads only the days
+    that it concerns, and old days can be deleted like those of any table.
     """
-    hour_start = F.col("hour.start")
-    old_dates = F.filter("dates", lambda day: F.datediff(hour_start, day) > OLD_AFTER_DAYS)
-    tallies = (
-        read_landed(warehouse.spark, landing, STAGED_BARS, options)
-        .groupBy(F.window("load_ts", "1 hour").alias("hour"), "load_id", "symbol")
-        .agg(F.collect_set("trade_date").alias("dates"))
-        .select(
-            hour_start.alias("hour_start"),
-            "load_id",
-            "symbol",
-            F.size("dates").alias("bar_count"),
-            F.size(old_dates).alias("old_bars"),
-            F.array_max("dates").alias("newest_date"),
+    table = warehouse.table(LOAD_TALLIES)
+    hour_start = F.window("load_ts", "1 hour").start.alias("hour_start")
+    old_dates = F.filter("dates", lambda day: F.datediff("hour_start", day) > OLD_AFTER_DAYS)
+    counts = {
+        "bar_count": F.size("dates"),
+        "old_bars": F.size(old_dates),
+        "newest_date": F.array_max("dates"),
+    }
+
+    def apply_increment(staged: DataFrame) -> None:
+        table.recover()
+        bars = staged.select(hour_start, "load_id", *BAR_KEY)
+        earlier = table.read(groups=bars.select(*LOAD_TALLIES.key).distinct())
+        tallies = (
+            earlier.select(*LOAD_TALLIES.key, F.explode("dates").alias("trade_date"))
+            .unionByName(bars)
+            .groupBy(*LOAD_TALLIES.key)
+            .agg(F.sort_array(F.collect_set("trade_date")).alias("dates"))
         )
-    )
-    return start(tallies, warehouse.table(LOAD_TALLIES).upsert, options, output_mode="update")
+        table.upsert(tallies.withColumns(counts))
+
+    stream = read_landed(warehouse.spark, landing, STAGED_BARS, options)
+    return start(stream, apply_increment, options)
 
 
 def hourly_loads(warehouse: Warehouse) -> DataFrame:
@@ -98,7 +108,7 @@ def start_scoring(
     """Keep the table ``daily_scores`` current as model output and actual bars land, in any order.
 
     A stream-stream join would pair every prediction with every version of its actual and could
-    not take a score back. So both sides are stored, and the months that an increment touches are
+    not take a score back. So both sides are stored, and the dates that an increment touches are
     scored again. One query reads both folders, which keeps the two sides' progress in step.
     """
     predictions, actuals, scores = map(
@@ -108,11 +118,12 @@ def start_scoring(
     def apply_increment(rows: DataFrame) -> None:
         output = rows.select(*MODEL_OUTPUT).dropna().where(is_finite("forecast")).distinct()
         closes = rows.select(*LOADED_CLOSES).dropna(subset="load_id")
-        months = predictions.insert_missing(output).periods
-        months |= actuals.upsert(keep_latest(closes, BAR_KEY, "load_id"), "load_id").periods
-        if months:
-            fresh = daily_scores(shape_output(predictions.stored(months)), actuals.stored(months))
-            scores.replace(fresh, months)
+        predictions.insert_missing(output)
+        actuals.upsert(keep_latest(closes, BAR_KEY, "load_id"), "load_id")
+        touched = rows.select(F.coalesce("trade_date", F.col("ts").cast("date")).alias("ts"))
+        if days := [row.ts for row in touched.dropna().distinct().collect()]:
+            fresh = daily_scores(shape_output(predictions.on_days(days)), actuals.on_days(days))
+            scores.replace_groups(touched.distinct(), fresh)
 
     spark = warehouse.spark
     both = read_landed(spark, output_landing, MODEL_OUTPUT, options).unionByName(

@@ -6,17 +6,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricecast.functions.dates import timestamp_literal
 from pricecast.functions.numeric import is_finite
-from pricecast.operators.cleaning import clean_bars, newest_bars
+from pricecast.operators.cleaning import newest_bars
 from pricecast.operators.merging import keep_latest, top_per_group
 from pricecast.operators.publishing import as_actuals
 from pricecast.operators.watchlists import only_watched
 from pricecast.schemas import BAR_KEY, LOADED_CLOSES, QUOTE_ROWS, STAGED_BARS
+from pricecast.session import cached
 from pricecast.settings import Symbols, run_time
 from pricecast.storage import TableSpec, Warehouse
 from pricecast.storage.specs import DELIVERY_ID
 from pricecast.streaming.runner import StreamOptions, read_landed, start
 
-LAST_TWO_BARS = TableSpec("analytics", "last_two_bars", LOADED_CLOSES, key=BAR_KEY)
+LAST_TWO_BARS = TableSpec(
+    "analytics", "last_two_bars", LOADED_CLOSES, key=BAR_KEY, bucketed_by="symbol"
+)
 
 
 def start_ingest(warehouse: Warehouse, landing: str, options: StreamOptions) -> StreamingQuery:
@@ -24,7 +27,7 @@ def start_ingest(warehouse: Warehouse, landing: str, options: StreamOptions) ->
     prices = warehouse.prices
 
     def apply_increment(quotes: DataFrame) -> None:
-        bars = newest_bars(clean_bars(quotes)).withColumnRenamed("batch_id", DELIVERY_ID)
+        bars = newest_bars(quotes).withColumnRenamed("batch_id", DELIVERY_ID)
         prices.upsert(bars.withColumn("load_ts", timestamp_literal(run_time())), DELIVERY_ID)
 
     stream = read_landed(warehouse.spark, landing, QUOTE_ROWS, options)
@@ -55,7 +58,10 @@ def start_latest_bars(warehouse: Warehouse, landing: str, options: StreamOptions
     table = warehouse.table(LAST_TWO_BARS)
 
     def apply_increment(closes: DataFrame) -> None:
-        table.rewrite(lambda kept: _last_two(kept.unionByName(closes)))
+        table.recover()
+        with cached(closes.select("symbol").distinct()) as symbols:
+            kept = table.read(groups=symbols)
+            table.replace_groups(symbols, _last_two(kept.unionByName(closes)))
 
     stream = read_landed(warehouse.spark, landing, STAGED_BARS, options)
     return start(stream.where(is_finite("close")).select(*LOADED_CLOSES), apply_increment, options)

@@ -17,7 +17,7 @@ def replay(
     """Land all rows of the archives in waves, stopping and resuming the job between them.
 
     An archive is a DataFrame and the name of the column that identifies a delivery. A delivery
-    lands whole, in a wave chosen by hash, so later ones often arrive before earlier ones.
+    lands in one file, in a wave chosen by hash, so later ones often arrive before earlier ones.
     ``start_job`` is called with one landing folder per archive and the stream's options.
     """
     spark = archives[0][0].sparkSession
@@ -25,7 +25,8 @@ def replay(
     landings = [f"{root}/landing-{index}" for index in range(len(archives))]
     for (rows, delivery), landing in zip(archives, landings, strict=True):
         assigned = rows.withColumn("wave", F.pmod(F.xxhash64(delivery), F.lit(waves)))
-        assigned.write.partitionBy("wave").parquet(f"{landing}-waiting")
+        writer = assigned.repartition(delivery).write.option("maxRecordsPerFile", 0)
+        writer.partitionBy("wave").parquet(f"{landing}-waiting")
         files.make_folder(spark, landing)
 
     options = StreamOptions(checkpoint=f"{root}/progress")

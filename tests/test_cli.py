@@ -96,6 +96,19 @@ def test_wide_files_may_differ_in_columns_and_the_last_one_wins(spark, tmp_path,
     ]
 
 
+def test_one_date_format_serves_csv_json_and_long_form_feeds(spark, tmp_path, layers, run, write):
+    landed = tmp_path / "landed"
+    landed.mkdir()
+    (landed / "1.csv").write_text(",".join(schemas.QUOTE_FIELDS) + "\nZZZ,03/01/2024,,,,1,,")
+    (landed / "2.jsonl").write_text(json.dumps(quote(0, 2) | {"quote_date": "03/02/2024 16:00"}))
+    dates = {"date_format": "MM/dd/yyyy", "run_ts": day(9), "symbols": "aapl, zzz"}
+    run("ingest-files", input=landed, quarantine=tmp_path / "bad", **dates)
+    long_form = write(schemas.QUOTE_ROWS, quote(0, "3") | {"quote_date": "03/03/2024"})
+    run("ingest", input=long_form, **dates)
+    stored = spark.table(f"{layers['raw']}.stock_prices")
+    assert rows_of(stored, "trade_date", "adj_close") == [(day(0), 1), (day(1), 2), (day(2), 3)]
+
+
 def test_forecasts_can_be_made_merged_and_read_with_sql(spark, tmp_path, layers, run, write):
     def output(run_id, value):
         row = run_id, "OUTSIDE", datetime(2024, 3, 4), 1, '"AAPL"', datetime(2024, 3, 5), value
@@ -129,11 +142,14 @@ def test_the_price_table_can_be_kept_up(spark, tmp_path, layers, run, write):
     (compacted,) = run("compact")
     (quarantined,) = run("quarantine", input=write(schemas.QUOTE_ROWS, quote(3, None)))
     run("recover")
-    run("fetch-plan", symbols="aapl", run_ts=day(9), output=tmp_path / "plan")
+    run("fetch-plan", symbols="aapl", run_ts=day(9), lookback_days=20, output=tmp_path / "plan")
 
     assert (added["rows"], compacted["rows"], quarantined["rows"]) == (1, 2, 1)
     assert rows_of(spark.table(f"{layers['raw']}.stock_prices"), "close") == [(11,), (12,)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/plan")) == [("AAPL", day(-4), day(9), "latest")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/plan")) == [
+        ("AAPL", day(-11), day(-4), "head"),
+        ("AAPL", day(-4), day(9), "latest"),
+    ]
 
 
 def test_staged_bars_reach_every_table_for_readers(spark, tmp_path, layers, run, write):

@@ -4,15 +4,18 @@ import math
 import os
 from datetime import datetime
 from functools import partial
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pricecast import RunSettings, schemas
+from pricecast.jobs.ingest import ingest_downloads
 from pricecast.storage import Table
 from pricecast.storage.specs import REJECTED_RUNS
 from pricecast.streaming import StreamOptions, forecasts, monitoring, prices
+from pricecast.streaming.replay import replay
 from tests.support import day, frame, open_warehouse, rows_of
 
 NOON = datetime(2024, 3, 10, 12, 30)
@@ -151,3 +154,60 @@ def test_a_job_with_an_interval_keeps_running(warehouse, land, tmp_path):
         assert rows_of(warehouse.final.read(), "source", "close") == [("ACTUAL", 10)]
     finally:
         query.stop()
+
+
+def test_the_newest_download_wins_between_the_batch_job_and_the_stream(warehouse, land, options):
+    def load(batch_id, close):
+        folder = land(schemas.QUOTE_ROWS, quote(batch_id, 0, close), name=f"batch-{batch_id}")
+        ingest_downloads(warehouse, folder, symbols="AAA", run_ts=NOON)
+
+    load(9, "99")
+    landing = land(schemas.QUOTE_ROWS, quote(1, 0, "11"))
+    prices.start_ingest(warehouse, landing, options).awaitTermination()
+    load(5, "55")
+    assert rows_of(warehouse.prices.read(), "close") == [(99,)]
+
+
+@pytest.mark.parametrize("table", ["stock_prices", "current_forecasts", "last_two_bars"])
+def test_one_symbol_rewrites_one_bucket_and_a_repeat_nothing(
+    warehouse, land, options, tmp_path, table
+):
+    symbols = list("ABCDEFGHIJKLMNOP")
+
+    def files_after(*rows):
+        landing = land(schemas.STAGED_BARS, *rows)
+        if table == "last_two_bars":
+            query = prices.start_latest_bars(warehouse, landing, options)
+        else:
+            query = forecasts.start_refresh(warehouse, RunSettings(symbols, NOON), landing, options)
+        query.awaitTermination()
+        return set(tmp_path.glob(f"warehouse/*/{table}/**/*.parquet"))
+
+    before = files_after(*(bar(1, n, 10 + n, symbol) for n in (0, 1) for symbol in symbols))
+    after = files_after(bar(2, 1, 50, "A"))
+    assert (len(before), len(before - after), len(after - before)) == (4, 1, 1)
+    assert files_after(bar(2, 1, 50, "A")) == after
+
+
+def test_a_running_forecast_follows_the_clock(spark, warehouse, land, options):
+    stored = [bar(0, n, close, "BBB") for n, close in enumerate([0, 10, 11])]
+    warehouse.prices.append(frame(spark, schemas.STAGED_BARS, stored))
+    settings = RunSettings("AAA,BBB", NOON, lookback_days=9, horizon=1)
+    forecasts.rebuild_current(warehouse, settings)
+    landing, next_day = land(schemas.STAGED_BARS, bar(1, 2, 14)), NOON.replace(day=11)
+    query = forecasts.start_refresh(warehouse, settings, landing, options, lambda: next_day)
+    query.awaitTermination()
+    current = warehouse.table(forecasts.CURRENT_FORECASTS).read()
+    assert rows_of(current) == [("BBB", day(3), 12, day(2), 2)]
+
+
+def test_a_replayed_delivery_never_spans_two_files(spark):
+    landed = []
+
+    def note_files(landing, _):
+        rows = spark.read.option("recursiveFileLookup", True).parquet(landing)
+        landed[:] = rows.select("delivery", "_metadata.file_path").distinct().collect()
+        return SimpleNamespace(awaitTermination=lambda: None)
+
+    replay(note_files, (spark.range(0, 400, 1, 8).selectExpr("id % 20 AS delivery"), "delivery"))
+    assert sorted(row.delivery for row in landed) == list(range(20))

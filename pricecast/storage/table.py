@@ -20,7 +20,7 @@ from pricecast.schemas import ddl
 from pricecast.session import cached
 from pricecast.storage import files
 from pricecast.storage.layout import Cell, Layout
-from pricecast.storage.specs import BUCKET, TableSpec
+from pricecast.storage.specs import TableSpec
 from pricecast.storage.staging import Pending, StagingArea
 
 SMALL_FILE_BYTES = 4 * 1024 * 1024
@@ -264,19 +264,11 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
 
     def _drop(self, cells: Collection[Cell]) -> None:
-        """Overwrite the cells with no rows first: an external table would keep their files.
-
-        That takes a job each, so a period that loses all its cells is overwritten as a whole.
-        """
-        lasting = {cell.period for cell in self.cells().difference(cells)} | {None}
-        for period in {cell.period for cell in cells} - lasting:
-            writer = self._no_rows().write.option("partitionOverwriteMode", "static")
-            writer.parquet(f"{self.location}/{self.spec.period}={period}", "overwrite", BUCKET)
+        """Empty the cells first: dropping them from an external table would keep their rows."""
         columns = self._no_rows().drop(*self.spec.partitioned_by).columns
         nothing = f"SELECT {', '.join(f'NULL AS `{name}`' for name in columns)} WHERE false"
         for cell in cells:
-            if cell.period in lasting:
-                self.spark.sql(f"INSERT OVERWRITE {self.name} {self.layout.clause(cell)} {nothing}")
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {self.layout.clause(cell)} {nothing}")
         clauses = ", ".join(map(self.layout.clause, cells))
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
 

@@ -9,7 +9,6 @@ from pricecast.functions.numeric import is_finite
 from pricecast.operators.merging import keep_latest
 from pricecast.operators.model_runs import shape_output
 from pricecast.schemas import BAR_KEY, LOADED_CLOSES, MODEL_OUTPUT, STAGED_BARS
-from pricecast.session import cached
 from pricecast.storage import TableSpec, Warehouse
 from pricecast.streaming.runner import StreamOptions, read_landed, start
 

@@ -7,8 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricecast.jobs import publish, workflows
 from pricecast.operators import publishing
+from pricecast.operators.comovement import list_comovement
 from pricecast.operators.constraints import ConstraintError
-from pricecast.plans.common import CATCH_UP_RUN, SNAPSHOT_RUN, watchlist_run, working_copy
+from pricecast.plans.common import (
+    CATCH_UP_RUN,
+    SNAPSHOT_RUN,
+    watchlist_run,
+    window_start,
+    working_copy,
+)
 from pricecast.sources.datasets import read_table, read_tables, table_path
 from pricecast.storage import Warehouse
 from pricecast.storage.specs import FINAL_PER_WATCHLIST, FORECASTS, PRICES
@@ -88,5 +95,13 @@ def top_expected_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.expected_movers(*_inputs(spark, data_dir), "DRIFT")
 
 
+def watchlist_comovement(
+    spark: SparkSession, data_dir: str, run_ts: datetime = SNAPSHOT_RUN
+) -> DataFrame:
+    """How closely each symbol's daily returns follow those of the rest of each list it is on."""
+    prices, watchlist = read_tables(spark, data_dir, "stock_prices", "watchlist")
+    return list_comovement(prices, watchlist, window_start(run_ts))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "stock_prices", "forecasts", "watchlist")

@@ -90,3 +90,21 @@ SELECT list_id,
        symbol, last_close, ts, predicted_close, expected_return
 FROM members JOIN moves USING (symbol) QUALIFY rank_no <= 3
 """
+
+WATCHLIST_COMOVEMENT = f"""
+WITH {sql.MEMBERS},
+returns AS (
+    SELECT symbol, trade_date, lag(trade_date) OVER history AS previous,
+           adj_close / lag(adj_close) OVER history - 1 AS own
+    FROM stock_prices
+    WHERE trade_date >= {sql.WINDOW_START} AND isfinite(adj_close) AND adj_close > 0
+    WINDOW history AS (PARTITION BY symbol ORDER BY trade_date)),
+compared AS (
+    SELECT *, avg(own) OVER (
+        PARTITION BY list_id, trade_date, previous
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW) AS rest
+    FROM members JOIN returns USING (symbol))
+SELECT list_id, symbol, count(*) AS return_count,
+       if(least(stddev(own), stddev(rest)) >= 1e-9, corr(own, rest), NULL) AS correlation
+FROM compared WHERE rest IS NOT NULL GROUP BY list_id, symbol HAVING count(*) > 1
+"""

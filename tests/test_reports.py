@@ -8,6 +8,7 @@ import pytest
 from pricecast import schemas
 from pricecast.forecasting import evaluation, price_panel, watchlist_runs
 from pricecast.operators import bar_loads, feed_quality, price_history, publishing
+from pricecast.operators.comovement import list_comovement
 from tests.support import assert_same_rows, day, frame, rows_of
 
 
@@ -120,6 +121,16 @@ def test_movers_are_ranked_by_the_size_of_their_furthest_prediction(spark):
     ]
 
 
+def test_a_symbol_is_compared_with_the_rest_of_its_list(spark):
+    closes = {"A": [1, 2, 1, 2], "B": [5, 10, 5, 10], "OPPOSITE": [2, 1, 2, 1], "FLAT": [3] * 4}
+    rows = [bar(n, None, name, adj_close=y) for name in closes for n, y in enumerate(closes[name])]
+    members = [(1, "a"), (1, "A"), (1, "b"), (1, "flat"), (2, "a"), (2, "opposite"), (3, "a")]
+    inputs = frame(spark, schemas.BARS, rows), frame(spark, schemas.WATCHLIST, members), day(0)
+    together = [(1, "A", 3, 1.0), (1, "B", 3, 1.0), (1, "FLAT", 3, None)]
+    opposed = [(2, "A", 3, -1.0), (2, "OPPOSITE", 3, -1.0)]
+    assert_same_rows(rows_of(list_comovement(*inputs)), together + opposed)
+
+
 def test_runs_are_told_what_they_loaded_and_what_they_missed(spark):
     sent = [(1, "a", 0, "1"), (1, "a", 1, "1"), (1, "b", 9, "1"), (2, "a", 1, "2"), (2, "b", 1, "")]
     rows = [

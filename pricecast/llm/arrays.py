@@ -1,14 +1,39 @@
-"""Small conversions between Arrow and NumPy that the operators' tasks share."""
+"""The handling of Arrow batches and NumPy arrays that the operators' tasks share."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # Work that multiplies its input takes it in slices of this many bytes, or of a single row.
 SLICE_BYTES = 2 << 20
 
 
+def with_computed(
+    rows: DataFrame,
+    columns: str,
+    compute: Callable[[pa.RecordBatch], list[pa.Array]],
+    consumed: Sequence[str] = (),
+) -> DataFrame:
+    """Add or replace the ``columns`` of a schema, computed by slices, and drop those ``consumed``.
+
+    A scalar function would hold its results for a whole batch of ten thousand long texts.
+    """
+    added = StructType.fromDDL(columns)
+    given = rows.drop(*added.names)
+    names, schema = given.columns, StructType([*given.drop(*consumed).schema, *added])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batch.rename_columns(names) for batch in batches):
+            kept = batch.drop_columns(list(consumed)).columns
+            yield pa.record_batch([*kept, *compute(batch)], schema.names)
+
+    # mapInArrow would take a name with a dot for a nested field.
+    return given.toDF(*(f"c{at}" for at in range(len(names)))).mapInArrow(run, schema)
+
+
 def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most :data:`SLICE_BYTES`."""
     for batch in batches:

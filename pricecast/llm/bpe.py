@@ -1,14 +1,13 @@
 """Encode a corpus as BPE token ids and decode it again, without a shuffle."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from os.path import abspath
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from pricecast.llm.arrays import sliced
+from pricecast.llm.arrays import with_computed
 from pricecast.llm.bpe_model import BpeModel
 from pricecast.storage import files
 
@@ -62,17 +61,11 @@ def _with_model(
         raise ValueError(f"{tokenizer_file} is missing, empty or too large for a tokenizer")
     BpeModel(definition)
     shared = spark.sparkContext.broadcast({"definition": definition})
-    added = StructType.fromDDL(columns)
-    kept = rows.drop(*added.names)
-    names, schema = kept.columns, StructType([*kept.schema, *added])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batch: pa.RecordBatch) -> list[pa.Array]:
         # A worker keeps a broadcast value from task to task, and so the model and its word cache.
         if "model" not in (state := shared.value):
             state["model"] = BpeModel(state["definition"])
-        for batch in sliced(batches):
-            results = compute(state["model"], batch.rename_columns(names))
-            yield pa.record_batch([*batch.columns, *results], schema.names)
+        return compute(state["model"], batch)
 
-    # mapInArrow would take a name with a dot for a nested field.
-    return kept.toDF(*(f"c{at}" for at in range(len(names)))).mapInArrow(run, schema)
+    return with_computed(rows, columns, run)

@@ -51,15 +51,14 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def apply_edits(docs: DataFrame, edits: DataFrame, apply: Callable[[Column], Column]) -> DataFrame:
-    """Add the fields of ``apply(edit)``, given at most one ``edit`` for each ``doc_id``.
+def with_edits(docs: DataFrame, edits: DataFrame) -> tuple[DataFrame, str]:
+    """Attach at most one ``edit`` to each ``doc_id``, or null, and tell the name it has there.
 
-    A document without an edit gets null. The hash join spares the texts a sort.
+    The hash join spares the texts a sort.
     """
     name = _unused_name()
     narrow = edits.select("doc_id", F.col("edit").alias(name)).hint("shuffle_hash")
-    joined = docs.join(narrow, "doc_id", "left").select(docs["*"], name)
-    return with_fields(joined, apply(F.col(name))).drop(name)
+    return docs.join(narrow, "doc_id", "left").select(docs["*"], name), name
 
 
 def _unused_name() -> str:

@@ -7,7 +7,7 @@ On-Line String Searches", SIAM Journal on Computing 22(5), 1993.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricecast.llm.corpus import WHITESPACE, apply_edits, indexes_where, let, one_per_id
+from pricecast.llm.corpus import WHITESPACE, indexes_where, let, one_per_id, with_edits, with_fields
 from pricecast.llm.scale import Stored, salt, store
 
 # Ranks start at 0, so a suffix that has ended sorts before all that go on.
@@ -33,7 +33,8 @@ def dedup_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("line", "n_lines")).alias("edit"))
     )
-    return apply_edits(docs, cuts, _without_runs)
+    joined, runs = with_edits(docs, cuts)
+    return with_fields(joined, _without_runs(F.col(runs))).drop(runs)
 
 
 def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:

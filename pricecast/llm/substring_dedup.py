@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricecast.llm.arrays import ranges, sliced
-from pricecast.llm.corpus import apply_edits, one_per_id, whole_text
+from pricecast.llm.arrays import ranges, sliced, with_computed
+from pricecast.llm.corpus import one_per_id, whole_text, with_edits
 from pricecast.llm.scale import Stored, spread_join, store
 from pricecast.llm.suffix_arrays import Occurrences, cut_segments, maximal_repeats
 from pricecast.operators.skew import lookup_join
@@ -50,16 +50,14 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     def first_windows(shard: pa.Table) -> pa.Table:
         return _first_windows(shard, length)
 
-    def cut(texts: pa.Array, edges: pa.Array) -> pa.Array:
-        return _without_windows(texts, edges, length)
-
     firsts = _by_shard(segments, first_windows, "doc_id long, edge long")
     later = _outline(suspects.select("doc_id", F.explode("edges").alias("edge")).union(firsts))
-    fields = "n_bytes long, spans array<struct<start long, stop long>>, kept_bytes binary"
-    edited = apply_edits(
-        docs,
-        later.withColumnRenamed("edges", "edit"),
-        lambda edges: F.arrow_udf(cut, fields)(_bytes(), edges),
+    joined, edges = with_edits(docs, later.withColumnRenamed("edges", "edit"))
+    edited = with_computed(
+        joined.withColumn("text", _bytes()),
+        "n_bytes long, spans array<struct<start long, stop long>>, kept_bytes binary",
+        lambda batch: _without_windows(batch["text"], batch[edges], length),
+        consumed=["text", edges],
     )
     return edited.withColumn("text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
@@ -275,8 +273,8 @@ def _first_windows(shard: pa.Table, length: int) -> pa.Table:
     )
 
 
-def _without_windows(texts: pa.Array, outlines: pa.Array, length: int) -> pa.Array:
-    """Cut the bytes under the outlined windows from each text."""
+def _without_windows(texts: pa.Array, outlines: pa.Array, length: int) -> list[pa.Array]:
+    """Each text's size, the spans under its outlined windows, and the bytes outside those."""
     all_spans, all_kept = [], []
     for text, edges in zip(map(memoryview, texts), outlines.to_pylist(), strict=True):
         spans, kept, reached = [], [], 0
@@ -288,9 +286,8 @@ def _without_windows(texts: pa.Array, outlines: pa.Array, length: int) -> pa.Arr
         all_spans.append(spans)
         all_kept.append(b"".join([*kept, text[reached:]]))
     span = pa.struct({"start": pa.int64(), "stop": pa.int64()})
-    columns = [
+    return [
         pc.binary_length(texts).cast(pa.int64()),
         pa.array(all_spans, pa.list_(span)),
         pa.array(all_kept, pa.binary()),
     ]
-    return pa.StructArray.from_arrays(columns, ["n_bytes", "spans", "kept_bytes"])

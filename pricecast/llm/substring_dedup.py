@@ -28,7 +28,7 @@ from pricecast.operators.skew import lookup_join
 # The distinct segments in an average shard, and the most that one anchor may add to it.
 SEGMENTS_PER_SHARD = 2_000
 
-_PIECES = "doc_id long, start long, copies long, bytes binary"
+_SEGMENTS = "doc_id long, start long, copies long, bytes binary, anchor long, twice boolean"
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -193,7 +193,7 @@ def _segments(docs: DataFrame, suspects: DataFrame, length: int) -> tuple[Stored
     def split(rows: DataFrame, gram: int, prepare: Callable = lambda batch: batch) -> DataFrame:
         return rows.mapInArrow(
             lambda batches: (_split(prepare(part), length, gram) for part in sliced(batches)),
-            f"{_PIECES}, anchor long",
+            _SEGMENTS,
         )
 
     def split_crowded(rows: DataFrame, crowded: DataFrame, gram: int) -> DataFrame:
@@ -203,8 +203,9 @@ def _segments(docs: DataFrame, suspects: DataFrame, length: int) -> tuple[Stored
 
     def distinct(rows: DataFrame) -> Stored:
         first = F.min(F.struct("doc_id", "start")).alias("first")
-        merged = rows.groupBy("anchor", "bytes").agg(first, F.sum("copies").alias("copies"))
-        return store(merged.select("first.*", "copies", "bytes", "anchor"))
+        content = ["anchor", "bytes", "twice"]
+        merged = rows.groupBy(*content).agg(first, F.sum("copies").alias("copies"))
+        return store(merged.select("first.*", "copies", *content))
 
     shortest, *longer = _grams(length)
     pieces = split(_texts(docs).join(suspects.hint("shuffle_hash"), "doc_id"), shortest, passages)
@@ -222,7 +223,7 @@ def _segments(docs: DataFrame, suspects: DataFrame, length: int) -> tuple[Stored
 
 def _split(pieces: pa.RecordBatch, length: int, gram: int) -> pa.RecordBatch:
     """Cut pieces of text into segments."""
-    row, start, stop, anchor, _ = cut_segments(pieces["bytes"], length, gram)
+    row, start, stop, anchor, twice = cut_segments(pieces["bytes"], length, gram)
     texts = pieces["bytes"].to_pylist()
     places = zip(row.tolist(), start.tolist(), (stop + length - 1).tolist(), strict=True)
     return pa.record_batch(
@@ -232,18 +233,22 @@ def _split(pieces: pa.RecordBatch, length: int, gram: int) -> pa.RecordBatch:
             "copies": pieces["copies"].take(row),
             "bytes": pa.array((texts[at][low:high] for at, low, high in places), pa.binary()),
             "anchor": anchor,
+            "twice": twice,
         }
     )
 
 
 def _by_shard(segments: Stored, scan: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     shard = F.pmod(F.xxhash64("anchor"), max(1, math.ceil(segments.count / SEGMENTS_PER_SHARD)))
-    return segments.rows.withColumn("anchor", shard).groupBy("anchor").applyInArrow(scan, schema)
+    return segments.rows.withColumn("shard", shard).groupBy("shard").applyInArrow(scan, schema)
 
 
 def _scan(shard: pa.Table, length: int) -> tuple[Occurrences, np.ndarray, np.ndarray, np.ndarray]:
     """A shard's repeats; and for each occurrence its document, its start and its group's first."""
-    found = maximal_repeats(shard["bytes"].combine_chunks(), shard["copies"].to_numpy(), length)
+    _, anchor, sharers = np.unique(shard["anchor"], return_inverse=True, return_counts=True)
+    isolated = (sharers[anchor] == 1) & ~shard["twice"].to_numpy()
+    segments, copies = shard["bytes"].combine_chunks(), shard["copies"].to_numpy()
+    found = maximal_repeats(segments, copies, length, isolated)
     doc_id = shard["doc_id"].to_numpy()[found.segment]
     start = shard["start"].to_numpy()[found.segment] + found.offset
     order = np.lexsort((start, doc_id, found.group))

@@ -67,14 +67,18 @@ def cut_segments(texts: pa.Array, length: int, gram: int) -> Segments:
     return Segments(row[run], begin - origin, end - origin, anchor[run], twice)
 
 
-def maximal_repeats(segments: pa.Array, copies: np.ndarray, length: int) -> Occurrences:
+def maximal_repeats(
+    segments: pa.Array, copies: np.ndarray, length: int, isolated: np.ndarray | bool = False
+) -> Occurrences:
     """Every occurrence of every maximal repeat of ``length`` or more bytes among the segments.
 
-    The segments are distinct, and each stands for so many ``copies``.
+    The segments are distinct, and each stands for so many ``copies``. An ``isolated`` one is known
+    to share its windows with its own copies only. It can then repeat only as a whole, so its inner
+    suffixes are not sorted.
     """
     data, cuts = flat_bytes(segments)
     sizes = np.diff(cuts)
-    segment, offset = ranges(np.zeros_like(sizes), sizes - length + 1)
+    segment, offset = ranges(np.zeros_like(sizes), np.where(isolated, 1, sizes - length + 1))
     # A segment with copies enters a second time, whole, which makes it a repeat of its own.
     twins = np.flatnonzero(copies > 1)
     is_twin = np.arange(len(segment) + len(twins)) >= len(segment)

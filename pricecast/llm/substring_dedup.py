@@ -12,11 +12,12 @@ The rule is that of Lee et al., "Deduplicating Training Data Makes Language Mode
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pricecast.llm.arrays import ranges, sliced, with_computed
@@ -45,12 +46,12 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     docs = one_per_id(docs)
     suspects = _suspect_windows(docs, length)
-    segments, _ = _segments(docs, suspects, length)
+    shards, _ = _segments(docs, suspects, length)
 
     def first_windows(shard: pa.Table) -> pa.Table:
         return _first_windows(shard, length)
 
-    firsts = _by_shard(segments, first_windows, "doc_id long, edge long")
+    firsts = shards.applyInArrow(first_windows, "doc_id long, edge long")
     later = _outline(suspects.select("doc_id", F.explode("edges").alias("edge")).union(firsts))
     joined, edges = with_edits(docs, later.withColumnRenamed("edges", "edit"))
     edited = with_computed(
@@ -71,7 +72,7 @@ def repeat_groups(docs: DataFrame, length: int = 100) -> DataFrame:
     middle also occurs elsewhere may come as that middle and the two flanks that overlap it.
     """
     docs = one_per_id(docs)
-    segments, pieces = _segments(docs, _suspect_windows(docs, length), length)
+    shards, pieces = _segments(docs, _suspect_windows(docs, length), length)
 
     def groups(shard: pa.Table) -> pa.Table:
         found, doc_id, start, first = _scan(shard, length)
@@ -92,7 +93,7 @@ def repeat_groups(docs: DataFrame, length: int = 100) -> DataFrame:
 
     name = ["first_doc_id", "first_start", "n_bytes"]
     columns = ", ".join(f"{column} long" for column in ["offset", *name, "n_copies"])
-    found = by_digest(_by_shard(segments, groups, f"bytes binary, {columns}"))
+    found = by_digest(shards.applyInArrow(groups, f"bytes binary, {columns}"))
     places = spread_join(by_digest(pieces), found, ["bytes"], ["doc_id", "start"])
     shift = F.col("start") + F.col("offset") - F.col("first_start")
     places = store(places.select(*name, "n_copies", "doc_id", shift.alias("shift"))).rows
@@ -171,8 +172,8 @@ def _outline(edges: DataFrame) -> DataFrame:
     )
 
 
-def _segments(docs: DataFrame, suspects: DataFrame, length: int) -> tuple[Stored, DataFrame]:
-    """The suspect segments: the distinct ones, each at its first place, and all of them."""
+def _segments(docs: DataFrame, suspects: DataFrame, length: int) -> tuple[GroupedData, DataFrame]:
+    """The suspect segments: the distinct ones by shard, at their first places, and all of them."""
 
     def passages(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts = batch["edges"].value_lengths().to_numpy() // 2
@@ -196,10 +197,10 @@ def _segments(docs: DataFrame, suspects: DataFrame, length: int) -> tuple[Stored
             _SEGMENTS,
         )
 
-    def split_crowded(rows: DataFrame, crowded: DataFrame, gram: int) -> DataFrame:
+    def split_crowded(rows: DataFrame, crowded: DataFrame, gram: int) -> list[DataFrame]:
         marked = lookup_join(rows, crowded, ["anchor"], ["doc_id", "start"], "left")
         finer = split(marked.where("count is not null"), gram)
-        return marked.where("count is null").drop("count").unionByName(finer)
+        return [marked.where("count is null").drop("count"), finer]
 
     def distinct(rows: DataFrame) -> Stored:
         first = F.min(F.struct("doc_id", "start")).alias("first")
@@ -209,16 +210,20 @@ def _segments(docs: DataFrame, suspects: DataFrame, length: int) -> tuple[Stored
 
     shortest, *longer = _grams(length)
     pieces = split(_texts(docs).join(suspects.hint("shuffle_hash"), "doc_id"), shortest, passages)
-    segments = distinct(pieces)
+    settled, waiting = [], distinct(pieces)
+    total = waiting.count
     for gram in longer:
-        sizes = segments.rows.groupBy("anchor").count()
+        sizes = waiting.rows.groupBy("anchor").count()
         crowded = store(sizes.where(F.col("count") > SEGMENTS_PER_SHARD))
         if not crowded.count:
             break
-        coarser, segments = segments, distinct(split_crowded(segments.rows, crowded.rows, gram))
-        pieces = split_crowded(pieces, crowded.rows, gram)
-        coarser.discard()
-    return segments, pieces
+        roomy, finer = split_crowded(waiting.rows, crowded.rows, gram)
+        settled, waiting = [*settled, roomy], distinct(finer)
+        total += waiting.count
+        pieces = reduce(DataFrame.unionByName, split_crowded(pieces, crowded.rows, gram))
+    shard = F.pmod(F.xxhash64("anchor"), max(1, math.ceil(total / SEGMENTS_PER_SHARD)))
+    segments = reduce(DataFrame.unionByName, settled, waiting.rows)
+    return segments.withColumn("shard", shard).groupBy("shard"), pieces
 
 
 def _split(pieces: pa.RecordBatch, length: int, gram: int) -> pa.RecordBatch:
@@ -238,11 +243,6 @@ def _split(pieces: pa.RecordBatch, length: int, gram: int) -> pa.RecordBatch:
     )
 
 
-def _by_shard(segments: Stored, scan: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    shard = F.pmod(F.xxhash64("anchor"), max(1, math.ceil(segments.count / SEGMENTS_PER_SHARD)))
-    return segments.rows.withColumn("shard", shard).groupBy("shard").applyInArrow(scan, schema)
-
-
 def _scan(shard: pa.Table, length: int) -> tuple[Occurrences, np.ndarray, np.ndarray, np.ndarray]:
     """A shard's repeats; and for each occurrence its document, its start and its group's first."""
     _, anchor, sharers = np.unique(shard["anchor"], return_inverse=True, return_counts=True)

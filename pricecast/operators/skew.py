@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from pricecast.session import materialize, shuffle_partitions
 
-# The most rows that a lookup may have to be sent to every executor.
+# The most rows, and bytes of text in them, that a lookup may have to be sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_TEXT = 64 << 20
 # The most rows of one group that a single task is given to sort.
 MAX_GROUP_ROWS = 500_000
 # A key outside the most frequent 10,000 holds under a ten-thousandth of the rows.
@@ -32,9 +33,11 @@ def lookup_join(
     """Join a narrow ``lookup`` that is usually small: by broadcast, or else :func:`salted_join`.
 
     Left to Spark, ``crowded`` would be shuffled before the size of ``lookup`` is known. Here the
-    lookup is counted first, so cache or materialize one that is costly to compute.
+    lookup is measured first, so cache or materialize one that is costly to compute.
     """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    texts = (name for name, data_type in lookup.dtypes if data_type in ("string", "binary"))
+    ((rows, *sizes),) = lookup.agg(F.count("*"), *map(F.sum, map(F.octet_length, texts))).collect()
+    if rows <= MAX_BROADCAST_ROWS and sum(filter(None, sizes)) <= MAX_BROADCAST_TEXT:
         return crowded.join(F.broadcast(lookup), list(keys), how)
     return salted_join(crowded, lookup, keys, spread_by, how, counts=counts)
 

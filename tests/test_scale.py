@@ -48,8 +48,9 @@ def test_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
 
 def test_a_lookup_is_broadcast_up_to_its_limit(spark, skewed, as_if_large, monkeypatch, capsys):
     lookup = frame(spark, "key string, label int", [("HOT", 1), ("A", 3)])
-    for limit, is_shuffled in [(2, False), (1, True)]:
-        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+    for rows, text, is_shuffled in [(2, 4, False), (1, 4, True), (2, 3, True)]:
+        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", rows)
+        monkeypatch.setattr(skew, "MAX_BROADCAST_TEXT", text)
         joined = skew.lookup_join(skewed, lookup, ["key"], ["place"], "left")
         assert ("SortMergeJoin" in plan_of(joined, capsys)) == is_shuffled
         assert rows_of(joined) == rows_of(skewed.join(lookup, "key", "left"))

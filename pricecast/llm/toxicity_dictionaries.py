@@ -8,8 +8,11 @@ that tell the classes apart.
 """
 
 import heapq
-from collections import Counter, defaultdict
+from array import array
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 # The shortest string that the compressor takes from a dictionary.
 MIN_MATCH = 6
@@ -35,11 +38,11 @@ def train_dictionaries(toxic: Sequence[str], ordinary: Sequence[str]) -> tuple[b
     word gains a harmless one nothing. Toxic texts have such strings too, so the first ends with
     them; at the same offsets, they then cost the same under both.
     """
-    usual = Counter(word for text in ordinary for word in _spaced_words(text))
-    telling = _fill(_telling_words([_spaced_words(text) for text in toxic], usual, len(ordinary)))
+    usual = _Vocabulary(ordinary)
+    telling = _fill(_telling_words(toxic, usual))
     fragments = {piece for word in telling.split(b"\0") for piece in _substrings(word)}
     lookalikes = Counter()
-    for word, count in usual.items():
+    for word, count in zip(usual.words, usual.counts, strict=True):
         reached = 0
         for start in range(len(word) - MIN_MATCH + 1):
             stop = start + MIN_MATCH - 1
@@ -52,38 +55,56 @@ def train_dictionaries(toxic: Sequence[str], ordinary: Sequence[str]) -> tuple[b
     return telling + harmless, harmless
 
 
-def _telling_words(texts: list[set[bytes]], usual: Counter, n_ordinary: int) -> Iterable[bytes]:
+class _Vocabulary:
+    """The words of some texts in order, so that those with one stem need no table of their own."""
+
+    def __init__(self, texts: Sequence[str]) -> None:
+        counts = Counter(word for text in texts for word in _spaced_words(text))
+        self.n_texts, self.words = len(texts), sorted(counts)
+        self.counts = [counts[word] for word in self.words]
+        self._before = array("q", accumulate(self.counts, initial=0))
+
+    def with_stem(self, stem: bytes) -> slice:
+        return slice(bisect_left(self.words, stem), bisect_left(self.words, stem + b"\xff"))
+
+    def count(self, stem: bytes) -> int:
+        found = self.with_stem(stem)
+        return self._before[found.stop] - self._before[found.start]
+
+
+def _telling_stems(toxic: _Vocabulary, usual: _Vocabulary) -> dict[bytes, list[bytes]]:
+    """The stems that recur in toxic texts and meet :data:`MIN_ODDS`, each with its words."""
+    scale, stems, previous = max(usual.n_texts, MIN_ODDS) / max(toxic.n_texts, 1), {}, b""
+    for word in toxic.words:
+        for stem in _stems(word):
+            if previous.startswith(stem):
+                continue
+            if (count := toxic.count(stem)) < 2:
+                break
+            if count * scale >= MIN_ODDS * (usual.count(stem) + _UNSEEN_COUNT):
+                stems[stem] = toxic.words[toxic.with_stem(stem)]
+        previous = word
+    return stems
+
+
+def _telling_words(texts: Sequence[str], usual: _Vocabulary) -> Iterable[bytes]:
     """Choose stems by how much they add to covering the toxic texts, and give their words.
 
     A text counts half as much for every chosen stem that it has, so a rare word that merely
     stands beside insults is not chosen.
     """
-    holders, spellings = defaultdict(set), defaultdict(set)
-    by_word = defaultdict(list)
-    for number, words in enumerate(texts):
-        for word in words:
+    spellings = _telling_stems(_Vocabulary(texts), usual)
+    by_word = {word: [] for words in spellings.values() for word in words}
+    for number, text in enumerate(texts):
+        for word in by_word.keys() & _spaced_words(text):
             by_word[word].append(number)
-    ordinary = Counter()
-    for word, count in usual.items():
-        for stem in _stems(word):
-            ordinary[stem] += count
-    for word, numbers in by_word.items():
-        for stem in _stems(word):
-            if MIN_ODDS * ordinary[stem] < max(n_ordinary, 1):
-                holders[stem].update(numbers)
-                spellings[stem].add(word)
-
-    scale = max(n_ordinary, MIN_ODDS) / max(len(texts), 1)
-    queue = [
-        (-len(numbers), len(stem), stem)
-        for stem, numbers in holders.items()
-        if len(numbers) * scale >= MIN_ODDS * (ordinary[stem] + _UNSEEN_COUNT)
-    ]
+
+    queue = [(-len(texts), len(stem), stem) for stem in spellings]
     heapq.heapify(queue)
     need, chosen = [1.0] * len(texts), {}
     while queue:
         _, size, stem = heapq.heappop(queue)
-        new_words = sorted(spellings[stem] - chosen.keys())
+        new_words = [word for word in spellings[stem] if word not in chosen]
         numbers = {number for word in new_words for number in by_word[word]}
         gain = sum(need[number] for number in numbers)
         if gain < 2:

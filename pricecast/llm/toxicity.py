@@ -3,6 +3,8 @@
 See Frank, Chui and Witten, "Text categorization using compression models", DCC 2000.
 """
 
+import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,14 +15,15 @@ from pyspark.sql import functions as F
 
 from pricecast.llm.corpus import let, whole_text, with_fields
 from pricecast.llm.scale import store
-from pricecast.llm.toxicity_dictionaries import MIN_MATCH, train_dictionaries, words_of
+from pricecast.llm.toxicity_dictionaries import GAP, MIN_MATCH, train_dictionaries, words_of
 
 # Calibration chooses how many bytes a window must save, from 1 to this many.
 MAX_SAVING = 4
 
 # zstandard stores a block as it is unless it shrinks by a few bytes, which would hide a small
 # saving. This tail makes every window shrink.
-_TAIL = b" " + b"\n" * 32
+_TAIL = GAP + b"\n" * 32
+_FOLDS = 3
 _RIDGE = 0.1
 
 
@@ -47,7 +50,8 @@ def fit_toxicity(
 
     The dictionaries are trained on at most ``sample_bytes`` of distinct texts from each class,
     chosen by a hash of the text. The threshold and the probabilities are calibrated on all
-    examples. With one class only, every text scores near it; with no examples, 0.5.
+    examples, each compressed with dictionaries that were trained without it, since a dictionary
+    flatters its own texts. With one class only, every text scores near it; with no examples, 0.5.
     """
     if window_words < 1:
         raise ValueError("a window has at least one word")
@@ -58,12 +62,16 @@ def fit_toxicity(
         toxic=F.sum(size * F.col("toxic")),
         ordinary=F.sum(size * (1 - F.col("toxic"))),
     )
-    dictionaries = train_dictionaries(
+    samples = (
         _sample(labelled.rows.where("toxic = 1"), labelled.measures["toxic"], sample_bytes),
         _sample(labelled.rows.where("toxic = 0"), labelled.measures["ordinary"], sample_bytes),
     )
-    counts = labelled.rows.select("toxic", _count_windows(*dictionaries, window_words).alias("n"))
-    return ToxicityModel(*dictionaries, window_words, *_calibrate(counts))
+    without_fold = [
+        train_dictionaries(*([t for t in texts if _fold(t, _FOLDS) != fold] for texts in samples))
+        for fold in range(_FOLDS)
+    ]
+    counts = labelled.rows.select("toxic", _count_windows(without_fold, window_words).alias("n"))
+    return ToxicityModel(*train_dictionaries(*samples), window_words, *_calibrate(counts))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -83,8 +91,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             windows.alias("n_windows"), flagged.alias("n_flagged"), score.alias("score")
         )
 
-    counts = _count_windows(model.toxic_dictionary, model.ordinary_dictionary, model.window_words)
-    return with_fields(docs, let(counts, judge))
+    pair = model.toxic_dictionary, model.ordinary_dictionary
+    return with_fields(docs, let(_count_windows([pair], model.window_words), judge))
 
 
 def _text() -> Column:
@@ -100,19 +108,25 @@ def _sample(texts: DataFrame, total_bytes: int | None, max_bytes: int) -> list[s
     return sorted(row.text for row in drawn.where(F.col("so_far") <= max_bytes).collect())
 
 
-def _count_windows(toxic: bytes, ordinary: bytes, window_words: int) -> Column:
-    """An array of a text's windows in all, then of those that save at least 1, 2, ... bytes."""
+def _fold(text: str, folds: int) -> int:
+    return zlib.crc32(text.encode()) % folds
+
+
+def _count_windows(dictionaries: Sequence[tuple[bytes, bytes]], window_words: int) -> Column:
+    """An array of a text's windows in all, then of those that save at least 1, 2, ... bytes.
+
+    A text is compressed with the toxic and ordinary dictionary of its fold.
+    """
 
     def count(texts: pa.Array) -> pa.Array:
-        as_toxic, as_ordinary = _compressor(toxic).compress, _compressor(ordinary).compress
+        folds = [[_compressor(content).compress for content in pair] for pair in dictionaries]
         counts = np.zeros((len(texts), MAX_SAVING + 1), np.int64)
-        for row, text in enumerate(texts):
-            words = words_of(text.as_py())
+        for row, text in enumerate(scalar.as_py() for scalar in texts):
+            (as_toxic, as_ordinary), words = folds[_fold(text, len(folds))], words_of(text)
             starts = range(0, len(words), window_words)
             counts[row, 0] = len(starts)
             for start in starts:
-                # Every word gets a space of its own on both sides, as in the dictionaries.
-                window = b"  " + b"  ".join(words[start : start + window_words]) + _TAIL
+                window = GAP + GAP.join(words[start : start + window_words]) + _TAIL
                 if (saving := len(as_ordinary(window)) - len(as_toxic(window))) > 0:
                     counts[row, 1 : saving + 1] += 1
         return pa.array(counts.tolist(), pa.list_(pa.int64()))

@@ -17,10 +17,12 @@ from itertools import accumulate
 # The shortest string that the compressor takes from a dictionary.
 MIN_MATCH = 6
 MAX_DICTIONARY_BYTES = 1 << 16
+# Words are set this far apart, so that a whole word saves clearly more than the end of a longer one.
+GAP = b"  "
 # A stem is telling if a toxic text is this many times as likely to have it as an ordinary one.
 MIN_ODDS = 30
 
-_MAX_WORD_BYTES = 24
+_MAX_WORD_BYTES = 28
 _UNSEEN_COUNT = 0.25
 _PUNCTUATION_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -91,9 +93,11 @@ def _telling_words(texts: Sequence[str], usual: _Vocabulary) -> Iterable[bytes]:
     """Choose stems by how much they add to covering the toxic texts, and give their words.
 
     A text counts half as much for every chosen stem that it has, so a rare word that merely
-    stands beside insults is not chosen.
+    stands beside insults is not chosen. The rare forms of an insult are added afterwards: words
+    that no ordinary text has, and that begin like two or more of the chosen ones.
     """
-    spellings = _telling_stems(_Vocabulary(texts), usual)
+    toxic = _Vocabulary(texts)
+    spellings = _telling_stems(toxic, usual)
     by_word = {word: [] for words in spellings.values() for word in words}
     for number, text in enumerate(texts):
         for word in by_word.keys() & _spaced_words(text):
@@ -115,11 +119,15 @@ def _telling_words(texts: Sequence[str], usual: _Vocabulary) -> Iterable[bytes]:
         chosen.update(dict.fromkeys(new_words))
         for number in numbers:
             need[number] /= 2
+    for root, size in Counter(word[: len(GAP) + MIN_MATCH] for word in chosen).items():
+        if size >= 2:
+            forms = toxic.words[toxic.with_stem(root)]
+            chosen.update(dict.fromkeys(form for form in forms if not usual.count(form)))
     return chosen
 
 
 def _spaced_words(text: str) -> set[bytes]:
-    return {(b" %b " % word)[:_MAX_WORD_BYTES] for word in set(words_of(text))}
+    return {(GAP + word + GAP)[:_MAX_WORD_BYTES] for word in set(words_of(text))}
 
 
 def _stems(word: bytes) -> Iterable[bytes]:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ MAX_SAVING = 4
 # zstandard stores a block as it is unless it shrinks by a few bytes, which would hide a small
 # saving. This tail makes every window shrink.
 _TAIL = GAP + b"\n" * 32
-_FOLDS = 3
+_FOLDS = 5
 _RIDGE = 0.1
 
 
@@ -62,16 +63,12 @@ def fit_toxicity(
         toxic=F.sum(size * F.col("toxic")),
         ordinary=F.sum(size * (1 - F.col("toxic"))),
     )
-    samples = (
-        _sample(labelled.rows.where("toxic = 1"), labelled.measures["toxic"], sample_bytes),
-        _sample(labelled.rows.where("toxic = 0"), labelled.measures["ordinary"], sample_bytes),
-    )
-    without_fold = [
-        train_dictionaries(*([t for t in texts if _fold(t, _FOLDS) != fold] for texts in samples))
-        for fold in range(_FOLDS)
-    ]
+    class_bytes = [labelled.measures[name] or 1 for name in ("ordinary", "toxic")]
+    *without_fold, final = _train_folds(_sample(labelled.rows, class_bytes, sample_bytes))
     counts = labelled.rows.select("toxic", _count_windows(without_fold, window_words).alias("n"))
-    return ToxicityModel(*train_dictionaries(*samples), window_words, *_calibrate(counts))
+    model = ToxicityModel(*final, window_words, *_calibrate(counts))
+    labelled.discard()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -99,17 +96,32 @@ def _text() -> Column:
     return F.make_valid_utf8(whole_text())
 
 
-def _sample(texts: DataFrame, total_bytes: int | None, max_bytes: int) -> list[str]:
-    """Distinct texts of at most ``max_bytes`` together; about twice that reaches the last task."""
-    share = 2 * max_bytes / (total_bytes or 1)
+def _sample(labelled: DataFrame, class_bytes: list[int], max_bytes: int) -> DataFrame:
+    """Distinct texts of at most ``max_bytes`` in each class, cut from about twice that."""
+    share = F.lit([2 * max_bytes / size for size in class_bytes])[F.col("toxic")]
     lot = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
     so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(lot, "text"))
-    drawn = texts.where(lot < share).distinct().withColumn("so_far", so_far)
-    return sorted(row.text for row in drawn.where(F.col("so_far") <= max_bytes).collect())
+    drawn = labelled.where(lot < share).distinct().withColumn("so_far", so_far)
+    return drawn.where(F.col("so_far") <= max_bytes).drop("so_far")
+
 
+def _train_folds(sample: DataFrame) -> list[tuple[bytes, bytes]]:
+    """The dictionaries of the sample less each fold, and last of all of it, a task for each."""
 
-def _fold(text: str, folds: int) -> int:
-    return zlib.crc32(text.encode()) % folds
+    def train(rows: pa.Table) -> pa.Table:
+        texts = (rows.filter(pc.field("toxic") == label)["text"].to_pylist() for label in (1, 0))
+        pair = train_dictionaries(*map(sorted, texts))
+        return pa.table({"left_out": rows["left_out"][:1], "pair": [pair]})
+
+    trained = dict(
+        sample.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.lit(_FOLDS))))
+        .where(F.crc32("text") % _FOLDS != F.col("left_out"))
+        .repartitionById(_FOLDS + 1, "left_out")
+        .groupBy("left_out")
+        .applyInArrow(train, "left_out int, pair array<binary>")
+        .collect()
+    )
+    return [trained.get(fold) or train_dictionaries([], []) for fold in range(_FOLDS + 1)]
 
 
 def _count_windows(dictionaries: Sequence[tuple[bytes, bytes]], window_words: int) -> Column:
@@ -122,7 +134,8 @@ def _count_windows(dictionaries: Sequence[tuple[bytes, bytes]], window_words: in
         folds = [[_compressor(content).compress for content in pair] for pair in dictionaries]
         counts = np.zeros((len(texts), MAX_SAVING + 1), np.int64)
         for row, text in enumerate(scalar.as_py() for scalar in texts):
-            (as_toxic, as_ordinary), words = folds[_fold(text, len(folds))], words_of(text)
+            as_toxic, as_ordinary = folds[zlib.crc32(text.encode()) % len(folds)]
+            words = words_of(text)
             starts = range(0, len(words), window_words)
             counts[row, 0] = len(starts)
             for start in starts:

@@ -42,9 +42,13 @@ def train_dictionaries(toxic: Sequence[str], ordinary: Sequence[str]) -> tuple[b
     """
     usual = _Vocabulary(ordinary)
     telling = _fill(_telling_words(toxic, usual))
-    fragments = {piece for word in telling.split(b"\0") for piece in _substrings(word)}
+    insults = set(telling.split(b"\0"))
+    fragments = {piece for word in insults for piece in _substrings(word)}
     lookalikes = Counter()
     for word, count in zip(usual.words, usual.counts, strict=True):
+        # An insult stays one even if a few ordinary texts have it: labels are never perfect.
+        if word in insults:
+            continue
         reached = 0
         for start in range(len(word) - MIN_MATCH + 1):
             stop = start + MIN_MATCH - 1

@@ -2,6 +2,7 @@ import random
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricecast.llm import queries, toxicity
 from pricecast.llm.toxicity import fit_toxicity, score_toxicity
@@ -32,7 +33,9 @@ def model(examples):
     return fit_toxicity(examples)
 
 
-def test_held_out_accuracy(spark, sample_dataset):
+@pytest.fixture(scope="module")
+def held_out(spark, sample_dataset):
+    """How many held-out documents of the larger sample were caught, missed and wrongly accused."""
     dataset = sample_dataset.with_name("sf0.1")
     labels = dict(table_rows(dataset, "labels", "doc_id", "toxic"))
     rows = queries.toxicity_scores(spark, str(dataset)).collect()
@@ -41,7 +44,11 @@ def test_held_out_accuracy(spark, sample_dataset):
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.7)
     unseen = [(labels[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in labels]
-    caught, missed, accused = (unseen.count(case) for case in [(1, 1), (1, 0), (0, 1)])
+    return [unseen.count(case) for case in [(1, 1), (1, 0), (0, 1)]]
+
+
+def test_held_out_accuracy(held_out):
+    caught, missed, accused = held_out
     assert caught / (caught + missed) >= 0.9 and caught / (caught + accused) >= 0.95
 
 
@@ -76,13 +83,10 @@ def test_the_end_of_a_long_text_is_read(spark, model):
     assert rows_of(scored, "n_windows", "n_flagged") == [(20_000, 0), (20_001, 1)]
 
 
-def test_the_dictionaries_see_a_bounded_sample(examples, monkeypatch):
-    samples, train = [], toxicity.train_dictionaries
-    monkeypatch.setattr(
-        toxicity, "train_dictionaries", lambda *texts: samples.extend(texts) or train(*texts)
-    )
-    fit_toxicity(examples, sample_bytes=20_000)
-    assert [10_000 < len("".join(texts).encode()) <= 20_000 for texts in samples] == [True, True]
+def test_the_dictionaries_see_a_bounded_sample(examples):
+    sample = toxicity._sample(examples.dropna(), [250_000, 50_000], 20_000)
+    sizes = rows_of(sample.groupBy("toxic").agg(F.sum(F.octet_length("text"))))
+    assert [10_000 < size <= 20_000 for _, size in sizes] == [True, True]
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([0] * 30, 0), ([1] * 30, 1)])
@@ -90,3 +94,8 @@ def test_without_both_classes_every_text_gets_the_prior(spark, labels, score):
     model = fit_toxicity(frame(spark, EXAMPLES, [("some text", label) for label in labels]))
     scored = score_toxicity(corpus(spark, {1: "other words"}), model)
     assert scored.first().score == pytest.approx(score, abs=0.05)
+
+
+def test_one_wrong_label_does_not_excuse_an_insult(spark, examples):
+    model = fit_toxicity(examples.union(frame(spark, EXAMPLES, [(" ".join(INSULTS), 0)])))
+    assert score_toxicity(corpus(spark, {1: insulting(5_004, 100)}), model).first().score >= 0.7

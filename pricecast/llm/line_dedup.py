@@ -52,17 +52,16 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
 def _repeated_runs(docs: DataFrame, min_lines: int) -> DataFrame:
     if min_lines < 1:
         raise ValueError("a run has at least one line")
-    suffixes, top_level = _sort_suffixes(_repeated_lines(docs, min_lines))
-
-    level = min(min_lines.bit_length() - 1, top_level)
-    rank = F.col("ranks")[level]
-    members = suffixes.withColumns(
-        {
-            "head": rank,
-            "tail": F.lead(rank, min_lines - 2**level).over(_down_the_page()),
-            "salt": salt(suffixes, "doc_id", "line"),
-        }
-    ).where(F.col("remaining") >= min_lines)
+    levels = _sort_suffixes(_repeated_lines(docs, min_lines))
+
+    # Two prefixes of a power of two, which may overlap, make up the first min_lines lines.
+    level = min(min_lines.bit_length(), len(levels)) - 1
+    tail = F.lead("rank", min_lines - 2**level).over(_down_the_page())
+    halves = F.col("rank").alias("head"), tail.alias("tail")
+    prefixes = levels[level].select("doc_id", "line", *halves)
+    long_enough = levels[-1].where(F.col("remaining") >= min_lines)
+    members = store(long_enough.join(prefixes, ["doc_id", "line"])).rows
+    members = members.withColumn("salt", salt(members, "doc_id", "line"))
     in_suffix_order = F.struct("rank", "doc_id", "line", "remaining")
     intervals = (
         members.groupBy("head", "tail")
@@ -75,7 +74,7 @@ def _repeated_runs(docs: DataFrame, min_lines: int) -> DataFrame:
         )
         .where("n_copies > 1")
     )
-    runs = _with_common_prefix(intervals, suffixes, top_level).select(
+    runs = _with_common_prefix(intervals, levels).select(
         "head", "tail", F.explode("salts").alias("salt"), "n_lines", "n_copies", "first"
     )
 
@@ -115,36 +114,34 @@ def _repeated_lines(docs: DataFrame, min_lines: int) -> DataFrame:
         .withColumn("remaining", F.max("line").over(stretch) - F.col("line") + 1)
         .withColumn("length", F.count("*").over(stretch))
         .where(F.col("length") >= min_lines)
-        .select("doc_id", "line", "remaining", "rank", F.array("rank").alias("ranks"))
+        .select("doc_id", "line", "remaining", "rank")
     )
 
 
-def _sort_suffixes(lines: DataFrame) -> tuple[DataFrame, int]:
+def _sort_suffixes(lines: DataFrame) -> list[DataFrame]:
     """Double the ranked prefix until that tells no more suffixes apart.
 
-    Then ``rank`` orders the suffix array, and ``ranks[k]`` orders the first ``2 ** k`` lines of
-    each suffix, up to the level that is returned.
+    In table ``k``, ``rank`` orders the first ``2 ** k`` lines of each suffix. In the last one it
+    orders the suffix array.
     """
 
-    def paired(rows: DataFrame, level: int) -> Stored:
-        ahead = F.lead("rank", 2**level).over(_down_the_page())
-        second = F.when(F.col("remaining") > 2**level, ahead).otherwise(_ENDED)
+    def paired(rows: DataFrame, span: int) -> Stored:
+        ahead = F.lead("rank", span).over(_down_the_page())
+        second = F.when(F.col("remaining") > span, ahead).otherwise(_ENDED)
         halves = F.col("rank").alias("first_half"), second.alias("second_half")
-        kept = rows.select("doc_id", "line", "remaining", "ranks", *halves)
-        return store(kept, longest=F.max("remaining"))
+        return store(rows.select("doc_id", "line", "remaining", *halves), most=F.max("remaining"))
 
-    level, n_prefixes = 0, 0
-    suffixes = paired(lines, level)
-    while 2**level < (suffixes.measures["longest"] or 0):
-        prefixes = _rank_values(suffixes.rows, ["first_half", "second_half"])
+    span, n_prefixes = 1, 0
+    levels = [paired(lines, span)]
+    while span < (levels[0].measures["most"] or 0):
+        prefixes = _rank_values(levels[-1].rows, ["first_half", "second_half"])
         if prefixes.count == n_prefixes:
             break
-        level, n_prefixes, shorter = level + 1, prefixes.count, suffixes
-        ranked = _with_rank(shorter.rows, prefixes)
-        suffixes = paired(ranked.withColumn("ranks", F.array_append("ranks", F.col("rank"))), level)
-        shorter.discard()
+        span, n_prefixes = 2 * span, prefixes.count
+        levels.append(paired(_with_rank(levels[-1].rows, prefixes), span))
         prefixes.discard()
-    return suffixes.rows.withColumnRenamed("first_half", "rank").drop("second_half"), level
+    rank = F.col("first_half").alias("rank")
+    return [level.rows.select("doc_id", "line", "remaining", rank) for level in levels]
 
 
 def _rank_values(rows: DataFrame, keys: list[str], at_least: int = 1) -> Stored:
@@ -165,26 +162,25 @@ def _with_rank(rows: DataFrame, values: Stored) -> DataFrame:
     return rows.withColumn("salt", salt(rows, "doc_id", "line")).join(ranks, keys).drop(*keys)
 
 
-def _with_common_prefix(intervals: DataFrame, suffixes: DataFrame, top_level: int) -> DataFrame:
+def _with_common_prefix(intervals: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """Add ``n_lines``, the common prefix of an interval's ``low`` and ``high`` suffix.
 
-    From the longest level down, both advance by ``2 ** level`` lines where their ranks agree.
+    Most intervals hold copies of one suffix. In the others, from the longest level down, both ends
+    advance by ``2 ** level`` lines where their ranks agree.
     """
-    distinct = F.col("low.rank") != F.col("high.rank")
-    known = F.when(distinct, 0).otherwise(F.col("low.remaining"))
-    intervals = intervals.withColumn("n_lines", known)
-    for level in reversed(range(top_level)):
+    intervals, is_uniform = store(intervals).rows, F.col("low.rank") == F.col("high.rank")
+    mixed = intervals.where(~is_uniform).withColumn("n_lines", F.lit(0))
+    for level in reversed(range(len(levels) - 1)):
+        # Different suffixes cannot agree on a prefix that reaches past their end.
+        whole = levels[level].where(F.col("remaining") >= 2**level)
         for end in ("low", "high"):
-            ranks = suffixes.select("doc_id", "line", F.col("ranks")[level].alias(f"{end}_rank"))
-            reached = {
-                "doc_id": F.col(end).doc_id,
-                "line": F.col(end).line + F.col("n_lines"),
-            }
-            intervals = intervals.withColumns(reached).join(ranks, list(reached), "left")
-        agree = distinct & (F.col("low_rank") == F.col("high_rank"))
-        longer = F.col("n_lines") + F.when(agree, 2**level).otherwise(0)
-        intervals = intervals.withColumn("n_lines", longer).drop("low_rank", "high_rank")
-    return intervals
+            ranks = whole.select("doc_id", "line", F.col("rank").alias(f"{end}_rank"))
+            reached = {"doc_id": F.col(end).doc_id, "line": F.col(end).line + F.col("n_lines")}
+            mixed = mixed.withColumns(reached).join(ranks, list(reached), "left")
+        step = F.when(F.col("low_rank") == F.col("high_rank"), 2**level).otherwise(0)
+        longer = (F.col("n_lines") + step).alias("n_lines")
+        mixed = store(mixed.select(*intervals.columns, longer)).rows
+    return intervals.where(is_uniform).withColumn("n_lines", F.col("low.remaining")).union(mixed)
 
 
 def _without_runs(runs: Column) -> Column:

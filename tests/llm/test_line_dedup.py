@@ -47,9 +47,9 @@ def test_tangled_runs_match_brute_force(spark, min_lines):
 def test_the_ranks_sort_the_suffixes(spark):
     texts = {1: "abaababaabaab", 2: "baababab", 3: "baababab"}
     docs = corpus(spark, {doc_id: "\n".join(text) for doc_id, text in texts.items()})
-    rows = line_dedup._sort_suffixes(line_dedup._repeated_lines(docs, 1))[0].collect()
-    line_ids = {texts[row.doc_id][row.line]: row.ranks[0] for row in rows}
-    in_order = sorted(rows, key=lambda row: row.rank)
+    first, *_, last = line_dedup._sort_suffixes(line_dedup._repeated_lines(docs, 1))
+    line_ids = {texts[row.doc_id][row.line]: row.rank for row in first.collect()}
+    in_order = last.orderBy("rank").collect()
     suffixes = [[line_ids[line] for line in texts[row.doc_id][row.line :]] for row in in_order]
     assert len(suffixes) == 29 and suffixes == sorted(suffixes)
 

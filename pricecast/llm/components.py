@@ -1,10 +1,8 @@
 """Connected components of a graph that fits on no single machine.
 
 Small-star and large-star steps alternate (Kiveris et al., "Connected Components in MapReduce and
-Beyond", SoCC 2014). Nodes are hashed into parts, and a task settles all links of its part at once.
-A node points at the least node of its own part, and only that one at the component's least, so a
-giant component has no hub (Park, Park, Myaeng and Kang, "Partition Aware Connected Component
-Computation in Distributed Systems", ICDM 2016).
+Beyond", SoCC 2014). In the first, a task unites all links that leave its share of the nodes. The
+second is a salted join, so the hub of a giant component never gathers its children in one task.
 """
 
 import math
@@ -14,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.llm.scale import store
+from pricecast.llm.scale import spread_join, store
 from pricecast.session import shuffle_partitions
 
 LINKS = "node long, parent long"
@@ -22,28 +20,21 @@ LINKS_PER_PART = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component_id``, the least node reachable, for both ends of the ``links``."""
+    """``node`` and ``component_id``, the least node reachable, for all linked to another."""
     ends = F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
-    stars = store(links.select(*ends))
-    parts = max(shuffle_partitions(links.sparkSession), math.ceil(stars.count / LINKS_PER_PART))
-
-    def with_parts(rows: DataFrame) -> DataFrame:
-        homes = {f"{end}_part": F.pmod(F.xxhash64(end), parts) for end in ("node", "parent")}
-        return rows.select("node", "parent").where("node != parent").withColumns(homes)
-
+    pending = store(links.select(*ends))
+    parts = max(shuffle_partitions(links.sparkSession), math.ceil(pending.count / LINKS_PER_PART))
+    links = pending.rows
     while True:
-        small = with_parts(stars.rows).groupBy("node_part").applyInArrow(_small_star, LINKS)
-        both = F.explode(F.array_distinct(F.array("node_part", "parent_part")))
-        large = (
-            with_parts(small)
-            .withColumn("part", both)
-            .groupBy("part")
-            .applyInArrow(_large_star, f"{LINKS}, component_id long, own boolean, settled boolean")
-        )
-        earlier, stars = stars, store(large, unsettled=F.count_if(~F.col("settled")))
-        earlier.discard()
-        if not stars.measures["unsettled"]:
-            return stars.rows.where("own").select("node", "component_id")
+        by_part = links.withColumn("part", F.pmod(F.xxhash64("node"), parts)).groupBy("part")
+        stars = store(by_part.applyInArrow(_small_star, LINKS))
+        pending.discard()
+        pending = store(_large_star(stars.rows), unsettled=F.count_if("unsettled"))
+        stars.discard()
+        links = pending.rows.select("node", F.explode("parents").alias("parent"))
+        if not pending.measures["unsettled"]:
+            roots = links.select("parent", "parent").distinct()
+            return links.union(roots).toDF("node", "component_id")
 
 
 def least_reachable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,42 +49,22 @@ def least_reachable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
     return nodes, nodes[root]
 
 
-def _relink(links: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each node with its part, its new parent and the least node in sight."""
-    node, parent = links["node"].to_numpy(), links["parent"].to_numpy()
-    nodes, least = least_reachable(node, parent)
-    part = np.empty_like(nodes)
-    part[np.searchsorted(nodes, node)] = links["node_part"].to_numpy()
-    part[np.searchsorted(nodes, parent)] = links["parent_part"].to_numpy()
-    branch = np.searchsorted(nodes, least) * (part.max() + 1) + part
-    _, first, branch = np.unique(branch, return_index=True, return_inverse=True)
-    deputy = nodes[first[branch]]
-    return nodes, part, np.where(deputy == nodes, least, deputy), least
-
-
 def _small_star(links: pa.Table) -> pa.Table:
-    """Join the parents of this part's nodes."""
-    nodes, _, parent, _ = _relink(links)
-    return pa.table({"node": nodes, "parent": parent})
+    """Point some nodes, and all their parents, at the least node that they lead to."""
+    nodes, least = least_reachable(links["node"].to_numpy(), links["parent"].to_numpy())
+    return pa.table({"node": nodes, "parent": least}).filter(nodes != least)
 
 
-def _large_star(key: tuple[pa.Scalar, ...], links: pa.Table) -> pa.Table:
-    """Move this part's nodes and their children to the least node in sight.
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move every link on to its parent's least parent, and gather each node's ``parents``.
 
-    A node is settled if it has one parent at most, and none if a child from another part points at
-    it. Once all are, every path that leaves a part ends in a root, so each part sees its roots.
+    A node has at most one from each part. It is settled once it has a single one, which is a root.
     """
-    nodes, part, parent, least = _relink(links)
-    links = links.group_by(links.column_names, use_threads=False).aggregate([])
-    child, above = (np.searchsorted(nodes, links[end].to_numpy()) for end in ("node", "parent"))
-    own = part == key[0].as_py()
-    n_parents = np.bincount(child, minlength=len(nodes))
-    has_guest = np.bincount(above[~own[child]], minlength=len(nodes)) > 0
-    moved = {
-        "node": nodes,
-        "parent": parent,
-        "component_id": least,
-        "own": own,
-        "settled": ~own | (n_parents + has_guest <= 1),
-    }
-    return pa.table(moved).filter(own | (n_parents > 0))
+    above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
+    parents = F.collect_set(F.coalesce("grandparent", "parent"))
+    unsettled = (F.size(parents) > 1) | (F.count("grandparent") > 0)
+    return (
+        spread_join(links, above, ["parent"], ["node"], "left")
+        .groupBy("node")
+        .agg(parents.alias("parents"), unsettled.alias("unsettled"))
+    )

@@ -2,19 +2,19 @@
 
 import json
 import math
-import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.llm.corpus import ascii_lower, indexes_where, let, whole_text, with_fields
 from pricecast.llm.license_templates import LITERAL_PHRASES, NOTICES, Template
 
-# Digits, lower-case letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, letters and everything beyond ASCII. Java tests named classes much faster than ranges.
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 # How many of a template's words are indexed.
 RARE_WORDS = 3
 
@@ -66,7 +66,7 @@ def scan_licenses(
 
 
 def _words_of(text: str) -> list[str]:
-    return re.findall(WORD, text.encode().lower().decode())
+    return regex.findall(WORD, text.encode().lower().decode())
 
 
 def _inverse_frequencies(

@@ -16,10 +16,6 @@ _SETTINGS = {
     # A job has the JVM to itself and runs many similar plans, so let them share compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streams have no watermark and never drop state, so it must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

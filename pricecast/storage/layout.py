@@ -15,6 +15,7 @@ from pricecast.storage import files
 from pricecast.storage.specs import BUCKET, TableSpec
 
 _NOTE = "_table.json"
+_VISIBLE = "[^._]*"
 
 
 class Cell(NamedTuple):
@@ -30,15 +31,16 @@ def noted_spec(spark: SparkSession, location: str) -> TableSpec:
 
 
 class Layout:
-    """The cells of one table, as SQL and as folders."""
+    """The cells of one table, as SQL and as folders. ``cell_columns`` name a cell's fields."""
 
     def __init__(self, spark: SparkSession, spec: TableSpec, location: str, buckets: int) -> None:
         """A new table gets ``buckets`` and notes them with its spec; an old one keeps its own."""
         self._spark, self._spec, self._location = spark, spec, location
+        self.cell_columns = spec.partitioned_by[::-1]
         if noted := files.read_text(spark, f"{location}/{_NOTE}"):
             self.buckets = json.loads(noted)["buckets"]
             return
-        if files.listing(spark, location, "[^._]*"):
+        if files.listing(spark, location, _VISIBLE):
             raise ValueError(f"{location} has files but no {_NOTE}; append them to a new table")
         self.buckets = buckets if spec.bucketed_by else 1
         note = json.dumps({"buckets": self.buckets, "spec": asdict(spec)})
@@ -88,8 +90,13 @@ class Layout:
         pattern = "/".join(f"{name}=*" for name in self._spec.partitioned_by)
         return set(map(self.parse, files.listing(self._spark, self._location, pattern)))
 
-    def fingerprint(self) -> str:
-        """A digest of the names of all data files, which every write makes anew."""
-        pattern = "".join(f"{name}=*/" for name in self._spec.partitioned_by) + "[^._]*"
+    def files_of(self, cells: Collection[Cell]) -> str:
+        """A glob for the data files in the buckets and periods of the given cells."""
+        values = [",".join({str(cell[at]) for cell in cells}) or "none" for at in (0, 1)]
+        folders = [f"{name}={{{either}}}" for name, either in zip(self.cell_columns, values)]
+        return "/".join([*reversed(folders), _VISIBLE])
+
+    def fingerprint(self, pattern: str) -> str:
+        """A digest of the names of some data files, which every write makes anew."""
         names = sorted(files.listing(self._spark, self._location, pattern))
         return hashlib.sha256("\n".join(names).encode()).hexdigest()

@@ -14,9 +14,10 @@ from pricecast.storage.layout import Cell
 
 
 class Pending(NamedTuple):
-    """A change under way: the cells that it empties, and the table's fingerprint before it."""
+    """A change under way: the cells it empties, the files it concerns and how those were."""
 
     emptied: list[Cell]
+    files: str
     fingerprint: str
 
 
@@ -70,4 +71,4 @@ class StagingArea:
         except json.JSONDecodeError:
             return None
         emptied = [Cell(bucket, day and date.fromisoformat(day)) for bucket, day in note["emptied"]]
-        return Pending(emptied, note["fingerprint"])
+        return Pending(emptied, note["files"], note["fingerprint"])

@@ -134,7 +134,7 @@ class Table:
             if cells is not None and not filled <= set(cells):
                 raise ValueError(f"rows for {self.name} lie outside the partitions to replace")
             replaced = self.cells() if cells is None else self.cells() & set(cells)
-            self._publish(emptied=replaced - filled)
+            self._publish(filled, emptied=replaced - filled)
         return audit
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
@@ -145,7 +145,7 @@ class Table:
         self.recover()
         with cached(self._conform(rows)) as fresh:
             differing = merging.in_only_one(self._stored_of(groups), fresh)
-            found = differing.select(*self._cell_columns).distinct().collect()
+            found = differing.select(*self.layout.cell_columns).distinct().collect()
             if cells := {Cell(*row) for row in found}:
                 kept = merging.without_keys(self.stored(cells), groups, groups.columns)
                 self.replace(kept.unionByName(fresh.where(self.layout.condition(cells))), cells)
@@ -169,7 +169,7 @@ class Table:
         scattered = (
             self.stored()
             .where(F.col("_metadata.file_size") < small_file_bytes)
-            .groupBy(*self._cell_columns)
+            .groupBy(*self.layout.cell_columns)
             .agg(F.count_distinct("_metadata.file_name").alias("files"))
             .where(F.col("files") > 1)
         )
@@ -186,10 +186,6 @@ class Table:
             with self._staging.holding(self._no_rows()):
                 pass
 
-    @property
-    def _cell_columns(self) -> tuple[str, ...]:
-        return self.spec.partitioned_by[::-1]
-
     def _register(self, schema: str, folder: str) -> None:
         sql = self.spark.sql
         files.make_folder(self.spark, self.location)
@@ -218,18 +214,19 @@ class Table:
 
     def _apply(self, winners: DataFrame) -> None:
         with cached(winners):
-            found = winners.groupBy(*self._cell_columns).agg(F.bool_or("replaces")).collect()
-            rows = winners.drop("replaces")
-            if any(row[-1] for row in found):
-                stored = self.stored([Cell(*row[:-1]) for row in found])
-                merged = merging.upsert(stored, rows, self.spec.key)
+            found = winners.select("replaces", *self.layout.cell_columns).distinct().collect()
+            rows, cells = winners.drop("replaces"), {Cell(*row[1:]) for row in found}
+            if any(row.replaces for row in found):
+                merged = merging.upsert(self.stored(cells), rows, self.spec.key)
                 with self._staging.holding(self._balanced(merged)):
-                    self._publish(emptied=())
-            elif found:
+                    self._publish(cells, emptied=set())
+            elif cells:
                 self._add(rows)
 
-    def _publish(self, emptied: Collection[Cell]) -> None:
-        self._staging.mark_pending(Pending(sorted(emptied), self.layout.fingerprint()))
+    def _publish(self, filled: set[Cell], emptied: set[Cell]) -> None:
+        concerned = self.layout.files_of(filled | emptied)
+        before = self.layout.fingerprint(concerned)
+        self._staging.mark_pending(Pending(sorted(emptied), concerned, before))
         try:
             self._copy_staged(emptied)
         except Exception:
@@ -240,7 +237,7 @@ class Table:
 
     def _is_half_published(self) -> bool:
         change = self._staging.pending()
-        return change is not None and change.fingerprint != self.layout.fingerprint()
+        return change is not None and change.fingerprint != self.layout.fingerprint(change.files)
 
     def _copy_staged(self, emptied: Collection[Cell]) -> None:
         self._insert(self._staging.rows(), overwrite=True)
@@ -290,7 +287,7 @@ class Table:
 
     def _check(self, rows: DataFrame, in_series: bool = False) -> tuple[Audit, set[Cell]]:
         auditor = audit_series if in_series else audit_rows
-        audit = auditor(rows, self.spec.key, self.spec.required, self._cell_columns)
+        audit = auditor(rows, self.spec.key, self.spec.required, self.layout.cell_columns)
         if not audit.passed:
             raise ConstraintError(self.name, audit)
         return audit, {Cell(*partition) for partition in audit.partitions}

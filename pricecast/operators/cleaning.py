@@ -115,7 +115,7 @@ def newest_bars(quotes: DataFrame, requests: DataFrame | None = None) -> DataFra
     """
     extra = [name for name in quotes.columns if name not in QUOTE_ROWS]
     download = ["batch_id", "symbol"]
-    taken = type_quotes(quotes, measures=["close"]).dropna(subset=list(BAR_KEY))
+    taken = type_quotes(quotes, measures=()).dropna(subset=list(BAR_KEY))
     if requests is not None:
         windows = requests.select(*download, "start_date", "end_date", "run_ts")
         requested = lookup_join(taken, windows, download, spread_by=["row_ord"], how="inner")
@@ -123,9 +123,10 @@ def newest_bars(quotes: DataFrame, requests: DataFrame | None = None) -> DataFra
         extra.append("run_ts")
     sent = F.bool_or("adj_close_sent").alias("any_sent")
     unadjusted = taken.groupBy(*download).agg(sent).where(~F.col("any_sent"))
-    priced = taken.where(F.isnotnull("close"))
+    measures = {name: _typed_measure(name, dict(taken.dtypes)[name]) for name in MEASURES}
+    close = F.explode(F.array(measures.pop("close")))
+    priced = taken.withColumn("close", close).where(F.isnotnull("close"))
     newest = top_per_group(priced, BAR_KEY, [F.desc("batch_id"), "row_ord"], count=1)
-    measures = {name: value for name, value in typed_fields(taken).items() if name in MEASURES}
     adjusted = F.when(F.isnull("any_sent"), measures["adj_close"]).otherwise(F.col("close"))
     return (
         newest.join(unadjusted, download, "left")

@@ -16,6 +16,8 @@ _SETTINGS = {
     # A job has the JVM to itself and runs many similar plans, so let them share compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A small change still writes a file for each partition, which should not queue in one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
@@ -24,7 +26,11 @@ def build_session(
 ) -> SparkSession:
     """A session for the command line. The library works with any classic session of your own."""
     builder = SparkSession.builder.appName("pricecast").config(map=_SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        # On one machine, a job to list a table's folders takes longer than the listing.
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 1024)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricecast.session import scratch_path
+from pricecast.session import scratch_path, shuffle_partitions
 from pricecast.storage import files
 from pricecast.streaming.runner import StreamOptions
 
@@ -25,8 +25,8 @@ def replay(
     landings = [f"{root}/landing-{index}" for index in range(len(archives))]
     for (rows, delivery), landing in zip(archives, landings, strict=True):
         assigned = rows.withColumn("wave", F.pmod(F.xxhash64(delivery), F.lit(waves)))
-        writer = assigned.repartition(delivery).write.option("maxRecordsPerFile", 0)
-        writer.partitionBy("wave").parquet(f"{landing}-waiting")
+        writer = assigned.repartition(shuffle_partitions(spark), delivery).write.partitionBy("wave")
+        writer.option("maxRecordsPerFile", 0).parquet(f"{landing}-waiting")
         files.make_folder(spark, landing)
 
     options = StreamOptions(checkpoint=f"{root}/progress")

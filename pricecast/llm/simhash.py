@@ -5,6 +5,7 @@ See Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling", WWW
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice, repeat
 
 import numpy as np
@@ -125,7 +126,7 @@ def _buckets(nodes: DataFrame, radius: int) -> DataFrame:
     In a crowded bucket the same holds of the remaining bits, so it is cut again. Fingerprints are
     distinct, so with few bits remaining no bucket can be crowded.
     """
-    waiting, masks, done = nodes.withColumn("pinned", F.lit(0).cast("long")), [0], None
+    waiting, masks, roomy = nodes.withColumn("pinned", F.lit(0).cast("long")), [0], []
     while True:
         finer = F.create_map(
             *(F.lit(part) for mask in masks for part in (mask, _finer_masks(mask, radius + 1)))
@@ -137,10 +138,9 @@ def _buckets(nodes: DataFrame, radius: int) -> DataFrame:
         sizes = entries.groupBy("pinned", "bucket").count()
         crowded = store(sizes.where(F.col("count") > max(MAX_BUCKET_KEYS, 2**radius)))
         if not crowded.count:
-            return done.unionByName(entries) if done else entries
+            return reduce(DataFrame.unionByName, roomy, entries)
         marked = lookup_join(entries, crowded.rows, ["pinned", "bucket"], ["node"], "left")
-        roomy = marked.where("count is null").drop("count")
-        done = done.unionByName(roomy) if done else roomy
+        roomy.append(marked.where("count is null").drop("count"))
         waiting = store(marked.where("count is not null")).rows
         masks = [row.pinned for row in crowded.rows.select("pinned").distinct().collect()]
 

@@ -68,8 +68,8 @@ def repeat_groups(docs: DataFrame, length: int = 100) -> DataFrame:
 
     A group is named by ``first_doc_id``, ``first_start`` and ``n_bytes``, and has a row with
     ``doc_id`` and ``start`` for each of its ``n_copies``. Shards find repeats that are maximal
-    within segments; those that overlap in all the same places are joined up here. A repeat whose
-    middle also occurs elsewhere may come as that middle and the two flanks that overlap it.
+    within segments; those that overlap in all the same places are joined up here. A long repeat
+    whose parts also occur elsewhere may come as those overlapping parts, each with all its places.
     """
     docs = one_per_id(docs)
     shards, pieces = _segments(docs, _suspect_windows(docs, length), length)

@@ -17,7 +17,7 @@ from itertools import accumulate
 # The shortest string that the compressor takes from a dictionary.
 MIN_MATCH = 6
 MAX_DICTIONARY_BYTES = 1 << 16
-# Words are set this far apart, so that a whole word saves clearly more than the end of a longer one.
+# Words are set this far apart, so that a whole word saves more than the end of a longer one.
 GAP = b"  "
 # A stem is telling if a toxic text is this many times as likely to have it as an ordinary one.
 MIN_ODDS = 30

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from pricecast.forecasting.lines import line
 from pricecast.forecasting.panel import summarize
-from pricecast.forecasting.regression import LinearModel, least_squares
+from pricecast.forecasting.regression import LinearModel, product_sums, solve
 from pricecast.functions.numeric import clip
+from pricecast.session import materialize
 from pricecast.settings import DEFAULT_HORIZON
 
 # How far the features look back, in observations.
 LAGS = (1, 5, 20, 60)
 
+_FEATURES = [f"{part}_{lag}" for part in ("level", "slope") for lag in LAGS]
 _BAD_TICK_FACTOR = 20
 # Limits on relative moves over the default horizon. They grow with the root of a longer one.
 _LARGEST_MOVE = 0.4
@@ -30,45 +32,66 @@ _PRIOR_EXAMPLES = 5_000
 
 def train(panel: DataFrame, horizon: int = DEFAULT_HORIZON) -> LinearModel:
     """Learn the shared weights for leads of up to ``horizon`` days, in one pass over the panel."""
-
-    def outcome(lead: int) -> Column:
-        days = F.datediff(F.lead("ts", lead).over(_by_time()), "ts")
-        limit = _LARGEST_MOVE * F.sqrt(F.greatest(days / DEFAULT_HORIZON, F.lit(1)))
-        move = _move_to(F.lead("anchor", lead).over(_by_time()), limit)
-        return F.struct(days.alias("days"), move.alias("target"))
-
-    # The noise in a move grows with the root of its lead, and must not drown the short leads.
-    noise = F.sqrt("days")
-    features = {f"level_{lag}": F.col(f"move_{lag}") / noise for lag in LAGS} | {
-        f"slope_{lag}": F.col(f"move_{lag}") * F.col("days") / noise for lag in LAGS
-    }
-    examples = (
-        _with_moves(panel)
-        .withColumn("outcomes", F.array(*map(outcome, _leads(horizon))))
-        .select("*", F.inline("outcomes"))
-        .where(F.col("days").between(1, horizon) & F.isnotnull("target"))
-        .withColumns(features | {"target": F.col("target") / noise})
-    )
-    return least_squares(examples, list(features), "target", _PRIOR_EXAMPLES)
+    return _learn(_digest(panel, horizon))
 
 
 def fit_learned(
     panel: DataFrame, horizon: int = DEFAULT_HORIZON, weights: LinearModel | None = None
 ) -> DataFrame:
-    """Each series' line under the shared ``weights``, which are trained here unless given.
+    """Each series' line under the shared ``weights``; unless given, the same pass trains them.
 
     The line is held to a plausible move over the horizon, which keeps a price above zero.
     """
-    coefficients = (weights or train(panel, horizon)).coefficients
+    if weights:
+        series = summarize(_with_moves(panel), **_latest_state())
+    else:
+        series = materialize(_digest(panel, horizon))
+        weights = _learn(series)
 
     def expected_move(part: str) -> Column:
-        return sum(coefficients[f"{part}_{lag}"] * F.col(f"move_{lag}") for lag in LAGS)
+        return sum(weights.coefficients[f"{part}_{lag}"] * F.col(f"move_{lag}") for lag in LAGS)
 
     level = F.col("anchor") + F.abs("anchor") * clip(expected_move("level"), _LARGEST_CORRECTION)
     factor = 1 + _LARGEST_CORRECTION * math.sqrt(max(horizon / DEFAULT_HORIZON, 1))
     trend = F.least(expected_move("slope") * horizon, F.lit(factor - 1))
     slope = F.abs(level) * F.greatest(trend, F.lit(1 / factor - 1)) / horizon
-    return summarize(_with_moves(panel), line=line(F.max_by(level, "ts"), F.max_by(slope, "ts")))
+    return series.withColumn("line", line(level, slope))
+
+
+def _digest(panel: DataFrame, horizon: int) -> DataFrame:
+    """Per series, its summary, its latest state, and the ``sums`` of its ``examples``."""
+
+    def outcome(lead: int) -> Column:
+        days = F.datediff(F.lead("ts", lead).over(_by_time()), "ts")
+        limit = _LARGEST_MOVE * F.sqrt(F.greatest(days / DEFAULT_HORIZON, F.lit(1)))
+        move = _move_to(F.lead("anchor", lead).over(_by_time()), limit)
+        return F.struct(F.lit(lead).alias("lead"), days.alias("days"), move.alias("target"))
+
+    # The noise in a move grows with the root of its lead, and must not drown the short leads.
+    noise = F.when(F.col("days").between(1, horizon) & F.isnotnull("target"), F.sqrt("days"))
+    example = {"target": F.col("target") / noise}
+    for lag in LAGS:
+        example[f"level_{lag}"] = F.col(f"move_{lag}") / noise
+        example[f"slope_{lag}"] = F.col(f"move_{lag}") * F.col("days") / noise
+    point_once = {name: F.when(F.col("lead") == 1, F.col(name)) for name in ("ts", "value")}
+    rows = (
+        _with_moves(panel)
+        .withColumn("outcomes", F.array(*map(outcome, _leads(horizon))))
+        .select("*", F.inline("outcomes"))
+        .withColumns(example | point_once)
+    )
+    sums = F.array(*product_sums(_FEATURES, "target"))
+    return summarize(rows, examples=F.count("target"), sums=sums, **_latest_state())
+
+
+def _learn(series: DataFrame) -> LinearModel:
+    sums = (F.sum(F.col("sums")[at]) for at in range(math.comb(len(_FEATURES) + 2, 2)))
+    ((count, totals),) = series.agg(F.sum("examples"), F.array(*sums)).collect()
+    return solve(_FEATURES, count or 0, totals, _PRIOR_EXAMPLES)
+
+
+def _latest_state() -> dict[str, Column]:
+    return {name: F.max_by(name, "ts") for name in ("anchor", *(f"move_{lag}" for lag in LAGS))}
 
 
 def _leads(horizon: int) -> list[int]:

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricecast.functions.numeric import clip, is_usable_price
@@ -48,12 +49,23 @@ def least_squares(
     empty input. ``prior_examples`` is a ridge penalty: the weight, in examples, of the belief
     that every coefficient is zero.
     """
-    names = [*features, target]
-    upper = np.triu_indices(len(names))
-    products = ", ".join(f"sum(`{names[i]}` * `{names[j]}`)" for i, j in zip(*upper, strict=True))
-    ((count, sums),) = examples.selectExpr("count(*)", f"array({products})").collect()
+    sums = F.array(*product_sums(features, target))
+    ((count, sums),) = examples.agg(F.count(target), sums).collect()
+    return solve(features, count, sums, prior_examples)
 
-    moments = np.zeros((len(names), len(names)))
+
+def product_sums(features: Sequence[str], target: str) -> list[Column]:
+    """The aggregates that :func:`solve` needs. Those of several groups may be added up."""
+    pairs = combinations_with_replacement([*features, target], 2)
+    return [F.expr(f"sum(`{left}` * `{right}`)") for left, right in pairs]
+
+
+def solve(
+    features: Sequence[str], count: int, sums: Sequence[float], prior_examples: float = 0.0
+) -> LinearModel:
+    """The model of :func:`least_squares`, from the :func:`product_sums` of ``count`` examples."""
+    upper = np.triu_indices(len(features) + 1)
+    moments = np.zeros((len(features) + 1,) * 2)
     moments[upper] = moments.T[upper] = sums if count else 0.0
     scale = np.sqrt(moments.diagonal()[:-1])
     scale[scale == 0] = 1.0

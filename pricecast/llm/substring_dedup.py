@@ -249,10 +249,12 @@ def _scan(shard: pa.Table, length: int) -> tuple[Occurrences, np.ndarray, np.nda
     isolated = (sharers[anchor] == 1) & ~shard["twice"].to_numpy()
     segments, copies = shard["bytes"].combine_chunks(), shard["copies"].to_numpy()
     found = maximal_repeats(segments, copies, length, isolated)
-    doc_id = shard["doc_id"].to_numpy()[found.segment]
-    start = shard["start"].to_numpy()[found.segment] + found.offset
-    order = np.lexsort((start, doc_id, found.group))
-    return found, doc_id, start, order[np.searchsorted(found.group, found.group)]
+    doc_id, start = shard["doc_id"].to_numpy(), shard["start"].to_numpy()
+    # No two segments share a window, so sorting them orders their far more numerous occurrences.
+    place = np.argsort(np.lexsort((start, doc_id)))[found.segment] * length + found.offset
+    earliest = np.minimum.reduceat(place, np.flatnonzero(np.diff(found.group, prepend=-1)))
+    first = np.flatnonzero(place == earliest[found.group])[found.group]
+    return found, doc_id[found.segment], start[found.segment] + found.offset, first
 
 
 def _first_windows(shard: pa.Table, length: int) -> pa.Table:

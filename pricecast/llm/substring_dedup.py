@@ -70,6 +70,7 @@ def repeat_groups(docs: DataFrame, length: int = 100) -> DataFrame:
     ``doc_id`` and ``start`` for each of its ``n_copies``. Shards find repeats that are maximal
     within segments; those that overlap in all the same places are joined up here. A long repeat
     whose parts also occur elsewhere may come as those overlapping parts, each with all its places.
+    Periodic text comes in parts too, each at the places where it fits within a segment.
     """
     docs = one_per_id(docs)
     shards, pieces = _segments(docs, _suspect_windows(docs, length), length)

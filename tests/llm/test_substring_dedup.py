@@ -76,6 +76,21 @@ def test_a_group_is_maximal_and_lists_every_occurrence(spark):
     ]
 
 
+def test_the_groups_of_edited_copies_miss_no_place_and_explain_all_that_is_removed(spark):
+    base = prose(9, 150).encode("ascii", "ignore").decode()
+    texts = {n: f"{base[: 60 * n]}#{base[60 * n + 1 :]}" for n in range(12)}
+    groups, gone = defaultdict(set), defaultdict(set)
+    for row in repeat_groups(corpus(spark, texts)).collect():
+        groups[row[:3]].add((row.doc_id, row.start))
+        if (row.doc_id, row.start) != row[:2]:
+            gone[row.doc_id].update(range(row.start, row.start + row.n_bytes))
+    for (doc_id, start, size), places in groups.items():
+        repeat = texts[doc_id][start : start + size]
+        assert places == {(n, text.find(repeat)) for n, text in texts.items() if repeat in text}
+    for doc_id, (_, spans, _) in by_brute_force(texts, 100).items():
+        assert gone[doc_id] == {at for span in spans for at in range(*span)}
+
+
 def test_odd_rows(spark):
     long = prose(7, 300_000)
     rows = [(1, long + "é"), (1, long + "é"), (2, long + "è!"), (3, None), (None, long)]

@@ -32,7 +32,10 @@ def listing(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(target))
     # Fetched as one text, since every element of a Java array would cost a call of its own.
     joined = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-    return re.findall(rf"{re.escape(absolute(spark, folder))}/([^,]+)[,}}]", joined)
+    found = re.findall(rf"{re.escape(absolute(spark, folder))}/([^,]+)[,}}]", joined)
+    if len(found) != len(paths or ()):
+        raise OSError(f"the file system lists {folder} under another name")
+    return found
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

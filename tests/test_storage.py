@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricecast import Layers, Warehouse
 from pricecast.operators.constraints import ConstraintError, audit_rows, audit_series
 from pricecast.schemas import BAR_KEY
-from pricecast.storage import Table, UnfinishedWriteError
+from pricecast.storage import Table, UnfinishedWriteError, files
 from pricecast.storage.layout import Cell
 from pricecast.storage.specs import shared_weights
 from tests.support import day, frame, open_warehouse, rows_of
@@ -284,6 +284,12 @@ def test_a_table_keeps_the_buckets_that_it_was_created_with(spark, tmp_path):
     assert reopened.layout.buckets == 7 and closes_in(reopened) == STORED | {0: 1.0}
 
 
+def test_a_location_may_look_like_a_glob_or_a_list(spark, tmp_path):
+    (tmp_path / "a[1],{b}*" / "month=1" / "bucket=2").mkdir(parents=True)
+    assert files.listing(spark, f"{tmp_path}/a[1],{{b}}*", "month=*/*") == ["month=1/bucket=2"]
+    assert files.listing(spark, f"{tmp_path}/absent", "month=*/*") == []
+
+
 def test_files_in_another_layout_are_not_taken_for_an_empty_table(spark, warehouse, tmp_path):
     bars(spark, STORED).write.parquet(f"{tmp_path}/warehouse/raw/stock_prices/month={MARCH}")
     with pytest.raises(ValueError, match="append them to a new table"):

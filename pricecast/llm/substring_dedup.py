@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from pricecast.llm.arrays import ranges, sliced, with_computed
 from pricecast.llm.corpus import one_per_id, whole_text, with_edits
+from pricecast.llm.repeat_extension import NAME, maximal_extensions
 from pricecast.llm.scale import Stored, spread_join, store
 from pricecast.llm.suffix_arrays import Occurrences, cut_segments, maximal_repeats
 from pricecast.operators.skew import lookup_join
@@ -64,20 +65,21 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
 
 def repeat_groups(docs: DataFrame, length: int = 100) -> DataFrame:
-    """The repeats behind :func:`remove_repeats`, under the same rules, with all their occurrences.
+    """The maximal repeats behind :func:`remove_repeats`, under its rules, with their occurrences.
 
     A group is named by ``first_doc_id``, ``first_start`` and ``n_bytes``, and has a row with
     ``doc_id`` and ``start`` for each of its ``n_copies``. Shards find repeats that are maximal
-    within segments; those that overlap in all the same places are joined up here. A long repeat
-    whose parts also occur elsewhere may come as those overlapping parts, each with all its places.
-    Periodic text comes in parts too, each at the places where it fits within a segment.
+    within segments, which then grow until their places differ on both sides. So every repeated
+    string of ``length`` bytes is reported as the longest one that surrounds it wherever it stands.
+
+    Two things would take quadratic space and are not listed in full: longer repeats whose places
+    are just those that several groups have in common, and the shifted places of periodic text.
     """
     docs = one_per_id(docs)
     shards, pieces = _segments(docs, _suspect_windows(docs, length), length)
 
     def groups(shard: pa.Table) -> pa.Table:
         found, doc_id, start, first = _scan(shard, length)
-        n_copies = np.bincount(found.group, shard["copies"].to_numpy()[found.segment])
         return pa.table(
             {
                 "bytes": shard["bytes"].take(found.segment),
@@ -85,34 +87,17 @@ def repeat_groups(docs: DataFrame, length: int = 100) -> DataFrame:
                 "first_doc_id": doc_id[first],
                 "first_start": start[first],
                 "n_bytes": found.size,
-                "n_copies": n_copies.astype(np.int64)[found.group],
             }
         )
 
     def by_digest(rows: DataFrame) -> DataFrame:
         return store(rows.withColumn("bytes", F.unhex(F.sha2("bytes", 256)))).rows
 
-    name = ["first_doc_id", "first_start", "n_bytes"]
-    columns = ", ".join(f"{column} long" for column in ["offset", *name, "n_copies"])
+    columns = ", ".join(f"{column} long" for column in ["offset", *NAME])
     found = by_digest(shards.applyInArrow(groups, f"bytes binary, {columns}"))
     places = spread_join(by_digest(pieces), found, ["bytes"], ["doc_id", "start"])
-    shift = F.col("start") + F.col("offset") - F.col("first_start")
-    places = store(places.select(*name, "n_copies", "doc_id", shift.alias("shift"))).rows
-    layouts = places.groupBy(*name).agg(F.bit_xor(F.xxhash64("doc_id", "shift")).alias("layout"))
-
-    alike = ["first_doc_id", "n_copies", "layout", "doc_id", "shift"]
-    along = Window.partitionBy(*alike).orderBy("first_start", "n_bytes")
-    stop = F.col("first_start") + F.col("n_bytes")
-    reached = F.max(stop).over(along.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spread_join(places, layouts, name, ["doc_id", "shift"])
-        .withColumn("after_gap", F.col("first_start") > reached)
-        .withColumn("stretch", F.count_if("after_gap").over(along))
-        .groupBy(*alike, "stretch")
-        .agg(F.min("first_start").alias("first_start"), F.max(stop).alias("stop"))
-        .withColumn("n_bytes", F.col("stop") - F.col("first_start"))
-        .select(*name, "n_copies", "doc_id", (F.col("first_start") + F.col("shift")).alias("start"))
-    )
+    shift = (F.col("start") + F.col("offset") - F.col("first_start")).alias("shift")
+    return maximal_extensions(_texts(docs), store(places.select(*NAME, "doc_id", shift)).rows)
 
 
 def _bytes() -> Column:

@@ -1,7 +1,7 @@
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricecast.llm import queries, substring_dedup, suffix_arrays
+from pricecast.llm import queries, repeat_extension, substring_dedup, suffix_arrays
 from pricecast.llm.substring_dedup import remove_repeats, repeat_groups
 from pricecast.llm.suffix_arrays import cut_segments, maximal_repeats
 from tests.llm.support import corpus, prose, with_clashing_columns
@@ -48,6 +48,22 @@ def awkward(seed):
     return dict(zip(rng.sample(range(-500, 500), len(texts)), texts, strict=True))
 
 
+def maximal_groups(spark, texts):
+    """The places of each reported repeat, which must hold it and differ on both its sides."""
+    contents, groups = {n: (text or "").encode() for n, text in texts.items()}, defaultdict(list)
+    for row in repeat_groups(corpus(spark, texts)).collect():
+        groups[row[:4]].append((row.doc_id, row.start))
+    repeats = {}
+    for (*first, size, n_copies), places in groups.items():
+        assert len(places) == len(set(places)) == n_copies and min(places) == tuple(first)
+        (repeat,) = {contents[n][at : at + size] for n, at in places}
+        assert len(repeat) == size and repeat not in repeats
+        assert len({contents[n][at - 1] if at else object() for n, at in places}) > 1
+        assert len({contents[n][at + size : at + size + 1] or object() for n, at in places}) > 1
+        repeats[repeat] = places
+    return repeats
+
+
 def test_the_sample_matches_brute_force(spark, sample_dataset, sample_texts):
     assert rows_of(queries.repeated_substrings(spark, str(sample_dataset))) == [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
@@ -91,6 +107,30 @@ def test_the_groups_of_edited_copies_miss_no_place_and_explain_all_that_is_remov
         assert gone[doc_id] == {at for span in spans for at in range(*span)}
 
 
+@pytest.mark.parametrize("first_reach", [3, 256])
+def test_every_repeated_window_lies_in_a_maximal_repeat_with_its_places(
+    spark, monkeypatch, first_reach
+):
+    def windows(content):
+        return [content[at : at + 100] for at in range(len(content) - 99)]
+
+    monkeypatch.setattr(repeat_extension, "FIRST_REACH", first_reach)
+    base = prose(11, 700)
+    texts = {n: f"{base[: 37 * n * n]}#{base[37 * n * n + 1 :]}" for n in range(10)}
+    texts |= {10: base, 11: base, 12: base[500:900] + prose(12, 40) + base[700:3_000]}
+    repeats = maximal_groups(spark, texts)
+    for repeat, places in repeats.items():
+        assert len(places) == sum(text.encode().count(repeat) for text in texts.values())
+    counts = Counter(window for text in texts.values() for window in windows(text.encode()))
+    explained = {(w, len(places)) for repeat, places in repeats.items() for w in windows(repeat)}
+    assert {(window, n) for window, n in counts.items() if n > 1} <= explained
+
+
+def test_the_groups_of_awkward_texts_are_maximal(spark, as_if_large):
+    assert maximal_groups(spark, awkward(3))
+    assert maximal_groups(spark, {1: None, 2: prose(1, 50)}) == maximal_groups(spark, {}) == {}
+
+
 def test_odd_rows(spark):
     long = prose(7, 300_000)
     rows = [(1, long + "é"), (1, long + "é"), (2, long + "è!"), (3, None), (None, long)]

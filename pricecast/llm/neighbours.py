@@ -16,6 +16,8 @@ from pricecast.session import shuffle_partitions
 # Sizes are counted in components, so that a task's memory does not depend on the dimension.
 NUMBERS_PER_SHARD = 1 << 19
 NUMBERS_PER_QUERY_BLOCK = 1 << 16
+# Up to this many trees, 64 MB, form a grove and share one copy of the queries.
+MAX_TREES_PER_GROVE = 16
 
 _TREES = "dimension int, part long, ids array<long>, points array<double>, radii array<double>"
 
@@ -52,15 +54,20 @@ def nearest_neighbours(
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and relaxation must be at least 1")
-    shards = index.groupBy("dimension").agg(F.max("part").alias("last_part"))
+    partitions, n_trees = shuffle_partitions(index.sparkSession), F.max("part") + 1
+    groves = F.greatest(F.least(n_trees, F.lit(partitions)), F.ceil(n_trees / MAX_TREES_PER_GROVE))
+    sizes = store(index.groupBy("dimension").agg(groves.alias("groves"))).rows
+    trees = lookup_join(index, sizes, ["dimension"], ["part"], "inner").select(
+        "dimension", F.pmod("part", "groves").alias("grove"), *VpTree._fields
+    )
     blocks = (
         _in_parts(queries, NUMBERS_PER_QUERY_BLOCK)
         .groupBy("dimension", "part")
         .agg(F.collect_list(F.struct("vec_id", "vector")).alias("block"))
     )
-    visits = lookup_join(blocks, shards, ["dimension"], ["part"], "inner").select(
+    visits = lookup_join(blocks, sizes, ["dimension"], ["part"], "inner").select(
         "dimension",
-        F.explode(F.sequence(F.lit(0), "last_part")).alias("part"),
+        F.explode(F.sequence(F.lit(0), F.col("groves") - 1)).alias("grove"),
         F.col("block.vec_id").alias("query_ids"),
         F.flatten("block.vector").alias("queries"),
     )
@@ -75,9 +82,13 @@ def nearest_neighbours(
                 found = tree.nearest(query_ids, block.reshape(-1, dimension), k, relaxation)
                 yield pa.record_batch(list(found), ["query_id", "vec_id", "distance"])
 
-    # A search costs far more than its bytes suggest, so Spark must not merge the partitions.
-    keys, partitions = ["dimension", "part"], shuffle_partitions(index.sparkSession)
-    met = visits.repartition(partitions, *keys).join(index.hint("merge"), keys)
+    # A search costs far more than its bytes suggest, so groves are dealt out in turn: a hash would
+    # leave some tasks idle, and Spark would merge the partitions.
+    def dealt(rows: DataFrame) -> DataFrame:
+        task = F.pmod(F.col("dimension") + F.col("grove"), partitions).cast("int")
+        return rows.withColumn("task", task).repartitionById(partitions, "task")
+
+    met = dealt(visits).join(dealt(trees).hint("merge"), ["task", "dimension", "grove"])
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     return (
         met.mapInArrow(search, "query_id long, vec_id long, distance double")

@@ -11,6 +11,7 @@ import numpy as np
 LEAF_SIZE = 64
 # Distances are rounded, so a bound is lowered by this share of them before it may prune a tie.
 _ROUNDING = 1e-9
+_UNDERFLOW = np.finfo(float).tiny
 
 
 class VpTree(NamedTuple):
@@ -33,7 +34,7 @@ class VpTree(NamedTuple):
             if high - low > LEAF_SIZE:
                 # The point farthest from the parent lies on the rim, where it parts the rest best.
                 vantage, rest = order[high - 1], order[low : high - 1]
-                away = _distances(points[[vantage]], points[rest])[0]
+                away = _distances(points[[vantage]], points[rest])
                 nearest_first, middle = np.argsort(away, kind="stable"), _middle(low, high)
                 order[low:high] = np.append(vantage, rest[nearest_first])
                 radii[low] = away[nearest_first[middle - low - 1]]
@@ -46,31 +47,29 @@ class VpTree(NamedTuple):
         """The query id, point id and distance of each query's ``k`` nearest other points.
 
         A half is skipped if its distance by the triangle inequality, times ``relaxation``, is
-        beyond the ``k``-th nearest so far.
+        beyond the ``k``-th nearest so far. In a leaf, only the points that could be nearer than
+        that are measured exactly.
         """
         # NaN marks a free place: it sorts last, and no bound exceeds it.
         best = np.full((len(queries), k), np.nan)
         best_ids = np.zeros(best.shape, np.int64)
 
-        def offer(asking: np.ndarray, low: int, high: int) -> np.ndarray:
-            away, ids = _distances(queries[asking], self.points[low:high]), self.ids[low:high]
-            gains = ~(away > best[asking, -1:]).all(axis=1)
-            asking = asking[gains]
-            others = np.where(ids == query_ids[asking, None], np.nan, away[gains])
-            pool = np.hstack([best[asking], others])
-            pool_ids = np.hstack([best_ids[asking], np.broadcast_to(ids, others.shape)])
-            chosen = np.lexsort((pool_ids, pool))[:, :k]
-            best[asking] = np.take_along_axis(pool, chosen, axis=1)
-            best_ids[asking] = np.take_along_axis(pool_ids, chosen, axis=1)
+        def offer(asking: np.ndarray, at: np.ndarray) -> np.ndarray:
+            away, ids = _distances(queries[asking], self.points[at]), self.ids[at]
+            gains = ~(away > best[asking, -1]) & (ids != query_ids[asking])
+            if gains.any():
+                _keep_nearest(best, best_ids, asking[gains], away[gains], ids[gains])
             return away
 
         def visit(asking: np.ndarray, low: int, high: int) -> None:
             if not len(asking):
                 return
             if high - low <= LEAF_SIZE:
-                offer(asking, low, high)
+                floors = _distance_floors(queries[asking], self.points[low:high])
+                query, point = np.nonzero(~(floors > best[asking, -1:]))
+                offer(asking[query], low + point)
                 return
-            away, radius = offer(asking, low, low + 1)[:, 0], self.radii[low]
+            away, radius = offer(asking, np.full(len(asking), low)), self.radii[low]
             bound = (np.abs(away - radius) - _ROUNDING * (away + radius)) * relaxation
             inside, middle = away < radius, _middle(low, high)
             visit(asking[inside], low + 1, middle)
@@ -87,6 +86,30 @@ def _middle(low: int, high: int) -> int:
     return (low + 1 + high) // 2
 
 
-def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    gaps = queries[:, None, :] - points[None, :, :]
-    return np.sqrt(np.einsum("qpd,qpd->qp", gaps, gaps))
+def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The distance of each row to the one beside it."""
+    gaps = left - right
+    return np.sqrt(np.einsum("pd,pd->p", gaps, gaps))
+
+
+def _distance_floors(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Just under the distance of each query to each point, or NaN if nothing can be said.
+
+    A matrix product is far faster than the differences, but too inexact to rank by.
+    """
+    squares = np.vecdot(queries, queries)[:, None] + np.vecdot(points, points)
+    return np.sqrt(squares - (_ROUNDING * squares + _UNDERFLOW) - 2 * (queries @ points.T))
+
+
+def _keep_nearest(
+    best: np.ndarray, best_ids: np.ndarray, rows: np.ndarray, away: np.ndarray, ids: np.ndarray
+) -> None:
+    """Merge candidates, given in the order of their ``rows``, into those rows of the best."""
+    changed, first, row = np.unique(rows, return_index=True, return_inverse=True)
+    k, place = best.shape[1], np.arange(len(rows)) - first[row]
+    pool = np.full((len(changed), k + place.max() + 1), np.nan)
+    pool_ids = np.zeros(pool.shape, np.int64)
+    pool[:, :k], pool_ids[:, :k] = best[changed], best_ids[changed]
+    pool[row, k + place], pool_ids[row, k + place] = away, ids
+    chosen = np.arange(len(changed))[:, None], np.lexsort((pool_ids, pool))[:, :k]
+    best[changed], best_ids[changed] = pool[chosen], pool_ids[chosen]

@@ -1,4 +1,5 @@
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from pricecast.llm import neighbours, queries, vp_tree
 from pricecast.llm.neighbours import build_index, nearest_neighbours
 from pricecast.llm.vp_tree import VpTree
-from tests.llm.support import table_rows, with_clashing_columns
+from tests.llm.support import plan_of, table_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 
 COLUMNS = "vec_id long, embedding array<float>"
@@ -30,8 +31,11 @@ def test_recall_on_the_sample(spark, sample_dataset):
         assert score == pytest.approx(math.dist(vectors[query], vectors[other]), rel=1e-14)
 
 
-def test_factor_one_is_exact_across_shards_blocks_and_ties(spark, monkeypatch, as_if_large):
-    monkeypatch.setattr(neighbours, "NUMBERS_PER_SHARD", 1_500)
+@pytest.mark.parametrize("shard_size", [1_500, 30], ids=["four trees", "full groves"])
+def test_factor_one_is_exact_across_shards_blocks_and_ties(
+    spark, monkeypatch, as_if_large, shard_size
+):
+    monkeypatch.setattr(neighbours, "NUMBERS_PER_SHARD", shard_size)
     monkeypatch.setattr(neighbours, "NUMBERS_PER_QUERY_BLOCK", 60)
     grid = np.random.default_rng(1).integers(1, 9, (2_000, 3)).astype(float)
     grid[::3] = grid[0]
@@ -41,25 +45,44 @@ def test_factor_one_is_exact_across_shards_blocks_and_ties(spark, monkeypatch, a
     assert_same_rows(rows_of(found), by_brute_force(vectors, range(-1_000, 1_000, 25)))
 
 
+def test_trees_and_queries_meet_where_they_were_dealt(spark, sample_dataset):
+    plan = plan_of(queries.embedding_neighbours(spark, str(sample_dataset)))
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line and "task#" in line]
+    assert len(exchanges) == 2 and not any("hashpartitioning" in line for line in exchanges)
+
+
 def test_relaxing_trades_a_bounded_error_for_fewer_distances(monkeypatch):
     points, ids = np.random.default_rng(2).normal(size=(8_000, 6)), np.arange(8_000)
-    tree, work, measure = VpTree.of(ids, points), [], vp_tree._distances
+    tree, work = VpTree.of(ids, points), []
 
-    def counting(left, right):
-        work[-1] += len(left) * len(right)
-        return measure(left, right)
+    def counting(measure, left, right):
+        distances = measure(left, right)
+        work[-1] += distances.size
+        return distances
 
     def search(relaxation):
         work.append(0)
         return tree.nearest(ids[:100], points[:100], 10, relaxation)
 
-    monkeypatch.setattr(vp_tree, "_distances", counting)
+    for name in ("_distances", "_distance_floors"):
+        monkeypatch.setattr(vp_tree, name, partial(counting, getattr(vp_tree, name)))
     exact, relaxed, loose = search(1), search(1.5), search(4)
     assert 100 * 8_000 / 2 > work[0] > work[1] > work[2]
     assert len(set(zip(*exact[:2])) & set(zip(*relaxed[:2]))) >= 950
     assert (exact[2] <= loose[2]).all() and (loose[2] <= 4 * exact[2]).all()
 
 
+@pytest.mark.parametrize(
+    ("unit", "centre"), [(1, 0), (1, 2**40), (2.0**-530, 0), (2.0**500, 2**20)]
+)
+def test_rounding_and_overflow_in_the_matrix_product_lose_no_neighbour(unit, centre):
+    grid = np.random.default_rng(3).integers(0, 7, (600, 5))
+    points, ids = (grid + centre) * float(unit), np.arange(600)
+    _, found, _ = VpTree.of(ids, points).nearest(ids[:40], points[:40], 10, 1)
+    squares = ((grid[:40, None] - grid) ** 2).sum(axis=2) + 1_000 * np.eye(40, 600)
+    assert found.tolist() == np.argsort(squares, kind="stable")[:, :10].ravel().tolist()
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(1, [0, 1]), (1, [0, 1]), (2, [3, 5]), (None, [0, 1]), (3, [1, 1, 1])]

@@ -38,18 +38,14 @@ def maximal_extensions(texts: DataFrame, places: DataFrame) -> DataFrame:
 
     ends = parts.selectExpr("layout", "first_start as low", "first_start + n_bytes as high")
     placed = spread_join(members, _fully_grown(ends, members, texts), ["layout"], _PLACE)
-    named = placed.selectExpr(
+    return placed.selectExpr(
         "layout.first_doc_id",
         "low as first_start",
         "high - low as n_bytes",
+        "layout.size as n_copies",
         "doc_id",
         "low + shift as start",
     )
-    # In periodic text, parts with different layouts can grow into the same repeat.
-    found = store(named.distinct()).rows
-    sizes = found.groupBy(*NAME).agg(F.count("*").alias("n_copies"))
-    counted = spread_join(found, sizes, NAME, ["doc_id", "start"])
-    return counted.select(*NAME, "n_copies", "doc_id", "start")
 
 
 def _fully_grown(repeats: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:

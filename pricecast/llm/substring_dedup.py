@@ -72,8 +72,8 @@ def repeat_groups(docs: DataFrame, length: int = 100) -> DataFrame:
     within segments, which then grow until their places differ on both sides. So every repeated
     string of ``length`` bytes is reported as the longest one that surrounds it wherever it stands.
 
-    Two things would take quadratic space and are not listed in full: longer repeats whose places
-    are just those that several groups have in common, and the shifted places of periodic text.
+    That makes at most one row per byte. Any other maximal repeat stands just where several groups
+    overlap; those follow from the groups, and would take quadratic space to list.
     """
     docs = one_per_id(docs)
     shards, pieces = _segments(docs, _suspect_windows(docs, length), length)
@@ -234,7 +234,7 @@ def _scan(shard: pa.Table, length: int) -> tuple[Occurrences, np.ndarray, np.nda
     _, anchor, sharers = np.unique(shard["anchor"], return_inverse=True, return_counts=True)
     isolated = (sharers[anchor] == 1) & ~shard["twice"].to_numpy()
     segments, copies = shard["bytes"].combine_chunks(), shard["copies"].to_numpy()
-    found = maximal_repeats(segments, copies, length, isolated)
+    found = maximal_repeats(segments, copies, length, isolated, with_own_window=True)
     doc_id, start = shard["doc_id"].to_numpy(), shard["start"].to_numpy()
     # No two segments share a window, so sorting them orders their far more numerous occurrences.
     place = np.argsort(np.lexsort((start, doc_id)))[found.segment] * length + found.offset

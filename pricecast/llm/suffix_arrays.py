@@ -68,17 +68,26 @@ def cut_segments(texts: pa.Array, length: int, gram: int) -> Segments:
 
 
 def maximal_repeats(
-    segments: pa.Array, copies: np.ndarray, length: int, isolated: np.ndarray | bool = False
+    segments: pa.Array,
+    copies: np.ndarray,
+    length: int,
+    isolated: np.ndarray | bool = False,
+    with_own_window: bool = False,
 ) -> Occurrences:
     """Every occurrence of every maximal repeat of ``length`` or more bytes among the segments.
 
     The segments are distinct, and each stands for so many ``copies``. An ``isolated`` one is known
     to share its windows with its own copies only. It can then repeat only as a whole, so its inner
     suffixes are not sorted.
+
+    ``with_own_window`` keeps the repeats that hold a window which stands nowhere outside them.
+    Every repeated window has such a repeat, and together they have no more occurrences than there
+    are windows, whereas all repeats of periodic text have quadratically many.
     """
     data, cuts = flat_bytes(segments)
     sizes = np.diff(cuts)
-    segment, offset = ranges(np.zeros_like(sizes), np.where(isolated, 1, sizes - length + 1))
+    n_sorted = np.where(isolated, 1, sizes - length + 1)
+    segment, offset = ranges(np.zeros_like(sizes), n_sorted)
     # A segment with copies enters a second time, whole, which makes it a repeat of its own.
     twins = np.flatnonzero(copies > 1)
     is_twin = np.arange(len(segment) + len(twins)) >= len(segment)
@@ -89,6 +98,15 @@ def maximal_repeats(
     before = np.where(offset > 0, data[cuts[segment] + offset - 1].astype(int), _NO_BYTE)
     intervals = _left_diverse_intervals(np.where(lcp >= length, lcp, 0), before)
     size, low, high = np.array(list(intervals), np.int64).reshape(-1, 3).T
+    if with_own_window:
+        subtree, counted = np.cumsum(lcp < length), np.append(0, np.cumsum(~is_twin))
+        frequency = np.empty(len(order))
+        frequency[order] = np.bincount(subtree, ~is_twin)[subtree]
+        spanned = np.minimum(size - length + 1, n_sorted[segment[low]])
+        _, window = ranges(order[low], spanned)
+        rarest = np.minimum.reduceat(frequency[window], np.cumsum(spanned) - spanned)
+        kept = rarest == counted[high] - counted[low]
+        size, low, high = size[kept], low[kept], high[kept]
     group, suffix = ranges(low, high - low)
     group, suffix = group[~is_twin[suffix]], suffix[~is_twin[suffix]]
     return Occurrences(group, size[group], segment[suffix], offset[suffix])

@@ -1,7 +1,8 @@
 import hashlib
 import random
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -48,20 +49,19 @@ def awkward(seed):
     return dict(zip(rng.sample(range(-500, 500), len(texts)), texts, strict=True))
 
 
-def maximal_groups(spark, texts):
-    """The places of each reported repeat, which must hold it and differ on both its sides."""
-    contents, groups = {n: (text or "").encode() for n, text in texts.items()}, defaultdict(list)
-    for row in repeat_groups(corpus(spark, texts)).collect():
-        groups[row[:4]].append((row.doc_id, row.start))
-    repeats = {}
-    for (*first, size, n_copies), places in groups.items():
-        assert len(places) == len(set(places)) == n_copies and min(places) == tuple(first)
-        (repeat,) = {contents[n][at : at + size] for n, at in places}
-        assert len(repeat) == size and repeat not in repeats
-        assert len({contents[n][at - 1] if at else object() for n, at in places}) > 1
-        assert len({contents[n][at + size : at + size + 1] or object() for n, at in places}) > 1
-        repeats[repeat] = places
-    return repeats
+def groups_by_brute_force(texts, length):
+    """All places of each repeated window, grown on both sides for as long as they agree."""
+    contents = {doc_id: (text or "").encode() for doc_id, text in sorted(texts.items())}
+    windows, rows = defaultdict(list), set()
+    for doc_id, content in contents.items():
+        for at in range(len(content) - length + 1):
+            windows[content[at : at + length]].append((doc_id, at))
+    for places in (places for places in windows.values() if len(places) > 1):
+        left = len(commonprefix([contents[n][:at][::-1] for n, at in places]))
+        size = left + len(commonprefix([contents[n][at:] for n, at in places]))
+        grown = [(n, at - left) for n, at in places]
+        rows.update((*grown[0], size, len(grown), *place) for place in grown)
+    return sorted(rows)
 
 
 def test_the_sample_matches_brute_force(spark, sample_dataset, sample_texts):
@@ -107,28 +107,22 @@ def test_the_groups_of_edited_copies_miss_no_place_and_explain_all_that_is_remov
         assert gone[doc_id] == {at for span in spans for at in range(*span)}
 
 
-@pytest.mark.parametrize("first_reach", [3, 256])
-def test_every_repeated_window_lies_in_a_maximal_repeat_with_its_places(
-    spark, monkeypatch, first_reach
+@pytest.mark.parametrize(("length", "shard_size", "reach"), [(100, 2_000, 256), (30, 8, 3)])
+def test_the_groups_of_awkward_texts_match_brute_force(
+    spark, monkeypatch, length, shard_size, reach
 ):
-    def windows(content):
-        return [content[at : at + 100] for at in range(len(content) - 99)]
-
-    monkeypatch.setattr(repeat_extension, "FIRST_REACH", first_reach)
+    monkeypatch.setattr(substring_dedup, "SEGMENTS_PER_SHARD", shard_size)
+    monkeypatch.setattr(repeat_extension, "FIRST_REACH", reach)
     base = prose(11, 700)
-    texts = {n: f"{base[: 37 * n * n]}#{base[37 * n * n + 1 :]}" for n in range(10)}
-    texts |= {10: base, 11: base, 12: base[500:900] + prose(12, 40) + base[700:3_000]}
-    repeats = maximal_groups(spark, texts)
-    for repeat, places in repeats.items():
-        assert len(places) == sum(text.encode().count(repeat) for text in texts.values())
-    counts = Counter(window for text in texts.values() for window in windows(text.encode()))
-    explained = {(w, len(places)) for repeat, places in repeats.items() for w in windows(repeat)}
-    assert {(window, n) for window, n in counts.items() if n > 1} <= explained
-
-
-def test_the_groups_of_awkward_texts_are_maximal(spark, as_if_large):
-    assert maximal_groups(spark, awkward(3))
-    assert maximal_groups(spark, {1: None, 2: prose(1, 50)}) == maximal_groups(spark, {}) == {}
+    edited = [f"{base[: 37 * n * n]}#{base[37 * n * n + 1 :]}" for n in range(10)]
+    edited += [base, base, base[500:900] + prose(12, 40) + base[700:3_000]]
+    texts = awkward(length) | dict(enumerate(edited, 1_000))
+    found = repeat_groups(corpus(spark, texts), length)
+    assert sorted(rows_of(found)) == groups_by_brute_force(texts, length)
+
+
+def test_a_corpus_without_repeats_has_no_groups(spark):
+    assert rows_of(repeat_groups(corpus(spark, {1: None, 2: "", 3: prose(1, 50)}))) == []
 
 
 def test_odd_rows(spark):

@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents that had nothing else.
+    """Delete later copies of lines and runs of lines, and the documents that had nothing else.
 
     Null and empty texts stay. ``n_chars``, if there is such a column, follows a changed text.
     """

@@ -14,7 +14,7 @@ from pricecast.llm.scale import Stored, salt, store
 _ENDED = -1
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """Delete every line in a run of ``min_lines`` or more that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same one, so of tied
@@ -37,11 +37,12 @@ def dedup_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     return with_fields(joined, _without_runs(F.col(runs))).drop(runs)
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """Every occurrence of the runs that :func:`dedup_lines` finds, under the same rules.
 
     The places that share their next ``min_lines`` lines are one interval of the suffix array, and
-    its common prefix is the longest run that they all share. A run that is just the tail of
+    its common prefix is the longest run that they all share. At one line the intervals of two
+    count as well, so that a common line hides no longer run. A run that is just the tail of
     another is left out. Each row has ``doc_id`` and ``line``, counted from 0 over the lines that
     are not blank, and its run's ``n_lines``, ``n_copies``, ``first_doc_id`` and ``first_line``;
     ``is_first`` marks that first occurrence.
@@ -54,17 +55,16 @@ def _repeated_runs(docs: DataFrame, min_lines: int) -> DataFrame:
         raise ValueError("a run has at least one line")
     levels = _sort_suffixes(_repeated_lines(docs, min_lines))
 
-    # Two prefixes of a power of two, which may overlap, make up the first min_lines lines.
-    level = min(min_lines.bit_length(), len(levels)) - 1
-    tail = F.lead("rank", min_lines - 2**level).over(_down_the_page())
-    halves = F.col("rank").alias("head"), tail.alias("tail")
-    prefixes = levels[level].select("doc_id", "line", *halves)
-    long_enough = levels[-1].where(F.col("remaining") >= min_lines)
-    members = store(long_enough.join(prefixes, ["doc_id", "line"])).rows
+    prefixes = _prefixes(levels, min_lines)
+    if min_lines == 1:
+        # Only pairs tell whether two copied lines, and the blank ones between them, are one run.
+        prefixes = prefixes.union(_prefixes(levels, 2))
+    members = store(levels[-1].join(prefixes, ["doc_id", "line"])).rows
     members = members.withColumn("salt", salt(members, "doc_id", "line"))
     in_suffix_order = F.struct("rank", "doc_id", "line", "remaining")
+    prefix = ["depth", "head", "tail"]
     intervals = (
-        members.groupBy("head", "tail")
+        members.groupBy(*prefix)
         .agg(
             F.count("*").alias("n_copies"),
             F.min(F.struct("doc_id", "line")).alias("first"),
@@ -74,15 +74,19 @@ def _repeated_runs(docs: DataFrame, min_lines: int) -> DataFrame:
         )
         .where("n_copies > 1")
     )
-    runs = _with_common_prefix(intervals, levels).select(
-        "head", "tail", F.explode("salts").alias("salt"), "n_lines", "n_copies", "first"
+    runs = (
+        _with_common_prefix(intervals, levels)
+        # A line that always has the same successor has the interval of that pair.
+        .where("depth > 1 OR n_lines = 1")
+        .select(*prefix, F.explode("salts").alias("salt"), "n_lines", "n_copies", "first")
     )
 
-    one_longer = F.array(F.col("line") - 1, F.col("n_lines") + 1, "n_copies")
-    previous = F.lag(F.array("line", "n_lines", "n_copies")).over(_down_the_page())
+    one_longer = F.array(F.col("n_lines") + 1, "n_copies")
+    line_above = _down_the_page().rangeBetween(-1, -1)
+    previous = F.collect_list(F.array("n_lines", "n_copies")).over(line_above)
     return (
-        members.join(runs, ["head", "tail", "salt"])
-        .withColumn("is_tail", previous.eqNullSafe(one_longer))
+        members.join(runs, [*prefix, "salt"])
+        .withColumn("is_tail", F.array_contains(previous, one_longer))
         .where(~F.col("is_tail"))
         .select(
             "doc_id",
@@ -144,6 +148,20 @@ def _sort_suffixes(lines: DataFrame) -> list[DataFrame]:
     return [level.rows.select("doc_id", "line", "remaining", rank) for level in levels]
 
 
+def _prefixes(levels: list[DataFrame], depth: int) -> DataFrame:
+    """The first ``depth`` lines of each suffix that has as many, as a ``head`` and a ``tail``."""
+    # Two prefixes of a power of two, which may overlap, make up those lines.
+    level = min(depth.bit_length(), len(levels)) - 1
+    tail = F.lead("rank", depth - 2**level).over(_down_the_page())
+    return (
+        levels[level]
+        .withColumns({"depth": F.lit(depth), "head": F.col("rank")})
+        .withColumn("tail", F.col("rank") if depth == 2**level else tail)
+        .where(F.col("remaining") >= depth)
+        .select("doc_id", "line", "depth", "head", "tail")
+    )
+
+
 def _rank_values(rows: DataFrame, keys: list[str], at_least: int = 1) -> Stored:
     """A rising ``rank`` for each value of ``keys``, with the ``salts`` under which it occurs."""
     values = (

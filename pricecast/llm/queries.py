@@ -82,7 +82,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the runs of two or more lines that stand earlier in the corpus."""
+    """Every text without the lines, and runs of lines, that stand earlier in the corpus."""
     return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 

@@ -31,7 +31,11 @@ WITH lines AS (
     FROM filled
     WINDOW page AS (PARTITION BY doc_id ORDER BY place)
 ), gone AS (
-    SELECT DISTINCT doc_id, unnest(generate_series(place, next_place)) AS place, true AS is_gone
+    SELECT doc_id, place, true AS is_gone
+    FROM filled
+    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1
+    UNION
+    SELECT doc_id, unnest(generate_series(place, next_place)), true
     FROM (
         FROM pairs WHERE next_content IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY content, next_content ORDER BY doc_id, place) > 1

@@ -1,10 +1,11 @@
 import random
+from itertools import combinations
 
 import pytest
 
 from pricecast.llm import line_dedup, queries, queries_sql
 from pricecast.llm.line_dedup import dedup_lines, repeated_runs
-from tests.llm.support import corpus, with_clashing_columns
+from tests.llm.support import corpus, prose, with_clashing_columns
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -13,10 +14,10 @@ def by_brute_force(texts, min_lines):
     for doc_id, text in sorted(texts.items()):
         lines = (text or "").split("\n")
         filled, gone = [at for at, line in enumerate(lines) if line.strip()], set()
-        for first in range(len(filled) - min_lines + 1):
-            places = filled[first : first + min_lines]
+        for first, end in combinations(range(len(filled) + 1), 2):
+            places = filled[first:end]
             run = tuple(lines[at].strip() for at in places)
-            if run in seen:
+            if len(run) >= min_lines and run in seen:
                 gone.update(range(places[0], places[-1] + 1))
             seen.add(run)
         kept = "\n".join(line for at, line in enumerate(lines) if at not in gone)
@@ -38,6 +39,23 @@ def test_the_sample_matches_sql(spark, sample_dataset):
     assert_matches_sql(result, sample_dataset, queries_sql.DEDUPLICATED_LINES)
 
 
+def test_a_passage_of_one_line_stays_only_where_it_first_stands(spark, tmp_path):
+    passage = prose(1, 60)
+    texts = {1: f"a\n{passage}\nb", 2: f"c\n{passage}\nd", 3: f" {passage}\r", 4: "e\nf\ne"}
+    corpus(spark, texts).toPandas().to_parquet(tmp_path / "documents.parquet")
+    result = queries.deduplicated_lines(spark, str(tmp_path))
+    assert rows_of(result) == [(1, texts[1], 0), (2, "c\nd", 1), (3, "", 1), (4, "e\nf", 1)]
+    assert_matches_sql(result, tmp_path, queries_sql.DEDUPLICATED_LINES)
+
+
+def test_blank_lines_go_from_inside_a_copied_run_and_stay_between_two(spark, tmp_path):
+    texts = {1: "a\n\nb\n\nc", 2: "a\n\nb\n\nc", 3: "x\nb\n\na\ny"}
+    corpus(spark, texts).toPandas().to_parquet(tmp_path / "documents.parquet")
+    result = queries.deduplicated_lines(spark, str(tmp_path))
+    assert rows_of(result) == [(1, texts[1], 0), (2, "", 5), (3, "x\n\ny", 2)]
+    assert_matches_sql(result, tmp_path, queries_sql.DEDUPLICATED_LINES)
+
+
 @pytest.mark.parametrize("min_lines", [1, 2, 5])
 def test_tangled_runs_match_brute_force(spark, min_lines):
     texts = tangled(min_lines) | {1: None, 2: "", 3: "\n\n"}
@@ -58,8 +76,12 @@ def test_runs_are_reported_at_their_full_length_with_every_copy(spark):
     texts = {5: "xabcdefgy", 7: "yabcdefgx", 9: "abcdefg", 11: "pqr-pqr"}
     docs = corpus(spark, {doc_id: "\n".join(text) for doc_id, text in texts.items()})
     assert rows_of(repeated_runs(docs)) == [
+        (5, 0, 1, 2, 5, 0, True),
         (5, 1, 7, 3, 5, 1, True),
+        (5, 8, 1, 2, 5, 8, True),
+        (7, 0, 1, 2, 5, 8, False),
         (7, 1, 7, 3, 5, 1, False),
+        (7, 8, 1, 2, 5, 0, False),
         (9, 0, 7, 3, 5, 1, False),
         (11, 0, 3, 2, 11, 0, True),
         (11, 4, 3, 2, 11, 0, False),

@@ -5,9 +5,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from pricecast.llm.queries import tokenizer_file
-from tests.llm.support import prose, with_clashing_columns
+from tests.llm.support import corpus, prose, with_clashing_columns
 from tests.llm.test_toxicity import insulting
-from tests.support import frame
+from tests.support import frame, rows_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 FOOTER = "\nfirst line of a footer\nsecond line of a footer"
@@ -61,6 +61,13 @@ def test_later_copies_of_lines_go(outputs):
     assert all(row.n_chars == len(row.text) for row in outputs["line_dedup"] if row.text)
 
 
+def test_later_copies_of_a_single_line_go(spark, tmp_path):
+    passage = prose(1, 60)
+    texts = {1: f"a\n{passage}\nb", 2: f"c\n{passage}\nd", 3: passage}
+    rest = corpus_pipeline.drop_repeated_lines(spark, corpus(spark, texts), str(tmp_path))
+    assert rows_of(rest) == [(1, texts[1]), (2, "c\nd")]
+
+
 def test_one_document_of_each_group_of_near_copies_stays(outputs):
     kept = sorted(row.doc_id for row in outputs["simhash_near_dedup"])
     assert kept == [*CLEAN, 300, 301, 303, 305]

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.functions import feed_text
+from pricecast.functions.bitmaps import bits_of, unpack, word_of
 from pricecast.functions.dates import date_literal
 from pricecast.functions.numeric import nan_to_null, whole_or_null
 from pricecast.operators.merging import top_per_group
@@ -112,6 +113,7 @@ def newest_bars(quotes: DataFrame, requests: DataFrame | None = None) -> DataFra
 
     Every download repeats most of the one before, so the winner of each bar is picked directly:
     a task sends on one quote per bar, and only the winners' other measures are ever parsed.
+    Measures are shuffled that one time, and the bars stay grouped by their key for an upsert.
     """
     extra = [name for name in quotes.columns if name not in QUOTE_ROWS]
     download = ["batch_id", "symbol"]
@@ -121,20 +123,40 @@ def newest_bars(quotes: DataFrame, requests: DataFrame | None = None) -> DataFra
         requested = lookup_join(taken, windows, download, spread_by=["row_ord"], how="inner")
         taken = requested.where(in_requested_dates(F.col("trade_date")))
         extra.append("run_ts")
-    sent = F.bool_or("adj_close_sent").alias("any_sent")
-    unadjusted = taken.groupBy(*download).agg(sent).where(~F.col("any_sent"))
     measures = {name: _typed_measure(name, dict(taken.dtypes)[name]) for name in MEASURES}
-    close = F.explode(F.array(measures.pop("close")))
-    priced = taken.withColumn("close", close).where(F.isnotnull("close"))
+    close = measures.pop("close")
+    priced = taken.withColumn("close", F.explode(F.array(close))).where(F.isnotnull("close"))
     newest = top_per_group(priced, BAR_KEY, [F.desc("batch_id"), "row_ord"], count=1)
-    adjusted = F.when(F.isnull("any_sent"), measures["adj_close"]).otherwise(F.col("close"))
+    is_unadjusted = F.col("batch_id") == F.col("unadjusted_id")
+    adjusted = F.when(is_unadjusted, F.col("close")).otherwise(measures["adj_close"])
     return (
-        newest.join(unadjusted, download, "left")
+        newest.join(_latest_unadjusted(taken, close), list(BAR_KEY), "left")
         .withColumns(measures | {"adj_close": adjusted})
         .select(*DOWNLOAD_BAR_KEY, *MEASURES, *extra)
     )
 
 
+def _latest_unadjusted(quotes: DataFrame, close: Column) -> DataFrame:
+    """Per bar, the latest download that has its ``close`` but no adjusted close for its symbol.
+
+    Its id is ``unadjusted_id``. Dates travel as bitmaps until the other downloads are ruled out.
+    """
+    download = ["batch_id", "symbol"]
+    day = F.unix_date("trade_date")
+    unadjusted_day = F.when(~F.col("adj_close_sent"), F.when(close.isNotNull(), day))
+    words = (
+        quotes.groupBy(*download, word_of(day))
+        .agg(F.bool_or("adj_close_sent").alias("sent"), bits_of(unadjusted_day).alias("bits"))
+        .withColumn("any_sent", F.bool_or("sent").over(Window.partitionBy(*download)))
+        .where(~F.col("any_sent"))
+    )
+    return (
+        unpack(words, "day")
+        .groupBy("symbol", F.date_from_unix_date("day").alias("trade_date"))
+        .agg(F.max("batch_id").alias("unadjusted_id"))
+    )
+
+
 def rejected_quotes(quotes: DataFrame) -> DataFrame:
     """The distinct raw quotes that :func:`clean_bars` drops, each with its first ``reason``.
 

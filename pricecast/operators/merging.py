@@ -68,10 +68,22 @@ def upsert(
 
     With ``newer_by``, a stored row is replaced only by one with a higher value in that column;
     null counts as lowest. Both sides must have at most one row per key.
+
+    The two sides meet in one shuffle by ranges of ``key``. That leaves the result in the key's
+    order and evenly spread, so it can be written as it is.
     """
     if newer_by is not None:
         batch = winners(stored, batch, key, newer_by).drop("replaces")
-    return without_keys(stored, batch, key).unionByName(batch)
+    old, new = stored.withColumn("_new", F.lit(False)), batch.withColumn("_new", F.lit(True))
+    has_key = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
+    in_batch = F.bool_or(F.col("_new") & has_key).over(Window.partitionBy(*key))
+    return (
+        old.unionByName(new)
+        .repartitionByRange(*key)
+        .withColumn("_in_batch", in_batch)
+        .where(F.col("_new") | ~F.col("_in_batch"))
+        .select(*stored.columns)
+    )
 
 
 def winners(

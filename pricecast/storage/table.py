@@ -217,8 +217,9 @@ class Table:
             found = winners.select("replaces", *self.layout.cell_columns).distinct().collect()
             rows, cells = winners.drop("replaces"), {Cell(*row[1:]) for row in found}
             if any(row.replaces for row in found):
-                merged = merging.upsert(self.stored(cells), rows, self.spec.key)
-                with self._staging.holding(self._balanced(merged)):
+                # The cell follows from the key. Put first, it keeps each cell's rows together.
+                by_cell = (*self.spec.partitioned_by, *self.spec.key)
+                with self._staging.holding(merging.upsert(self.stored(cells), rows, by_cell)):
                     self._publish(cells, emptied=set())
             elif cells:
                 self._add(rows)

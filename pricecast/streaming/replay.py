@@ -24,9 +24,12 @@ def replay(
     root = scratch_path(spark, "replay")
     landings = [f"{root}/landing-{index}" for index in range(len(archives))]
     for (rows, delivery), landing in zip(archives, landings, strict=True):
-        assigned = rows.withColumn("wave", F.pmod(F.xxhash64(delivery), F.lit(waves)))
-        writer = assigned.repartition(shuffle_partitions(spark), delivery).write.partitionBy("wave")
-        writer.option("maxRecordsPerFile", 0).parquet(f"{landing}-waiting")
+        # One write partitioned by wave would sort the whole archive, and spill a large one.
+        for wave in range(waves):
+            due = rows.where(F.pmod(F.xxhash64(delivery), F.lit(waves)) == wave)
+            if not due.isEmpty():
+                writer = due.repartition(shuffle_partitions(spark), delivery).write
+                writer.option("maxRecordsPerFile", 0).parquet(f"{landing}-waiting/wave={wave}")
         files.make_folder(spark, landing)
 
     options = StreamOptions(checkpoint=f"{root}/progress")

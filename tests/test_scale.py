@@ -12,12 +12,13 @@ from pricecast import RunSettings, schemas, session
 from pricecast.jobs.forecast import fit_watched
 from pricecast.jobs.workflows import preview_final
 from pricecast.operators import feed_quality, skew
-from pricecast.operators.cleaning import clean_bars
-from pricecast.operators.merging import absent_from
+from pricecast.operators.cleaning import clean_bars, newest_bars
+from pricecast.operators.merging import absent_from, upsert
 from pricecast.operators.wide import frames_to_long
 from pricecast.plans.common import SNAPSHOT_RUN
 from pricecast.plans.forecasts import forecast_run_status, forecast_trend
 from pricecast.sources.datasets import read_tables
+from pricecast.storage.staging import StagingArea
 from tests.support import day, frame, rows_of
 
 
@@ -39,6 +40,12 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
+def shuffles_of(column, rows, capsys):
+    """How many shuffles in the plan of ``rows`` carry ``column``."""
+    inputs = re.findall(r"\(\d+\) Exchange\nInput .*", plan_of(rows, capsys))
+    return sum(f"{column}#" in listed for listed in inputs)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
     other = frame(spark, "key string, label int", [("HOT", 1), ("HOT", 2), ("A", 3), ("Z", 4)])
@@ -100,6 +107,61 @@ def test_cleaning_reduces_a_flooded_bar_before_its_first_shuffle(spark, capsys):
     assert rows_of(bars, "close") == [(1,)]
 
 
+def test_the_newest_bars_are_picked_with_one_shuffle_of_their_measures(spark, as_if_large, capsys):
+    # Made-up downloads. Only the second has an adjusted close, months from its other bars.
+    sent = [
+        *((1, offset, "1", None) for offset in (-19_790, 0, 1, 2)),
+        *((2, offset, "2", None) for offset in (1, 2)),
+        (2, 200, "2", "1.5"),
+        (3, 0, "n/a", None),
+        (3, 2, "3", None),
+    ]
+    quotes = [
+        (batch_id, place, "A", str(day(offset)), None, None, None, close, adj_close, "7")
+        for place, (batch_id, offset, close, adj_close) in enumerate(sent)
+    ]
+    bars = newest_bars(frame(spark, schemas.QUOTE_ROWS, quotes))
+    assert rows_of(bars, "trade_date", "batch_id", "adj_close") == [
+        (day(-19_790), 1, 1),
+        (day(0), 1, 1),
+        (day(1), 2, None),
+        (day(2), 3, 3),
+        (day(200), 2, 1.5),
+    ]
+    assert shuffles_of("volume", bars, capsys) == 1
+
+
+def test_an_upsert_shuffles_the_rows_that_it_rewrites_once(
+    spark, warehouse, as_if_large, monkeypatch, capsys
+):
+    def bars(offsets, close):
+        rows = [{"symbol": "A", "trade_date": day(n), "close": close} for n in offsets]
+        return frame(spark, schemas.BARS, rows)
+
+    def note_plan(area, rows):
+        plans.append(plan_of(rows, capsys))
+        return holding(area, rows)
+
+    plans, holding = [], StagingArea.holding
+    warehouse.prices.append(bars([0, 1], 1.0))
+    monkeypatch.setattr(StagingArea, "holding", note_plan)
+    warehouse.prices.upsert(bars([1, 2], 2.0))
+    closes = rows_of(warehouse.prices.read(), "trade_date", "close")
+    assert closes == [(day(0), 1), (day(1), 2), (day(2), 2)]
+    (plan,) = plans
+    assert plan[: plan.index("Scan parquet")].count("Exchange") == 1
+
+
+def test_an_upsert_equals_an_anti_join_and_a_union_and_spreads_a_hot_series(
+    skewed, as_if_large, capsys
+):
+    key, stored = ["key", "place"], skewed.union(skewed.where("place < 50"))
+    batch = skewed.where("amount = 1").selectExpr("key", "place * 2 AS place", "9 AS amount")
+    merged = upsert(stored, batch, key)
+    assert shuffles_of("amount", merged, capsys) == 1 and largest_task(merged) < 800 / 3
+    assert rows_of(merged) == rows_of(stored.join(batch, key, "anti").union(batch))
+
+
 def test_a_trend_forecast_is_one_pruned_scan_and_one_shuffle(spark, sample_dataset, capsys):
     plan = plan_of(forecast_trend(spark, str(sample_dataset)), capsys)
     assert "GreaterThanOrEqual(trade_date,2024-10-01)" in plan
